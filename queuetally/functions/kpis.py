@@ -66,6 +66,13 @@ def kpi_columns(names: Iterable[str] = KPI_NAMES) -> list[Column]:
     return [_kpi(name) for name in names]
 
 
+def kpi_inputs(name: str) -> list[str]:
+    """The sums from which a KPI is computed."""
+    _, *operands = _FORMULAS[name]
+    terms = " ".join(operands).split()
+    return [total for total in SUM_NAMES if total in terms]
+
+
 def _kpi(name: str) -> Column:
     function, *operands = _FORMULAS[name]
     return function(*operands).alias(name)

@@ -57,6 +57,26 @@ def frame_status(frames: DataFrame) -> DataFrame:
     )
 
 
+def response_cells(frames: DataFrame) -> DataFrame:
+    """One row per response and array position, with the text of the 24 fields in the struct ``cells``."""
+    fields = [
+        f"coalesce(get(arrays, int(array_position(labels, '{LABELS[name]}')) - 1), array()) AS {name}"
+        for name in KPI_ROWS.names
+    ]
+    by_field = parse_responses(frames).selectExpr(
+        "response_id",
+        "queue AS requested_queue",
+        "error_reason",
+        "if(error_reason IS NULL, NULL, payload) AS failed_payload",
+        "n_rows",
+        *fields,
+    )
+    rows = F.slice(F.arrays_zip(*KPI_ROWS.names), 1, F.expr("int(n_rows)"))
+    return by_field.select(
+        "response_id", "requested_queue", "error_reason", "failed_payload", F.posexplode_outer(rows).alias("pos", "cells")
+    )
+
+
 def decode_responses(frames: DataFrame, zone: str) -> DataFrame:
     """Everything a load needs to know about the responses, from one parse of each.
 
@@ -64,7 +84,7 @@ def decode_responses(frames: DataFrame, zone: str) -> DataFrame:
     ``raw`` cells as JSON. A response without rows appears once with a null ``pos``; if it failed,
     with its ``error_reason`` and its payload as ``raw``. ``requested_queue`` is the queue asked for.
     """
-    values = _fenced(_transpose(parse_responses(frames)), F.struct(*map(_read_cell, KPI_ROWS.names)))
+    values = _fenced(response_cells(frames), F.struct(*map(_read_cell, KPI_ROWS.names)))
     typed = values.withColumn("hour_utc", epoch_ms_to_utc("hour_local")).withColumn(
         "hour_local", utc_to_local("hour_utc", zone)
     )
@@ -116,26 +136,6 @@ def _spread(frames: DataFrame) -> DataFrame:
     return frames if len(frames.inputFiles()) >= cores else frames.repartition(cores, "response_id")
 
 
-def _transpose(parsed: DataFrame) -> DataFrame:
-    """One row per array position, with the text of the 24 fields in the struct ``cells``."""
-    fields = [
-        f"coalesce(get(arrays, int(array_position(labels, '{LABELS[name]}')) - 1), array()) AS {name}"
-        for name in KPI_ROWS.names
-    ]
-    by_field = parsed.selectExpr(
-        "response_id",
-        "queue AS requested_queue",
-        "error_reason",
-        "if(error_reason IS NULL, NULL, payload) AS failed_payload",
-        "n_rows",
-        *fields,
-    )
-    rows = F.slice(F.arrays_zip(*KPI_ROWS.names), 1, F.expr("int(n_rows)"))
-    return by_field.select(
-        "response_id", "requested_queue", "error_reason", "failed_payload", F.posexplode_outer(rows).alias("pos", "cells")
-    )
-
-
 def _read_cell(name: str) -> Column:
     readers = {schemas.TEXT: null_blanks, schemas.TWO_PLACES: read_two_places}
     return readers.get(KPI_ROWS[name].dataType, read_whole_number)(f"cells.{name}").alias(name)

@@ -61,6 +61,17 @@ def to_kpis(sums: DataFrame, *kept: str, names: Iterable[str] = KPI_NAMES) -> Da
     return sums.select(*KPI_KEY, *kpi_columns(names), *kept)
 
 
+def hourly_agent_sums(
+    stats: DataFrame, queues: DataFrame, start_utc: datetime, end_utc: datetime, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """The sums of the summary rows per local hour, agent and listed queue.
+
+    Both ends of the range are inclusive and apply to interval starts. Rows without an agent are left out.
+    """
+    rows = filter_queues(filter_time_range(filter_summary_rows(stats), start_utc, end_utc), queues)
+    return hourly_rollup(rows.where(is_present("agent")), zone)
+
+
 def hourly_agent_kpis(
     stats: DataFrame,
     queues: DataFrame,
@@ -69,12 +80,8 @@ def hourly_agent_kpis(
     zone: str = DEFAULT_ZONE,
     agents: DataFrame | None = None,
 ) -> DataFrame:
-    """The 21 KPIs per local hour, agent and listed queue, optionally for the listed ``agents`` only.
-
-    Both ends of the range are inclusive and apply to interval starts. Rows without an agent are left out.
-    """
-    rows = filter_queues(filter_time_range(filter_summary_rows(stats), start_utc, end_utc), queues)
-    sums = hourly_rollup(rows.where(is_present("agent")), zone)
+    """The 21 KPIs of ``hourly_agent_sums``, optionally for the listed ``agents`` only."""
+    sums = hourly_agent_sums(stats, queues, start_utc, end_utc, zone)
     return to_kpis(sums if agents is None else filter_agent_allowlist(sums, agents))
 
 

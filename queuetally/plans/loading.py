@@ -54,17 +54,28 @@ class DiscoveryPlan:
 
 
 @dataclass(frozen=True)
-class DiscoveryReport:
-    """What a discovery load did.
+class LoadReport:
+    """What a load did.
 
     Attributes:
-        plan: What it read.
+        batch: The rows it read, each with its ``outcome``.
         audit: Per queue, whether it was backfilled and its rows counted by outcome.
+    """
+
+    batch: DataFrame
+    audit: DataFrame
+
+
+@dataclass(frozen=True)
+class DiscoveryReport(LoadReport):
+    """What a discovery load did besides.
+
+    Attributes:
+        plan: Its probes and backfills.
         alerts: Per queue and loaded agent, whether the agent is ``alerted`` as new.
     """
 
     plan: DiscoveryPlan
-    audit: DataFrame
     alerts: DataFrame
 
 
@@ -118,13 +129,13 @@ def load_allowlist(
     agents: DataFrame,
     settings: LoadSettings,
     quarantine: ParquetTable | None = None,
-) -> DataFrame:
-    """Append the listed agents' new hours and return the audit. A rerun stores no key again."""
+) -> LoadReport:
+    """Append the listed agents' new hours. A rerun stores no key again."""
     stored = target.scan()
     ranges = load_ranges(stored, queues, settings)
     batch = filter_agent_allowlist(read_batch(stats, ranges, settings.zone), agents)
     classified = materialize(preview_batch(batch, stored, ranges, settings.zone))
-    return _store(classified, ranges, target, quarantine, settings)
+    return LoadReport(classified, _store(classified, ranges, target, quarantine, settings))
 
 
 def load_discovery(
@@ -150,7 +161,7 @@ def load_discovery(
     audit = _store(classified, plan.ranges, target, quarantine, settings)
     if found_new_agents:
         registry.save(extend_registry(known, plan.sightings))
-    return DiscoveryReport(plan, audit, flag_alerts(classified, known, plan.sightings, plan.ranges))
+    return DiscoveryReport(classified, audit, plan, flag_alerts(classified, known, plan.sightings, plan.ranges))
 
 
 def _store(

@@ -1,3 +1,4 @@
+-- "targets" lists the published label of each field, with its column and its kind of value.
 WITH targets(label, name, kind) AS (VALUES
     ('time', 'time', 'time'), ('cName', 'agent', 'id'), ('cReportGroup', 'queue', 'id'),
     ('Recibidas', 'received', 'whole'), ('Respondidas', 'answered', 'whole'),
