@@ -18,7 +18,7 @@ from queuetally.plans import cycles, ingest, loading, responses, upkeep
 from queuetally.session import build_session
 from queuetally.settings import BackfillScope, LoadSettings
 from queuetally.sources.database import Database, DatabaseKpiTable
-from queuetally.sources.dataset import queue_list, read_declared
+from queuetally.sources.dataset import empty_rows, queue_list, read_declared
 from queuetally.sources.registry import AgentRegistry, read_agent_list
 from queuetally.sources.report_files import write_report
 from queuetally.sources.tables import BatchId, interval_table, kpi_table, scan_interval_stats
@@ -99,8 +99,8 @@ def extract(args: Namespace) -> None:
     """Copy each queue's pending rows from the telephony database into files."""
     spark = build_session()
     database = Database(args.source_url, args.source_user, os.environ.get(SOURCE_PASSWORD_VARIABLE))
-    stored = _target(spark, args).scan()
-    ranges = load_ranges(stored.limit(0) if args.whole_history else stored, queue_list(spark, args.queues), _settings(args))
+    stored = empty_rows(spark, schemas.KPI_TABLE) if args.whole_history else _target(spark, args).scan()
+    ranges = load_ranges(stored, queue_list(spark, args.queues), _settings(args))
     names = ingest.TELEPHONY_COLUMNS if args.telephony_names else None
     ingest.extract_intervals(database, args.source, ranges, interval_table(spark, args.out), names)
 

@@ -1,14 +1,14 @@
-"""Exact KPI arithmetic.
+"""Exact KPI arithmetic. A null operand or a zero divisor gives null.
 
-Doubles get ties wrong (23/160 is 14.38 %, not 14.37 %) and decimal division is slow, so results
-are worked out in whole hundredths. A null operand or a zero divisor gives null.
+Doubles get ties wrong (23/160 is 14.38 %, not 14.37 %) and decimal division is slow. So a quotient
+is truncated to whole thousandths, whose last digit settles exactly which way it is rounded.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Beyond this, scaling the numerator of a percentage would overflow a 64-bit integer.
-_MAX_LONG_PART = (2**63 - 1) // 20_000
+_MAX_LONG_PART = (2**63 - 1) // 100_000
 
 
 def idiv(numerator: str, divisor: str) -> Column:
@@ -18,23 +18,17 @@ def idiv(numerator: str, divisor: str) -> Column:
 
 def pct(part: str, whole: str) -> Column:
     """``part`` as a percentage of ``whole``, to two places, halves rounded away from zero."""
-    in_longs = _nearest_quotient(f"10000L * ({part})", whole)
-    in_decimals = _nearest_quotient(f"10000 * CAST({part} AS DECIMAL(20, 0))", whole)
-    return _from_hundredths(
+    return _two_places(
         f"CASE WHEN ({whole}) = 0 THEN NULL "
-        f"WHEN abs({part}) <= {_MAX_LONG_PART} THEN {in_longs} ELSE {in_decimals} END"
+        f"WHEN abs({part}) <= {_MAX_LONG_PART} THEN div(100000L * ({part}), {whole}) "
+        f"ELSE div(100000 * CAST({part} AS DECIMAL(20, 0)), {whole}) END"
     )
 
 
 def hours(seconds: str) -> Column:
     """Seconds as hours, to two places, halves rounded away from zero."""
-    return _from_hundredths(_nearest_quotient(f"({seconds})", "36"))
+    return _two_places(f"div(10L * ({seconds}), 36)")
 
 
-def _nearest_quotient(numerator: str, divisor: str) -> str:
-    """For any q, trunc(2q) - trunc(q) is the nearest whole number, with ties away from zero."""
-    return f"div(2 * {numerator}, {divisor}) - div({numerator}, {divisor})"
-
-
-def _from_hundredths(hundredths: str) -> Column:
-    return F.expr(f"CAST(CAST({hundredths} AS DECIMAL(18, 0)) * 0.01 AS DECIMAL(18, 2))")
+def _two_places(thousandths: str) -> Column:
+    return F.expr(f"CAST({thousandths} * 0.001 AS DECIMAL(18, 2))")

@@ -1,4 +1,4 @@
-"""Reading numbers out of text cells. A cell that cannot be read gives null and never an error."""
+"""Reading arrays of text cells. A cell that cannot be read gives null and never an error."""
 
 from collections.abc import Mapping
 
@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from queuetally.functions.text import presence_test
 
 
-def read_whole_number(cell: str) -> Column:
-    """A 64-bit integer, also when written as ``7.0`` or ``7e0``; null if it has a fraction."""
-    exact = f"try_cast({cell} AS DECIMAL(38, 19))"
+def read_ids(cells: str) -> Column:
+    """Ids, unchanged; null in place of blanks and sentinels."""
+    return _each(cells, f"CASE WHEN {presence_test('cell')} THEN cell END")
+
+
+def read_whole_numbers(cells: str) -> Column:
+    """64-bit integers, also when written as ``7.0`` or ``7e0``; null where there is a fraction."""
+    exact = "try_cast(cell AS DECIMAL(38, 19))"
     # The second test catches fractions too small to show in nineteen places.
-    is_whole = f"{exact} % 1 = 0 AND try_cast({cell} AS DOUBLE) % 1 = 0"
-    return F.expr(
-        f"coalesce(try_cast({cell} AS BIGINT), CASE WHEN {is_whole} THEN try_cast({exact} AS BIGINT) END)"
-    )
+    is_whole = f"{exact} % 1 = 0 AND try_cast(cell AS DOUBLE) % 1 = 0"
+    return _each(cells, f"coalesce(try_cast(cell AS BIGINT), if({is_whole}, try_cast({exact} AS BIGINT), NULL))")
 
 
-def read_two_places(cell: str) -> Column:
-    """A two-place decimal, halves rounded away from zero."""
-    return F.expr(f"try_cast({cell} AS DECIMAL(18, 2))")
+def read_decimals(cells: str) -> Column:
+    """Two-place decimals, halves rounded away from zero."""
+    return _each(cells, "try_cast(cell AS DECIMAL(18, 2))")
 
 
 def any_unreadable(numbers_by_cell: Mapping[str, str]) -> Column:
@@ -29,3 +32,7 @@ def any_unreadable(numbers_by_cell: Mapping[str, str]) -> Column:
     holds_value = f"""{presence_test("cell")} AND cell NOT IN ('NaN', '"NaN"')"""
     unread = ", ".join(f"if({number} IS NULL, {cell}, NULL)" for cell, number in numbers_by_cell.items())
     return F.expr(f"exists(array({unread}), cell -> {holds_value})")
+
+
+def _each(cells: str, reading: str) -> Column:
+    return F.expr(f"transform({cells}, cell -> {reading})")

@@ -45,9 +45,10 @@ def forecast_week(model: DataFrame, hours: DataFrame, first_day: date) -> DataFr
     week = model.selectExpr("*", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS offset").selectExpr(
         "*", f"TIMESTAMP_NTZ '{first_day}' + INTERVAL 1 HOUR * offset AS hour_local"
     )
+    a_week_later = hours.selectExpr("queue", "hour_local + INTERVAL 7 DAYS AS hour_local", "received AS last_week")
     return (
         week.join(hours.selectExpr(*key, "received AS actual"), key, "left")
-        .join(hours.selectExpr("queue", "hour_local + INTERVAL 7 DAYS AS hour_local", "received AS last_week"), key, "left")
+        .join(a_week_later, key, "left")
         .selectExpr(
             *key,
             "coalesce(actual, 0) AS actual",

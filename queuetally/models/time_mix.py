@@ -33,16 +33,22 @@ def time_shares(stats: DataFrame, *key: str, zone: str = DEFAULT_ZONE) -> DataFr
 
 
 def train_profiles(agents: DataFrame, n_profiles: int = 4, seed: int = 1) -> DataFrame:
-    """The k-means centres of the agents' shares as ``(profile, centre)``, least idle profile first."""
-    centres = []
-    if n_agents := agents.count():
+    """The k-means centres of the agents' shares as ``(profile, centre)``, least idle profile first.
+
+    If there are no more distinct mixes than profiles, each mix is a profile of its own.
+    """
+    centres = [list(mix) for mix in agents.select(*SHARES).distinct().take(n_profiles + 1)]
+    if len(centres) > n_profiles:
         # The starting centres are sampled task by task. A layout that depends on the data alone
         # makes a rerun give the same profiles on any cluster.
-        laid_out = agents.repartition(n_agents // _AGENTS_PER_TASK + 1, "agent").sortWithinPartitions("agent")
+        laid_out = agents.repartition(agents.count() // _AGENTS_PER_TASK + 1, "agent").sortWithinPartitions("agent")
         points = laid_out.select(array_to_vector(F.array(*SHARES)).alias("features"))
         fitted = KMeans(k=n_profiles, seed=seed, maxIter=100).fit(points)
-        centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
-    columns = {"profile": pa.array(range(len(centres)), pa.int32()), "centre": pa.array(centres, pa.list_(pa.float64()))}
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    columns = {
+        "profile": pa.array(range(len(centres)), pa.int32()),
+        "centre": pa.array(sorted(centres), pa.list_(pa.float64())),
+    }
     return agents.sparkSession.createDataFrame(pa.table(columns))
 
 
@@ -74,6 +80,6 @@ def score_days(days: DataFrame, usual_mix: DataFrame, threshold: float = UNUSUAL
     if None not in mean:
         offsets = [f"({share} - {centre!r}D)" for share, centre in zip(SHARES, mean, strict=True)]
         whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
-        axes = (" + ".join(f"{weight!r}D * {offset}" for weight, offset in zip(row, offsets, strict=True)) for row in whitening)
+        axes = (" + ".join(map("{!r}D * {}".format, weights, offsets)) for weights in whitening)
         score = " + ".join(f"pow({axis}, 2)" for axis in axes)
     return days.withColumn("score", F.expr(score)).withColumn("unusual", F.col("score") > threshold)

@@ -2,20 +2,20 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType
 
 from queuetally import schemas
-from queuetally.functions.cells import any_unreadable, read_two_places, read_whole_number
-from queuetally.functions.text import null_blanks
+from queuetally.functions.cells import any_unreadable, read_decimals, read_ids, read_whole_numbers
 from queuetally.functions.times import epoch_ms_to_utc, utc_to_local
 from queuetally.operators.batches import mark_rejected_rows, split_rejected_rows
 from queuetally.schemas import KPI_KEY, KPI_NAMES, KPI_ROWS, LABELS
 from queuetally.settings import DEFAULT_ZONE
 
 # Spark's parser ignores whatever follows the first JSON value. So a payload is parsed inside an
-# envelope, whose last member is reached only if the payload is exactly one valid value.
-_ENVELOPE = schemas.struct_of(response=schemas.RESPONSE, complete=BooleanType())
-_ENVELOPED_PAYLOAD = """concat('{"response":', payload, ',"complete":true}')"""
+# envelope, which comes out complete and with one response only if the payload is one valid value.
+_ENVELOPE = schemas.struct_of(responses=ArrayType(schemas.RESPONSE), complete=BooleanType())
+_ENVELOPED_PAYLOAD = """concat('{"responses":[', payload, '],"complete":true}')"""
+_FRAMES = "if(envelope.complete AND size(envelope.responses) = 1, get(envelope.responses, 0).results.A.frames, NULL)"
 
 _ERROR_REASON = f"""CASE
     WHEN payload IS NULL THEN 'no_payload'
@@ -29,9 +29,9 @@ END"""
 def parse_responses(frames: DataFrame) -> DataFrame:
     """Each response with the ``labels`` and ``arrays`` of its first frame, its shape and any error."""
     envelope = F.from_json(F.expr(_ENVELOPED_PAYLOAD), _ENVELOPE, {"allowSingleQuotes": "false"})
-    parsed = _fenced(_spread(frames), envelope)
+    parsed = _computed_once(_spread(frames).withColumn("envelope", envelope), "envelope")
     return (
-        parsed.selectExpr("response_id", "queue", "payload", "if(complete, response.results.A.frames, NULL) AS frames")
+        parsed.selectExpr("response_id", "queue", "payload", f"{_FRAMES} AS frames")
         .selectExpr("*", "get(frames, 0).schema.fields.name AS labels", "get(frames, 0).data.values AS arrays")
         .selectExpr("*", f"{_ERROR_REASON} AS error_reason")
         .selectExpr("*", "if(error_reason IS NULL, transform(arrays, a -> bigint(array_size(a))), NULL) AS lengths")
@@ -58,7 +58,12 @@ def frame_status(frames: DataFrame) -> DataFrame:
 
 
 def response_cells(frames: DataFrame) -> DataFrame:
-    """One row per response and array position, with the text of the 24 fields in the struct ``cells``."""
+    """One row per response and array position: the 24 fields as text in ``cells`` and as read in ``values``.
+
+    Arrays are converted before they are transposed. Converting 24 columns in one projection would
+    generate a method too large for the JVM to compile.
+    """
+    kept = ["response_id", "requested_queue", "error_reason", "failed_payload"]
     fields = [
         f"coalesce(get(arrays, int(array_position(labels, '{LABELS[name]}')) - 1), array()) AS {name}"
         for name in KPI_ROWS.names
@@ -71,10 +76,9 @@ def response_cells(frames: DataFrame) -> DataFrame:
         "n_rows",
         *fields,
     )
-    rows = F.slice(F.arrays_zip(*KPI_ROWS.names), 1, F.expr("int(n_rows)"))
-    return by_field.select(
-        "response_id", "requested_queue", "error_reason", "failed_payload", F.posexplode_outer(rows).alias("pos", "cells")
-    )
+    cells, values = F.arrays_zip(*KPI_ROWS.names), F.arrays_zip(*map(_read_field, KPI_ROWS.names))
+    rows = F.slice(F.arrays_zip(cells.alias("cells"), values.alias("values")), 1, F.expr("int(n_rows)"))
+    return by_field.select(*kept, F.posexplode_outer(rows).alias("pos", "row")).select(*kept, "pos", "row.*")
 
 
 def decode_responses(frames: DataFrame, zone: str) -> DataFrame:
@@ -84,12 +88,14 @@ def decode_responses(frames: DataFrame, zone: str) -> DataFrame:
     ``raw`` cells as JSON. A response without rows appears once with a null ``pos``; if it failed,
     with its ``error_reason`` and its payload as ``raw``. ``requested_queue`` is the queue asked for.
     """
-    values = _fenced(response_cells(frames), F.struct(*map(_read_cell, KPI_ROWS.names)))
-    typed = values.withColumn("hour_utc", epoch_ms_to_utc("hour_local")).withColumn(
-        "hour_local", utc_to_local("hour_utc", zone)
+    typed = (
+        response_cells(frames)
+        .select("*", "values.*")
+        .withColumn("hour_utc", epoch_ms_to_utc("hour_local"))
+        .withColumn("hour_local", utc_to_local("hour_utc", zone))
     )
     unreadable = any_unreadable({f"cells.{name}": name for name in KPI_NAMES})
-    return mark_rejected_rows(typed, unreadable).selectExpr(
+    return _computed_once(mark_rejected_rows(typed, unreadable), "reject_reason").selectExpr(
         "response_id",
         "requested_queue",
         "error_reason",
@@ -136,14 +142,11 @@ def _spread(frames: DataFrame) -> DataFrame:
     return frames if len(frames.inputFiles()) >= cores else frames.repartition(cores, "response_id")
 
 
-def _read_cell(name: str) -> Column:
-    readers = {schemas.TEXT: null_blanks, schemas.TWO_PLACES: read_two_places}
-    return readers.get(KPI_ROWS[name].dataType, read_whole_number)(f"cells.{name}").alias(name)
+def _read_field(name: str) -> Column:
+    readers = {schemas.TEXT: read_ids, schemas.TWO_PLACES: read_decimals}
+    return readers.get(KPI_ROWS[name].dataType, read_whole_numbers)(name).alias(name)
 
 
-def _fenced(rows: DataFrame, costly_struct: Column) -> DataFrame:
-    """Add a struct's fields through a one-row generator, so that they are computed exactly once.
-
-    From a plain projection, the optimizer would copy the expressions into every later filter.
-    """
-    return rows.select("*", F.inline(F.array(costly_struct)))
+def _computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """Pass a costly column through a one-row generator, so that it is not copied into later filters."""
+    return rows.withColumn(column, F.explode(F.array(column)))

@@ -24,13 +24,22 @@ def with_position(
     The columns in ``within`` must not be null. ``size_column`` names an optional column for the
     number of rows in the group.
     """
-    keys, slice_key = [*within, *order], [*within, "_slice"]
-    # Range boundaries come from a sample, so the slices are fixed before anything is counted.
-    sliced = materialize(
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    keys = [*within, *order]
+    in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return number_sorted_slices(in_order, F.spark_partition_id(), within, size_column)
+
+
+def number_sorted_slices(
+    rows: DataFrame, slice_of: Column, within: Sequence[str] = (), size_column: str | None = None
+) -> DataFrame:
+    """``with_position`` without a shuffle, for rows that already lie in order.
+
+    Each slice, such as a sorted file, must be read by one task. The values of ``slice_of`` put the
+    slices in order.
+    """
+    slice_key = [*within, "_slice"]
+    # Serial numbers and sampled range boundaries differ between runs, so they are fixed before counting.
+    sliced = materialize(rows.withColumns({"_slice": slice_of, "_serial": F.monotonically_increasing_id()}))
     group = Window.partitionBy(*within)
     rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
     offsets = pin(

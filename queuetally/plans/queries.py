@@ -11,7 +11,6 @@ from queuetally.operators import agents, frames, ranges, rollup
 from queuetally.operators.batches import load_audit, stamp_load_time
 from queuetally.operators.filters import filter_summary_rows
 from queuetally.operators.ranking import with_position
-from queuetally.operators.report import REPORT_ORDER
 from queuetally.plans import cycles, ingest, loading, responses, upkeep
 from queuetally.plans.rehearsal import Rehearsal
 from queuetally.schemas import KPI_KEY, KPI_TABLE
@@ -54,7 +53,7 @@ def export_labelled_report(spark: SparkSession, data_dir: str, settings: LoadSet
     run = Rehearsal(spark, data_dir)
     kpis = materialize(stamp_load_time(loading.read_history(run.stats, run.queues, settings), settings.loaded_at))
     write_report(kpis, run.queues, run.path("report"))
-    return with_position(read_report(spark, run.path("report")), REPORT_ORDER).drop("queue_ord")
+    return read_report(spark, run.path("report"))
 
 
 def land_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:

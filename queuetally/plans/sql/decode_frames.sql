@@ -25,7 +25,8 @@ typed AS (
         kind IN ('whole', 'decimal') AND cleaned IS NOT NULL AND value IS NULL AS is_bad
     FROM ($response_cells) JOIN targets USING (label)
 ),
-gathered AS (SELECT response_id, pos, map(list(name), list(value)) AS v, bool_or(is_bad) AS any_bad FROM typed GROUP BY ALL)
+gathered AS (SELECT response_id, pos, map(list(name), list(value)) AS v, bool_or(is_bad) AS any_bad
+    FROM typed GROUP BY ALL)
 SELECT response_id, pos, epoch_ms(v['time']::BIGINT) - INTERVAL 5 HOUR AS hour_local,
     v['agent'] AS agent, v['queue'] AS queue,
     v['received']::BIGINT AS received, v['answered']::BIGINT AS answered, v['abandoned']::BIGINT AS abandoned,

@@ -1,4 +1,5 @@
-WITH valid AS (SELECT *, if(json_valid(payload), payload, NULL)::JSON -> '$.results.A.frames' AS all_frames FROM frames),
+WITH valid AS (SELECT *, if(json_valid(payload), payload, NULL)::JSON -> '$.results.A.frames' AS all_frames
+    FROM frames),
 parts AS (
     SELECT response_id, queue, payload IS NULL AS no_payload, all_frames,
         all_frames ->> '$[0].schema.fields[*].name' AS labels,

@@ -41,11 +41,12 @@ def upsert_recent_hours(stats: DataFrame, target: ParquetTable, queues: DataFram
 
     days = target.days_of(counts.where("outcome != 'unchanged'"))
     if days:
+        values = [f"if(differs, fresh.{name}, {name}) AS {name}" for name in (*KPI_NAMES, "loaded_at")]
         merged = (
             stored.where(F.col(target.axis.day).isin(days))
             .join(fresh, KPI_KEY, "left")
             .withColumn("differs", F.expr(differs))
-            .selectExpr(*KPI_KEY, *(f"if(differs, fresh.{name}, {name}) AS {name}" for name in (*KPI_NAMES, "loaded_at")))
+            .selectExpr(*KPI_KEY, *values)
         )
         target.replace_days(days, merged.unionByName(inserts))
     per_queue = counts.groupBy("queue").pivot("outcome", ["inserted", "updated", "unchanged"]).sum("count")
@@ -67,7 +68,8 @@ def restate_date_range(
     start = max(settings.to_utc(datetime.combine(first_day, time.min)), settings.start_utc)
     end = min(settings.to_utc(datetime.combine(last_day, time.max)) + timedelta(hours=1), settings.as_of_utc)
     kpis = hourly_agent_kpis(stats, queues, start, end, settings.zone)
-    fresh = materialize(stamp_load_time(kpis.where(F.to_date("hour_local").between(first_day, last_day)), settings.loaded_at))
+    on_those_days = F.to_date("hour_local").between(first_day, last_day)
+    fresh = materialize(stamp_load_time(kpis.where(on_those_days), settings.loaded_at))
 
     stored = target.read(days)
     target.replace_days(days, stored.join(queues, "queue", "left_anti").unionByName(fresh))
@@ -88,20 +90,26 @@ def compact_kpi_table(stored: DataFrame, target: ParquetTable, quarantine: Parqu
     """Make ``target`` hold one row per key of ``stored``, in few files, and no row without an agent.
 
     The earliest load wins, then the smallest KPIs. To compact in place, pass ``target.read()``:
-    readers keep seeing the old rows until the new ones are complete.
+    readers keep seeing the old rows until the new ones are complete. A pass over the key columns
+    finds the repeated keys, so that only their rows are compared.
     """
-    versions = materialize(stored.groupBy(*KPI_TABLE.names).agg(F.count("*").alias("n_rows")))
-    named = versions.where(is_present("agent"))
+    named = stored.where(is_present("agent"))
+    repeated = materialize(named.groupBy(*KPI_KEY).count().where("count > 1"))
+    versions = materialize(_count_identical(named.join(repeated, KPI_KEY, "left_semi")))
     reading = F.struct("loaded_at", *KPI_NAMES)
-    winners = materialize(named.groupBy(*KPI_KEY).agg(F.min(reading).alias("kept"), F.sum("n_rows").alias("n_copies")))
+    winners = materialize(versions.groupBy(*KPI_KEY).agg(F.min(reading).alias("kept")))
 
     extra_copies = (
-        named.join(winners.where("n_copies > 1"), KPI_KEY)
+        versions.join(winners, KPI_KEY)
         .withColumn("n_rows", F.col("n_rows") - (reading == F.col("kept")).cast("long"))
         .where("n_rows > 0")
         .select(*versions.columns, F.lit("extra_copy").alias("reason"))
     )
-    agentless = versions.where(~is_present("agent")).withColumn("reason", F.lit("no_agent"))
+    agentless = _count_identical(stored.where(~is_present("agent"))).withColumn("reason", F.lit("no_agent"))
     attempt = BatchId(f"compaction:{target.path}", target.version().number)
     quarantine.append(extra_copies.unionByName(agentless), attempt)
-    target.replace(winners.select(*KPI_KEY, "kept.*"))
+    target.replace(named.join(repeated, KPI_KEY, "left_anti").unionByName(winners.select(*KPI_KEY, "kept.*")))
+
+
+def _count_identical(stored: DataFrame) -> DataFrame:
+    return stored.groupBy(*KPI_TABLE.names).agg(F.count("*").alias("n_rows"))

@@ -19,28 +19,28 @@ from queuetally.workspace import materialize, pin
 def reconcile_stored_kpis(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """Per day and queue, the keys that are the same, changed, missing from the table, or only in it.
 
-    A key stored several times is the same only if all its copies are. Both sides are grouped
-    together rather than joined, so any number of copies collapse before the shuffle.
+    A key stored several times is the same only if all its copies are. Identical copies collapse
+    before the join, which reuses the partitioning of the fresh roll-up.
     """
-    columns = [*KPI_KEY, *KPI_NAMES]
-    both = fresh.selectExpr(*columns, "1 AS n_fresh", "0 AS n_stored").union(
-        stored.where("agent IS NOT NULL").selectExpr(*columns, "0", "1")
-    )
-    keys = (
-        both.groupBy(*columns)
-        .agg(*totals("n_fresh", "n_stored"))
-        .fillna(0, subset=["received"])
+    reading = F.struct(*KPI_NAMES)
+    versions = stored.where("agent IS NOT NULL").groupBy(*KPI_KEY, *KPI_NAMES).agg(F.count("*").alias("copies"))
+    compared = (
+        fresh.select(*KPI_KEY, reading.alias("fresh"))
+        .join(versions.select(*KPI_KEY, reading.alias("stored"), "copies"), KPI_KEY, "full")
         .groupBy(*KPI_KEY)
         .agg(
-            F.count("*").alias("n_versions"),
-            *totals("n_fresh", "n_stored", fresh_received="n_fresh * received", stored_received="n_stored * received"),
+            F.expr("bool_or(fresh IS NOT NULL) AS is_fresh"),
+            F.expr("bool_or(stored IS NOT NULL) AS is_stored"),
+            F.expr("bool_and(fresh <=> stored) AS agrees"),
+            F.expr("max(coalesce(fresh.received, 0)) AS fresh_received"),
+            F.expr("sum(coalesce(stored.received * copies, 0)) AS stored_received"),
         )
     )
-    return keys.groupBy(F.to_date("hour_local").alias("date_local"), "queue").agg(
-        F.expr("count_if(n_fresh > 0 AND n_stored > 0 AND n_versions = 1) AS n_same"),
-        F.expr("count_if(n_fresh > 0 AND n_stored > 0 AND n_versions > 1) AS n_changed"),
-        F.expr("count_if(n_stored = 0) AS n_missing"),
-        F.expr("count_if(n_fresh = 0) AS n_orphan"),
+    return compared.groupBy(F.to_date("hour_local").alias("date_local"), "queue").agg(
+        F.expr("count_if(agrees) AS n_same"),
+        F.expr("count_if(is_fresh AND is_stored AND NOT agrees) AS n_changed"),
+        F.expr("count_if(NOT is_stored) AS n_missing"),
+        F.expr("count_if(NOT is_fresh) AS n_orphan"),
         *totals("fresh_received", "stored_received"),
     )
 

@@ -94,6 +94,7 @@ def agent_retention_cohorts(stats: DataFrame, zone: str = DEFAULT_ZONE) -> DataF
     )
     return (
         grid.join(active, ["cohort_week", "week_start"], "left")
-        .selectExpr("cohort_week", "bigint(weeks_since) AS weeks_since", "cohort_size", "coalesce(n_active, 0) AS n_active")
+        .fillna(0, subset=["n_active"])
+        .selectExpr("cohort_week", "bigint(weeks_since) AS weeks_since", "cohort_size", "n_active")
         .withColumn("retained_pct", pct("n_active", "cohort_size"))
     )

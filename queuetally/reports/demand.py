@@ -75,28 +75,46 @@ def intraday_profile(stats: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 
 def busy_hour(stats: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The sixty minutes, from a full or half hour, with the most calls per queue and day; the earliest on a tie."""
+    """The sixty minutes, from a full or half hour, with the most calls per queue and day; the earliest on a tie.
+
+    The hours are picked from half-hourly totals. Distinct agents, the costly part, are then counted
+    in those hours only.
+    """
+    day = ["queue", "date_local"]
+    rows = activity(stats, zone)
     candidates = (
-        activity(stats, zone)
+        rows.groupBy(*day, "slot_local")
+        .agg(*totals("received", abandoned="n_abandoned"))
         .withColumn("busy_start", F.expr("explode(array(slot_local, slot_local - INTERVAL 30 MINUTES))"))
         .where("NOT (minute(busy_start) = 30 AND hour(busy_start) = 23)")
-        .groupBy("queue", "date_local", "busy_start")
-        .agg(*totals("received", abandoned="n_abandoned"), F.count_distinct("agent").alias("n_agents"))
+        .groupBy(*day, "busy_start")
+        .agg(*totals("received", "abandoned"))
     )
     # The candidates that begin on a full hour cover the day exactly once.
-    days = candidates.groupBy("queue", "date_local").agg(
-        F.expr("min_by(struct(busy_start, received, abandoned, n_agents), struct(-received, busy_start)) AS busiest"),
-        *totals(day_received="if(minute(busy_start) = 0, received, 0)"),
+    busiest = pin(
+        candidates.groupBy(*day)
+        .agg(
+            F.expr("min_by(struct(busy_start, received, abandoned), struct(-received, busy_start)) AS best"),
+            *totals(day_received="if(minute(busy_start) = 0, received, 0)"),
+        )
+        .where("day_received > 0")
+        .select(*day, "best.*", "day_received")
+    )
+    heads = (
+        rows.join(busiest.select(*day, "busy_start"), day)
+        .where("slot_local >= busy_start AND slot_local < busy_start + INTERVAL 1 HOUR")
+        .groupBy(*day)
+        .agg(F.count_distinct("agent").alias("n_agents"))
     )
-    return days.where("day_received > 0").select("queue", "date_local", "busiest.*", "day_received")
+    return busiest.join(heads, day).select(*day, "busy_start", "received", "abandoned", "n_agents", "day_received")
 
 
 def talk_time_percentiles(stats: DataFrame) -> DataFrame:
     """Exact percentiles of talk time per queue. A row stands for its answered calls, each of its mean length."""
-    calls = usable_rows(stats).where("n_answered > 0 AND t_talk >= 0").withColumn("talk_s", idiv("t_talk", "n_answered"))
+    calls = usable_rows(stats).where("n_answered > 0 AND t_talk >= 0")
     shares = {"p10_s": "0.1", "p50_s": "0.5", "p90_s": "0.9", "p99_s": "0.99"}
     return (
-        distribution(calls, ["queue"], "talk_s", weight="n_answered")
+        distribution(calls.withColumn("talk_s", idiv("t_talk", "n_answered")), ["queue"], "talk_s", weight="n_answered")
         .groupBy("queue")
         .agg(*totals(n_calls="weight"), *exact_percentiles("talk_s", shares))
     )

@@ -8,5 +8,6 @@ shifts AS (
         count(DISTINCT slot_local) AS n_slots, count(DISTINCT queue) AS n_queues, sum(n_answered)::BIGINT AS answered
     FROM used ASOF JOIN openings ON used.agent = openings.agent AND slot_local >= shift_start GROUP BY ALL
 )
-SELECT *, date_diff('minute', lag(shift_end) OVER (PARTITION BY agent ORDER BY shift_start), shift_start) AS rest_minutes
+SELECT *, date_diff('minute', lag(shift_end) OVER (PARTITION BY agent ORDER BY shift_start),
+    shift_start) AS rest_minutes
 FROM shifts

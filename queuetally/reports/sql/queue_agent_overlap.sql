@@ -1,7 +1,8 @@
 WITH duties AS (SELECT DISTINCT agent, queue, slot_local FROM ($usable_rows) WHERE t_logged_in > 0),
 members AS (SELECT agent, queue, count(*) OVER (PARTITION BY queue) AS size FROM duties GROUP BY agent, queue),
 shared AS (
-    SELECT a.queue AS queue_a, b.queue AS queue_b, count(*) AS n_shared, n_shared / (max(a.size + b.size) - n_shared) AS jaccard
+    SELECT a.queue AS queue_a, b.queue AS queue_b, count(*) AS n_shared,
+        n_shared / (max(a.size + b.size) - n_shared) AS jaccard
     FROM members a JOIN members b ON a.agent = b.agent AND a.queue < b.queue GROUP BY a.queue, b.queue
 ),
 together AS (

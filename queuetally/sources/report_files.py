@@ -1,8 +1,10 @@
 """The hourly report as CSV files under its published labels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queuetally import schemas
+from queuetally.operators.ranking import number_sorted_slices
 from queuetally.operators.report import project_report_columns, sort_report
 
 # Labels and ids may begin or end with spaces, which Spark's writer would otherwise trim.
@@ -28,11 +30,16 @@ def write_report(kpis: DataFrame, queues: DataFrame, path: str) -> None:
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a report back under plain names, with ``queue_ord``. A wrong header or value is an error."""
+    """Read a report back under plain names, with each row's ``position`` as the files give it.
+
+    A wrong header or an unreadable value is an error.
+    """
     labelled = {schemas.LABELS[field.name]: field.dataType for field in schemas.KPI_TABLE}
-    return (
+    rows = (
         spark.read.schema(schemas.struct_of(**labelled, queue_ord=schemas.COUNT))
         .options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
         .csv(path)
-        .toDF(*schemas.KPI_TABLE.names, "queue_ord")
+        .select("*", "_metadata.file_name")
+        .toDF(*schemas.KPI_TABLE.names, "queue_ord", "file_name")
     )
+    return number_sorted_slices(rows, F.struct("queue_ord", "file_name")).drop("queue_ord", "file_name")

@@ -94,7 +94,8 @@ class StreamLoad:
             .groupBy(*KPI_KEY, "cycle_utc")
             .agg(*totals(*_ADDITIVE))
         )
-        fresh = new_rows(dedup_batch(in_reach, ["cycle_utc"]), stored_within_lookback(stored, marks, self.lookback_hours))
+        first_cycles = dedup_batch(in_reach, ["cycle_utc"])
+        fresh = new_rows(first_cycles, stored_within_lookback(stored, marks, self.lookback_hours))
         self.target.append(to_kpis(fresh.withColumn("loaded_at", utc_to_local("cycle_utc", self.zone)), "loaded_at"))
 
 

@@ -1,5 +1,6 @@
 """Starting streams, and replaying history through them."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -49,18 +50,19 @@ def replay(
     order_column: str,
     folder: str,
     job: Callable[[DataFrame, StreamRun], StreamingQuery],
-    deliveries: int = 3,
+    rows_per_delivery: int = 100_000_000,
 ) -> None:
-    """Feed all of ``history`` to a streaming job, in a few deliveries ordered by ``order_column``.
+    """Feed all of ``history`` to a streaming job, in two or more deliveries ordered by ``order_column``.
 
     Rows with an equal value travel together. The job is restarted from its checkpoint for each
     delivery, as it would be under a scheduler.
     """
     inbox, run = f"{folder}/inbox", StreamRun(f"{folder}/progress")
     order = F.col(order_column)
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    quantiles = history.agg(F.percentile_approx(order, shares, 100).cast("array<string>")).first()[0] or []
-    cuts = [F.lit(cut).cast(history.schema[order_column].dataType) for cut in dict.fromkeys(quantiles[:-1])]
+    deliveries = max(2, math.ceil(history.count() / rows_per_delivery))
+    boundaries = F.percentile_approx(order, [part / deliveries for part in range(1, deliveries)], 20 * deliveries)
+    quantiles = history.agg(boundaries.cast("array<string>")).first()[0] or []
+    cuts = [F.lit(cut).cast(history.schema[order_column].dataType) for cut in dict.fromkeys(quantiles)]
     for before, until in pairwise([F.lit(False), *(order <= cut for cut in cuts), F.lit(True)]):
         history.where(until & ~before).write.mode("append").parquet(inbox)
         job(read_inbox(history.sparkSession, inbox, history.schema), run).awaitTermination()

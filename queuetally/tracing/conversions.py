@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuetally.functions import arithmetic, text, times
-from queuetally.functions.cells import read_whole_number
 from queuetally.operators.filters import usable_rows
 from queuetally.operators.frames import response_cells
 from queuetally.operators.ranges import latest_hours
@@ -51,7 +50,7 @@ def format_bound(spark: SparkSession, data_dir: str) -> DataFrame:
 def epoch_ms_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each number in the time field of the saved responses, and the UTC time it stands for."""
     cells = response_cells(Dataset(spark, data_dir).frames).where("pos IS NOT NULL")
-    numbers = _values(cells.withColumn("epoch_ms", read_whole_number("cells.hour_local")), "epoch_ms")
+    numbers = _values(cells.select(F.col("values.hour_local").alias("epoch_ms")), "epoch_ms")
     return numbers.withColumn("time_utc", times.epoch_ms_to_utc("epoch_ms"))
 
 
@@ -72,7 +71,8 @@ def strip_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idiv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole seconds of talk per answered call in each single interval."""
-    return _per_interval(spark, data_dir, "t_talk", "n_answered", arithmetic.idiv("t_talk", "n_answered").alias("avg_talk_s"))
+    average = arithmetic.idiv("t_talk", "n_answered").alias("avg_talk_s")
+    return _per_interval(spark, data_dir, "t_talk", "n_answered", average)
 
 
 def pct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def apply_load_ranges(spark: SparkSession, data_dir: str, settings: LoadSettings
 
 def hourly_rollup(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """The sums behind the pending batch, rows without an agent included."""
-    return rollup.hourly_rollup(filters.filter_summary_rows(apply_load_ranges(spark, data_dir, settings)), settings.zone)
+    pending = apply_load_ranges(spark, data_dir, settings)
+    return rollup.hourly_rollup(filters.filter_summary_rows(pending), settings.zone)
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:

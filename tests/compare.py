@@ -35,8 +35,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Compare, and return the number of rows."""
+    expected = run_sql(sql, data_dir)
+    assert_same_table(result.toArrow(), expected)
+    return expected.num_rows
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:

@@ -102,4 +102,7 @@ def _frames(rng):
     payloads += [None, "", "<html>", payloads[0][:-1], payload(), payload(frame(agent=["ana"])), payload(uneven)]
     rng.shuffle(payloads)
     queues = LISTED_QUEUES[:5] + ["a_sales"]
-    return [{"response_id": 3 * number, "queue": rng.choice(queues), "payload": text} for number, text in enumerate(payloads)]
+    return [
+        {"response_id": 3 * number, "queue": rng.choice(queues), "payload": text}
+        for number, text in enumerate(payloads)
+    ]
