@@ -49,7 +49,8 @@ def test_agent_estimates_are_close(spark, data_dir):
 
 def test_sketches_stay_small_and_close_with_many_agents(spark):
     numbers = spark.range(300_000).selectExpr(
-        "string(id % 200000) AS agent", "TIMESTAMP_NTZ '2025-08-04 12:00' + INTERVAL 1 DAY * (id % 3) AS interval_start_utc"
+        "string(id % 200000) AS agent",
+        "TIMESTAMP_NTZ '2025-08-04 12:00' + INTERVAL 1 DAY * (id % 3) AS interval_start_utc",
     )
     constants = {name: F.lit(value) for name, value in interval("08-04 12:00").items() if name not in numbers.columns}
     daily = sketches.daily_agent_sketches(numbers.withColumns(constants))
