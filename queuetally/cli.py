@@ -3,141 +3,12 @@
 import argparse
 import inspect
 import logging
-import os
-from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from queuetally import schemas, settings
+from queuetally import commands, settings
 from queuetally.catalog import ready_made_queries
-from queuetally.operators.agents import agent_hours, new_agent_alerts, watchlist_presence
-from queuetally.operators.ranges import load_ranges
-from queuetally.plans import cycles, ingest, loading, responses, upkeep
-from queuetally.session import build_session
-from queuetally.settings import BackfillScope, LoadSettings
-from queuetally.sources.database import Database, DatabaseKpiTable
-from queuetally.sources.dataset import empty_rows, queue_list, read_declared
-from queuetally.sources.registry import AgentRegistry, read_agent_list
-from queuetally.sources.report_files import write_report
-from queuetally.sources.tables import BatchId, interval_table, kpi_table, scan_interval_stats
-
-# Passwords are read from the environment, which keeps them out of process lists and shell history.
-SOURCE_PASSWORD_VARIABLE = "QUEUETALLY_SOURCE_PASSWORD"
-TARGET_PASSWORD_VARIABLE = "QUEUETALLY_TARGET_PASSWORD"
-
-_ROWS_SHOWN = 100
-
-
-def list_queries(args: Namespace) -> None:
-    """List the ready-made queries."""
-    for name, function in ready_made_queries().items():
-        print(f"{name:28}{inspect.getdoc(function)}")
-
-
-def query(args: Namespace) -> None:
-    """Run a ready-made query on a data folder."""
-    function = ready_made_queries()[args.name]
-    offered = {"settings": _settings(args, settings.SNAPSHOT.as_of_utc), "zone": args.zone}
-    options = {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
-    result = function(build_session(), args.data, **options)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        _show(result)
-
-
-def load(args: Namespace) -> None:
-    """Load new hours: of all agents with --registry, or else of those in --agents."""
-    if not (args.registry or args.agents):
-        raise SystemExit("load needs --registry, --agents or both")
-    spark = build_session()
-    quarantine = loading.rejected_kpi_table(spark, args.quarantine) if args.quarantine else None
-
-    def one_load(queues: DataFrame, cycle: LoadSettings) -> DataFrame:
-        stats, target = scan_interval_stats(spark, args.source), _target(spark, args)
-        if args.cycles:
-            stats = cycles.arrived_by(stats, cycle.as_of_utc)
-        listed = read_agent_list(spark, args.agents) if args.agents else None
-        if args.registry:
-            registry = AgentRegistry(spark, args.registry, listed)
-            report = loading.load_discovery(stats, target, queues, registry, cycle, quarantine)
-            _show(new_agent_alerts(report.alerts))
-        else:
-            report = loading.load_allowlist(stats, target, queues, listed, cycle, quarantine)
-        if args.watchlist:
-            _show(watchlist_presence(agent_hours(report.batch), read_agent_list(spark, args.watchlist)))
-        return report.audit
-
-    queues, first = queue_list(spark, args.queues), _settings(args)
-    if args.hourly:
-        cycles.run_hourly(one_load, queues, first, _show).awaitTermination()
-    else:
-        audit = cycles.run_cycles(one_load, queues, first, args.cycles or [first.as_of_utc])
-        _show(audit)
-        cycles.raise_on_failure(audit)
-
-
-def load_frames(args: Namespace) -> None:
-    """Load saved query responses."""
-    spark = build_session()
-    frames, queues = read_declared(spark, args.source, schemas.FRAMES), queue_list(spark, args.queues)
-    quarantine = responses.response_quarantine(spark, args.quarantine)
-    _show(responses.load_frames(frames, _target(spark, args), queues, _settings(args), quarantine))
-
-
-def land(args: Namespace) -> None:
-    """Validate raw source files and store them by date."""
-    spark = build_session()
-    raw = read_declared(spark, args.source, schemas.INTERVAL_STATS)
-    quarantine = ingest.interval_quarantine(spark, args.quarantine)
-    ingest.land_interval_stats(raw, interval_table(spark, args.out), quarantine, delivery=args.source)
-
-
-def extract(args: Namespace) -> None:
-    """Copy each queue's pending rows from the telephony database into files."""
-    spark = build_session()
-    database = Database(args.source_url, args.source_user, os.environ.get(SOURCE_PASSWORD_VARIABLE))
-    stored = empty_rows(spark, schemas.KPI_TABLE) if args.whole_history else _target(spark, args).scan()
-    ranges = load_ranges(stored, queue_list(spark, args.queues), _settings(args))
-    names = ingest.TELEPHONY_COLUMNS if args.telephony_names else None
-    ingest.extract_intervals(database, args.source, ranges, interval_table(spark, args.out), names)
-
-
-def import_table(args: Namespace) -> None:
-    """Start a KPI table from existing Parquet rows."""
-    spark = build_session()
-    rows = read_declared(spark, args.source, schemas.KPI_TABLE)
-    kpi_table(spark, args.target).append(rows, BatchId(f"import:{args.source}"))
-
-
-def upsert(args: Namespace) -> None:
-    """Merge the look-back range into the table, correcting incomplete hours."""
-    spark = build_session()
-    stats, queues = scan_interval_stats(spark, args.source), queue_list(spark, args.queues)
-    _show(upkeep.upsert_recent_hours(stats, kpi_table(spark, args.target), queues, _settings(args)))
-
-
-def restate(args: Namespace) -> None:
-    """Recompute a range of days and replace them in the table."""
-    spark = build_session()
-    stats, queues = scan_interval_stats(spark, args.source), queue_list(spark, args.queues)
-    _show(upkeep.restate_date_range(stats, kpi_table(spark, args.target), queues, *args.days, _settings(args)))
-
-
-def compact(args: Namespace) -> None:
-    """Rewrite the table with one row per key and few files."""
-    spark = build_session()
-    table = kpi_table(spark, args.target)
-    upkeep.compact_kpi_table(table.read(), table, upkeep.compaction_quarantine(spark, args.quarantine))
-
-
-def export(args: Namespace) -> None:
-    """Write the table as an ordered, labelled CSV report."""
-    spark = build_session()
-    write_report(_target(spark, args).scan(), queue_list(spark, args.queues), args.out)
-
+from queuetally.commands import SOURCE_PASSWORD_VARIABLE, TARGET_PASSWORD_VARIABLE
 
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 _OPTIONS = {
@@ -152,7 +23,7 @@ _OPTIONS = {
     "quarantine": {"help": "folder for rows that are set aside"},
     "queues": {"nargs": "+", "metavar": "QUEUE", "help": "the queues, in order"},
     "registry": {"help": "text file or folder of known agents; need not exist yet"},
-    "agents": {"help": "text file of agents: the allow-list, or the registry's default"},
+    "agents": {"help": "text file of agents: the allow-list, the registry's default, or the known agents"},
     "watchlist": {"help": "text file of agents to look for after the load"},
     "as-of": {**_TIME, "help": "the clock in UTC"},
     "start": {**_TIME, "default": settings.DEFAULT_START, "help": "local time at which history begins"},
@@ -162,6 +33,10 @@ _OPTIONS = {
     "cycles": {**_TIME, "nargs": "+", "help": "run a cycle for each UTC clock, on the rows that had arrived by then"},
     "hourly": {"action": "store_true", "help": "keep running: a cycle now and one at each full hour"},
     "days": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "local dates, inclusive"},
+    "state": {"help": "folder in which a stream keeps its progress; one per stream"},
+    "every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute'; else stop when the input is used up"},
+    "max-files": {"type": int, "help": "the most files in one micro-batch"},
+    "finish": {"action": "store_true", "help": "when the stream stops, store its last, still open cycle too"},
     "whole-history": {"action": "store_true", "help": "extract from the start date, as a backfill needs"},
     "telephony-names": {"action": "store_true", "help": "the source has the telephony system's column names"},
 }
@@ -170,25 +45,30 @@ _DATABASE_TARGET = "target-url target-user"
 
 # Each command with its required and its optional options.
 _COMMANDS = [
-    (list_queries, "", ""),
-    (query, "data", f"out {_CLOCK}"),
+    (commands.list_queries, "", ""),
+    (commands.query, "data", f"out {_CLOCK}"),
     (
-        load,
+        commands.load,
         "source target queues",
         f"registry agents watchlist quarantine backfill-all-queues cycles hourly {_CLOCK} {_DATABASE_TARGET}",
     ),
-    (load_frames, "source target queues quarantine", f"{_CLOCK} {_DATABASE_TARGET}"),
-    (land, "source out quarantine", ""),
+    (commands.load_frames, "source target queues quarantine", f"{_CLOCK} {_DATABASE_TARGET}"),
+    (
+        commands.stream,
+        "source target state",
+        f"queues agents quarantine every max-files finish lookback-hours zone {_DATABASE_TARGET}",
+    ),
+    (commands.land, "source out quarantine", ""),
     (
-        extract,
+        commands.extract,
         "source-url source target queues out",
         f"source-user whole-history telephony-names {_CLOCK} {_DATABASE_TARGET}",
     ),
-    (import_table, "source target", ""),
-    (upsert, "source target queues", _CLOCK),
-    (restate, "source target queues days", _CLOCK),
-    (compact, "target quarantine", ""),
-    (export, "target queues out", _DATABASE_TARGET),
+    (commands.import_table, "source target", ""),
+    (commands.upsert, "source target queues", _CLOCK),
+    (commands.restate, "source target queues days", _CLOCK),
+    (commands.compact, "target quarantine", ""),
+    (commands.export, "target queues out", _DATABASE_TARGET),
 ]
 
 
@@ -200,8 +80,10 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(command)
         subcommand = subcommands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         subcommand.set_defaults(command=command, backfill_all_queues=False)
-        if command is query:
+        if command is commands.query:
             subcommand.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see list-queries")
+        if command is commands.stream:
+            subcommand.add_argument("job", choices=commands.STREAM_JOBS)
         for option in required.split() + optional.split():
             subcommand.add_argument(f"--{option}", required=option in required.split(), **_OPTIONS[option])
     return parser
@@ -213,20 +95,3 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("queuetally").setLevel(logging.INFO)
     args = build_parser().parse_args(argv)
     args.command(args)
-
-
-def _settings(args: Namespace, default_clock: datetime | None = None) -> LoadSettings:
-    scope = BackfillScope.ALL_QUEUES if args.backfill_all_queues else BackfillScope.FIRST_QUEUE
-    clock = args.as_of or default_clock or settings.utc_now()
-    return LoadSettings(clock, args.start, args.lookback_hours, args.zone, scope)
-
-
-def _target(spark: SparkSession, args: Namespace) -> loading.KpiTarget:
-    if not args.target_url:
-        return kpi_table(spark, args.target)
-    database = Database(args.target_url, args.target_user, os.environ.get(TARGET_PASSWORD_VARIABLE))
-    return DatabaseKpiTable(spark, database, args.target)
-
-
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)

@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from queuetally.functions.arithmetic import hours, idiv, pct
 from queuetally.schemas import COUNTERS, KPI_NAMES
 
-SUM_NAMES = (*COUNTERS, "t_on_any_acd")
-
-# Time on calls comes in two forms. TALK adds two finished sums, while t_on_any_acd adds row by row
-# and so leaves out rows that report only one side. That is why talk_pct can exceed 100.
+# Time on calls comes in two forms. The talk KPIs add two finished sums, while t_on_any_acd adds row
+# by row and so leaves out rows that report only one side. That is why talk_pct can exceed 100.
 _TALK = "t_on_acd + t_on_other_acd"
 _ACD_TIME = "t_available + t_on_any_acd + t_dnd"
 _MANUAL_CALLS = "n_out - n_out_acd"
 _MANUAL_TIME = "t_out - t_out_acd"
 
+# What one source row adds to each sum.
+SUM_TERMS = {name: name for name in COUNTERS} | {"t_on_any_acd": _TALK}
+SUM_NAMES = tuple(SUM_TERMS)
+
 # Each KPI as a function and its operands.
 _FORMULAS = {
     "received": (F.expr, "n_answered + n_abandoned"),
@@ -58,7 +60,7 @@ def totals(*names: str, **renamed: str) -> list[Column]:
 
 def counter_sums() -> list[Column]:
     """The aggregates that turn source rows into the 20 sums."""
-    return totals(*COUNTERS, t_on_any_acd=_TALK)
+    return totals(**SUM_TERMS)
 
 
 def kpi_columns(names: Iterable[str] = KPI_NAMES) -> list[Column]:

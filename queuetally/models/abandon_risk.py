@@ -34,13 +34,16 @@ def risk_examples(hours: DataFrame) -> DataFrame:
 
 def train_risk_model(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression. Queue names are hashed, so its size is fixed and a new queue can be scored."""
-    if examples.isEmpty():
-        raise ValueError("there are no examples to train on")
+    # One featureless example of each outcome keeps the fit defined when history has only one, or none.
+    both_outcomes = examples.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS breached")
+    labelled = examples.unionByName(both_outcomes, allowMissingColumns=True).selectExpr(
+        "*", "double(breached) AS label"
+    )
     hasher = FeatureHasher(
         inputCols=_CATEGORIES + _MEASURES, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=2**13
     )
     regression = LogisticRegression(family="binomial", regParam=0.001, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(examples.withColumn("label", F.expr("double(breached)")))
+    return Pipeline(stages=[hasher, regression]).fit(labelled)
 
 
 def score_risk(model: PipelineModel, examples: DataFrame) -> DataFrame:

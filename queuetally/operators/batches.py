@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuetally.functions.text import is_present
@@ -50,13 +50,15 @@ def unseen_rows(batch: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFr
 
 def dedup_batch(rows: DataFrame, order: Sequence[str], key: Sequence[str] = KPI_KEY) -> DataFrame:
     """The first row of each key in ``order``. Each task drops its own later rows before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    others = [name for name in rows.columns if name not in key]
+    firsts = rows.groupBy(*key).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_first"))
+    return firsts.select(*key, "_first.*").select(*rows.columns)
 
 
 def classify_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``reject_reason`` and ``outcome`` to a batch with distinct keys, in a single join."""
-    stored_keys = _distinct_keys(stored, KPI_KEY).withColumn("_stored", F.lit(True))
+    # Keys compress so well that the planner would take millions of them for a side small enough to broadcast.
+    stored_keys = _distinct_keys(stored, KPI_KEY).withColumn("_stored", F.lit(True)).hint("merge")
     outcome = F.when(F.isnotnull("reject_reason"), REJECTED).when(F.col("_stored"), DUPLICATE).otherwise(INSERTED)
     return mark_rejected_rows(batch).join(stored_keys, KPI_KEY, "left").withColumn("outcome", outcome).drop("_stored")
 

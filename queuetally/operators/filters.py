@@ -39,8 +39,10 @@ def usable_rows(stats: DataFrame) -> DataFrame:
     return stats.where(is_summary_row() & has_usable_key())
 
 
-def filter_time_range(rows: DataFrame, first: datetime, last: datetime, axis: TimeAxis = BY_UTC_START) -> DataFrame:
-    """Keep the rows from ``first`` to ``last``, both inclusive."""
+def filter_time_range(
+    rows: DataFrame, first: datetime, last: datetime | None, axis: TimeAxis = BY_UTC_START
+) -> DataFrame:
+    """Keep the rows from ``first`` to ``last``, both inclusive; without ``last``, all from ``first`` on."""
     return rows.where(_between(rows, axis, first, last))
 
 
@@ -81,8 +83,9 @@ def _queue_in(names: list[str]) -> Column:
     return F.expr("queue").isin(names)
 
 
-def _between(rows: DataFrame, axis: TimeAxis, first: datetime, last: datetime) -> Column:
-    tests = [f"{axis.time} >= TIMESTAMP_NTZ '{first}'", f"{axis.time} <= TIMESTAMP_NTZ '{last}'"]
+def _between(rows: DataFrame, axis: TimeAxis, first: datetime, last: datetime | None) -> Column:
+    limits = {">=": first, "<=": last} if last else {">=": first}
+    tests = [f"{axis.time} {relation} TIMESTAMP_NTZ '{limit}'" for relation, limit in limits.items()]
     if axis.day in rows.columns:
-        tests += [f"{axis.day} >= DATE '{first.date()}'", f"{axis.day} <= DATE '{last.date()}'"]
+        tests += [f"{axis.day} {relation} DATE '{limit.date()}'" for relation, limit in limits.items()]
     return F.expr(" AND ".join(tests))

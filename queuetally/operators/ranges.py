@@ -26,7 +26,7 @@ def high_water_marks(stored: DataFrame, queues: DataFrame, now_local: datetime)
     The last few days settle nearly every queue. Older history is searched only for the rest, so an
     hourly load does not read years of it.
     """
-    recent_rows = filter_time_range(stored, now_local - _RECENT, datetime.max, BY_LOCAL_HOUR)
+    recent_rows = filter_time_range(stored, now_local - _RECENT, None, BY_LOCAL_HOUR)
     recent = pin(queues.join(latest_hours(recent_rows), "queue", "left"))
     idle = recent.where("hwm_local IS NULL").drop("hwm_local")
     older = idle.join(latest_hours(filter_queues(stored, idle)), "queue", "left")

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuetally.functions.kpis import counter_sums, kpi_columns
+from queuetally.functions.kpis import SUM_TERMS, counter_sums, kpi_columns, totals
 from queuetally.functions.text import is_present
 from queuetally.functions.times import SLOT_S, local_bucket
 from queuetally.operators.filters import (
@@ -56,6 +56,13 @@ def hourly_rollup(stats: DataFrame, zone: str, *finer_keys: str) -> DataFrame:
     return groups.agg(F.expr("count(*) AS n_rows"), *counter_sums())
 
 
+def add_to_rollup(sums: DataFrame, stats: DataFrame, zone: str, *finer_keys: str) -> DataFrame:
+    """An earlier ``hourly_rollup`` with more source rows added in, still in one shuffle."""
+    key, terms = [*KPI_KEY, *finer_keys], {"n_rows": "1L"} | SUM_TERMS
+    added = with_local_hour(stats, zone).selectExpr(*key, *terms.values())
+    return sums.select(*key, *terms).union(added).groupBy(*key).agg(*totals(*terms))
+
+
 def to_kpis(sums: DataFrame, *kept: str, names: Iterable[str] = KPI_NAMES) -> DataFrame:
     """Hourly sums as KPI rows, followed by the ``kept`` columns."""
     return sums.select(*KPI_KEY, *kpi_columns(names), *kept)

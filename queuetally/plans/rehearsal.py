@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from queuetally.sources.dataset import Dataset
+from queuetally.sources.published import Version
 from queuetally.sources.registry import AgentRegistry
 from queuetally.sources.tables import ParquetTable, kpi_table
 from queuetally.workspace import new_run_folder
@@ -14,6 +15,7 @@ class Rehearsal(Dataset):
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         super().__init__(spark, data_dir)
         self.folder = new_run_folder(spark, "rehearsal")
+        self._copied = Version()
 
     def path(self, name: str) -> str:
         """A path in this rehearsal's own folder."""
@@ -23,6 +25,7 @@ class Rehearsal(Dataset):
         """A table that starts with the data folder's stored KPI rows."""
         table = kpi_table(self.spark, self.path("kpis"))
         table.append(self.stored)
+        self._copied = table.version()
         return table
 
     def copy_registry(self) -> AgentRegistry:
@@ -30,7 +33,6 @@ class Rehearsal(Dataset):
         self.registry_lines.write.text(self.path("registry"))
         return AgentRegistry(self.spark, self.path("registry"), self.allowlist)
 
-    @staticmethod
-    def appended_to(copy: ParquetTable) -> DataFrame:
-        """The rows that jobs have appended to a table made by ``copy_kpi_table``."""
-        return copy.written_since(1)
+    def appended_to(self, copy: ParquetTable) -> DataFrame:
+        """The rows that jobs have appended to the table made by ``copy_kpi_table``."""
+        return copy.written_since(self._copied)

@@ -9,7 +9,6 @@ from queuetally.operators.filters import SUMMARY_MARK, has_usable_key, usable_ro
 from queuetally.operators.ranking import distribution, exact_percentiles
 from queuetally.schemas import COUNTERS, STATE_COUNTERS
 from queuetally.settings import DEFAULT_LOOKBACK_HOURS
-from queuetally.workspace import materialize
 
 _INTERVAL_KEY = ["interval_start_utc", "agent", "queue"]
 
@@ -38,13 +37,10 @@ def source_quality_checks(stats: DataFrame) -> DataFrame:
 def repeated_interval_keys(stats: DataFrame) -> DataFrame:
     """Intervals delivered more than once, and the calls that the sums count beyond the last delivery.
 
-    One version means plain copies; more mean corrections. A first pass over the key columns finds
-    the few repeated keys, so that only their counters are compared.
+    One version means plain copies; more mean corrections.
     """
-    rows = usable_rows(stats)
-    repeated = rows.groupBy(*_INTERVAL_KEY).count().where("count > 1")
     versions = (
-        rows.join(materialize(repeated), _INTERVAL_KEY, "left_semi")
+        usable_rows(stats)
         .groupBy(*_INTERVAL_KEY, *COUNTERS)
         .agg(
             F.expr("count(*) AS copies"),
@@ -53,13 +49,14 @@ def repeated_interval_keys(stats: DataFrame) -> DataFrame:
         )
         .withColumn("calls", F.expr("coalesce(n_answered, 0) + coalesce(n_abandoned, 0)"))
     )
-    return versions.groupBy(*_INTERVAL_KEY).agg(
+    keys = versions.groupBy(*_INTERVAL_KEY).agg(
         F.expr("sum(copies) AS n_rows"),
         F.expr("count(*) AS n_versions"),
         F.expr("min(first_arrival) AS first_arrival_utc"),
         F.expr("max(last_arrival) AS last_arrival_utc"),
         F.expr("sum(copies * calls) - max(struct(last_arrival, calls)).calls AS excess_received"),
     )
+    return keys.where("n_rows > 1")
 
 
 def summary_detail_mismatches(stats: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from queuetally.operators.ranking import distribution, exact_percentiles
 from queuetally.operators.rollup import activity, with_local_hour
 from queuetally.schemas import KPI_KEY, KPI_NAMES
 from queuetally.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ZONE
-from queuetally.workspace import materialize, pin
+from queuetally.workspace import pin
 
 
 def reconcile_stored_kpis(fresh: DataFrame, stored: DataFrame) -> DataFrame:
@@ -63,12 +63,14 @@ def hours_stored_incomplete(stats: DataFrame, stored: DataFrame, zone: str = DEF
     first_loads = stored.groupBy(*KPI_KEY).agg(F.min("loaded_at").alias("loaded_at"))
     return (
         activity(stats, zone)
-        .join(materialize(first_loads), KPI_KEY)
+        .groupBy(*KPI_KEY, "arrived_at_utc")
+        .agg(*totals("received", n_rows="1"))
+        .join(first_loads, KPI_KEY)
         .withColumn("arrived_at", utc_to_local("arrived_at_utc", zone))
         .groupBy(*KPI_KEY, "loaded_at")
         .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(arrived_at > loaded_at) AS n_late_rows"),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(if(arrived_at > loaded_at, n_rows, 0)) AS n_late_rows"),
             F.expr("sum(if(arrived_at > loaded_at, received, 0)) AS late_received"),
             F.expr("max(arrived_at) AS complete_at"),
         )

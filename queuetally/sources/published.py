@@ -10,8 +10,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from queuetally.sources.folder import Folder
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -27,56 +26,24 @@ class Version:
     batches: dict[str, int] = field(default_factory=dict)
 
 
-class PublishedFolders:
-    """The versions under ``root``, on any file system that Spark can write to."""
+class PublishedFolder(Folder):
+    """A folder of writes, with the versions that say which of them count."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.root = root.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    @staticmethod
+    def new_write() -> str:
+        """A subfolder for the next write. Spark reads its name as one more partition column, ``write``."""
+        return f"write=w{uuid.uuid4().hex}"
 
     def latest(self) -> Version:
         """The newest version, or an empty one numbered 0 if nothing was ever published."""
         names = [name for name in self.children("_versions") if name.endswith(".json")]
-        return self.numbered(int(max(names).removesuffix(".json"))) if names else Version()
-
-    def numbered(self, number: int) -> Version:
-        """A version that was published earlier."""
-        stream = self._files.open(self._version_path(number))
-        try:
-            return Version(**json.loads(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return Version(**json.loads(self.read_text(f"_versions/{names[-1]}"))) if names else Version()
 
     def publish(self, version: Version) -> None:
         """Make ``version`` the newest one, unless its number is taken."""
-        draft = self._path("_versions", f"{uuid.uuid4().hex}.draft")
-        final = self._version_path(version.number)
-        stream = self._files.create(draft, False)
+        draft = f"_versions/{uuid.uuid4().hex}.draft"
+        self.write_text(draft, json.dumps(vars(version)))
         try:
-            stream.write(json.dumps(vars(version)).encode())
-        finally:
-            stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise ConcurrentWriteError(f"{self.root} was changed by another writer")
-
-    @staticmethod
-    def new_folder() -> str:
-        """A name for the next write. Spark reads it as one more partition column, ``write``."""
-        return f"write=w{uuid.uuid4().hex}"
-
-    def children(self, *folder: str) -> list[str]:
-        """The sorted names in a folder below the root; none if it does not exist."""
-        if not self._files.exists(self._path(*folder)):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(*folder)))
-
-    def root_is_file(self) -> bool:
-        """Whether the root is a single file, which cannot hold versions."""
-        return self._files.isFile(self._path())
-
-    def _version_path(self, number: int) -> JavaObject:
-        return self._path("_versions", f"{number:012d}.json")
-
-    def _path(self, *names: str) -> JavaObject:
-        return self._hadoop_path("/".join((self.root, *names)))
+            self.rename(draft, f"_versions/{version.number:012d}.json")
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{self.root} was changed by another writer") from error

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from queuetally.operators.agents import registered_agents, sort_registry
 from queuetally.schemas import AGENTS, TEXT, struct_of
 from queuetally.sources.dataset import empty_rows
-from queuetally.sources.published import PublishedFolders, Version
+from queuetally.sources.published import PublishedFolder, Version
 from queuetally.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -31,9 +31,9 @@ class AgentRegistry:
         self.spark = spark
         self.path = path
         self.defaults = empty_rows(spark, AGENTS) if defaults is None else defaults.select("agent")
-        self._store = PublishedFolders(spark, path)
-        if self._store.root_is_file():
-            self._store = PublishedFolders(spark, f"{path}.versions")
+        self._store = PublishedFolder(spark, path)
+        if self._store.is_file():
+            self._store = PublishedFolder(spark, f"{path}.versions")
 
     def location(self) -> str:
         """Where the current lines are. The files of a saved list, taken in name order, are sorted."""
@@ -54,7 +54,7 @@ class AgentRegistry:
 
     def save(self, entries: DataFrame) -> None:
         """Replace the list, sorted by code point. A failure raises and leaves the old list in force."""
-        base, folder = self._store.latest(), self._store.new_folder()
+        base, folder = self._store.latest(), self._store.new_write()
         sort_registry(entries.select("agent")).write.text(f"{self._store.root}/{folder}")
         self._store.publish(Version(base.number + 1, [folder]))
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, StructType
 from queuetally import schemas
 from queuetally.schemas import BY_LOCAL_HOUR, BY_UTC_START, TimeAxis
 from queuetally.sources.dataset import empty_rows, read_declared
-from queuetally.sources.published import PublishedFolders, Version
+from queuetally.sources.published import PublishedFolder, Version
 
 
 class BatchId(NamedTuple):
@@ -32,7 +32,7 @@ class ParquetTable:
         self.spark = spark
         self.schema = schema
         self.axis = axis
-        self._store = PublishedFolders(spark, path)
+        self._store = PublishedFolder(spark, path)
         self._last_read: Version | None = None
 
     @property
@@ -60,9 +60,9 @@ class ParquetTable:
             rows = rows.where(wanted | F.isnull(self.axis.day) if None in days else wanted)
         return rows.select(*self.schema.names)
 
-    def written_since(self, version_number: int) -> DataFrame:
-        """The current rows that were written after the given version; no older file is read."""
-        earlier = set(self._store.numbered(version_number).folders)
+    def written_since(self, version: Version) -> DataFrame:
+        """The current rows that were written after ``version``; no older file is read."""
+        earlier = set(version.folders)
         later = [folder for folder in self.version().folders if folder not in earlier]
         return self._scan(later).select(*self.schema.names)
 
@@ -89,7 +89,7 @@ class ParquetTable:
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` where no reader sees them yet, and return the folders that hold them."""
-        folder = self._store.new_folder()
+        folder = self._store.new_write()
         rows = rows.select(*self.schema.names).to(self.schema)
         if self.axis is None:
             rows.hint("rebalance").write.parquet(f"{self.path}/{folder}")
@@ -135,6 +135,6 @@ def interval_table(spark: SparkSession, path: str) -> ParquetTable:
 
 def scan_interval_stats(spark: SparkSession, path: str) -> DataFrame:
     """The source at ``path``, be it an ``interval_table`` or plain Parquet."""
-    if PublishedFolders(spark, path).latest().number:
+    if PublishedFolder(spark, path).latest().number:
         return interval_table(spark, path).scan()
     return read_declared(spark, path, schemas.INTERVAL_STATS)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from queuetally.functions.kpis import SUM_NAMES, totals
+from queuetally.functions.kpis import SUM_NAMES
 from queuetally.functions.times import hour_bucket, subtract_lookback, time_literal, utc_to_local
 from queuetally.operators.batches import dedup_batch, new_rows
 from queuetally.operators.filters import filter_agent_allowlist, filter_queues, usable_rows
 from queuetally.operators.ranges import high_water_marks, stored_within_lookback
-from queuetally.operators.rollup import hourly_rollup, to_kpis
+from queuetally.operators.rollup import add_to_rollup, to_kpis, with_local_hour
 from queuetally.plans.loading import KpiTarget
 from queuetally.plans.responses import load_frames
-from queuetally.schemas import BY_LOCAL_HOUR, COUNT, KPI_KEY, KPI_ROWS, TEXT, TIME, extended, struct_of
+from queuetally.schemas import BY_LOCAL_HOUR, COUNT, KPI_ROWS, TEXT, TIME, extended, struct_of
 from queuetally.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ZONE, LoadSettings, utc_now
 from queuetally.sources.tables import BatchId, ParquetTable
 from queuetally.streaming.runs import StreamRun
@@ -60,8 +60,8 @@ class StreamLoad:
         if self.open_cycle.has_batch(batch):
             return
         cycle = hour_bucket("arrived_at_utc + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND")
-        arrived = hourly_rollup(rows.withColumn("cycle_utc", cycle), self.zone, "cycle_utc")
-        sums = self.open_cycle.read().unionByName(materialize(filter_agent_allowlist(arrived, self.agents)))
+        unstored = add_to_rollup(self.open_cycle.read(), rows.withColumn("cycle_utc", cycle), self.zone, "cycle_utc")
+        sums = materialize(filter_agent_allowlist(unstored, self.agents))
         last_cycle = sums.agg(F.max("cycle_utc")).first()[0]
         if last_cycle is not None:
             is_open = F.col("cycle_utc") == time_literal(last_cycle)
@@ -88,12 +88,7 @@ class StreamLoad:
             .withColumn("mark", F.greatest("hwm_local", F.max("latest").over(earlier_cycles)))
             .select("queue", "cycle_utc", subtract_lookback("mark", self.lookback_hours).alias("oldest_hour"))
         )
-        in_reach = (
-            sums.join(limits, ["queue", "cycle_utc"])
-            .where("oldest_hour IS NULL OR hour_local >= oldest_hour")
-            .groupBy(*KPI_KEY, "cycle_utc")
-            .agg(*totals(*_ADDITIVE))
-        )
+        in_reach = sums.join(limits, ["queue", "cycle_utc"]).where("oldest_hour IS NULL OR hour_local >= oldest_hour")
         first_cycles = dedup_batch(in_reach, ["cycle_utc"])
         fresh = new_rows(first_cycles, stored_within_lookback(stored, marks, self.lookback_hours))
         self.target.append(to_kpis(fresh.withColumn("loaded_at", utc_to_local("cycle_utc", self.zone)), "loaded_at"))
@@ -109,9 +104,8 @@ def stream_upsert_kpis(
     """
 
     def upsert(rows: DataFrame, batch: BatchId) -> None:
-        arrived = materialize(hourly_rollup(rows, zone))
-        days = table.days_of(arrived)
-        sums = table.read(days).select(*arrived.columns).union(arrived).groupBy(*KPI_KEY).agg(*totals(*_ADDITIVE))
+        days = table.days_of(with_local_hour(rows, zone))
+        sums = add_to_rollup(table.read(days), rows, zone)
         table.replace_days(days, to_kpis(sums, *_ADDITIVE), batch)
 
     return run.for_each_batch(filter_queues(usable_rows(stream), queues), upsert)

@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from queuetally.functions.times import hour_number, hours_between
 from queuetally.operators.agents import detect_new_agents
-from queuetally.operators.batches import dedup_batch, unseen_rows
+from queuetally.operators.batches import dedup_batch
 from queuetally.operators.filters import usable_rows
 from queuetally.operators.rollup import with_local_hour
 from queuetally.schemas import BY_LOCAL_HOUR, COUNT, INTERVAL_STATS, TEXT, TIME, extended, struct_of
 from queuetally.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ZONE
 from queuetally.sources.tables import BatchId, ParquetTable
 from queuetally.streaming.runs import StreamRun
-from queuetally.workspace import materialize, pin
+from queuetally.workspace import pin
 
 _ALERTS = struct_of(agent=TEXT, queue=TEXT, interval_start_utc=TIME, arrived_at_utc=TIME)
 _CONTENT = [name for name in INTERVAL_STATS.names if name != "arrived_at_utc"]
@@ -57,8 +57,10 @@ def stream_dedup_intervals(stream: DataFrame, run: StreamRun, table: ParquetTabl
     """
 
     def pass_on(rows: DataFrame, batch: BatchId) -> None:
-        earliest = materialize(rows.groupBy(*_CONTENT).agg(F.min("arrived_at_utc").alias("arrived_at_utc")))
-        table.append(unseen_rows(earliest, table.read(table.days_of(earliest)), _CONTENT), batch)
+        passed = table.read(table.days_of(rows)).selectExpr("*", "true AS passed")
+        copies = passed.unionByName(rows.selectExpr("*", "false AS passed")).groupBy(*_CONTENT)
+        earliest = copies.agg(F.min("arrived_at_utc").alias("arrived_at_utc"), F.bool_or("passed").alias("passed"))
+        table.append(earliest.where("NOT passed"), batch)
 
     return run.for_each_batch(stream, pass_on)
 

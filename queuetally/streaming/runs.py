@@ -3,13 +3,13 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from queuetally.sources.folder import Folder
 from queuetally.sources.tables import BatchId
 
 
@@ -40,8 +40,8 @@ class StreamRun:
 
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land in ``path``, oldest first, at most ``max_files`` in a batch."""
-    reader = spark.readStream.schema(schema)
+    """Stream the Parquet files that land anywhere under ``path``, oldest first, at most ``max_files`` a batch."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
@@ -54,15 +54,20 @@ def replay(
 ) -> None:
     """Feed all of ``history`` to a streaming job, in two or more deliveries ordered by ``order_column``.
 
-    Rows with an equal value travel together. The job is restarted from its checkpoint for each
-    delivery, as it would be under a scheduler.
+    One pass cuts the rows into equal spans of that column, so rows with an equal value travel
+    together. The job is restarted from its checkpoint for each delivery, as under a scheduler.
     """
-    inbox, run = f"{folder}/inbox", StreamRun(f"{folder}/progress")
-    order = F.col(order_column)
-    deliveries = max(2, math.ceil(history.count() / rows_per_delivery))
-    boundaries = F.percentile_approx(order, [part / deliveries for part in range(1, deliveries)], 20 * deliveries)
-    quantiles = history.agg(boundaries.cast("array<string>")).first()[0] or []
-    cuts = [F.lit(cut).cast(history.schema[order_column].dataType) for cut in dict.fromkeys(quantiles)]
-    for before, until in pairwise([F.lit(False), *(order <= cut for cut in cuts), F.lit(True)]):
-        history.where(until & ~before).write.mode("append").parquet(inbox)
-        job(read_inbox(history.sparkSession, inbox, history.schema), run).awaitTermination()
+    n_rows, first, span = history.selectExpr(
+        "count(*)", f"string(min({order_column}))", f"bigint(max({order_column}) - min({order_column}))"
+    ).first()
+    width = (span or 0) // max(2, math.ceil(n_rows / rows_per_delivery)) + 1
+    offset = (F.col(order_column) - F.lit(first).cast(history.schema[order_column].dataType)).cast("long")
+    spark, run = history.sparkSession, StreamRun(f"{folder}/progress")
+    inbox = Folder(spark, f"{folder}/inbox")
+    # A stream does not see names that begin with an underscore.
+    history.withColumn("delivery", F.floor(offset / width)).write.partitionBy("delivery").parquet(f"{inbox.root}/_held")
+    held = [name.removeprefix("delivery=") for name in inbox.children("_held") if name.startswith("delivery=")]
+    for number in sorted(held, key=int) or [None]:
+        if number is not None:
+            inbox.rename(f"_held/delivery={number}", number)
+        job(read_inbox(spark, inbox.root, history.schema), run).awaitTermination()

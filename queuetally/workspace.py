@@ -14,15 +14,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave it unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="queuetally-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="queuetally-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,9 +28,13 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for results that are used more than once."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Write ``rows`` to the shared folder and read them from there, for results used more than once.
+
+    Unlike a checkpoint, Parquet tells the planner its true size and lets later steps skip columns.
+    """
+    path = new_run_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def pin(summary: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:

@@ -44,3 +44,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

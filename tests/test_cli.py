@@ -3,6 +3,8 @@ import pytest
 from queuetally.cli import main
 from queuetally.sources.registry import AgentRegistry
 from queuetally.sources.report_files import read_report
+from queuetally.sources.tables import kpi_table
+from queuetally.streaming.loads import open_cycle_table
 from tests.rows import at, epoch_ms, frame, interval, payload, stored_row, values, write_folder
 
 
@@ -43,6 +45,17 @@ def test_from_raw_files_to_the_report(spark, data, tmp_path, capsys):
     ]
 
 
+def test_a_stream_stores_its_last_cycle_only_when_told_to_finish(spark, data, tmp_path):
+    (tmp_path / "agents.txt").write_text("bo\n")
+    spark.read.parquet(f"{data}/interval_stats.parquet").write.parquet(f"{data}/inbox")
+    command = f"stream load --source {data}/inbox --target {data}/kpis --state {data}/state --queues sales"
+    main(f"{command} --agents {data}/agents.txt".split())
+    assert not open_cycle_table(spark, f"{data}/state/open_cycle").read().isEmpty()
+    main(f"{command} --agents {data}/agents.txt --finish".split())
+    assert open_cycle_table(spark, f"{data}/state/open_cycle").read().isEmpty()
+    assert values(kpi_table(spark, f"{data}/kpis").read(), "answered") == [(1,), (2,)]
+
+
 def test_a_query_takes_its_options_from_the_command_line(spark, data):
     main(f"query hourly_queue_kpis --data {data} --zone UTC --out {data}/result".split())
     assert values(spark.read.parquet(f"{data}/result"), "hour_local") == [(at("08-02 15:00"),), (at("08-10 15:00"),)]

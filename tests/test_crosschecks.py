@@ -4,7 +4,7 @@ import pytest
 
 from queuetally.catalog import ready_made_queries
 from queuetally.crosscheck import crosscheck_sql, has_crosscheck_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 
 STATED = [query for query in ready_made_queries().values() if has_crosscheck_sql(query)]
 WHOLE_JOBS = [query for query in STATED if ".tracing." not in query.__module__]
@@ -14,7 +14,7 @@ WHOLE_JOBS = [query for query in STATED if ".tracing." not in query.__module__]
 def test_on_odd_rows(spark, odd_dir, query):
     result = query(spark, odd_dir)
     assert assert_matches_sql(result, crosscheck_sql(query), odd_dir) > 0
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result)
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 

@@ -8,14 +8,15 @@ import pytest
 
 from queuetally.crosscheck import with_shared_parts
 from queuetally.operators.agents import new_agent_alerts
+from queuetally.operators.ranges import load_ranges
 from queuetally.plans import cycles, loading, queries
 from queuetally.schemas import KPI_TABLE
 from queuetally.settings import SNAPSHOT, BackfillScope, LoadSettings, utc_now
-from queuetally.sources.dataset import queue_list
+from queuetally.sources.dataset import Dataset, queue_list
 from queuetally.sources.registry import AgentRegistry
 from queuetally.sources.tables import kpi_table
-from tests.compare import assert_same_table
-from tests.rows import TABLES, agent_list, at, interval, make, stored_row, values
+from tests.compare import assert_same_table, physical_plan
+from tests.rows import TABLES, agent_list, at, interval, make, stored_row, values, write_folder
 
 NOON = LoadSettings(at("08-10 17:00"))
 
@@ -72,8 +73,9 @@ def test_the_first_write_of_an_hour_wins(spark, tmp_path):
 
 def test_the_lookback_is_two_hours_even_before_the_start_date(spark, tmp_path):
     site = Site(spark, tmp_path, [stored_row("08-01 01:00")])
+    before = site.table.version()
     site.load_listed([interval("08-01 03:59:59"), interval("08-01 04:00")])
-    assert values(site.table.written_since(1), "hour_local") == [(at("07-31 23:00"),)]
+    assert values(site.table.written_since(before), "hour_local") == [(at("07-31 23:00"),)]
 
 
 def test_a_new_agent_triggers_a_backfill_of_their_first_queue(spark, tmp_path):
@@ -140,6 +142,20 @@ def test_the_hourly_service_runs_a_cycle_at_once(spark):
         service.stop()
 
 
+def test_a_rehearsal_may_start_from_an_empty_table(spark, tmp_path):
+    folder = write_folder(tmp_path, interval_stats=SOURCE[:1], queues=[{"queue": "sales", "queue_ord": 1}])
+    appended = queries.backfill_new_agents(spark, folder)
+    assert values(appended, "agent", "new_agent", "from_backfill") == [("new", True, False)]
+
+
+def test_the_key_check_reuses_the_rollups_shuffle(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    ranges = load_ranges(data.stored, data.queues, SNAPSHOT)
+    batch = loading.read_batch(data.stats, ranges, SNAPSHOT.zone)
+    plan = physical_plan(loading.preview_batch(batch, data.stored, ranges, SNAPSHOT.zone))
+    assert plan.count("Exchange") == 2 and "Broadcast" not in plan
+
+
 def cycles_one_by_one(data_dir, clocks):
     """The rows that cycles append, worked out by running one load's SQL over and over."""
     with duckdb.connect() as database:

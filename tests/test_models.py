@@ -11,7 +11,7 @@ from queuetally.models import abandon_risk, forecast, queries, sketches, talk_pa
 from queuetally.reports.demand import queue_hours
 from queuetally.sources.dataset import Dataset
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.rows import at, interval, make, values
+from tests.rows import at, interval, make, values, write_folder
 
 SHARES_SQL = """
     sum(t_available) / sum(t_logged_in) AS available_share,
@@ -147,6 +147,11 @@ def test_risk_beats_the_breach_rate_on_held_out_hours(spark, sample_dir):
     assert ((risk - breached) ** 2).mean() < 0.9 * ((usual - breached) ** 2).mean()
 
 
+def test_risk_is_even_without_any_history(spark, tmp_path):
+    folder = write_folder(tmp_path, interval_stats=[interval("08-26 15:00", n_answered=1)])
+    assert values(queries.predict_abandon_risk(spark, folder), "risk") == [(0.5,)]
+
+
 def test_risk_features_do_not_see_their_own_hour_or_later(spark, odd_dir):
     hours = queue_hours(Dataset(spark, odd_dir).stats)
     moment = "TIMESTAMP_NTZ '2025-08-12 12:00'"

@@ -11,7 +11,7 @@ from queuetally.settings import SNAPSHOT
 from queuetally.sources.dataset import Dataset, queue_list
 from queuetally.sources.tables import interval_table
 from queuetally.tracing.measures import kpi_hold_pct
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.rows import agent_list, at, interval, make, values
 
 FIRST_HALF = (
@@ -33,10 +33,6 @@ def kpis_of(spark, rows, start="01-01 00:00", end="12-31 00:00", **options):
     return hourly_agent_kpis(make(spark, rows), queue_list(spark, ["sales"]), at(start), at(end), **options)
 
 
-def physical_plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_worked_examples(spark):
     rows = [
         interval("08-01 15:00", "typical", **counters(FIRST_HALF)),

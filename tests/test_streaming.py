@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from queuetally.settings import LoadSettings, utc_now
 from queuetally.sources.dataset import Dataset, queue_list
 from queuetally.sources.tables import interval_table, kpi_table
 from queuetally.streaming import loads, monitors, queries, windows
-from queuetally.streaming.runs import StreamRun, read_inbox
+from queuetally.streaming.runs import StreamRun, read_inbox, replay
 from tests.compare import assert_matches_sql
 from tests.rows import arrow_table, at, interval, values
 
@@ -87,6 +88,29 @@ def test_stream_load(spark, data, feed, tmp_path):
     assert_matches_sql(target.read(), crosscheck_sql(queries.stream_load), data.data_dir)
 
 
+def test_stream_load_survives_a_crash_between_its_two_tables(spark, data, tmp_path):
+    target, waiting = kpi_table(spark, str(tmp_path / "kpis")), loads.open_cycle_table(spark, str(tmp_path / "open"))
+    load = loads.StreamLoad(target, waiting, data.queues, data.allowlist)
+    inbox = Inbox(spark, tmp_path)
+    inbox.deliver(pq.read_table(f"{data.data_dir}/interval_stats.parquet"))
+    with patch.object(waiting, "replace", side_effect=OSError), pytest.raises(StreamingQueryException):
+        inbox.drain(load.start)
+    inbox.drain(load.start)
+    load.finish()
+    assert_matches_sql(target.read(), crosscheck_sql(queries.stream_load), data.data_dir)
+
+
+def test_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
+    batches = []
+
+    def job(stream, run):
+        return run.for_each_batch(stream, lambda rows, batch: batches.append(values(rows)))
+
+    replay(spark.range(-30, 30).repartition(3), "id", str(tmp_path), job, rows_per_delivery=5)
+    assert len(batches) == 12
+    assert [number for batch in batches for (number,) in batch] == list(range(-30, 30))
+
+
 def test_stream_upsert(spark, data, feed, tmp_path):
     table = loads.running_kpi_table(spark, str(tmp_path / "kpis"))
     feed(partial(loads.stream_upsert_kpis, table=table, queues=data.queues))

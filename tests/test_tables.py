@@ -41,11 +41,11 @@ def test_staged_and_failed_writes_stay_invisible(spark, table):
 
 def test_replacing_days_empties_and_fills_only_those(spark, table):
     table.append(day_rows(spark, "old", 1, 2, 3))
-    before, first_day_folder = table.read(), table.version().folders[0]
+    before, first_version = table.read(), table.version()
     table.replace_days([date(2025, 8, 2), date(2025, 8, 3)], day_rows(spark, "new", 3))
     assert values(table.read(), F.day("hour_local"), "agent") == [(1, "old"), (3, "new")]
-    assert first_day_folder in table.version().folders
-    assert values(table.written_since(1), "agent") == [("new",)]
+    assert first_version.folders[0] in table.version().folders
+    assert values(table.written_since(first_version), "agent") == [("new",)]
     assert before.count() == 3
 
 

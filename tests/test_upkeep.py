@@ -21,9 +21,11 @@ def table(spark, tmp_path):
 def test_upsert_corrects_every_copy_and_then_changes_nothing(spark, table):
     table.append(make(spark, [stored_row("08-02 10:00"), *[stored_row("08-10 10:00", answered=1)] * 2], KPI_TABLE))
     stats = make(spark, [interval("08-10 15:00", n_answered=5), interval("08-10 16:00", n_answered=6)])
-    queues = queue_list(spark, ["sales", "quiet"])
+    queues, before = queue_list(spark, ["sales", "quiet"]), table.version()
     assert values(upkeep.upsert_recent_hours(stats, table, queues, NOON)) == [("quiet", 0, 0, 0), ("sales", 1, 2, 0)]
-    assert values(table.written_since(1), "answered", "loaded_at") == [(calls, NOON.loaded_at) for calls in (5, 5, 6)]
+    assert values(table.written_since(before), "answered", "loaded_at") == [
+        (calls, NOON.loaded_at) for calls in (5, 5, 6)
+    ]
     assert values(upkeep.upsert_recent_hours(stats, table, queues, NOON)) == [("quiet", 0, 0, 0), ("sales", 0, 0, 3)]
     assert (table.version().number, table.read().count()) == (2, 4)
 
@@ -33,6 +35,7 @@ def test_restating_replaces_only_the_listed_queues_on_the_given_days(spark, tabl
         stored_row("08-02 10:00", "old", "other")
     ]
     table.append(make(spark, stored, KPI_TABLE))
+    before = table.version()
     stats = make(
         spark, [interval(start, "new") for start in ("08-02 04:59", "08-02 05:00", "08-03 04:59", "08-04 05:00")]
     )
@@ -46,7 +49,7 @@ def test_restating_replaces_only_the_listed_queues_on_the_given_days(spark, tabl
         (at("08-02 23:00"), "new"),
         (at("08-04 10:00"), "old"),
     ]
-    assert table.days_of(table.written_since(1)) == [date(2025, 8, 2)]
+    assert table.days_of(table.written_since(before)) == [date(2025, 8, 2)]
     upkeep.restate_date_range(*arguments)
     assert_same_rows(table.read(), after_first)
 
