@@ -46,7 +46,7 @@ def hour_number(time: str) -> Column:
 
 def hour_bucket(time: str) -> Column:
     """``time`` floored to the hour."""
-    return _from_seconds(_floored(time, HOUR_S))
+    return F.expr(f"{_EPOCH} + INTERVAL 1 SECOND * {_floored(time, HOUR_S)}")
 
 
 def local_bucket(utc_time: str, zone: str, width_s: int = HOUR_S) -> Column:
@@ -86,13 +86,14 @@ def epoch_ms_to_utc(milliseconds: str) -> Column:
 
 
 def utc_to_instant(utc_time: str) -> Column:
-    """A UTC time, in whole seconds, as the zoned timestamp that watermarks require."""
-    return F.expr(f"timestamp_seconds({_seconds(utc_time)})")
+    """A UTC time as the zoned timestamp that watermarks require."""
+    return F.expr(f"timestamp_micros(div(({utc_time}) - {_EPOCH}, INTERVAL 1 MICROSECOND))")
 
 
 def instant_to_local(instant: str, zone: str) -> Column:
-    """A zoned timestamp, in whole seconds, as wall-clock time in ``zone``."""
-    return _from_seconds(f"unix_seconds(from_utc_timestamp({instant}, '{ZoneInfo(zone).key}'))")
+    """A zoned timestamp as wall-clock time in ``zone``."""
+    shifted = f"from_utc_timestamp({instant}, '{ZoneInfo(zone).key}')"
+    return F.expr(f"{_EPOCH} + INTERVAL 1 MICROSECOND * unix_micros({shifted})")
 
 
 def _seconds(time: str) -> str:
@@ -101,7 +102,3 @@ def _seconds(time: str) -> str:
 
 def _floored(time: str, width_s: int) -> str:
     return f"({_seconds(time)} - pmod({_seconds(time)}, {width_s}))"
-
-
-def _from_seconds(seconds: str) -> Column:
-    return F.expr(f"{_EPOCH} + INTERVAL 1 SECOND * {seconds}")

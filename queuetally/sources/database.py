@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from queuetally.schemas import KPI_TABLE, LABELS
+from queuetally.functions.times import instant_to_local, utc_to_instant
+from queuetally.schemas import KPI_KEY, KPI_TABLE, LABELS
 from queuetally.sources.dataset import SchemaMismatchError, empty_rows
 
 
@@ -45,7 +46,6 @@ class Database:
         """The options for Spark's JDBC reader and writer."""
         credentials = {"user": self.user, "password": self.password}
         return {
-            "preferTimestampNTZ": "true",
             "fetchsize": "10000",
             "batchsize": "10000",
             "numPartitions": str(self.connections),
@@ -53,6 +53,26 @@ class Database:
             **self.options,
         }
 
+    def read(self, spark: SparkSession, table: str, slices: list[str] | None = None) -> DataFrame:
+        """Read a table, with one task for each SQL condition in ``slices``. Times keep their wall-clock value."""
+        zone = _jvm_zone_unless_utc(spark)
+        properties = self.properties | {"preferTimestampNTZ": "false" if zone else "true"}
+        rows = spark.read.jdbc(self.url, table, predicates=slices, properties=properties)
+        instants = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        return rows.withColumns({name: instant_to_local(_backticked(name), zone or "UTC") for name in instants})
+
+    def write(self, rows: DataFrame, table: str, mode: str = "errorifexists") -> None:
+        """Write with one commit per task, creating the table if need be. Times keep their wall-clock value."""
+        if zone := _jvm_zone_unless_utc(rows.sparkSession):
+            times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+            instants = {name: F.to_utc_timestamp(utc_to_instant(_backticked(name)), zone) for name in times}
+            rows = rows.withColumns(instants)
+        writer = rows.write
+        if self.text_type:
+            types = [f"{_backticked(name)} {self.text_type}" for name, kind in rows.dtypes if kind == "string"]
+            writer = writer.option("createTableColumnTypes", ", ".join(types))
+        writer.jdbc(self.url, table, mode, self.properties)
+
     def read_between(
         self, spark: SparkSession, table: str, time_column: str, first: datetime, last: datetime
     ) -> DataFrame:
@@ -67,7 +87,7 @@ class Database:
         edges = [f"{{ts '{start + timedelta(seconds=offset)}'}}" for offset in offsets]
         column = _quoted(time_column)
         slices = [f"{column} >= {lower} AND {column} < {upper}" for lower, upper in pairwise(edges)]
-        return spark.read.jdbc(self.url, table, predicates=slices, properties=self.properties)
+        return self.read(spark, table, slices)
 
     @contextmanager
     def statement(self, spark: SparkSession) -> Iterator[JavaObject]:
@@ -82,10 +102,7 @@ class Database:
 def bind_columns(rows: DataFrame, schema: StructType, names: Mapping[str, str]) -> DataFrame:
     """Database rows under the declared schema; ``names`` says what the database calls a column."""
     found = _find_columns(rows.columns, {name: names.get(name, name) for name in schema.names})
-    escaped = {name: column.replace("`", "``") for name, column in found.items()}
-    return rows.selectExpr(
-        *(f"CAST(`{escaped[field.name]}` AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    )
+    return rows.select(*(F.expr(_backticked(found[field.name])).cast(field.dataType) for field in schema)).toDF(*found)
 
 
 class DatabaseKpiTable:
@@ -100,7 +117,7 @@ class DatabaseKpiTable:
         """The stored rows under their plain names. Filters and column choices reach the database."""
         time = LABELS["hour_local"]
         span = f'(SELECT MIN({_quoted(time)}) AS "lo", MAX({_quoted(time)}) AS "hi" FROM {self.table}) span'
-        first, last = self._read(span).first()
+        first, last = self.database.read(self.spark, span).first()
         if first is None:
             return empty_rows(self.spark, KPI_TABLE)
         return bind_columns(self.database.read_between(self.spark, self.table, time, first, last), KPI_TABLE, LABELS)
@@ -112,30 +129,31 @@ class DatabaseKpiTable:
         could store rows twice. The tasks therefore fill a staging table made for this call, and the
         database moves each queue's distinct rows into the target with a single statement.
         """
-        columns = _find_columns(self._read(self.table).columns, LABELS)
+        columns = _find_columns(self.database.read(self.spark, self.table).columns, LABELS)
         staging = f"kpi_staging_{uuid.uuid4().hex[:16]}"
         move_queue = (
             f"INSERT INTO {self.table} ({', '.join(map(_quoted, columns.values()))}) "
             f'SELECT DISTINCT {", ".join(map(_quoted, columns))} FROM {staging} WHERE "queue_id" = '
         )
         staged = rows.select(*columns, F.xxhash64("queue").alias("queue_id"))
-        self._write(staged.limit(0), staging, "errorifexists")
+        self.database.write(staged.limit(0), staging)
         with self.database.statement(self.spark) as statement:
             try:
-                self._write(staged.repartition(self.database.connections, "hour_local", "agent"), staging, "append")
+                self.database.write(staged.repartition(self.database.connections, *KPI_KEY), staging, "append")
                 for row in staged.select("queue_id").distinct().toLocalIterator():
                     statement.executeUpdate(f"{move_queue}{row.queue_id}")
             finally:
                 statement.executeUpdate(f"DROP TABLE {staging}")
 
-    def _read(self, table: str) -> DataFrame:
-        return self.spark.read.jdbc(self.database.url, table, properties=self.database.properties)
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        writer = rows.write
-        if text_type := self.database.text_type:
-            writer = writer.option("createTableColumnTypes", f"agent {text_type}, queue {text_type}")
-        writer.jdbc(self.database.url, table, mode, self.database.properties)
+def _jvm_zone_unless_utc(spark: SparkSession) -> str | None:
+    """The zone through which JDBC passes times, if they have to be converted for it.
+
+    Unconverted, they would be stored and read shifted. Converted, they are right except in an hour
+    that the zone skips, and filters on them no longer reach the database. So run the JVMs in UTC.
+    """
+    zone = spark._jvm.java.util.TimeZone.getDefault()
+    return zone.getID() if zone.getRawOffset() or zone.observesDaylightTime() else None
 
 
 def _find_columns(present: list[str], wanted: Mapping[str, str]) -> dict[str, str]:
@@ -149,3 +167,7 @@ def _find_columns(present: list[str], wanted: Mapping[str, str]) -> dict[str, st
 
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
+
+
+def _backticked(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -1,6 +1,7 @@
 """JDBC jobs against Derby, embedded in Spark's JVM. It ignores trailing spaces, as many databases do."""
 
 import uuid
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from queuetally.operators.ranges import load_ranges
 from queuetally.operators.report import project_report_columns
 from queuetally.plans import ingest, loading
-from queuetally.schemas import KPI_TABLE, TEXT
+from queuetally.schemas import KPI_TABLE
 from queuetally.settings import LoadSettings
 from queuetally.sources.database import Database, DatabaseKpiTable
 from queuetally.sources.dataset import SchemaMismatchError, queue_list
@@ -27,9 +28,17 @@ def database(spark):
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "app", "made-up", 3, "VARCHAR(300)")
 
 
+@pytest.fixture(params=["UTC", "Europe/Madrid"])
+def any_jvm_zone(spark, request):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(before)
+
+
 def create(database, table, rows):
-    types = ", ".join(f"{field.name} VARCHAR(20)" for field in rows.schema if field.dataType == TEXT)
-    rows.write.option("createTableColumnTypes", types).jdbc(database.url, table, properties=database.properties)
+    replace(database, text_type="VARCHAR(20)").write(rows, table)
 
 
 def report_table(spark, database, *stored):
@@ -41,7 +50,7 @@ def test_credentials_are_not_shown(database):
     assert "made-up" not in repr(database)
 
 
-def test_a_load_compares_keys_exactly_and_stores_none_twice(spark, database):
+def test_a_load_compares_keys_exactly_and_stores_none_twice(spark, database, any_jvm_zone):
     target = report_table(spark, database, stored_row("08-10 08:00"), stored_row("08-10 12:00", queue="sales "))
     agents = ["ana", "ana ", "Ñico"]
     stats = make(spark, [interval("08-10 13:00", agent, t_talk=160, t_hold=23) for agent in agents])
@@ -51,6 +60,7 @@ def test_a_load_compares_keys_exactly_and_stores_none_twice(spark, database):
     assert values(target.scan().where("hold_pct IS NOT NULL"), "agent", "hold_pct", "avg_talk_s", "loaded_at") == [
         (agent, Decimal("14.38"), None, at("08-10 12:00")) for agent in agents[1:]
     ]
+    assert values(database.read(spark, '(SELECT DISTINCT HOUR("time") AS h FROM report) hours')) == [(8,), (12,)]
 
 
 def test_a_queue_is_stored_whole_or_not_at_all(spark, database):
@@ -77,7 +87,7 @@ def test_a_table_without_a_label_is_refused(spark, database):
         DatabaseKpiTable(spark, database, "report").scan()
 
 
-def test_extraction_is_exact_under_the_telephony_names(spark, database, tmp_path):
+def test_extraction_is_exact_under_the_telephony_names(spark, database, tmp_path, any_jvm_zone):
     wanted = [
         interval("08-10 13:00", arrived="08-10 17:00"),
         interval("08-10 13:00", arrived="08-10 17:00"),
