@@ -19,6 +19,7 @@ _OPTIONS = {
     "target": {"help": "folder of the KPI table, or with --target-url a table name"},
     "target-url": {"help": "JDBC URL of the KPI table"},
     "target-user": {"help": f"database user; the password is taken from {TARGET_PASSWORD_VARIABLE}"},
+    "target-text-type": {"help": "such as VARCHAR(400), if the database cannot compare its default text type"},
     "out": {"help": "folder to write to"},
     "quarantine": {"help": "folder for rows that are set aside"},
     "queues": {"nargs": "+", "metavar": "QUEUE", "help": "the queues, in order"},
@@ -37,11 +38,11 @@ _OPTIONS = {
     "every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute'; else stop when the input is used up"},
     "max-files": {"type": int, "help": "the most files in one micro-batch"},
     "finish": {"action": "store_true", "help": "when the stream stops, store its last, still open cycle too"},
-    "whole-history": {"action": "store_true", "help": "extract from the start date, as a backfill needs"},
     "telephony-names": {"action": "store_true", "help": "the source has the telephony system's column names"},
 }
 _CLOCK = "as-of start lookback-hours zone"
-_DATABASE_TARGET = "target-url target-user"
+_DATABASE_SOURCE = "source-user telephony-names"
+_DATABASE_TARGET = "target-url target-user target-text-type"
 
 # Each command with its required and its optional options.
 _COMMANDS = [
@@ -50,7 +51,8 @@ _COMMANDS = [
     (
         commands.load,
         "source target queues",
-        f"registry agents watchlist quarantine backfill-all-queues cycles hourly {_CLOCK} {_DATABASE_TARGET}",
+        "registry agents watchlist quarantine backfill-all-queues cycles hourly "
+        f"{_CLOCK} source-url {_DATABASE_SOURCE} {_DATABASE_TARGET}",
     ),
     (commands.load_frames, "source target queues quarantine", f"{_CLOCK} {_DATABASE_TARGET}"),
     (
@@ -59,11 +61,7 @@ _COMMANDS = [
         f"queues agents quarantine every max-files finish lookback-hours zone {_DATABASE_TARGET}",
     ),
     (commands.land, "source out quarantine", ""),
-    (
-        commands.extract,
-        "source-url source target queues out",
-        f"source-user whole-history telephony-names {_CLOCK} {_DATABASE_TARGET}",
-    ),
+    (commands.extract, "source-url source target queues out", f"{_CLOCK} {_DATABASE_SOURCE} {_DATABASE_TARGET}"),
     (commands.import_table, "source target", ""),
     (commands.upsert, "source target queues", _CLOCK),
     (commands.restate, "source target queues days", _CLOCK),

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from queuetally import schemas, settings
 from queuetally.catalog import ready_made_queries
 from queuetally.operators.agents import agent_hours, new_agent_alerts, watchlist_presence
-from queuetally.operators.ranges import load_ranges
 from queuetally.plans import cycles, ingest, loading, responses, upkeep
 from queuetally.session import build_session
 from queuetally.settings import BackfillScope, LoadSettings
 from queuetally.sources.database import Database, DatabaseKpiTable
-from queuetally.sources.dataset import empty_rows, queue_list, read_declared
+from queuetally.sources.dataset import queue_list, read_declared
 from queuetally.sources.registry import AgentRegistry, read_agent_list
 from queuetally.sources.report_files import write_report
 from queuetally.sources.tables import BatchId, interval_table, kpi_table, scan_interval_stats
+from queuetally.sources.telephony import TELEPHONY_COLUMNS, DatabaseIntervals
 from queuetally.streaming import loads, monitors, windows
 from queuetally.streaming.runs import StreamRun, read_inbox
 
@@ -63,11 +63,13 @@ def load(args: Namespace) -> None:
     """Load new hours: of all agents with --registry, or else of those in --agents."""
     if not (args.registry or args.agents):
         raise SystemExit("load needs --registry, --agents or both")
+    if args.cycles and (args.hourly or args.source_url):
+        raise SystemExit("--cycles replays files; it cannot be combined with --hourly or --source-url")
     spark = build_session()
     quarantine = loading.rejected_kpi_table(spark, args.quarantine) if args.quarantine else None
 
     def one_load(queues: DataFrame, cycle: LoadSettings) -> DataFrame:
-        stats, target = scan_interval_stats(spark, args.source), _target(spark, args)
+        stats, target = _source(spark, args), _target(spark, args)
         if args.cycles:
             stats = cycles.arrived_by(stats, cycle.as_of_utc)
         listed = read_agent_list(spark, args.agents) if args.agents else None
@@ -105,6 +107,8 @@ def stream(args: Namespace) -> None:
     rows = read_inbox(spark, args.source, schema, args.max_files)
     if missing := [f"--{option}" for option in STREAM_JOBS[args.job] if not getattr(args, option)]:
         raise SystemExit(f"{args.job} needs {' and '.join(missing)}")
+    if args.target_url and not args.job.startswith("load"):
+        raise SystemExit(f"{args.job} writes Parquet only")
     queues = queue_list(spark, args.queues or [])
     agents = read_agent_list(spark, args.agents) if args.agents else None
     match args.job:
@@ -148,18 +152,15 @@ def land(args: Namespace) -> None:
 def extract(args: Namespace) -> None:
     """Copy each queue's pending rows from the telephony database into files."""
     spark = build_session()
-    database = Database(args.source_url, args.source_user, os.environ.get(SOURCE_PASSWORD_VARIABLE))
-    stored = empty_rows(spark, schemas.KPI_TABLE) if args.whole_history else _target(spark, args).scan()
-    ranges = load_ranges(stored, queue_list(spark, args.queues), _settings(args))
-    names = ingest.TELEPHONY_COLUMNS if args.telephony_names else None
-    ingest.extract_intervals(database, args.source, ranges, interval_table(spark, args.out), names)
+    stored, queues = _target(spark, args).scan(), queue_list(spark, args.queues)
+    ingest.extract_intervals(_source(spark, args), stored, queues, interval_table(spark, args.out), _settings(args))
 
 
 def import_table(args: Namespace) -> None:
     """Start a KPI table from existing Parquet rows."""
     spark = build_session()
     rows = read_declared(spark, args.source, schemas.KPI_TABLE)
-    kpi_table(spark, args.target).append(rows, BatchId(f"import:{args.source}"))
+    kpi_table(spark, args.target).append(rows, BatchId(f"import:{args.source}"), regroup=False)
 
 
 def upsert(args: Namespace) -> None:
@@ -195,10 +196,18 @@ def _settings(args: Namespace, default_clock: datetime | None = None) -> LoadSet
     return LoadSettings(clock, args.start, args.lookback_hours, args.zone, scope)
 
 
+def _source(spark: SparkSession, args: Namespace) -> loading.IntervalSource:
+    if not args.source_url:
+        return scan_interval_stats(spark, args.source)
+    database = Database(args.source_url, args.source_user, os.environ.get(SOURCE_PASSWORD_VARIABLE))
+    return DatabaseIntervals(database, args.source, TELEPHONY_COLUMNS if args.telephony_names else {})
+
+
 def _target(spark: SparkSession, args: Namespace) -> loading.KpiTarget:
     if not args.target_url:
         return kpi_table(spark, args.target)
-    database = Database(args.target_url, args.target_user, os.environ.get(TARGET_PASSWORD_VARIABLE))
+    password = os.environ.get(TARGET_PASSWORD_VARIABLE)
+    database = Database(args.target_url, args.target_user, password, text_type=args.target_text_type)
     return DatabaseKpiTable(spark, database, args.target)
 
 

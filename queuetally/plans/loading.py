@@ -23,10 +23,14 @@ from queuetally.operators.rollup import hourly_agent_kpis, hourly_rollup, to_kpi
 from queuetally.settings import BackfillScope, LoadSettings
 from queuetally.sources.registry import AgentRegistry
 from queuetally.sources.tables import ParquetTable
+from queuetally.sources.telephony import DatabaseIntervals
 from queuetally.workspace import materialize, pin
 
 log = logging.getLogger(__name__)
 
+# Where a load reads its source rows.
+IntervalSource = DataFrame | DatabaseIntervals
+
 
 class KpiTarget(Protocol):
     """Where a load stores its rows: a ``kpi_table`` or a ``DatabaseKpiTable``."""
@@ -84,9 +88,9 @@ def rejected_kpi_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, schemas.extended(schemas.KPI_ROWS, reject_reason=schemas.TEXT))
 
 
-def read_batch(stats: DataFrame, ranges: DataFrame, zone: str) -> DataFrame:
+def read_batch(stats: IntervalSource, ranges: DataFrame, zone: str) -> DataFrame:
     """The KPI rows of each queue's range, including rows without an agent."""
-    return to_kpis(hourly_rollup(apply_load_ranges(filter_summary_rows(stats), ranges), zone))
+    return to_kpis(hourly_rollup(_summary_rows(stats, ranges), zone))
 
 
 def read_history(stats: DataFrame, queues: DataFrame, settings: LoadSettings) -> DataFrame:
@@ -100,7 +104,7 @@ def preview_batch(batch: DataFrame, stored: DataFrame, ranges: DataFrame, zone:
 
 
 def plan_discovery(
-    stats: DataFrame,
+    stats: IntervalSource,
     stored: DataFrame,
     queues: DataFrame,
     known: DataFrame,
@@ -112,8 +116,7 @@ def plan_discovery(
     The probe reads only key columns. ``pending`` adds the sightings of a load that did not finish.
     """
     probe_ranges = load_ranges(stored, queues, settings)
-    probe = apply_load_ranges(filter_summary_rows(stats), probe_ranges)
-    seen = probe.where(is_present("agent")).select("queue", "agent")
+    seen = _summary_rows(stats, probe_ranges).where(is_present("agent")).select("queue", "agent")
     if pending is not None:
         seen = seen.unionByName(pending)
     sightings = pin(first_sighting(detect_new_agents(seen.distinct(), known), probe_ranges))
@@ -123,7 +126,7 @@ def plan_discovery(
 
 
 def load_allowlist(
-    stats: DataFrame,
+    stats: IntervalSource,
     target: KpiTarget,
     queues: DataFrame,
     agents: DataFrame,
@@ -139,7 +142,7 @@ def load_allowlist(
 
 
 def load_discovery(
-    stats: DataFrame,
+    stats: IntervalSource,
     target: KpiTarget,
     queues: DataFrame,
     registry: AgentRegistry,
@@ -164,6 +167,12 @@ def load_discovery(
     return DiscoveryReport(classified, audit, plan, flag_alerts(classified, known, plan.sightings, plan.ranges))
 
 
+def _summary_rows(stats: IntervalSource, ranges: DataFrame) -> DataFrame:
+    if isinstance(stats, DatabaseIntervals):
+        return stats.summary_rows(ranges)
+    return apply_load_ranges(filter_summary_rows(stats), ranges)
+
+
 def _store(
     classified: DataFrame,
     ranges: DataFrame,

@@ -24,7 +24,7 @@ class Rehearsal(Dataset):
     def copy_kpi_table(self) -> ParquetTable:
         """A table that starts with the data folder's stored KPI rows."""
         table = kpi_table(self.spark, self.path("kpis"))
-        table.append(self.stored)
+        table.append(self.stored, regroup=False)
         self._copied = table.version()
         return table
 

@@ -54,7 +54,8 @@ class AgentRegistry:
 
     def save(self, entries: DataFrame) -> None:
         """Replace the list, sorted by code point. A failure raises and leaves the old list in force."""
-        base, folder = self._store.latest(), self._store.new_write()
+        # The underscore hides an unfinished first save from a reader of the plain folder.
+        base, folder = self._store.latest(), f"_saved/{self._store.new_write()}"
         sort_registry(entries.select("agent")).write.text(f"{self._store.root}/{folder}")
         self._store.publish(Version(base.number + 1, [folder]))
 

@@ -74,9 +74,9 @@ class ParquetTable:
         """Whether a write with this id was published already."""
         return self.version().batches.get(batch.writer, -1) >= batch.number
 
-    def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Add ``rows``."""
-        self._write(rows, batch, keep=lambda folder: True)
+    def append(self, rows: DataFrame, batch: BatchId | None = None, regroup: bool = True) -> None:
+        """Add ``rows``. If they already lie roughly in order of time, turning ``regroup`` off saves a shuffle."""
+        self._write(rows, batch, keep=lambda folder: True, regroup=regroup)
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Make ``rows`` the whole content."""
@@ -87,7 +87,7 @@ class ParquetTable:
         replaced = tuple(f"/{self.axis.day}={day.isoformat()}" for day in days)
         self._write(rows, batch, keep=lambda folder: not folder.endswith(replaced))
 
-    def stage(self, rows: DataFrame) -> list[str]:
+    def stage(self, rows: DataFrame, regroup: bool = True) -> list[str]:
         """Write ``rows`` where no reader sees them yet, and return the folders that hold them."""
         folder = self._store.new_write()
         rows = rows.select(*self.schema.names).to(self.schema)
@@ -95,15 +95,12 @@ class ParquetTable:
             rows.hint("rebalance").write.parquet(f"{self.path}/{folder}")
             return [folder]
         day = self.axis.day
-        # Rebalancing gives a quiet day one file and splits a busy one over many tasks. Sorting by
-        # queue lets a read of one queue's history skip the row groups of the others.
-        (
-            rows.withColumn(day, F.to_date(self.axis.time))
-            .hint("rebalance", day)
-            .sortWithinPartitions(day, "queue")
-            .write.partitionBy(day)
-            .parquet(f"{self.path}/{folder}")
-        )
+        rows = rows.withColumn(day, F.to_date(self.axis.time))
+        if regroup:
+            # A quiet day then gets one file, and a busy one is split over many tasks.
+            rows = rows.hint("rebalance", day)
+        # Sorting lets a read of one queue's history skip the pages of the others.
+        rows.sortWithinPartitions(day, "queue").write.partitionBy(day).parquet(f"{self.path}/{folder}")
         return [f"{folder}/{name}" for name in self._store.children(folder) if name.startswith(f"{day}=")]
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -113,11 +110,11 @@ class ParquetTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).drop("write")
 
-    def _write(self, rows: DataFrame, batch: BatchId | None, keep: Callable[[str], bool]) -> None:
+    def _write(self, rows: DataFrame, batch: BatchId | None, keep: Callable[[str], bool], regroup: bool = True) -> None:
         base, self._last_read = self._last_read or self.version(), None
         if batch and self.has_batch(batch):
             return
-        folders = [folder for folder in base.folders if keep(folder)] + self.stage(rows)
+        folders = [folder for folder in base.folders if keep(folder)] + self.stage(rows, regroup)
         batches = base.batches | ({batch.writer: batch.number} if batch else {})
         if (folders, batches) != (base.folders, base.batches):
             self._store.publish(Version(base.number + 1, folders, batches))

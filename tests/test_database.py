@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from queuetally.operators.ranges import load_ranges
+from queuetally.cli import main
 from queuetally.operators.report import project_report_columns
 from queuetally.plans import ingest, loading
 from queuetally.schemas import KPI_TABLE
@@ -15,6 +15,7 @@ from queuetally.settings import LoadSettings
 from queuetally.sources.database import Database, DatabaseKpiTable
 from queuetally.sources.dataset import SchemaMismatchError, queue_list
 from queuetally.sources.tables import interval_table
+from queuetally.sources.telephony import TELEPHONY_COLUMNS, DatabaseIntervals
 from tests.compare import assert_same_rows
 from tests.rows import agent_list, at, interval, make, stored_row, values
 
@@ -46,6 +47,11 @@ def report_table(spark, database, *stored):
     return DatabaseKpiTable(spark, database, "report")
 
 
+def telephony_table(spark, database, *rows):
+    create(database, "telephony", make(spark, rows).drop("arrived_at_utc").withColumnsRenamed(TELEPHONY_COLUMNS))
+    return DatabaseIntervals(database, "telephony", TELEPHONY_COLUMNS)
+
+
 def test_credentials_are_not_shown(database):
     assert "made-up" not in repr(database)
 
@@ -101,10 +107,21 @@ def test_extraction_is_exact_under_the_telephony_names(spark, database, tmp_path
         interval("08-10 14:00", hkey3="* "),
         interval("08-10 14:00", queue="o'hara "),
     ]
-    source = make(spark, wanted + unwanted).drop("arrived_at_utc").withColumnsRenamed(ingest.TELEPHONY_COLUMNS)
-    create(database, "telephony", source)
-    stored = make(spark, [stored_row("08-10 10:00")], KPI_TABLE)
-    ranges = load_ranges(stored, queue_list(spark, ["sales", "sales ", "o'hara"]), NOON)
-    extract = interval_table(spark, str(tmp_path))
-    ingest.extract_intervals(database, "telephony", ranges, extract, ingest.TELEPHONY_COLUMNS)
+    source = telephony_table(spark, database, *wanted, *unwanted)
+    stored, extract = make(spark, [stored_row("08-10 10:00")], KPI_TABLE), interval_table(spark, str(tmp_path))
+    ingest.extract_intervals(source, stored, queue_list(spark, ["sales", "sales ", "o'hara"]), extract, NOON)
     assert_same_rows(extract.read(), make(spark, wanted))
+
+
+def test_a_discovery_load_from_database_to_database(spark, database, tmp_path):
+    telephony_table(spark, database, interval("08-02 15:00"), interval("08-10 15:00", "new"))
+    target = report_table(spark, database, stored_row("08-10 10:00"))
+    main(
+        f"load --source telephony --source-url {database.url} --telephony-names --queues sales --registry {tmp_path}"
+        f" --target report --target-url {database.url} --target-text-type VARCHAR(50)".split()
+    )
+    assert values(target.scan(), "hour_local", "agent") == [
+        (at("08-02 10:00"), "ana"),
+        (at("08-10 10:00"), "ana"),
+        (at("08-10 10:00"), "new"),
+    ]

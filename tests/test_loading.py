@@ -5,6 +5,8 @@ from unittest.mock import patch
 
 import duckdb
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 
 from queuetally.crosscheck import with_shared_parts
 from queuetally.operators.agents import new_agent_alerts
@@ -120,6 +122,28 @@ def test_a_restart_ends_like_an_uninterrupted_load(spark, tmp_path, part, step):
     assert site.registry.pending().read().isEmpty()
 
 
+INTERVALS = st.builds(
+    interval,
+    start=st.sampled_from(["08-02 15:00", "08-10 12:30", "08-10 13:00", "08-10 15:30", "08-10 17:00"]),
+    agent=st.sampled_from(["ana", "Ana", "ana ", "bo", "cy", " ", None]),
+    queue=st.sampled_from(["sales", "care", "quiet", "unlisted"]),
+    n_answered=st.none() | st.integers(-2, 9),
+)
+
+
+@settings(max_examples=3, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+@given(early=st.lists(INTERVALS, min_size=8, max_size=20), late=st.lists(INTERVALS, min_size=8, max_size=20))
+def test_loads_only_ever_add_new_keys_and_new_agents(spark, tmp_path_factory, early, late):
+    site = Site(spark, tmp_path_factory.mktemp("site"), STORED)
+    for source in (early, early + late):
+        rows_before, known_before = values(site.table.read()), values(site.registry.read())
+        audit = site.discover(source).audit.collect()
+        rows = values(site.table.read())
+        assert set(rows_before) <= set(rows) and set(known_before) <= set(values(site.registry.read()))
+        assert len({row[:3] for row in rows}) == len(rows) == len(rows_before) + sum(line.inserted for line in audit)
+        assert all(line.total == line.inserted + line.duplicates + line.rejected for line in audit)
+
+
 def test_a_failing_queue_is_reported_and_the_others_load(spark, tmp_path):
     site = Site(spark, tmp_path)
     overflowing = [interval("08-10 15:00", queue="sales", t_talk=2**62)] * 2
