@@ -1,7 +1,7 @@
 """Buckets and zone conversions for zone-less timestamps.
 
 Spark's ``date_trunc`` and casts pass such values through the session's time zone, which shifts
-them around daylight-saving changes. These functions count seconds from the epoch instead, so the
+them around daylight-saving changes. These functions count from the epoch instead, so the
 session's zone never affects a result.
 """
 
@@ -41,20 +41,20 @@ def hours_between(earlier: str, later: str) -> Column:
 
 def hour_number(time: str) -> Column:
     """Whole hours since the epoch, for window frames and runs that are measured in clock hours."""
-    return F.expr(f"div({_floored(time, HOUR_S)}, {HOUR_S})")
+    return F.expr(f"div({_floored_micros(time, HOUR_S)}, {HOUR_S * 10**6})")
 
 
 def hour_bucket(time: str) -> Column:
     """``time`` floored to the hour."""
-    return F.expr(f"{_EPOCH} + INTERVAL 1 SECOND * {_floored(time, HOUR_S)}")
+    return F.expr(f"{_EPOCH} + INTERVAL 1 MICROSECOND * {_floored_micros(time, HOUR_S)}")
 
 
 def local_bucket(utc_time: str, zone: str, width_s: int = HOUR_S) -> Column:
     """The local time at which the UTC bucket holding ``utc_time`` begins.
 
-    This runs on every source row and costs a third of flooring followed by ``utc_to_local``.
+    This runs on every source row. Unlike ``utc_to_local``, it looks the zone up only once.
     """
-    return instant_to_local(f"timestamp_seconds({_floored(utc_time, width_s)})", zone)
+    return instant_to_local(f"timestamp_micros({_floored_micros(utc_time, width_s)})", zone)
 
 
 def utc_to_local(utc_time: str, zone: str) -> Column:
@@ -87,7 +87,7 @@ def epoch_ms_to_utc(milliseconds: str) -> Column:
 
 def utc_to_instant(utc_time: str) -> Column:
     """A UTC time as the zoned timestamp that watermarks require."""
-    return F.expr(f"timestamp_micros(div(({utc_time}) - {_EPOCH}, INTERVAL 1 MICROSECOND))")
+    return F.expr(f"timestamp_micros({_micros(utc_time)})")
 
 
 def instant_to_local(instant: str, zone: str) -> Column:
@@ -96,9 +96,9 @@ def instant_to_local(instant: str, zone: str) -> Column:
     return F.expr(f"{_EPOCH} + INTERVAL 1 MICROSECOND * unix_micros({shifted})")
 
 
-def _seconds(time: str) -> str:
-    return f"CAST(({time}) - {_EPOCH} AS BIGINT)"
+def _micros(time: str) -> str:
+    return f"div(({time}) - {_EPOCH}, INTERVAL 1 MICROSECOND)"
 
 
-def _floored(time: str, width_s: int) -> str:
-    return f"({_seconds(time)} - pmod({_seconds(time)}, {width_s}))"
+def _floored_micros(time: str, width_s: int) -> str:
+    return f"({_micros(time)} - pmod({_micros(time)}, {width_s * 10**6}))"
