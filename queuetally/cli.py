@@ -29,6 +29,8 @@ _OPTIONS = {
     "as-of": {**_TIME, "help": "the clock in UTC"},
     "start": {**_TIME, "default": settings.DEFAULT_START, "help": "local time at which history begins"},
     "lookback-hours": {"type": int, "default": settings.DEFAULT_LOOKBACK_HOURS},
+    "settle-minutes": {"type": int, "help": "read only hours that ended at least this long before the clock"},
+    "keep-padded-ids": {"action": "store_true", "help": "remember ids with their padding, so they backfill only once"},
     "zone": {"default": settings.DEFAULT_ZONE, "help": "time zone of the stored hours"},
     "backfill-all-queues": {"action": "store_true", "help": "backfill every queue that shows a new agent"},
     "cycles": {**_TIME, "nargs": "+", "help": "run a cycle for each UTC clock, on the rows that had arrived by then"},
@@ -40,7 +42,7 @@ _OPTIONS = {
     "finish": {"action": "store_true", "help": "when the stream stops, store its last, still open cycle too"},
     "telephony-names": {"action": "store_true", "help": "the source has the telephony system's column names"},
 }
-_CLOCK = "as-of start lookback-hours zone"
+_CLOCK = "as-of start lookback-hours settle-minutes zone"
 _DATABASE_SOURCE = "source-user telephony-names"
 _DATABASE_TARGET = "target-url target-user target-text-type"
 
@@ -51,7 +53,7 @@ _COMMANDS = [
     (
         commands.load,
         "source target queues",
-        "registry agents watchlist quarantine backfill-all-queues cycles hourly "
+        "registry agents watchlist quarantine backfill-all-queues keep-padded-ids cycles hourly "
         f"{_CLOCK} source-url {_DATABASE_SOURCE} {_DATABASE_TARGET}",
     ),
     (commands.load_frames, "source target queues quarantine", f"{_CLOCK} {_DATABASE_TARGET}"),

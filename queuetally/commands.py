@@ -74,7 +74,7 @@ def load(args: Namespace) -> None:
             stats = cycles.arrived_by(stats, cycle.as_of_utc)
         listed = read_agent_list(spark, args.agents) if args.agents else None
         if args.registry:
-            registry = AgentRegistry(spark, args.registry, listed)
+            registry = AgentRegistry(spark, args.registry, listed, args.keep_padded_ids)
             report = loading.load_discovery(stats, target, queues, registry, cycle, quarantine)
             _show(new_agent_alerts(report.alerts))
         else:
@@ -193,7 +193,7 @@ def export(args: Namespace) -> None:
 def _settings(args: Namespace, default_clock: datetime | None = None) -> LoadSettings:
     scope = BackfillScope.ALL_QUEUES if args.backfill_all_queues else BackfillScope.FIRST_QUEUE
     clock = args.as_of or default_clock or settings.utc_now()
-    return LoadSettings(clock, args.start, args.lookback_hours, args.zone, scope)
+    return LoadSettings(clock, args.start, args.lookback_hours, args.zone, scope, args.settle_minutes)
 
 
 def _source(spark: SparkSession, args: Namespace) -> loading.IntervalSource:

@@ -49,6 +49,11 @@ def hour_bucket(time: str) -> Column:
     return F.expr(f"{_EPOCH} + INTERVAL 1 MICROSECOND * {_floored_micros(time, HOUR_S)}")
 
 
+def hour_ceiling(time: str) -> Column:
+    """The first full hour at or after ``time``."""
+    return hour_bucket(f"{time} + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND")
+
+
 def local_bucket(utc_time: str, zone: str, width_s: int = HOUR_S) -> Column:
     """The local time at which the UTC bucket holding ``utc_time`` begins.
 

@@ -45,7 +45,7 @@ def load_ranges(stored: DataFrame, queues: DataFrame, settings: LoadSettings) ->
         "queue_ord",
         "hwm_local",
         F.coalesce(resumed, time_literal(settings.start_utc)).alias("start_utc"),
-        time_literal(settings.as_of_utc).alias("end_utc"),
+        time_literal(settings.end_utc).alias("end_utc"),
         F.lit(False).alias("backfilled"),
     )
 

@@ -53,12 +53,20 @@ def run_hourly(
 ) -> StreamingQuery:
     """Run a cycle at once and then at each full hour, on the real clock, until the query is stopped.
 
-    The stream carries no data. It is there for its trigger, which Spark aligns to the hour.
+    The stream carries no data. It is there for its trigger, which Spark aligns to the hour. A cycle
+    that fails altogether is logged; the next one picks up its hours.
     """
+
+    def cycle(tick: DataFrame, number: int) -> None:
+        try:
+            report(run_cycle(load, queues, settings.at(utc_now())))
+        except Exception:
+            log.exception("Cycle %d failed", number)
+
     spark = queues.sparkSession
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return (
-        ticks.writeStream.foreachBatch(lambda tick, number: report(run_cycle(load, queues, settings.at(utc_now()))))
+        ticks.writeStream.foreachBatch(cycle)
         .option("checkpointLocation", new_run_folder(spark, "hourly-trigger"))
         .trigger(processingTime="1 hour")
         .start()

@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from queuetally import schemas
 from queuetally.functions.text import is_present
 from queuetally.operators.agents import detect_new_agents, extend_registry, first_sighting, flag_alerts
-from queuetally.operators.batches import INSERTED, REJECTED, classify_batch, load_audit, stamp_load_time, unseen_rows
+from queuetally.operators.batches import (
+    DUPLICATE,
+    INSERTED,
+    REJECTED,
+    classify_batch,
+    load_audit,
+    stamp_load_time,
+    unseen_rows,
+)
 from queuetally.operators.filters import filter_agent_allowlist, filter_summary_rows
 from queuetally.operators.ranges import apply_load_ranges, backfill_ranges, load_ranges, stored_near_ranges
 from queuetally.operators.rollup import hourly_agent_kpis, hourly_rollup, to_kpis
@@ -62,7 +70,7 @@ class LoadReport:
     """What a load did.
 
     Attributes:
-        batch: The rows it read, each with its ``outcome``.
+        batch: The rows it read, each with its ``outcome``; duplicates have only their key.
         audit: Per queue, whether it was backfilled and its rows counted by outcome.
     """
 
@@ -95,7 +103,7 @@ def read_batch(stats: IntervalSource, ranges: DataFrame, zone: str) -> DataFrame
 
 def read_history(stats: DataFrame, queues: DataFrame, settings: LoadSettings) -> DataFrame:
     """The KPI rows that a complete table would hold: those from the start date to the clock."""
-    return hourly_agent_kpis(stats, queues, settings.start_utc, settings.as_of_utc, settings.zone)
+    return hourly_agent_kpis(stats, queues, settings.start_utc, settings.end_utc, settings.zone)
 
 
 def preview_batch(batch: DataFrame, stored: DataFrame, ranges: DataFrame, zone: str) -> DataFrame:
@@ -137,7 +145,7 @@ def load_allowlist(
     stored = target.scan()
     ranges = load_ranges(stored, queues, settings)
     batch = filter_agent_allowlist(read_batch(stats, ranges, settings.zone), agents)
-    classified = materialize(preview_batch(batch, stored, ranges, settings.zone))
+    classified = _settle(preview_batch(batch, stored, ranges, settings.zone))
     return LoadReport(classified, _store(classified, ranges, target, quarantine, settings))
 
 
@@ -157,7 +165,7 @@ def load_discovery(
     stored, known, pending = target.scan(), registry.read(), registry.pending()
     plan = plan_discovery(stats, stored, queues, known, settings, pending.read())
     batch = read_batch(stats, plan.ranges, settings.zone)
-    classified = materialize(preview_batch(batch, stored, plan.ranges, settings.zone))
+    classified = _settle(preview_batch(batch, stored, plan.ranges, settings.zone))
     found_new_agents = not plan.sightings.isEmpty()
     if found_new_agents:
         pending.append(plan.sightings)
@@ -173,6 +181,13 @@ def _summary_rows(stats: IntervalSource, ranges: DataFrame) -> DataFrame:
     return apply_load_ranges(filter_summary_rows(stats), ranges)
 
 
+def _settle(classified: DataFrame) -> DataFrame:
+    """Fix the outcomes before anything is stored. A backfill is mostly duplicates, whose KPIs are not kept."""
+    kpis = f"if(outcome = '{DUPLICATE}', NULL, struct({', '.join(schemas.KPI_NAMES)})) AS kpis"
+    labels = [*schemas.KPI_KEY, "outcome", "reject_reason"]
+    return materialize(classified.selectExpr(*labels, kpis)).select(*labels, "kpis.*")
+
+
 def _store(
     classified: DataFrame,
     ranges: DataFrame,

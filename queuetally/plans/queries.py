@@ -51,7 +51,7 @@ def agents_per_queue(spark: SparkSession, data_dir: str, settings: LoadSettings
 def export_labelled_report(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """Write the hourly report as ordered, labelled CSV; return its rows with their place in it."""
     run = Rehearsal(spark, data_dir)
-    kpis = materialize(stamp_load_time(loading.read_history(run.stats, run.queues, settings), settings.loaded_at))
+    kpis = stamp_load_time(loading.read_history(run.stats, run.queues, settings), settings.loaded_at)
     write_report(kpis, run.queues, run.path("report"))
     return read_report(spark, run.path("report"))
 
@@ -101,6 +101,15 @@ def load_allowlist(spark: SparkSession, data_dir: str, settings: LoadSettings =
     return target.read()
 
 
+def load_settled_hours(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
+    """Run an allow-list load that waits, by default an hour, for each hour to settle; return the appended rows."""
+    run = Rehearsal(spark, data_dir)
+    target = run.copy_kpi_table()
+    waiting = replace(settings, settle_minutes=60) if settings.settle_minutes is None else settings
+    loading.load_allowlist(run.stats, target, run.queues, run.allowlist, waiting)
+    return run.appended_to(target)
+
+
 def load_discovery(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """Run one incremental load of all agents, with backfills for unknown ones; return the whole table."""
     run = Rehearsal(spark, data_dir)

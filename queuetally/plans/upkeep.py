@@ -66,7 +66,7 @@ def restate_date_range(
     days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
     # An hour's margin keeps the boundary hours whole in zones that are not a whole hour from UTC.
     start = max(settings.to_utc(datetime.combine(first_day, time.min)), settings.start_utc)
-    end = min(settings.to_utc(datetime.combine(last_day, time.max)) + timedelta(hours=1), settings.as_of_utc)
+    end = min(settings.to_utc(datetime.combine(last_day, time.max)) + timedelta(hours=1), settings.end_utc)
     kpis = hourly_agent_kpis(stats, queues, start, end, settings.zone)
     on_those_days = F.to_date("hour_local").between(first_day, last_day)
     fresh = materialize(stamp_load_time(kpis.where(on_those_days), settings.loaded_at))

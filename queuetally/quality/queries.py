@@ -29,6 +29,17 @@ def arrival_lateness(spark: SparkSession, data_dir: str, settings: LoadSettings
     return source.arrival_lateness(Dataset(spark, data_dir).stats, settings.lookback_hours)
 
 
+def lookback_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and calls that hourly loads would lose in each queue under look-backs of 0 to 96 hours."""
+    return source.lookback_what_if(Dataset(spark, data_dir).stats)
+
+
+def queue_load_status(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
+    """Which queues are current, behind, never loaded or not configured at all, and the calls that are waiting."""
+    data = Dataset(spark, data_dir)
+    return stored.queue_load_status(data.stats, data.stored, data.queues, settings.zone, settings.lookback_hours)
+
+
 def reconcile_stored_kpis(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """The stored table against a fresh roll-up of the source, per day and queue."""
     data = Dataset(spark, data_dir)

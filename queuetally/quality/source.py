@@ -1,12 +1,16 @@
 """Checks on the source rows that the KPIs are computed from."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from queuetally.functions.arithmetic import pct
 from queuetally.functions.kpis import totals
-from queuetally.functions.times import HOUR_S, SLOT_S, seconds_between
+from queuetally.functions.times import HOUR_S, SLOT_S, hour_ceiling, hour_number, hours_between, seconds_between
 from queuetally.operators.filters import SUMMARY_MARK, has_usable_key, usable_rows
 from queuetally.operators.ranking import distribution, exact_percentiles
+from queuetally.operators.rollup import activity
 from queuetally.schemas import COUNTERS, STATE_COUNTERS
 from queuetally.settings import DEFAULT_LOOKBACK_HOURS
 
@@ -87,3 +91,31 @@ def arrival_lateness(stats: DataFrame, lookback_hours: int = DEFAULT_LOOKBACK_HO
         *totals(n_rows="weight", n_beyond_lookback=f"if(delay_s > {lookback_hours * HOUR_S}, weight, 0)"),
         *exact_percentiles("delay_s", shares),
     )
+
+
+def lookback_what_if(stats: DataFrame, candidates: Sequence[int] = (0, 1, 2, 4, 8, 24, 48, 96)) -> DataFrame:
+    """Per queue and candidate look-back in hours, the keys and calls that hourly loads would never store.
+
+    A key gets its one chance in the cycle after its first row arrives. It is lost if by then its
+    queue has stored an hour that is more than the look-back later.
+    """
+    keys = (
+        activity(stats, "UTC")
+        .groupBy("hour_local", "agent", "queue")
+        .agg(hour_ceiling("min(arrived_at_utc)").alias("cycle"), *totals("received"))
+    )
+    earlier_cycles = Window.partitionBy("queue").orderBy(hour_number("cycle"))
+    lags = (
+        keys.groupBy("queue", "cycle", "hour_local")
+        .agg(*totals("received", n_keys="1"))
+        .withColumn("mark", F.max("hour_local").over(earlier_cycles.rangeBetween(Window.unboundedPreceding, -1)))
+        .groupBy("queue", hours_between("hour_local", "mark").alias("lag"))
+        .agg(*totals("received", "n_keys"))
+    )
+    return (
+        lags.withColumn("lookback_hours", F.explode(F.lit(list(candidates)).cast("array<bigint>")))
+        .withColumn("missed", F.expr("lag > lookback_hours"))
+        .groupBy("queue", "lookback_hours")
+        .agg(*totals("n_keys", n_missed="if(missed, n_keys, 0)", missed_received="if(missed, received, 0)"))
+        .withColumn("missed_pct", pct("n_missed", "n_keys"))
+    )

@@ -58,6 +58,43 @@ def keys_missed_by_lookback(
     return missed.select(*KPI_KEY, "hours_behind", "received", "registered")
 
 
+def queue_load_status(
+    stats: DataFrame,
+    stored: DataFrame,
+    queues: DataFrame,
+    zone: str = DEFAULT_ZONE,
+    tolerated_hours: int = DEFAULT_LOOKBACK_HOURS,
+) -> DataFrame:
+    """Every queue that is configured, stored or in the source, with the calls after its latest stored hour.
+
+    A load says nothing of a queue that it was never told about, so ``unconfigured`` comes first.
+    The other statuses are ``no_data``, ``never_loaded``, ``behind`` and ``current``.
+    """
+    marks = pin(latest_hours(stored))
+    arrived = (
+        activity(stats, zone)
+        .groupBy("queue", "hour_local")
+        .agg(*totals("received"))
+        .join(marks, "queue", "left")
+        .groupBy("queue")
+        .agg(F.max("hour_local").alias("source_hour"), *totals(pending="if(hour_local <= hwm_local, 0, received)"))
+    )
+    status = (
+        F.when(F.isnull("queue_ord"), "unconfigured")
+        .when(F.isnull("source_hour"), "no_data")
+        .when(F.isnull("hwm_local"), "never_loaded")
+        .when(F.col("hours_behind") > tolerated_hours, "behind")
+        .otherwise("current")
+    )
+    return (
+        arrived.join(marks, "queue", "full")
+        .join(queues, "queue", "full")
+        .withColumn("hours_behind", hours_between("hwm_local", "source_hour"))
+        .withColumn("pending_received", F.expr("coalesce(pending, 0)"))
+        .select("queue", status.alias("status"), "source_hour", "hwm_local", "hours_behind", "pending_received")
+    )
+
+
 def hours_stored_incomplete(stats: DataFrame, stored: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Stored keys that were first written before all their source rows had arrived, and the calls they lack."""
     first_loads = stored.groupBy(*KPI_KEY).agg(F.min("loaded_at").alias("loaded_at"))

@@ -1,7 +1,7 @@
 """Parameters that every load shares. The clock is one of them, so any run can be repeated."""
 
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from enum import StrEnum
 from zoneinfo import ZoneInfo
 
@@ -32,6 +32,8 @@ class LoadSettings:
         lookback_hours: How far before its latest stored hour a queue resumes, to catch late keys.
         zone: The zone of the stored hours and load times.
         backfill_scope: See ``BackfillScope``.
+        settle_minutes: If set, only hours that ended at least this long before the clock are read.
+            Stored hours are never updated, so this is how to keep incomplete ones out of the table.
     """
 
     as_of_utc: datetime
@@ -39,12 +41,13 @@ class LoadSettings:
     lookback_hours: int = DEFAULT_LOOKBACK_HOURS
     zone: str = DEFAULT_ZONE
     backfill_scope: BackfillScope = BackfillScope.FIRST_QUEUE
+    settle_minutes: int | None = None
 
     def __post_init__(self) -> None:
         if self.as_of_utc.tzinfo or self.start_local.tzinfo:
             raise ValueError("as_of_utc and start_local must be zone-less datetimes")
-        if self.lookback_hours < 0:
-            raise ValueError(f"lookback_hours must not be negative, got {self.lookback_hours}")
+        if self.lookback_hours < 0 or (self.settle_minutes or 0) < 0:
+            raise ValueError("lookback_hours and settle_minutes must not be negative")
         if self.backfill_scope not in list(BackfillScope):
             raise ValueError(f"backfill_scope must be one of: {', '.join(BackfillScope)}")
 
@@ -53,6 +56,14 @@ class LoadSettings:
         """The start date on the source's time axis."""
         return self.to_utc(self.start_local)
 
+    @property
+    def end_utc(self) -> datetime:
+        """The latest interval start to read: the clock, or the last moment of the last settled hour."""
+        if self.settle_minutes is None:
+            return self.as_of_utc
+        settled = self.as_of_utc - timedelta(minutes=self.settle_minutes)
+        return settled.replace(minute=0, second=0, microsecond=0) - timedelta.resolution
+
     @property
     def loaded_at(self) -> datetime:
         """The clock in local time, as it is stamped on stored rows."""

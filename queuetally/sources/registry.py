@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 def read_agent_list(spark: SparkSession, path: str) -> DataFrame:
     """The ids in a text file, or a folder of them: lines are stripped and blank ones dropped."""
-    return registered_agents(spark.read.text(path, lineSep="\n").toDF("agent"))
+    return registered_agents(_read_lines(spark, path))
 
 
 class AgentRegistry:
@@ -25,11 +25,17 @@ class AgentRegistry:
 
     A save supersedes what was there without destroying it. The new list goes into a version folder
     under ``path``, or under ``<path>.versions`` if ``path`` is a single file, and is read from then on.
+
+    Lines are stripped when read, so an id that the source pads looks new to every load. With
+    ``keep_padding``, a saved list is read exactly as it was written and such an id stays known.
     """
 
-    def __init__(self, spark: SparkSession, path: str, defaults: DataFrame | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, defaults: DataFrame | None = None, keep_padding: bool = False
+    ) -> None:
         self.spark = spark
         self.path = path
+        self.keep_padding = keep_padding
         self.defaults = empty_rows(spark, AGENTS) if defaults is None else defaults.select("agent")
         self._store = PublishedFolder(spark, path)
         if self._store.is_file():
@@ -43,7 +49,9 @@ class AgentRegistry:
     def read(self) -> DataFrame:
         """The registered ids; the defaults, with a warning, if there are none or they cannot be read."""
         try:
-            entries = read_agent_list(self.spark, self.location())
+            location = self.location()
+            read = _read_lines if self.keep_padding and location != self.path else read_agent_list
+            entries = read(self.spark, location)
             if not entries.isEmpty():
                 return entries
             log.warning("Agent registry %s is empty; using the default agents", self.path)
@@ -63,3 +71,7 @@ class AgentRegistry:
         """The new agents, by queue, of loads that began since the last save. A save clears them."""
         path = f"{self._store.root}/_pending/{self._store.latest().number}"
         return ParquetTable(self.spark, path, struct_of(queue=TEXT, agent=TEXT))
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").toDF("agent")

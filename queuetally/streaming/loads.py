@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from queuetally.functions.kpis import SUM_NAMES
-from queuetally.functions.times import hour_bucket, subtract_lookback, time_literal, utc_to_local
+from queuetally.functions.times import hour_ceiling, subtract_lookback, time_literal, utc_to_local
 from queuetally.operators.batches import dedup_batch, new_rows
 from queuetally.operators.filters import filter_agent_allowlist, filter_queues, usable_rows
 from queuetally.operators.ranges import high_water_marks, stored_within_lookback
@@ -59,8 +59,8 @@ class StreamLoad:
         """Store the cycles that ``rows`` complete, and keep the last one open."""
         if self.open_cycle.has_batch(batch):
             return
-        cycle = hour_bucket("arrived_at_utc + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND")
-        unstored = add_to_rollup(self.open_cycle.read(), rows.withColumn("cycle_utc", cycle), self.zone, "cycle_utc")
+        arrived = rows.withColumn("cycle_utc", hour_ceiling("arrived_at_utc"))
+        unstored = add_to_rollup(self.open_cycle.read(), arrived, self.zone, "cycle_utc")
         sums = materialize(filter_agent_allowlist(unstored, self.agents))
         last_cycle = sums.agg(F.max("cycle_utc")).first()[0]
         if last_cycle is not None:

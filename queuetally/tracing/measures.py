@@ -10,7 +10,7 @@ from queuetally.sources.dataset import Dataset
 
 def trace_kpi(name: str, data: Dataset, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """The KPI ``name`` per hour, agent and queue, followed by the sums it is computed from."""
-    sums = hourly_agent_sums(data.stats, data.queues, settings.start_utc, settings.as_of_utc, settings.zone)
+    sums = hourly_agent_sums(data.stats, data.queues, settings.start_utc, settings.end_utc, settings.zone)
     return to_kpis(sums, *kpi_inputs(name), names=[name])
 
 

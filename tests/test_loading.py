@@ -1,7 +1,7 @@
 import queue
 from dataclasses import replace
 from datetime import timedelta
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import duckdb
 import pytest
@@ -73,6 +73,14 @@ def test_the_first_write_of_an_hour_wins(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_waiting_for_an_hour_to_settle_stores_it_complete(spark, tmp_path):
+    site, waiting = Site(spark, tmp_path), replace(NOON, settle_minutes=10)
+    rows = [interval("08-01 15:00", n_answered=3), interval("08-01 15:59:59.5", n_answered=4), interval("08-01 16:00")]
+    for clock in ("08-01 16:09", "08-01 16:10"):
+        site.load_listed(rows, waiting.at(at(clock)))
+    assert values(site.table.read(), "answered", "loaded_at") == [(7, at("08-01 11:10"))]
+
+
 def test_the_lookback_is_two_hours_even_before_the_start_date(spark, tmp_path):
     site = Site(spark, tmp_path, [stored_row("08-01 01:00")])
     before = site.table.version()
@@ -166,6 +174,16 @@ def test_the_hourly_service_runs_a_cycle_at_once(spark):
         service.stop()
 
 
+def test_the_hourly_service_outlives_a_failed_cycle(spark, caplog):
+    service = cycles.run_hourly(Mock(side_effect=OSError), queue_list(spark, ["sales"]), NOON, print)
+    try:
+        while service.lastProgress is None:
+            assert not service.awaitTermination(1)
+        assert "Cycle 0 failed" in caplog.text
+    finally:
+        service.stop()
+
+
 def test_a_rehearsal_may_start_from_an_empty_table(spark, tmp_path):
     folder = write_folder(tmp_path, interval_stats=SOURCE[:1], queues=[{"queue": "sales", "queue_ord": 1}])
     appended = queries.backfill_new_agents(spark, folder)

@@ -37,6 +37,14 @@ def test_a_save_is_sorted_by_code_point_across_files(spark, tmp_path, conf):
     assert reopened.read().count() == len(agents)
 
 
+@pytest.mark.parametrize(("keep_padding", "remembered"), [(False, "bo"), (True, "bo ")])
+def test_a_saved_id_may_keep_its_padding(spark, tmp_path, keep_padding, remembered):
+    (tmp_path / "agents.txt").write_text(" ana \n")
+    registry = AgentRegistry(spark, str(tmp_path), keep_padding=keep_padding)
+    registry.save(registry.read().union(agent_list(spark, "bo ")))
+    assert values(registry.read()) == [("ana",), (remembered,)]
+
+
 def test_a_failed_save_raises_and_keeps_the_old_list(spark, tmp_path):
     registry = AgentRegistry(spark, str(tmp_path / "registry"))
     registry.save(agent_list(spark, "ana"))

@@ -1,6 +1,7 @@
 """Streams give one result wherever their input is cut, and even if every batch is delivered twice."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 from itertools import pairwise
 from unittest.mock import patch
@@ -17,7 +18,7 @@ from queuetally.sources.dataset import Dataset, queue_list
 from queuetally.sources.tables import interval_table, kpi_table
 from queuetally.streaming import loads, monitors, queries, windows
 from queuetally.streaming.runs import StreamRun, read_inbox, replay
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, run_sql
 from tests.rows import arrow_table, at, interval, values
 
 
@@ -88,6 +89,22 @@ def test_stream_load(spark, data, feed, tmp_path):
     assert_matches_sql(target.read(), crosscheck_sql(queries.stream_load), data.data_dir)
 
 
+def test_stream_load_stores_what_a_load_at_every_hour_would(spark, odd_dir):
+    listed = """
+        SELECT hour_local, agent, queue, arrived_at_utc - INTERVAL 5 HOUR AS arrived_at
+        FROM ($usable_rows) SEMI JOIN queues USING (queue) SEMI JOIN agent_allowlist USING (agent)
+    """
+    rows = [tuple(row.values()) for row in run_sql(with_shared_parts(listed), odd_dir).to_pylist()]
+    stored = {}
+    for clock in (at("07-30 00:00") + timedelta(hours=hours) for hours in range(60 * 24)):
+        resume = {queue: hour - timedelta(hours=2) for hour, _, queue in sorted(stored)}
+        for hour, agent, queue, arrived_at in rows:
+            if arrived_at <= clock and hour >= resume.get(queue, hour):
+                stored.setdefault((hour, agent, queue), clock)
+    result = values(queries.stream_load(spark, odd_dir), *schemas.KPI_KEY, "loaded_at")
+    assert result == sorted((*key, clock) for key, clock in stored.items())
+
+
 def test_stream_load_survives_a_crash_between_its_two_tables(spark, data, tmp_path):
     target, waiting = kpi_table(spark, str(tmp_path / "kpis")), loads.open_cycle_table(spark, str(tmp_path / "open"))
     load = loads.StreamLoad(target, waiting, data.queues, data.allowlist)
