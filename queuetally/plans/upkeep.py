@@ -23,31 +23,27 @@ from queuetally.workspace import materialize, pin
 def upsert_recent_hours(stats: DataFrame, target: ParquetTable, queues: DataFrame, settings: LoadSettings) -> DataFrame:
     """Merge each queue's look-back range into the table, correcting hours stored while incomplete.
 
-    A stored row whose KPIs differ takes the new ones and the new load time. Only days with a change
-    are rewritten. Returns the ``inserted``, ``updated`` and ``unchanged`` rows per queue.
+    A stored row whose KPIs differ takes the new ones and the new load time. Only days with such a
+    row are rewritten. Returns the ``inserted``, ``updated`` and ``unchanged`` rows per queue.
     """
     stored = target.scan()
     ranges = load_ranges(stored, queues, settings)
     kpis = read_batch(stats, ranges, settings.zone).where(is_present("agent"))
     batch = materialize(stamp_load_time(kpis, settings.loaded_at))
     nearby = stored_near_ranges(stored, ranges, settings.zone)
-    inserts = new_rows(batch, nearby)
-
-    fresh = batch.select(*KPI_KEY, F.struct(*KPI_NAMES, "loaded_at").alias("fresh"))
-    differs = f"fresh IS NOT NULL AND NOT ({' AND '.join(f'{name} <=> fresh.{name}' for name in KPI_NAMES)})"
-    matches = nearby.join(fresh, KPI_KEY).selectExpr("hour_local", "queue", f"if({differs}, 'updated', 'unchanged')")
-    outcomes = inserts.selectExpr("hour_local", "queue", "'inserted' AS outcome").union(matches)
-    counts = pin(outcomes.groupBy(F.to_date("hour_local").alias("hour_local"), "queue", "outcome").count())
-
-    days = target.days_of(counts.where("outcome != 'unchanged'"))
-    if days:
+    inserts = materialize(new_rows(batch, nearby))
+
+    matches = _beside_fresh(nearby, batch).where("fresh IS NOT NULL")
+    counts = pin(
+        matches.selectExpr("hour_local", "queue", "if(differs, 'updated', 'unchanged') AS outcome")
+        .union(inserts.selectExpr("hour_local", "queue", "'inserted'"))
+        .groupBy("hour_local", "queue", "outcome")
+        .count()
+    )
+    if not counts.where("outcome != 'unchanged'").isEmpty():
+        days = target.days_of(counts.where("outcome = 'updated'"))
         values = [f"if(differs, fresh.{name}, {name}) AS {name}" for name in (*KPI_NAMES, "loaded_at")]
-        merged = (
-            stored.where(F.col(target.axis.day).isin(days))
-            .join(fresh, KPI_KEY, "left")
-            .withColumn("differs", F.expr(differs))
-            .selectExpr(*KPI_KEY, *values)
-        )
+        merged = _beside_fresh(stored.where(F.col(target.axis.day).isin(days)), batch).selectExpr(*KPI_KEY, *values)
         target.replace_days(days, merged.unionByName(inserts))
     per_queue = counts.groupBy("queue").pivot("outcome", ["inserted", "updated", "unchanged"]).sum("count")
     return ranges.select("queue").join(per_queue, "queue", "left").fillna(0)
@@ -59,13 +55,13 @@ def restate_date_range(
     """Replace the listed queues' rows on the local dates given, both inclusive, by a fresh roll-up.
 
     Other queues keep their rows and other dates are not written. Like a load, it reads no source
-    rows from before the start date or after the clock. Returns ``removed`` and ``written`` per day.
+    rows from after the clock. Returns the ``removed`` and ``written`` rows per day.
     """
-    if last_day < first_day:
-        raise ValueError(f"the range {first_day} to {last_day} is empty")
+    if not settings.start_local.date() <= first_day <= last_day:
+        raise ValueError(f"{first_day} to {last_day} is not a range of days from the start date on")
     days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
-    # An hour's margin keeps the boundary hours whole in zones that are not a whole hour from UTC.
     start = max(settings.to_utc(datetime.combine(first_day, time.min)), settings.start_utc)
+    # An hour's margin keeps the last hour whole in zones that are not a whole hour from UTC.
     end = min(settings.to_utc(datetime.combine(last_day, time.max)) + timedelta(hours=1), settings.end_utc)
     kpis = hourly_agent_kpis(stats, queues, start, end, settings.zone)
     on_those_days = F.to_date("hour_local").between(first_day, last_day)
@@ -95,7 +91,7 @@ def compact_kpi_table(stored: DataFrame, target: ParquetTable, quarantine: Parqu
     """
     named = stored.where(is_present("agent"))
     repeated = materialize(named.groupBy(*KPI_KEY).count().where("count > 1"))
-    versions = materialize(_count_identical(named.join(repeated, KPI_KEY, "left_semi")))
+    versions = materialize(_count_identical(named).join(repeated, KPI_KEY, "left_semi"))
     reading = F.struct("loaded_at", *KPI_NAMES)
     winners = materialize(versions.groupBy(*KPI_KEY).agg(F.min(reading).alias("kept")))
 
@@ -111,5 +107,12 @@ def compact_kpi_table(stored: DataFrame, target: ParquetTable, quarantine: Parqu
     target.replace(named.join(repeated, KPI_KEY, "left_anti").unionByName(winners.select(*KPI_KEY, "kept.*")))
 
 
+def _beside_fresh(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows with the batch's ``fresh`` values for their key, if any, and whether a KPI ``differs``."""
+    fresh = batch.select(*KPI_KEY, F.struct(*KPI_NAMES, "loaded_at").alias("fresh"))
+    same = " AND ".join(f"{name} <=> fresh.{name}" for name in KPI_NAMES)
+    return stored.join(fresh, KPI_KEY, "left").withColumn("differs", F.expr(f"fresh IS NOT NULL AND NOT ({same})"))
+
+
 def _count_identical(stored: DataFrame) -> DataFrame:
     return stored.groupBy(*KPI_TABLE.names).agg(F.count("*").alias("n_rows"))

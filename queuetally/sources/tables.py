@@ -71,8 +71,15 @@ class ParquetTable:
         return [row[0] for row in rows.select(F.to_date(self.axis.time)).distinct().collect()]
 
     def has_batch(self, batch: BatchId) -> bool:
-        """Whether a write with this id was published already."""
-        return self.version().batches.get(batch.writer, -1) >= batch.number
+        """Whether a write with this id was published already.
+
+        Only a writer's last batch is ever replayed. An older number means that the writer has lost
+        its progress, and skipping its batches would silently drop their rows.
+        """
+        last = self.version().batches.get(batch.writer, -1)
+        if batch.number < last:
+            raise ValueError(f"{self.path} has batch {last} of {batch.writer}, but was offered batch {batch.number}")
+        return batch.number == last
 
     def append(self, rows: DataFrame, batch: BatchId | None = None, regroup: bool = True) -> None:
         """Add ``rows``. If they already lie roughly in order of time, turning ``regroup`` off saves a shuffle."""
@@ -83,7 +90,7 @@ class ParquetTable:
         self._write(rows, batch, keep=lambda folder: False)
 
     def replace_days(self, days: Iterable[date], rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Make ``rows`` the content of ``days``, emptying those it lacks. Other days are not touched."""
+        """Make ``rows`` the content of ``days``, emptying those it lacks. Its rows of other days are appended."""
         replaced = tuple(f"/{self.axis.day}={day.isoformat()}" for day in days)
         self._write(rows, batch, keep=lambda folder: not folder.endswith(replaced))
 

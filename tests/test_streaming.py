@@ -154,9 +154,8 @@ def test_stream_new_agents(spark, data, feed, tmp_path):
 
 
 def test_stream_late_rows(spark, data, feed, tmp_path):
-    late, advances = monitors.late_row_table(spark, str(tmp_path / "l")), monitors.advance_table(
-        spark, str(tmp_path / "a")
-    )
+    late = monitors.late_row_table(spark, str(tmp_path / "late"))
+    advances = monitors.advance_table(spark, str(tmp_path / "advances"))
     feed(partial(monitors.stream_late_rows, late_rows=late, advances=advances))
     assert_matches_sql(monitors.hours_to_reload(late.read()), crosscheck_sql(queries.stream_late_rows), data.data_dir)
 

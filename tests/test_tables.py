@@ -49,12 +49,12 @@ def test_replacing_days_empties_and_fills_only_those(spark, table):
     assert before.count() == 3
 
 
-def test_a_replayed_batch_is_ignored(spark, table):
-    for agent, batch in [
-        ("a", BatchId("x", 0)), ("b", BatchId("x", 1)), ("c", BatchId("x", 1)), ("d", BatchId("y", 0))
-    ]:
-        table.append(day_rows(spark, agent, 1), batch)
+def test_a_replayed_batch_is_ignored_and_lost_progress_is_refused(spark, table):
+    for agent, writer, number in [("a", "x", 0), ("b", "x", 1), ("c", "x", 1), ("d", "y", 0)]:
+        table.append(day_rows(spark, agent, 1), BatchId(writer, number))
     assert values(table.read(), "agent") == [("a",), ("b",), ("d",)]
+    with pytest.raises(ValueError, match="offered batch 0"):
+        table.append(day_rows(spark, "e", 1), BatchId("x", 0))
 
 
 def test_a_writer_that_read_stale_rows_is_refused(spark, table):

@@ -31,14 +31,11 @@ def test_upsert_corrects_every_copy_and_then_changes_nothing(spark, table):
 
 
 def test_restating_replaces_only_the_listed_queues_on_the_given_days(spark, table):
-    stored = [stored_row(f"08-0{day} 10:00", "old") for day in (1, 2, 3, 4)] + [
-        stored_row("08-02 10:00", "old", "other")
-    ]
-    table.append(make(spark, stored, KPI_TABLE))
+    stored = [stored_row(f"08-0{day} 10:00", "old") for day in (1, 2, 3, 4)]
+    table.append(make(spark, [*stored, stored_row("08-02 10:00", "old", "other")], KPI_TABLE))
     before = table.version()
-    stats = make(
-        spark, [interval(start, "new") for start in ("08-02 04:59", "08-02 05:00", "08-03 04:59", "08-04 05:00")]
-    )
+    starts = ["08-02 04:59", "08-02 05:00", "08-03 04:59", "08-04 05:00"]
+    stats = make(spark, [interval(start, "new") for start in starts])
     arguments = (stats, table, queue_list(spark, ["sales"]), date(2025, 8, 2), date(2025, 8, 3), NOON)
     assert values(upkeep.restate_date_range(*arguments)) == [(date(2025, 8, 2), 1, 2), (date(2025, 8, 3), 1, 0)]
     after_first = table.read()
@@ -54,11 +51,16 @@ def test_restating_replaces_only_the_listed_queues_on_the_given_days(spark, tabl
     assert_same_rows(table.read(), after_first)
 
 
+def test_restating_refuses_days_that_it_would_empty_without_reading(spark, table):
+    stats, queues = make(spark, []), queue_list(spark, ["sales"])
+    with pytest.raises(ValueError, match="start date"):
+        upkeep.restate_date_range(stats, table, queues, date(2025, 7, 31), date(2025, 8, 2), NOON)
+
+
 def test_compaction_in_place_accounts_for_every_row(spark, table, tmp_path):
     first = stored_row("08-01 10:00", loaded="08-01 11:00", received=9)
-    for rows in (
-        [first, first], [stored_row("08-01 10:00", loaded="08-01 12:00")], [stored_row("08-01 10:00", None)] * 3
-    ):
+    later, agentless = stored_row("08-01 10:00", loaded="08-01 12:00"), stored_row("08-01 10:00", None)
+    for rows in ([first, first], [later], [agentless] * 3):
         table.append(make(spark, rows, KPI_TABLE))
     quarantine, old = upkeep.compaction_quarantine(spark, str(tmp_path / "aside")), table.read()
     upkeep.compact_kpi_table(old, table, quarantine)
@@ -69,9 +71,8 @@ def test_compaction_in_place_accounts_for_every_row(spark, table, tmp_path):
 
 
 def test_landing_takes_each_delivery_once(spark, tmp_path):
-    landed, quarantine = interval_table(spark, str(tmp_path / "t")), ingest.interval_quarantine(
-        spark, str(tmp_path / "q")
-    )
+    landed = interval_table(spark, str(tmp_path / "landed"))
+    quarantine = ingest.interval_quarantine(spark, str(tmp_path / "aside"))
     raw = make(spark, [interval("08-01 10:00"), interval("08-01 10:00"), interval("08-01 10:00", "null", " ")])
     for delivery in ("monday", "monday", "tuesday"):
         ingest.land_interval_stats(raw, landed, quarantine, delivery)
