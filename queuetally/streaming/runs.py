@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from queuetally.sources.folder import Folder
 from queuetally.sources.tables import BatchId
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_ROWS_PER_PARTITION = 100_000
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -21,22 +24,31 @@ class StreamRun:
         checkpoint: A shared folder that belongs to this stream alone.
         every: An interval such as ``"1 minute"`` to run continuously. Without one, the stream stops
             when the available input is used up.
+        partitions: The stream's shuffle partitions, if not the session's. Each one of a stateful
+            stream costs files in every batch, and their number is fixed at the first start.
     """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start ``writer``, resuming from the saved progress if there is any."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        # A stream takes a copy of the session's settings as it starts.
+        usual_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, self.partitions or usual_partitions)
+        try:
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual_partitions)
 
     def for_each_batch(
         self, stream: DataFrame, step: Callable[[DataFrame, BatchId], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Hand each micro-batch to ``step``, with the id by which a table recognises a replay."""
-        writer = stream.writeStream.outputMode(output_mode)
-        return self.start(writer.foreachBatch(lambda rows, number: step(rows, BatchId(self.checkpoint, number))))
+        writer = stream.writeStream.foreachBatch(lambda rows, number: step(rows, BatchId(self.checkpoint, number)))
+        return self.start(stream.sparkSession, writer.outputMode(output_mode))
 
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -62,7 +74,9 @@ def replay(
     ).first()
     width = (span or 0) // max(2, math.ceil(n_rows / rows_per_delivery)) + 1
     offset = (F.col(order_column) - F.lit(first).cast(history.schema[order_column].dataType)).cast("long")
-    spark, run = history.sparkSession, StreamRun(f"{folder}/progress")
+    spark = history.sparkSession
+    worthwhile = max(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_PARTITION)
+    run = StreamRun(f"{folder}/progress", partitions=min(worthwhile, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
     inbox = Folder(spark, f"{folder}/inbox")
     # A stream does not see names that begin with an underscore.
     history.withColumn("delivery", F.floor(offset / width)).write.partitionBy("delivery").parquet(f"{inbox.root}/_held")

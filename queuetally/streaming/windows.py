@@ -57,7 +57,7 @@ def stream_hourly_kpis(
         .agg(*counter_sums())
         .withColumn("hour_local", instant_to_local("window.start", zone))
     )
-    return run.start(to_kpis(sums).writeStream.format("parquet").option("path", path))
+    return run.start(stream.sparkSession, to_kpis(sums).writeStream.format("parquet").option("path", path))
 
 
 def stream_queue_wallboard(

@@ -1,5 +1,9 @@
+import re
+from pathlib import Path
+
 import pytest
 
+from queuetally.catalog import ready_made_queries
 from queuetally.cli import main
 from queuetally.sources.registry import AgentRegistry
 from queuetally.sources.report_files import read_report
@@ -66,6 +70,11 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert "busy_hour                   The busiest sixty minutes" in capsys.readouterr().out
 
 
+def test_the_documentation_lists_exactly_the_queries_that_exist():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, flags=re.MULTILINE)) == set(ready_made_queries())
+
+
 def test_a_load_needs_a_list_of_agents():
     with pytest.raises(SystemExit, match="--registry"):
         main("load --source in --target out --queues sales".split())

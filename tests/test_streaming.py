@@ -176,7 +176,7 @@ def test_streamed_responses_equal_the_batch_load_but_for_their_stamp(spark, odd_
 
 def test_an_hour_is_emitted_when_it_closes_and_its_state_is_dropped(spark, tmp_path):
     inbox, path = Inbox(spark, tmp_path), str(tmp_path / "kpis")
-    continuous = StreamRun(inbox.progress, every="200 milliseconds")
+    continuous = StreamRun(inbox.progress, every="200 milliseconds", partitions=2)
     query = windows.stream_hourly_kpis(inbox.stream(), continuous, path, queue_list(spark, ["sales"]))
 
     def emitted_after(*rows):
@@ -195,6 +195,8 @@ def test_an_hour_is_emitted_when_it_closes_and_its_state_is_dropped(spark, tmp_p
             interval("08-01 15:30", arrived="08-01 18:00:01", n_answered=4),
             interval("08-01 18:00", arrived="08-01 18:30"),
         ) == [(at("08-01 10:00"), 3)]
-        assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+        state = query.lastProgress.stateOperators[0]
+        assert state.numRowsTotal == 2
+        assert (state.numShufflePartitions, spark.conf.get("spark.sql.shuffle.partitions")) == (2, "8")
     finally:
         query.stop()
