@@ -1,4 +1,5 @@
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -101,3 +102,9 @@ def test_run_folders_lie_in_the_sessions_shared_folder(spark):
     first, second = new_run_folder(spark, "job"), new_run_folder(spark, "job")
     assert first != second
     assert second.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_run_folder(session, "job")
