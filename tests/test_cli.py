@@ -9,7 +9,7 @@ from queuetally.sources.registry import AgentRegistry
 from queuetally.sources.report_files import read_report
 from queuetally.sources.tables import kpi_table
 from queuetally.streaming.loads import open_cycle_table
-from tests.rows import at, epoch_ms, frame, interval, payload, stored_row, values, write_folder
+from tests.rows import at, epoch_ms, frame, interval, make, payload, stored_row, values, write_folder
 
 
 @pytest.fixture
@@ -60,6 +60,30 @@ def test_a_stream_stores_its_last_cycle_only_when_told_to_finish(spark, data, tm
     assert values(kpi_table(spark, f"{data}/kpis").read(), "answered") == [(1,), (2,)]
 
 
+@pytest.mark.parametrize(
+    ("job", "expected_rows"),
+    [
+        ("load-frames", 1),
+        ("upsert", 3),
+        ("closed-hours", 1),
+        ("wallboard", 12),
+        ("new-agents", 1),
+        ("late-rows", 1),
+        ("dedup", 3),
+    ],
+)
+def test_each_stream_can_be_started(spark, data, tmp_path, job, expected_rows):
+    (tmp_path / "agents.txt").write_text("ana\n")
+    arrivals = {"08-02 10:00": "08-02 10:30", "08-02 20:00": "08-02 20:30", "08-02 15:00": "08-02 21:00"}
+    source = make(spark, [interval(start, "bo", arrived=arrived) for start, arrived in arrivals.items()])
+    (spark.read.parquet(f"{data}/frames.parquet") if job == "load-frames" else source).write.parquet(f"{data}/inbox")
+    main(
+        f"stream {job} --source {data}/inbox --target {data}/out --state {data}/state --queues sales"
+        f" --agents {data}/agents.txt --quarantine {data}/aside".split()
+    )
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{data}/out").count() == expected_rows
+
+
 def test_a_query_takes_its_options_from_the_command_line(spark, data):
     main(f"query hourly_queue_kpis --data {data} --zone UTC --out {data}/result".split())
     assert values(spark.read.parquet(f"{data}/result"), "hour_local") == [(at("08-02 15:00"),), (at("08-10 15:00"),)]
