@@ -102,7 +102,10 @@ class Database:
 def bind_columns(rows: DataFrame, schema: StructType, names: Mapping[str, str]) -> DataFrame:
     """Database rows under the declared schema; ``names`` says what the database calls a column."""
     found = _find_columns(rows.columns, {name: names.get(name, name) for name in schema.names})
-    return rows.select(*(F.expr(_backticked(found[field.name])).cast(field.dataType) for field in schema)).toDF(*found)
+    renamed = rows.selectExpr(*map(_backticked, found.values())).toDF(*found)
+    # Only differing types are cast: even a cast from VARCHAR to string keeps a filter from the database.
+    differing = [field for field in schema if renamed.schema[field.name].dataType != field.dataType]
+    return renamed.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in differing})
 
 
 class DatabaseKpiTable:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuetally.functions.times import time_literal
-from queuetally.operators.filters import SUMMARY_MARK, filter_summary_rows
+from queuetally.operators.filters import SUMMARY_MARK
 from queuetally.operators.ranges import apply_load_ranges
 from queuetally.schemas import INTERVAL_STATS
 from queuetally.sources.database import Database, bind_columns
@@ -66,7 +66,9 @@ class DatabaseIntervals:
         if "arrived_at_utc" not in (*self.column_names, *map(str.lower, rows.columns)):
             rows = rows.withColumn("arrived_at_utc", time_literal(last))
         stats = bind_columns(rows, INTERVAL_STATS, self.column_names)
-        candidates = apply_load_ranges(filter_summary_rows(stats), ranges)
+        # Written as equalities, these would let the optimizer drop the exact comparison as redundant.
+        marked = " AND ".join(f"{key} >= '{SUMMARY_MARK}' AND {key} <= '{SUMMARY_MARK}'" for key in ("hkey3", "hkey4"))
+        candidates = apply_load_ranges(stats.where(marked), ranges)
         # The database applies those filters by its own collation. Bytes are compared in Spark only.
         exact_match = F.expr(
             f"binary(hkey3) = binary('{SUMMARY_MARK}') AND binary(hkey4) = binary('{SUMMARY_MARK}') "

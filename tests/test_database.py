@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from queuetally.cli import main
+from queuetally.operators.ranges import load_ranges, stored_near_ranges
 from queuetally.operators.report import project_report_columns
 from queuetally.plans import ingest, loading
 from queuetally.schemas import KPI_TABLE
@@ -16,7 +17,7 @@ from queuetally.sources.database import Database, DatabaseKpiTable
 from queuetally.sources.dataset import SchemaMismatchError, queue_list
 from queuetally.sources.tables import interval_table
 from queuetally.sources.telephony import TELEPHONY_COLUMNS, DatabaseIntervals
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.rows import agent_list, at, interval, make, stored_row, values
 
 NOON = LoadSettings(at("08-10 17:00"))
@@ -113,8 +114,20 @@ def test_extraction_is_exact_under_the_telephony_names(spark, database, tmp_path
     assert_same_rows(extract.read(), make(spark, wanted))
 
 
+@pytest.mark.parametrize("any_jvm_zone", ["UTC"], indirect=True)
+def test_each_queues_range_reaches_the_database(spark, database, any_jvm_zone):
+    source = telephony_table(spark, database, interval("08-10 15:00"))
+    stored = report_table(spark, database, stored_row("08-10 10:00")).scan()
+    ranges = load_ranges(stored, queue_list(spark, ["sales", "care"]), NOON)
+    for rows in (source.summary_rows(ranges), stored_near_ranges(stored, ranges, NOON.zone)):
+        plan = physical_plan(rows)
+        filters_in_spark = [line for line in plan.splitlines() if "Filter (" in line]
+        assert "JDBCRelation" in plan and not any("sales" in line or "2025" in line for line in filters_in_spark)
+
+
 def test_a_discovery_load_from_database_to_database(spark, database, tmp_path):
-    telephony_table(spark, database, interval("08-02 15:00"), interval("08-10 15:00", "new"))
+    lookalikes = [interval("08-10 15:00", "bo", "sales "), interval("08-10 15:00", "cy", hkey4="* ")]
+    telephony_table(spark, database, interval("08-02 15:00"), interval("08-10 15:00", "new"), *lookalikes)
     target = report_table(spark, database, stored_row("08-10 10:00"))
     main(
         f"load --source telephony --source-url {database.url} --telephony-names --queues sales --registry {tmp_path}"
