@@ -6,6 +6,7 @@ from queuetally.operators import filters
 from queuetally.operators.ranges import apply_load_ranges, load_ranges
 from queuetally.operators.rollup import hourly_agent_kpis
 from queuetally.plans import queries
+from queuetally.reports.queries import agent_leaderboard
 from queuetally.schemas import KPI_NAMES
 from queuetally.settings import SNAPSHOT
 from queuetally.sources.dataset import Dataset, queue_list
@@ -114,3 +115,13 @@ def test_a_range_does_not_open_other_days_of_a_landed_table(spark, tmp_path):
         # Made-up damage: reading this day would fail.
         file.write_bytes(b"not parquet")
     assert filters.filter_time_range(table.scan(), at("08-02 00:00"), at("08-04 00:00")).count() == 2
+    bounds = spark.sql(
+        """VALUES ('sales', TIMESTAMP_NTZ '2025-08-02', TIMESTAMP_NTZ '2025-08-04'),
+        ('care', TIMESTAMP_NTZ '2025-08-03', TIMESTAMP_NTZ '2025-08-05')"""
+    )
+    assert filters.filter_queue_ranges(table.scan(), bounds, table.axis).count() == 2
+
+
+def test_the_leaderboard_keeps_only_each_tasks_best_before_its_shuffle(spark, odd_dir):
+    plan = physical_plan(agent_leaderboard(spark, odd_dir))
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
