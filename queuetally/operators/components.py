@@ -7,7 +7,7 @@ chain shrinks geometrically rather than link by link, and the number of edges ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuetally.workspace import pin
+from queuetally.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns, the ends of an undirected edge. A node without a row is its own root.
     """
     ends = links.toDF("one", "other").where("one != other")
-    edges = pin(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
+    edges = materialize(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
     while not _is_star_forest(edges):
-        edges = pin(_small_star(pin(_large_star(edges))))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.toDF("node", "root")
 
 
