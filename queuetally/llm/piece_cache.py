@@ -25,7 +25,7 @@ class PieceCache:
     def encode(self, pieces: Texts, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``pieces``. ``offsets`` cut the pieces into texts, and come back as offsets of ids."""
         seen = pieces.to_arrow().dictionary_encode()
-        places = self._find(seen.dictionary)
+        places = places_in(self._pieces, seen.dictionary)
         new = np.flatnonzero(places < 0)
         if len(new):
             places[new] = len(self._pieces) + np.arange(len(new))
@@ -38,13 +38,14 @@ class PieceCache:
             self._pieces, self._ids = self._pieces[:half], self._ids[:half]
         return ids, piece_offsets[offsets]
 
-    def _find(self, distinct: pa.Array) -> np.ndarray:
-        """The place of each piece in the cache, or -1. The hash table is built on the smaller side."""
-        matches = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(matches >= 0)
-        places = np.full(len(distinct), -1)
-        places[matches[known]] = known
-        return places
+
+def places_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """The place of each ``distinct`` value among the many ``known`` ones, or -1. The small side is the hash table."""
+    matches = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+    found = np.flatnonzero(matches >= 0)
+    places = np.full(len(distinct), -1)
+    places[matches[found]] = found
+    return places
 
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:

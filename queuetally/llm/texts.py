@@ -112,6 +112,13 @@ def list_parts(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def list_chunks(batches: Iterator[pa.ListArray], n_values: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``list_parts`` of consecutive groups of whole lists, each group with about ``n_values`` numbers."""
+    for lists in batches:
+        for first, last in pairwise(run_offsets(list_parts(lists)[1][:-1] // n_values)):
+            yield list_parts(lists[first:last])
+
+
 def text_columns(
     compute: Callable[[Texts], Sequence], schema: str, text: Column | str = "text", chunk_bytes: int = 1 << 19
 ) -> dict[str, Column]:
