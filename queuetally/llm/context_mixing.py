@@ -14,7 +14,7 @@ import numpy as np
 from queuetally.llm.arrays import GOLDEN, offsets_of, ranges
 from queuetally.llm.texts import Texts
 
-_ORDERS = (2, 3, 5)
+_ORDERS = (2, 4)
 _N_CONTEXTS = len(_ORDERS) + 1
 # A context has a slot of 16 cells for each half of the next byte.
 _SLOT_BITS = 17
@@ -26,10 +26,15 @@ _HISTORY = 8
 _STEPS_PER_NAT = 16
 _PRIOR_COUNT = 0.4
 
-_INITIAL_WEIGHTS = (0.1, 0.2, 0.3, 0.45)
+_INITIAL_WEIGHTS = (0.15, 0.3, 0.6)
 _GATE_OF_WORD_LENGTH = (0, 1, 1, 2, 2, 2, 3, 3, 3)
 _MIXER_RATE, _MAP_RATE = 0.004, 0.002
-_MAX_LOGIT = 15.0
+# The mixed log odds are cut to these levels, so that the map and the loss are worked out once for each level.
+_LEVELS_PER_NAT, _TOP_LEVEL = 8, 95
+_LEVELS = np.arange(-_TOP_LEVEL, _TOP_LEVEL + 1)
+_LOG_ODDS = ((_LEVELS + np.sign(_LEVELS) / 2) / _LEVELS_PER_NAT).astype(np.float32)
+# The map has one gain for each whole number of nats, whichever bit they favour.
+_LEVELS_OF_GAIN = np.eye(_TOP_LEVEL // _LEVELS_PER_NAT + 1, dtype=np.float32)[:, np.abs(_LEVELS) // _LEVELS_PER_NAT]
 _BYTES_PER_UPDATE = 256
 _TEXTS_IN_STEP = 32
 _BYTES_PER_COUNTING_STEP = 1 << 14
@@ -58,14 +63,17 @@ class _Stream(NamedTuple):
 
     def cells(self, places: np.ndarray) -> np.ndarray:
         """The cells of the bytes at ``places``, by context, place and half of the byte."""
-        history, byte = self.history[places], self.data[places].astype(np.int64)
-        contexts = [history >> 8 * (_HISTORY - order) for order in (*_ORDERS, self.word_length[places])]
+        history, byte = self.history[places], self.data.take(places).astype(np.uint32)
+        word = history >> 8 * (_HISTORY - self.word_length.take(places))
+        last_four = (history >> 32).astype(np.uint32)
+        contexts = [*(last_four >> 8 * (4 - order) for order in _ORDERS), (word * GOLDEN >> 32).astype(np.uint32)]
         high = byte >> 4
+        # The second half of the byte has a slot of its own, which the first half picks.
         to_low = (high + 1) * 0x1F350 ^ high ^ (byte & 15)
         cells = np.empty((_N_CONTEXTS, *places.shape, 2), np.int64)
         for number, (own, context) in enumerate(zip(cells, contexts)):
-            slot = ((context ^ context >> 29) * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
-            own[..., 0] = first = (slot + (number << _SLOT_BITS)) * 16 + high
+            slot = context * np.uint32(GOLDEN >> 32) >> 32 - _SLOT_BITS | number << _SLOT_BITS
+            own[..., 0] = first = slot << 4 | high
             own[..., 1] = first ^ to_low
         return cells
 
@@ -104,26 +112,29 @@ def _read_in_step(stream: _Stream, starts: np.ndarray, lengths: np.ndarray, tabl
     """The loss of texts of descending length. Each block is scored before anything is learned from it."""
     gate_rows = np.eye(max(_GATE_OF_WORD_LENGTH) + 1, dtype=np.float32)[list(_GATE_OF_WORD_LENGTH)] / _STEPS_PER_NAT
     weights = np.tile(np.float32(_INITIAL_WEIGHTS).reshape(-1, 1, 1, 1), (1, len(starts), gate_rows.shape[1], 8))
-    gains = np.ones((len(starts), int(_MAX_LOGIT) + 1), np.float32)
-    first_gains = np.arange(0, gains.size, gains.shape[1]).reshape(-1, 1, 1)
+    gains = np.ones((len(starts), 1, len(_LEVELS_OF_GAIN)), np.float32)
+    middle_levels = (np.arange(len(starts)) * len(_LEVELS) + _TOP_LEVEL).reshape(-1, 1, 1)
     nats = np.zeros(len(starts))
     for done in range(0, lengths[0], _BYTES_PER_UPDATE):
-        going = slice(np.count_nonzero(lengths > done))
+        n_going = np.count_nonzero(lengths > done)
+        weights, gains = weights[:, :n_going], gains[:n_going]
         steps = np.arange(done, done + _BYTES_PER_UPDATE)
-        places = starts[going, None] + steps
+        places = starts[:n_going, None] + steps
         # Log odds are in favour of the bit that comes, so its error is always one less its probability.
-        inputs = table.take(stream.cells(places)).view(np.int8).astype(np.float32)
-        gates = gate_rows.take(stream.word_length[places], axis=0)
-        mixed = ((gates @ weights[:, going]) * inputs).sum(axis=0).clip(-_MAX_LOGIT, _MAX_LOGIT)
-        confidence = np.abs(mixed).astype(np.int64) + first_gains[going]
-        odds_against = np.exp(-mixed * gains.take(confidence))
-        odds_against[steps >= lengths[going, None]] = 0
-        surprise = 1 + odds_against
-        nats[going] += np.log(surprise).sum(axis=(1, 2))
-
-        errors = odds_against / surprise
-        inputs *= errors
-        weights[:, going] += (_MIXER_RATE * (gates.mT @ inputs)).clip(-0.1, 0.1)
-        pull = np.bincount(confidence.ravel(), (errors * mixed).ravel(), gains.size).reshape(gains.shape)
-        gains[:] = (gains + (_MAP_RATE * pull).clip(-0.1, 0.1)).clip(0.25, 2)
+        inputs = table.take(stream.cells(places), mode="wrap").view(np.int8).astype(np.float32)
+        gates = gate_rows.take(stream.word_length.take(places), axis=0)
+        weighted = gates @ (weights * _LEVELS_PER_NAT)
+        weighted *= inputs
+        levels = weighted.sum(axis=0).clip(-_TOP_LEVEL, _TOP_LEVEL).astype(np.int64)
+        levels += middle_levels[:n_going]
+        levels[steps >= lengths[:n_going, None]] = past_the_end = n_going * len(_LEVELS)
+        n_bits = np.bincount(levels.ravel(), minlength=past_the_end)[:past_the_end].reshape(n_going, 1, -1)
+        odds_against = np.exp(-_LOG_ODDS * (gains @ _LEVELS_OF_GAIN))
+        nats[:n_going] += (n_bits * np.log1p(odds_against)).sum(axis=(1, 2))
+
+        errors = odds_against / (1 + odds_against)
+        inputs *= errors.take(levels, mode="wrap")
+        weights = weights + (_MIXER_RATE * (gates.mT @ inputs)).clip(-0.1, 0.1)
+        pull = (n_bits.astype(np.float32) * errors * _LOG_ODDS) @ _LEVELS_OF_GAIN.T
+        gains = (gains + (_MAP_RATE * pull).clip(-0.1, 0.1)).clip(0.25, 2)
     return nats
