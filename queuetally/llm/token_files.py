@@ -10,11 +10,12 @@ The 256 commonest tokens take one byte and the next 65,280 two. A corpus is thre
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,6 +31,7 @@ _CODED = "doc_id long, checksum long, n_tokens long, control binary, data binary
 _CHUNK_BYTES = 1 << 18
 # Large chunks pay for one pass over the piece cache with many lookups.
 _TOKENIZER_CHUNK_BYTES = 1 << 23
+_WORDS_PER_LINE = 256
 # A made-up text with the kinds of boundary at which ``by_word`` cuts.
 _PROBE = "One, two.  Three...\n\tit's Über,x 4.5 . "
 
@@ -52,7 +54,7 @@ class TextEncoder:
             raise ValueError("this tokenizer looks across words; use by_word=False")
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and the offsets of each text's ids among them."""
+        """All ids, and the offsets of each text's ids among them. The texts must be valid UTF-8."""
         if self._cache is None:
             return self._encode_whole(texts)
         after_letter = np.roll((texts.data | 0x20) - ord("a") < 26, 1)
@@ -60,18 +62,18 @@ class TextEncoder:
         return self._cache.encode(*texts.words(breaks=stops))
 
     def _encode_whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        strings = [text.decode(errors="replace") for text in texts]
+        strings = [text.decode() for text in texts]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return list_parts(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
 
     def _encode_words(self, words: Texts) -> pa.ListArray:
         """Words are joined into lines, because a call of the library costs more than a word does."""
-        ids, counts = [], []
-        for line in words.chunks(1 << 15):
-            strings = [word.decode(errors="replace") for word in line]
-            encoding = self._tokenizer.encode(" ".join(strings), add_special_tokens=False)
-            token_starts = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[::2]
-            counts.append(np.diff(np.searchsorted(token_starts, offsets_of([len(word) + 1 for word in strings]))))
+        strings, ids, counts = words.to_arrow().cast(pa.large_string()), [], []
+        for first in range(0, len(strings), _WORDS_PER_LINE):
+            line = strings[first : first + _WORDS_PER_LINE]
+            encoding = self._tokenizer.encode(" ".join(line.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+            token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
+            counts.append(np.diff(np.searchsorted(token_starts, offsets_of(pc.utf8_length(line).to_numpy() + 1))))
             ids += encoding.ids
         return list_array(np.array(ids, np.int32), offsets_of(np.concatenate(counts)))
 
@@ -96,7 +98,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     # Tokenising is the costly step, so its result is kept for the two passes that count and code it.
     staging = new_run_folder(spark, "token-ids")
-    ids = text_columns(fixed_width_ids, "ids binary", chunk_bytes=_TOKENIZER_CHUNK_BYTES)["ids"]
+    ids = text_columns(fixed_width_ids, "ids binary", F.make_valid_utf8("text"), _TOKENIZER_CHUNK_BYTES)["ids"]
     tokenised = docs.select(F.col("doc_id").cast("long"), F.crc32(text_bytes()).alias("checksum"), ids.alias("ids"))
     tokenised.write.parquet(staging, compression="zstd")
     tokenised = spark.read.schema(tokenised.schema).parquet(staging)
