@@ -4,41 +4,46 @@ A suffix array of the whole corpus would shuffle several integers for every byte
 
 1. Texts are cut into ``segments``, and only their anchors are shuffled. A segment whose anchor is
    seen once holds no repeat. The others are *suspects*.
-2. Equal suspects collapse to the earliest, so a passage with a million copies is sorted once. An
-   anchor that is still crowded is cut again with longer anchors, down to single windows.
-3. Each shard of anchors sorts its suffixes by bucket-pointer refinement. Equal windows are then
-   neighbours, and the earliest of them is the *original*.
+2. Suspects go to the shard of their anchor. Those of a crowded anchor first collapse to their earliest
+   copies and are cut again with longer anchors, down to single windows, so that no shard is hot.
+3. Each shard sorts the suffixes of its distinct segments by bucket-pointer refinement. Equal windows are
+   then neighbours, and the earliest of them is the *original*.
 4. A suspect window that is not an original is a repeat.
 
 All of this is one plan without state outside Spark's shuffles, and whole texts are shuffled once.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import batched, pairwise
+from functools import partial
+from itertools import batched, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queuetally.llm.arrays import ranges, run_offsets, scramble
+from queuetally.llm.arrays import offsets_of, ranges, run_offsets, scramble
 from queuetally.llm.corpus import id_order, shuffle_partitions, unwrap, wrap
+from queuetally.llm.parcels import PARCELS, pack, unpack_content, unpack_records
 from queuetally.llm.segments import find_segments
 from queuetally.llm.suffix_array import equal_prefix_groups, suffix_array
 from queuetally.llm.texts import Texts, list_parts, text_bytes, with_texts
+from queuetally.operators.key_filter import flag_possible_matches
 
 # A checksum tells apart, and orders, different texts that share an id.
 _TEXT_KEY = ["doc", "checksum"]
-_RUNS = "doc long not null, checksum long not null, start long not null, stop long not null"
-_SEGMENTS = "doc long not null, checksum long not null, start long not null, anchor long not null, bytes binary"
-_SIGHTING = np.dtype(
-    [("doc", "<i8"), ("checksum", "<u4"), ("start", "<u4"), ("size", "<u4"), ("anchor", "<i8"), ("repeats", "?")]
-)
+_RUNS = "doc long not null, checksum long not null, start int not null, size int not null"
+_SEGMENTS = f"{_RUNS}, anchor long not null, bytes binary"
+_RUN_FIELDS = [("doc", "<i8"), ("checksum", "<i8"), ("start", "<i4"), ("size", "<i4")]
+_SEGMENT = np.dtype([*_RUN_FIELDS, ("anchor", "<i8")])
+_SIGHTING = np.dtype([*_RUN_FIELDS, ("anchor", "<i8"), ("repeats", "?")])
 
 _CHUNK_BYTES = 1 << 18
-_CORPUS_BYTES_PER_ANCHOR_SHARD = 16 << 20
-_CORPUS_BYTES_PER_SUFFIX_SHARD = 1 << 20
+_CORPUS_BYTES_PER_SHARD = 16 << 20
+# A shard is sorted in this many parts, each small enough for the processor's cache.
+_PARTS_PER_SHARD = 16
+# What a suspect carries instead of its part if its anchor is crowded.
+_CROWDED = -1
 
 
 def remove_repeats(docs: DataFrame, window: int = 100, crowd: int = 2048) -> DataFrame:
@@ -47,7 +52,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, crowd: int = 2048) -> Dat
     Adds ``removed``, the maximal removed runs as byte offsets ``(start, stop)``; ``kept_bytes``, all
     other bytes; and ``kept_text``, the same without the remains of characters that a run cuts through.
     Matches never cross documents and are judged on the input, not on what is left. An anchor with
-    more than ``crowd`` distinct segments is split, which changes no result.
+    more than ``crowd`` segments is split, which changes no result.
 
     Earlier means a smaller ``doc_id``, or an earlier start in the same text. Null ids come last, and
     different texts with one id are ordered by their CRC-32. Rows equal in id and text are one document
@@ -70,19 +75,18 @@ def _with_suspects_and_originals(docs: DataFrame, window: int, crowd: int) -> Da
     if window < 2:
         raise ValueError("a window has two bytes at least")
     corpus_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_shards = max(corpus_bytes // _CORPUS_BYTES_PER_SHARD, 4 * shuffle_partitions(docs.sparkSession))
+    rows = wrap(docs, doc=id_order(), checksum=F.crc32(text_bytes()))
 
-    def n_shards(bytes_per_shard: int) -> int:
-        return max(corpus_bytes // bytes_per_shard, 4 * shuffle_partitions(docs.sparkSession))
+    # From here on an anchor only picks a part of a shard, so it is cut down to that.
+    suspects = _flag_crowds(_suspects(rows, window, n_shards), crowd)
+    part = F.when(F.col("crowded"), _CROWDED).otherwise(F.col("anchor") % (n_shards * _PARTS_PER_SHARD))
+    rows = rows.join(_per_text(suspects.withColumn("anchor", part).drop("crowded"), "suspects"), _TEXT_KEY, "left")
 
-    rows = wrap(docs, doc=id_order(), checksum=F.crc32(text_bytes()))
-    suspects = _suspects(rows, window, n_shards(_CORPUS_BYTES_PER_ANCHOR_SHARD))
-    rows = rows.join(_per_text(suspects, "suspects"), _TEXT_KEY, "left")
-    segments = _spread_crowds(rows.mapInArrow(partial(_cut_suspects, window), _SEGMENTS), window, crowd)
-    originals = (
-        segments.withColumn("shard", F.col("anchor") % n_shards(_CORPUS_BYTES_PER_SUFFIX_SHARD))
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _originals(shard, window), _RUNS)
-    )
+    calm = rows.mapInArrow(partial(_pack_calm_suspects, window, n_shards), PARCELS)
+    crowded = _thin_out(rows.mapInArrow(partial(_cut_crowded_suspects, window), _SEGMENTS), window, crowd)
+    parcels = calm.union(crowded.mapInArrow(partial(_pack_segments, n_shards), PARCELS))
+    originals = parcels.groupBy("shard").applyInArrow(lambda shard: _originals(shard, window), _RUNS)
     return rows.join(_per_text(originals, "originals"), _TEXT_KEY, "left")
 
 
@@ -96,107 +100,117 @@ def _suspects(rows: DataFrame, window: int, n_shards: int) -> DataFrame:
     """The segments whose anchor is seen more than once."""
     # In a fixed order, a task that is run again forms the same batches and so sends the same rows.
     texts = rows.select(*_TEXT_KEY, text_bytes("row.text").alias("bytes")).sortWithinPartitions(*_TEXT_KEY)
-    sightings = texts.mapInArrow(partial(_route_sightings, window, n_shards), "shard long, sightings binary")
+    sightings = texts.mapInArrow(partial(_pack_sightings, window, n_shards), PARCELS)
     return sightings.groupBy("shard").applyInArrow(_repeated_sightings, f"{_RUNS}, anchor long not null")
 
 
-def _route_sightings(window: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_sightings(window: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send one sighting of each anchor in a batch to the anchor's shard.
 
-    Further sightings are known to repeat, so they go to any shard, and no anchor is hot.
+    Further sightings are known to repeat, so they go to a shard that their text picks, and no anchor is hot.
     """
     for batch in batches:
-        sightings = _sightings(batch, window)
-        sightings = sightings[np.argsort(sightings["anchor"], kind="stable")]
-        sightings["repeats"] = _has_equal_neighbour(sightings["anchor"])
-        salt = scramble((sightings["doc"] + sightings["checksum"] + sightings["start"]).view(np.uint64)) >> 2
-        salt[run_offsets(sightings["anchor"])[:-1]] = 0
-        shards = (sightings["anchor"] + salt.view(np.int64)) % n_shards
-        order = np.lexsort((sightings["doc"], shards))
-        edges = run_offsets(shards[order])
-        packed = [_pack(sightings[order[first:last]]) for first, last in pairwise(edges)]
-        yield pa.record_batch({"shard": shards[order[edges[:-1]]], "sightings": pa.array(packed, pa.binary())})
+        parts = [np.zeros(0, _SIGHTING)]
+        for rows, texts in with_texts(batch, batch["bytes"], _CHUNK_BYTES):
+            owner, *fields = find_segments(texts, window, max(window // 3, 1))
+            parts.append(_records(rows, owner, [*fields, np.zeros(len(owner), bool)], _SIGHTING))
+        sightings = np.concatenate(parts)
+        _, firsts, counts = np.unique(sightings["anchor"], return_index=True, return_counts=True)
+        sightings["repeats"] = True
+        sightings["repeats"][firsts] = counts > 1
+        routes = scramble((sightings["doc"] + sightings["checksum"] + (sightings["start"] >> 12)).view(np.uint64)) >> 1
+        routes[firsts] = sightings["anchor"][firsts]
+        yield pack(sightings, routes.view(np.int64) % n_shards)
+
+
+def _repeated_sightings(shard: pa.Table) -> pa.Table:
+    sightings = unpack_records(shard, _SIGHTING)
+    _, anchor_numbers, counts = np.unique(sightings["anchor"], return_inverse=True, return_counts=True)
+    found = sightings[sightings["repeats"] | (counts[anchor_numbers] > 1)]
+    return pa.table({name: found[name].copy() for name in _SEGMENT.names})
 
 
-def _sightings(batch: pa.RecordBatch, window: int) -> np.ndarray:
-    parts = [np.zeros(0, _SIGHTING)]
-    for rows, texts in with_texts(batch, batch["bytes"], _CHUNK_BYTES):
-        owner, start, stop, anchor = find_segments(texts, window, max(window // 3, 1))
-        keys = [rows[name].to_numpy()[owner] for name in _TEXT_KEY]
-        parts.append(np.rec.fromarrays([*keys, start, stop - start, anchor, np.zeros(len(owner), bool)], _SIGHTING))
-    return np.concatenate(parts)
+def _flag_crowds(segments: DataFrame, crowd: int) -> DataFrame:
+    # Summing over an origin, rather than counting rows, keeps an aggregate below whole, so its shuffle is reused.
+    sizes = segments.groupBy("anchor").agg(F.count_if(F.col("start") >= 0).alias("count"))
+    return flag_possible_matches(segments, sizes.where(F.col("count") > crowd), ["anchor"], "crowded")
 
 
-def _pack(sightings: np.ndarray) -> bytes:
-    """The first bytes of all records, then the second ones and so on, which the shuffle compresses well."""
-    return sightings.view(np.uint8).reshape(-1, _SIGHTING.itemsize).T.tobytes()
+def _pack_calm_suspects(window: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunks in batched(_cut_suspects(batch, window, crowded=False), 32):
+            segments, content = zip(*chunks)
+            segments = np.concatenate(segments)
+            yield pack(segments, segments["anchor"] % n_shards, Texts.of(pa.chunked_array(content)))
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(_SIGHTING.itemsize, -1).T.ravel().view(_SIGHTING)
+def _cut_crowded_suspects(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from starmap(_segment_rows, _cut_suspects(batch, window, crowded=True))
 
 
-def _has_equal_neighbour(values: np.ndarray) -> np.ndarray:
-    sizes = np.diff(run_offsets(values))
-    return np.repeat(sizes > 1, sizes)
+def _cut_suspects(batch: pa.RecordBatch, window: int, crowded: bool) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    for rows, texts in with_texts(batch, batch["row"].field("text"), _CHUNK_BYTES):
+        owner, suspects = rows["suspects"].value_parent_indices().to_numpy(), rows["suspects"].flatten()
+        wanted = (suspects.field("anchor").to_numpy() == _CROWDED) == crowded
+        start, size, anchor = (suspects.field(name).to_numpy()[wanted] for name in ("start", "size", "anchor"))
+        content = texts.cut(texts.offsets[owner[wanted]] + start, size + window - 1)
+        yield _records(rows, owner[wanted], [start, size, anchor], _SEGMENT), content.to_arrow()
 
 
-def _repeated_sightings(shard: pa.Table) -> pa.Table:
-    sightings = np.concatenate([_unpack(packed) for packed in Texts.of(shard["sightings"])])
-    order = np.argsort(sightings["anchor"])
-    found = sightings[order[sightings["repeats"][order] | _has_equal_neighbour(sightings["anchor"][order])]]
-    doc, checksum, start, size, anchor, _ = (found[name].astype(np.int64) for name in _SIGHTING.names)
-    return pa.table({"doc": doc, "checksum": checksum, "start": start, "stop": start + size, "anchor": anchor})
+def _thin_out(segments: DataFrame, window: int, crowd: int) -> DataFrame:
+    """Segments that hold the earliest copy of every window in ``segments``, with no anchor shared by very many."""
 
+    def earliest_copies(rows: DataFrame) -> DataFrame:
+        earliest = rows.groupBy("anchor", "bytes").agg(F.min(F.struct(*_TEXT_KEY, "start", "size")).alias("origin"))
+        return earliest.select("origin.*", "anchor", "bytes")
 
-def _cut_suspects(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, texts in with_texts(batch, batch["row"].field("text"), _CHUNK_BYTES):
-            owner, suspects = rows["suspects"].value_parent_indices().to_numpy(), rows["suspects"].flatten()
-            start, stop, anchor = (suspects.field(name).to_numpy() for name in ("start", "stop", "anchor"))
-            content = texts.cut(texts.offsets[owner] + start, stop - start + window - 1)
-            yield _segment_rows(rows, owner, start, anchor, content)
+    def cut_again(rows: DataFrame, anchor_bytes: int) -> DataFrame:
+        return earliest_copies(rows.mapInArrow(partial(_cut_again, window, anchor_bytes), _SEGMENTS))
+
+    pieces = _flag_crowds(cut_again(earliest_copies(segments), window - window // 6), crowd)
+    return pieces.where("NOT crowded").drop("crowded").unionByName(cut_again(pieces.where("crowded"), window))
 
 
 def _cut_again(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in with_texts(batch, batch["bytes"], _CHUNK_BYTES):
-            owner, start, stop, anchor = find_segments(texts, window, anchor_bytes)
-            content = texts.cut(texts.offsets[owner] + start, stop - start + window - 1)
-            yield _segment_rows(rows, owner, rows["start"].to_numpy()[owner] + start, anchor, content)
+            owner, start, size, anchor = find_segments(texts, window, anchor_bytes)
+            content = texts.cut(texts.offsets[owner] + start, size + window - 1)
+            pieces = _records(rows, owner, [rows["start"].to_numpy()[owner] + start, size, anchor], _SEGMENT)
+            yield _segment_rows(pieces, content.to_arrow())
 
 
-def _segment_rows(
-    rows: pa.RecordBatch, owner: np.ndarray, start: np.ndarray, anchor: np.ndarray, content: Texts
-) -> pa.RecordBatch:
-    keys = {name: rows[name].take(owner) for name in _TEXT_KEY}
-    return pa.record_batch(keys | {"start": start, "anchor": anchor, "bytes": content.to_arrow().cast(pa.binary())})
+def _pack_segments(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        segments = np.rec.fromarrays([batch[name].to_numpy() for name in _SEGMENT.names], _SEGMENT)
+        segments["anchor"] %= n_shards * _PARTS_PER_SHARD
+        yield pack(segments, segments["anchor"] % n_shards, Texts.of(batch["bytes"]))
 
 
-def _earliest_copies(segments: DataFrame) -> DataFrame:
-    earliest = segments.groupBy("anchor", "bytes").agg(F.min(F.struct(*_TEXT_KEY, "start")).alias("origin"))
-    return earliest.select("origin.*", "anchor", "bytes")
+def _records(rows: pa.RecordBatch, owner: np.ndarray, fields: list[np.ndarray], record_type: np.dtype) -> np.ndarray:
+    return np.rec.fromarrays([*(rows[name].to_numpy()[owner] for name in _TEXT_KEY), *fields], record_type)
 
 
-def _spread_crowds(segments: DataFrame, window: int, crowd: int) -> DataFrame:
-    """Distinct segments that hold the earliest copy of every window, with no anchor shared by very many."""
-    calm = []
-    segments = _earliest_copies(segments)
-    for anchor_bytes in (window - window // 6, window):
-        # Counting an origin, rather than rows, keeps the aggregate whole, so that its shuffle is reused.
-        crowded = segments.groupBy("anchor").agg(F.count("start").alias("size")).where(F.col("size") > crowd)
-        flagged = segments.join(crowded, "anchor", "left")
-        calm.append(flagged.where("size IS NULL").drop("size"))
-        finer = flagged.where("size IS NOT NULL").mapInArrow(partial(_cut_again, window, anchor_bytes), _SEGMENTS)
-        segments = _earliest_copies(finer)
-    return reduce(DataFrame.unionByName, calm, segments)
+def _segment_rows(segments: np.ndarray, content: pa.Array) -> pa.RecordBatch:
+    columns = {name: segments[name].copy() for name in _SEGMENT.names}
+    return pa.record_batch(columns | {"bytes": content.cast(pa.binary())})
 
 
 def _originals(shard: pa.Table, window: int) -> pa.Table:
     """The runs of windows in a shard that start nowhere earlier."""
-    # With the segments in corpus order, the earliest of equal windows is the one at the least position.
-    shard = shard.sort_by([(name, "ascending") for name in (*_TEXT_KEY, "start")])
-    texts = Texts.of(shard["bytes"])
+    segments = unpack_records(shard, _SEGMENT)
+    content = Texts(unpack_content(shard), offsets_of(segments["size"] + window - 1)).to_arrow()
+    order = np.lexsort([segments[name] for name in ("start", "checksum", "doc", "anchor")])
+    _, earliest_copies = np.unique(content.dictionary_encode().indices.to_numpy()[order], return_index=True)
+    order = order[np.sort(earliest_copies)]
+    parts = np.split(order, run_offsets(segments["anchor"][order])[1:-1])
+    runs = np.concatenate([_first_windows(segments[part], Texts.of(content.take(part)), window) for part in parts])
+    return pa.table({name: runs[name].copy() for name, _ in _RUN_FIELDS})
+
+
+def _first_windows(segments: np.ndarray, texts: Texts, window: int) -> np.ndarray:
+    """With the segments in corpus order, the earliest of equal windows is the one at the least position."""
     is_window = np.zeros(len(texts.data), bool)
     is_window[ranges(texts.offsets[:-1], texts.lengths - window + 1)] = True
     suffixes = suffix_array(texts.data, window)
@@ -205,9 +219,10 @@ def _originals(shard: pa.Table, window: int) -> pa.Table:
     is_original[np.minimum.reduceat(windows, equal_prefix_groups(texts.data, windows, window)[:-1])] = True
     start, stop = np.flatnonzero(np.diff(is_original, prepend=False, append=False)).reshape(-1, 2).T
     owner = np.searchsorted(texts.offsets, start, "right") - 1
-    shift = shard["start"].to_numpy()[owner] - texts.offsets[owner]
-    keys = {name: shard[name].take(owner) for name in _TEXT_KEY}
-    return pa.table(keys | {"start": start + shift, "stop": stop + shift})
+    runs = segments[owner]
+    runs["start"] += start - texts.offsets[owner]
+    runs["size"] = stop - start
+    return runs
 
 
 def _without_repeats(window: int) -> dict[str, Column]:
@@ -223,8 +238,9 @@ def _without_repeats(window: int) -> dict[str, Column]:
                 lists = (values[first:last].tolist() for first, last in pairwise(offsets))
                 yield pa.array([_cut_repeats(text, own, window) for text, own in zip(texts, lists)], result)
 
-    edges = F.array("suspects.start", "suspects.stop", "originals.start", "originals.stop")
-    cut = cut_repeats(text_bytes("row.text"), F.sort_array(F.flatten(F.array_compact(edges))))
+    stops = [F.expr(f"transform({runs}, run -> run.start + run.size)") for runs in ("suspects", "originals")]
+    edges = F.flatten(F.array_compact(F.array("suspects.start", "originals.start", *stops)))
+    cut = cut_repeats(text_bytes("row.text"), F.sort_array(edges))
     kept_text = F.coalesce(cut["mended"], cut["kept"]).cast("string")
     return {"removed": cut["removed"], "kept_bytes": cut["kept"], "kept_text": kept_text}
 

@@ -18,11 +18,11 @@ _PERIODIC_STRIDE = 256
 
 
 class Segments(NamedTuple):
-    """The windows of text ``owner`` that begin from byte ``start`` up to ``stop`` all have ``anchor``."""
+    """The ``size`` windows of text ``owner`` that begin from byte ``start`` on all have ``anchor``."""
 
     owner: np.ndarray
     start: np.ndarray
-    stop: np.ndarray
+    size: np.ndarray
     anchor: np.ndarray
 
 
@@ -45,8 +45,7 @@ def find_segments(texts: Texts, window: int, anchor_bytes: int) -> Segments:
     owner = np.searchsorted(texts.offsets, cuts[:-1], "right") - 1
     inside = cuts[:-1] + window <= texts.offsets[owner + 1]
     owner, start, stop = owner[inside], cuts[:-1][inside], cuts[1:][inside]
-    base = texts.offsets[owner]
-    return Segments(owner, start - base, stop - base, (least[start] & _ANCHOR_MASK).astype(np.int64))
+    return Segments(owner, start - texts.offsets[owner], stop - start, (least[start] & _ANCHOR_MASK).astype(np.int64))
 
 
 def _periodic_cuts(is_cut: np.ndarray, begins_with_anchor: np.ndarray) -> np.ndarray:

@@ -56,8 +56,8 @@ def test_pointers_updated_within_a_pass_keep_equal_windows_together():
 def test_equal_windows_get_one_anchor_that_is_seen_twice(texts, anchor_bytes):
     segments = find_segments(Texts.of(texts), 9, anchor_bytes)
     anchors = {}
-    for owner, start, stop, anchor in zip(*segments):
-        for place in range(start, stop):
+    for owner, start, size, anchor in zip(*segments):
+        for place in range(start, start + size):
             anchors.setdefault(texts[owner][place : place + 9], []).append(anchor)
     assert sum(map(len, anchors.values())) == sum(max(len(text) - 8, 0) for text in texts)
     for found in anchors.values():
