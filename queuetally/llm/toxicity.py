@@ -1,6 +1,6 @@
 """Toxicity scores from a bidirectional recurrent network over words and their characters.
 
-A word enters as its own embedding next to the pooled embeddings of its character 4-grams, so that an
+A word enters as its own embedding next to the pooled embeddings of its character 6-grams, so that an
 unseen form of a known insult still counts. Every overlapping window of a text is scored, and a text is as
 toxic as its worst window. Labels are for whole documents, so training also goes through that window.
 """
@@ -22,8 +22,10 @@ from queuetally.llm.texts import Texts, text_columns
 
 _WINDOW, _STRIDE = 32, 24
 _N_HIDDEN, _N_EMBEDDED = 8, 8
-_GRAM, _GRAM_BITS = 4, 17
+_GRAM, _GRAM_BITS = 6, 18
 _MIN_DOCS_PER_WORD = 2
+_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.3
+_LABEL_NOISE = 0.05
 _WINDOWS_PER_STEP = 512
 _PADDING = -1
 
@@ -38,7 +40,7 @@ class _Reading(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The known words, the embeddings of words (the last row is for unknown ones) and 4-grams, and the network."""
+    """The known words, the embeddings of words (the last row is for unknown ones) and 6-grams, and the network."""
 
     vocabulary: pa.Array
     word_vectors: np.ndarray
@@ -127,12 +129,12 @@ def train(texts: Texts, labels: np.ndarray, steps: int, seed: int = 0, batch_siz
         vectors = model.embed(rows, grams[ranges(gram_offsets[words], n_grams[words])], offsets_of(n_grams[words]))
         worst = windows[_worst_windows(model.window_logits(vectors, windows), offsets_of(n_windows[batch]))]
         trace = model.trace(vectors, worst)
-        errors = (gru.sigmoid(trace.logits) - labels[batch]).astype(np.float32) / len(batch)
-        gradients, d_inputs = gru.backward(model.network, trace, errors)
+        gradients, d_inputs = gru.backward(model.network, trace, _errors(trace.logits, labels[batch]) / len(batch))
 
         pace = 1 - step / steps
-        adam.update(gradients, 0.02 * pace)
-        used, moves = worst[worst != _PADDING], d_inputs.transpose(2, 0, 1)[worst != _PADDING] * np.float32(0.3 * pace)
+        adam.update(gradients, _NETWORK_RATE * pace)
+        used = worst[worst != _PADDING]
+        moves = d_inputs.transpose(2, 0, 1)[worst != _PADDING] * (_EMBEDDING_RATE * pace)
         np.subtract.at(model.word_vectors, rows[used], moves[:, :_N_EMBEDDED])
         sizes = n_grams[words[used]]
         shares = np.repeat(moves[:, _N_EMBEDDED:] / sizes[:, None].astype(np.float32), sizes, axis=0)
@@ -140,6 +142,13 @@ def train(texts: Texts, labels: np.ndarray, steps: int, seed: int = 0, batch_siz
     return model
 
 
+def _errors(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The gradient of the log loss if some labels are wrong: a label that the model firmly doubts pulls little."""
+    toxic = gru.sigmoid(logits)
+    trust = np.where(labels, 1 - _LABEL_NOISE, _LABEL_NOISE).astype(logits.dtype)
+    return toxic - toxic * trust / (toxic * trust + (1 - toxic) * (1 - trust))
+
+
 class _Adam:
     """The optimiser of Kingma and Ba (2015), changing ``weights`` in place."""
 
@@ -173,7 +182,7 @@ def _read(texts: Texts) -> _Reading:
 
 
 def _grams(words: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed 4-grams of all words, each between two spaces, and the offsets of each word's among them."""
+    """The hashed 6-grams of all words, each between two spaces, and the offsets of each word's among them."""
     slots = offsets_of(np.maximum(words.lengths + 2, _GRAM))
     spaced = np.full(slots[-1] + _GRAM, ord(" "), np.uint8)
     spaced[ranges(slots[:-1] + 1, words.lengths)] = words.data
@@ -193,7 +202,7 @@ def _initial_model(
     """Embeddings start from how surely a term is commoner in toxic texts, which shows the network where to look."""
     in_texts = np.zeros((2, len(reading.words) + 1))
     for label, windows in zip(labels, np.split(reading.windows, reading.window_offsets[1:-1])):
-        in_texts[label, windows] += 1
+        in_texts[int(label), windows] += 1
     in_texts = in_texts[:, :-1]
     known = np.flatnonzero(in_texts.sum(axis=0) >= _MIN_DOCS_PER_WORD)
     toxic_share = (in_texts[1].sum() + 1) / (in_texts.sum() + 2)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from queuetally.llm import queries
 from queuetally.llm.mixing import apply_mix, plan_mix, source_targets
+from queuetally.workspace import materialize
 from tests.compare import physical_plan
 from tests.llm.corpora import documents, in_order, odd_rows, read_rows, tuples, words_of
 
@@ -50,7 +51,7 @@ def test_targets_worked_by_hand(spark):
 
 def test_a_deep_tree_conserves_mass_and_favours_no_length(spark):
     sizes = spark.range(20_000).selectExpr("id AS doc_id", "'hot' AS source", "id AS unit", "1 + id % 2 * 19 AS size")
-    plan = plan_mix(sizes, weights_of(spark, hot=1), budget=0.3, fan_in=16)
+    plan = plan_mix(materialize(sizes), weights_of(spark, hot=1), budget=0.3, fan_in=16)
     assert abs(plan.agg(F.expr("sum(size * copies)")).first()[0] - 63_000) < 20
     assert [share for _, share in tuples(plan.groupBy("size").avg("copies"))] == pytest.approx([0.3, 0.3], abs=0.02)
     assert not any(node in physical_plan(plan) for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
