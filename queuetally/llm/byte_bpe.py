@@ -21,7 +21,8 @@ from queuetally.llm.texts import Texts, list_array, list_chunks, text_columns
 _NO_MERGE = np.iinfo(np.int32).max
 # Merging in step costs the square of a piece's length, so longer pieces are merged from a heap.
 _LONGEST_IN_STEP = 64
-_CHUNK_BYTES = 1 << 22
+# Texts are split in small groups, whose arrays fit the processor's cache, and looked up in large ones.
+_SPLITTING_BYTES, _CHUNK_BYTES = 1 << 18, 1 << 22
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -113,7 +114,12 @@ class Encoder:
 
     def encode(self, texts: Texts) -> pa.ListArray:
         """The ids of each text."""
-        return list_array(*self._cache.encode(*self._pretokenizer.split(texts)))
+        pieces, counts = [], []
+        for own, offsets in map(self._pretokenizer.split, texts.chunks(_SPLITTING_BYTES)):
+            pieces.append(own.to_arrow())
+            counts += np.diff(offsets).tolist()
+        all_pieces = Texts.of(pa.chunked_array(pieces, pa.large_binary()))
+        return list_array(*self._cache.encode(all_pieces, offsets_of(counts)))
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
