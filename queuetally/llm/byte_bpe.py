@@ -27,7 +27,8 @@ _SPLITTING_BYTES, _CHUNK_BYTES = 1 << 18, 1 << 22
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file: each line has a token in base 64 and its rank, which is also its id."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    lines = Path(path).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError(f"{path} lacks a token for some byte")
     return ranks

@@ -73,15 +73,15 @@ def add_fingerprints(docs: DataFrame, sketch: OrderMinHash = OrderMinHash()) ->
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of the tuples in which two fingerprints agree, from 0 to 1."""
     own, theirs = (F.regexp_extract_all(side, F.lit("." * _DIGITS_PER_TUPLE), 0) for side in (one, other))
-    return F.size(F.array_remove(F.zip_with(own, theirs, lambda left, right: left == right), False)) / (
-        F.length(one) / _DIGITS_PER_TUPLE
-    )
+    agreeing = F.array_remove(F.zip_with(own, theirs, lambda left, right: left == right), False)
+    return F.size(agreeing) * _DIGITS_PER_TUPLE / F.length(one)
 
 
 def _numbered(kmers: np.ndarray) -> np.ndarray:
     """A 32-bit hash of each 32-bit k-mer together with the number of its earlier occurrences."""
     ordered = np.sort(kmers << 32 | np.arange(len(kmers), dtype=np.uint64))
     sizes = np.diff(run_offsets(ordered >> 32))
+    n_earlier = ranges(np.zeros_like(sizes), sizes).view(np.uint64)
     keys = np.empty(len(kmers), np.uint32)
-    keys[ordered.astype(np.uint32)] = scramble(ordered >> 32 << 32 | ranges(np.zeros_like(sizes), sizes).view(np.uint64))
+    keys[ordered.astype(np.uint32)] = scramble(ordered >> 32 << 32 | n_earlier)
     return keys

@@ -47,7 +47,8 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_copi
     emptying = Window.orderBy(F.try_divide(cap, "weight").desc(), F.desc("source"))
     open_weight = F.sum("weight").over(emptying.rowsBetween(Window.unboundedPreceding, 0))
     everything = Window.partitionBy()
-    shares = sources.withColumn("share", F.try_divide(F.sum("source_size").over(everything) * budget - full, open_weight))
+    left_over = F.sum("source_size").over(everything) * budget - full
+    shares = sources.withColumn("share", F.try_divide(left_over, open_weight))
     target = F.least(cap.cast("double"), F.max("share").over(everything) * F.col("weight"))
     return shares.select("source", "n_docs", "source_size", target.alias("target"))
 

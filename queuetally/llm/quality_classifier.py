@@ -84,10 +84,11 @@ def term_counts(texts: Texts) -> np.ndarray:
     """How often each text has each term."""
     words, word_offsets = texts.lowered().words()
     hashes, text_of_word = words.hashes(), owners(word_offsets)
+    pairs_in_text = scramble(shifted(hashes, word_offsets, 0) + text_of_word.view(np.uint64)) + hashes
     families = [
         (text_of_word, (hashes % np.uint64(_FAMILIES[1])).view(np.int64)),
         (owners(texts.offsets), _shape_triples(texts)),
-        (text_of_word, _recurrences(scramble(shifted(hashes, word_offsets, 0) + text_of_word.view(np.uint64)) + hashes)),
+        (text_of_word, _recurrences(pairs_in_text)),
     ]
     counts = [
         np.bincount(text * width + term, minlength=len(texts) * width).reshape(-1, width)

@@ -70,7 +70,9 @@ class Texts:
         """With A to Z in lower case."""
         return Texts(self.data + (self.data - ord("A") < 26) * np.uint8(32), self.offsets)
 
-    def words(self, dropped: np.ndarray | bool = False, breaks: np.ndarray | bool = False) -> tuple["Texts", np.ndarray]:
+    def words(
+        self, dropped: np.ndarray | bool = False, breaks: np.ndarray | bool = False
+    ) -> tuple["Texts", np.ndarray]:
         """All words, and the offsets of each text's words among them.
 
         Words end at ASCII white space, at bytes flagged as ``dropped``, and before bytes flagged as ``breaks``.

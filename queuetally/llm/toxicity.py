@@ -113,14 +113,15 @@ def train(texts: Texts, labels: np.ndarray, steps: int, seed: int = 0, batch_siz
     reading = _read(texts)
     grams, gram_offsets = _grams(reading.words)
     model = _initial_model(reading, labels, grams, gram_offsets, random)
-    word_rows, n_grams, n_windows = model.word_rows(reading.words), np.diff(gram_offsets), np.diff(reading.window_offsets)
+    word_rows = model.word_rows(reading.words)
+    n_grams, n_windows = np.diff(gram_offsets), np.diff(reading.window_offsets)
     clean, toxic = (np.flatnonzero((labels == label) & (n_windows > 0)) for label in (0, 1))
     if not (len(clean) and len(toxic)):
         model.network["output"][:], model.network["output_bias"][:] = 0, 10 if len(toxic) else -10
         return model
-    adam = _Adam(model.network)
+    adam, n_toxic = _Adam(model.network), batch_size // 3
     for step in range(steps):
-        batch = np.concatenate([random.choice(toxic, batch_size // 3), random.choice(clean, batch_size - batch_size // 3)])
+        batch = np.concatenate([random.choice(toxic, n_toxic), random.choice(clean, batch_size - n_toxic)])
         windows = reading.windows[ranges(reading.window_offsets[batch], n_windows[batch])]
         present = windows != _PADDING
         words, windows[present] = np.unique(windows[present], return_inverse=True)

@@ -72,7 +72,8 @@ def write_folder(folder, rows, labels=()):
 
 
 def read_rows(data_dir, table="documents", columns=("doc_id", "text")):
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in rows.to_pylist()]
 
 
 def tuples(frame, *columns):

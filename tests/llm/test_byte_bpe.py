@@ -1,6 +1,6 @@
 import hashlib
 import sys
-from itertools import accumulate, pairwise
+from itertools import accumulate, compress, pairwise
 
 import pytest
 import regex
@@ -60,7 +60,7 @@ def test_every_code_point_is_classed_as_by_the_library(pretokenizer):
     for pattern, member in ((r"\p{L}", "a"), (r"\p{N}", "1"), (r"[^\s\p{L}\p{N}]", "!")):
         matcher = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
         _, offsets = pretokenizer.split(Texts.of([member + point for point in points]))
-        joining = "".join(point for point, (first, last) in zip(points, pairwise(offsets.tolist())) if last - first == 1)
+        joining = "".join(compress(points, offsets[1:] - offsets[:-1] == 1))
         assert joining == bytes(matcher.encode_ordinary(points)).decode()
 
 

@@ -28,8 +28,8 @@ def exact_agreement(one, other):
         return found
 
     own, theirs = places(one), places(other)
-    n_kmers = len(own | theirs)
-    in_same_order = sum(theirs[first] < theirs[second] for first, second in combinations(filter(theirs.__contains__, own), 2))
+    n_kmers, shared = len(own | theirs), [kmer for kmer in own if kmer in theirs]
+    in_same_order = sum(theirs[first] < theirs[second] for first, second in combinations(shared, 2))
     return in_same_order / (n_kmers * (n_kmers - 1) / 2)
 
 

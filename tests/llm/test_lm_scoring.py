@@ -49,7 +49,8 @@ def test_unseen_text_of_the_same_kind_is_cheaper_than_its_mirror_image(table):
 
 def test_the_mixer_adapts_within_a_text_and_forgets_between_texts(table):
     foreign = prose(1, 300)[::-1]
-    (alone,), (once, twice, _) = (code_lengths(Texts.of(texts), table) for texts in ([foreign], [foreign, foreign * 2, ""]))
+    (alone,) = code_lengths(Texts.of([foreign]), table)
+    once, twice, _ = code_lengths(Texts.of([foreign, foreign * 2, ""]), table)
     assert twice - once < 0.95 * once
     assert alone == once
 

@@ -37,7 +37,8 @@ def assert_meets_targets(plan, rows):
         own = by_source[source]
         assert all(row.target == pytest.approx(target) and 0 <= row.copies <= 2 for row in own)
         assert {row.source_size for row in own} == {sum(row.size for row in own)}
-        largest_unit = max(size * n_rows for (_, size), n_rows in Counter((row.doc_id, row.size) for row in own).items())
+        units = Counter((row.doc_id, row.size) for row in own)
+        largest_unit = max(size * n_rows for (_, size), n_rows in units.items())
         assert abs(sum(row.size * row.copies for row in own) - target) <= largest_unit
 
 

@@ -60,7 +60,11 @@ def test_similarity_follows_its_definition(one, other):
     assert probability_jaccard(shingles.of_text(0), shingles.of_text(1)) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("texts", [("a a a a a a b c", "a b b b b b c c"), (prose(1, 900), edited(prose(1, 900), 200, 0))])
+@pytest.mark.parametrize(
+    "texts",
+    [("a a a a a a b c", "a b b b b b c c"), (prose(1, 900), edited(prose(1, 900), 200, 0))],
+    ids=["same words in other numbers", "edited"],
+)
 def test_registers_agree_as_often_as_the_weighted_similarity_says(texts):
     one, other = signatures(weighted_shingles(Texts.of(texts), 1), 4096)
     assert np.mean(one == other) == pytest.approx(similarity(*(shingle_counts(text, 1) for text in texts)), abs=0.03)

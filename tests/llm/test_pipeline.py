@@ -23,7 +23,8 @@ CLASHING = ["quality", "row", "digest", "removed", "kept_text", "unit", "copies"
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory):
     rows = [(row[0], row[1], None if row[0] in (7, 8) else "web") for row in (*odd_rows(), *PLANTED, *LABELLED)]
-    data_dir = write_folder(tmp_path_factory.mktemp("corpus"), rows, [(doc_id, label, 0) for doc_id, _, label in LABELLED])
+    labels = [(doc_id, label, 0) for doc_id, _, label in LABELLED]
+    data_dir = write_folder(tmp_path_factory.mktemp("corpus"), rows, labels)
     results = [documents(spark, rows, CLASHING)]
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], data_dir)))

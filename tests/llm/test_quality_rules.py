@@ -41,7 +41,8 @@ def test_measurements_worked_by_hand(spark):
 
 def test_policies_and_ablations_read_only_the_bits(spark):
     bullets = "\n".join(f"-{word}" for word in prose(3).split())
-    texts = [prose(1), prose(2).upper(), bullets, bullets.replace("\n", "...\n"), "WAY TOO SHORT", prose(4, 49), prose(5, 50)]
+    texts = [prose(1), prose(2).upper(), bullets, bullets.replace("\n", "...\n")]
+    texts += ["WAY TOO SHORT", prose(4, 49), prose(5, 50)]
     ledger = build_ledger(documents(spark, list(enumerate(texts)))).select("doc_id", "failures")
     assert tuples(apply_policy(ledger).where("kept"), "doc_id", "policy_version") == [(0, 2), (2, 2), (6, 2)]
     assert tuples(apply_policy(ledger, BASE_POLICY).where("NOT kept"), "doc_id", "policy_version") == [(4, 1), (5, 1)]

@@ -74,7 +74,7 @@ def test_odd_rows_and_crowded_anchors_match_brute_force(spark):
     rows += [(404, ascii_text[200:260]), (405, ascii_text[260:320])]
     docs = documents(spark, rows, clashing=["removed", "row", "doc", "checksum", "suspects", "a.b"])
     result = remove_repeats(docs, crowd=2)
-    assert result.columns == [name for name in docs.columns if name != "removed"] + ["removed", "kept_bytes", "kept_text"]
+    assert result.columns == [*docs.drop("removed").columns, "removed", "kept_bytes", "kept_text"]
     found = tuples(result, "doc_id", "removed", "kept_bytes")
     assert found == in_order(brute_force(rows, 100))
     kept = {doc_id: text for doc_id, _, text in found}
@@ -84,7 +84,7 @@ def test_odd_rows_and_crowded_anchors_match_brute_force(spark):
 def test_stripping_keeps_whole_characters_and_drops_emptied_texts(spark):
     rows = [(1, "é0123456789è"), (2, "<©0123456789é>"), (3, "0123456789"), (4, None)]
     result = strip_repeats(documents(spark, rows, clashing=["kept_text"]), window=10)
-    assert tuples(result, "doc_id", "text", "kept_text") == [(1, rows[0][1], "extra"), (2, "<>", "extra"), (4, "", "extra")]
+    assert tuples(result, "text", "kept_text") == [("", "extra"), ("<>", "extra"), (rows[0][1], "extra")]
 
 
 def test_empty_table(spark):

@@ -21,7 +21,8 @@ def insulting(seed):
 
 def trained(steps):
     labels = np.arange(240) % 3 == 0
-    return train(Texts.of([insulting(n) if label else prose(n, 60) for n, label in enumerate(labels, 100)]), labels, steps)
+    texts = [insulting(seed) if label else prose(seed, 60) for seed, label in enumerate(labels, 100)]
+    return train(Texts.of(texts), labels, steps)
 
 
 @pytest.fixture(scope="module")
