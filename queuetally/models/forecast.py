@@ -5,42 +5,68 @@ calls that falls on that weekday. Each factor pools many observations, so the pr
 noisy than the same hour a week before.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuetally.reports.demand import HOURS_PER_WEEK
 
+# How much a week counts compared with the one after it, and how far a queue's weekday shares are drawn toward
+# those of all queues. The first of each is used if there is nothing to choose by.
+_DECAYS = (0.6, 0.3, 0.9)
+_POOLINGS = (0.5, 0.0, 1.0)
 
-def train_forecast(hours: DataFrame, first_day: date, weekly_decay: float = 0.7, pooling: float = 0.5) -> DataFrame:
+
+def train_forecast(hours: DataFrame, first_day: date) -> DataFrame:
     """Learn one row of factors per queue from the ``queue_hours`` before ``first_day``.
 
-    Each week counts ``weekly_decay`` times as much as the one after it. ``pooling`` is how far a
-    queue's weekday shares are drawn toward those of all queues together.
+    Its ``decay`` and ``pooling`` are those with which the earlier weeks best forecast the last training week.
     """
-    if not (0 < weekly_decay < 1 and 0 <= pooling <= 1):
-        raise ValueError("weekly_decay must lie strictly between 0 and 1, and pooling from 0 to 1")
+    last_week = first_day - timedelta(weeks=1)
+    trials = _week_ahead(_factors(hours, last_week, _DECAYS, _POOLINGS), hours, last_week)
+    errors = trials.groupBy("decay", "pooling").agg(F.expr("round(sum(abs(forecast - actual)), 6) AS error"))
+    best = errors.orderBy("error", "decay", "pooling").first()
+    return _factors(hours, first_day, [best.decay if best else _DECAYS[0]], [best.pooling if best else _POOLINGS[0]])
+
+
+def forecast_week(model: DataFrame, hours: DataFrame, first_day: date) -> DataFrame:
+    """The 168 hours from ``first_day`` for each modelled queue, beside the actual calls and last week's."""
+    return _week_ahead(model, hours, first_day).drop("decay", "pooling")
+
+
+def forecast_errors(forecasts: DataFrame) -> DataFrame:
+    """The total absolute error of the forecast, and of repeating last week."""
+    return forecasts.selectExpr("sum(abs(forecast - actual)) AS model", "sum(abs(last_week - actual)) AS baseline")
+
+
+def _factors(hours: DataFrame, first_day: date, decays: Sequence[float], poolings: Sequence[float]) -> DataFrame:
+    """The model of each queue under every combination of ``decays`` and ``poolings``, from one pass."""
     weighted = (
         hours.withColumn("days_back", F.datediff(F.lit(first_day), F.to_date("hour_local")))
         .where("days_back > 0")
-        .withColumn("calls", F.expr(f"greatest(received, 0) * pow({weekly_decay}, div(days_back - 1, 7))"))
+        .withColumn("decay", F.explode(F.lit(list(decays))))
+        .withColumn("calls", F.expr("greatest(received, 0) * pow(decay, div(days_back - 1, 7))"))
     )
     by_hour, by_weekday = _calls_by("hour(hour_local)", 24), _calls_by("weekday(hour_local)", 7)
-    queues = weighted.groupBy("queue").agg(
+    queues = weighted.groupBy("queue", "decay").agg(
         by_hour.alias("by_hour"), by_weekday.alias("by_weekday"), F.expr("greatest(max(days_back) / 7, 1) AS weeks")
     )
-    total_weight = (1 - F.pow(F.lit(weekly_decay), "weeks")) / (1 - weekly_decay)
+    overall = F.array(*(F.sum(F.col("by_weekday")[day]).over(Window.partitionBy("decay")) for day in range(7)))
+    total_weight, pooling = F.expr("(1 - pow(decay, weeks)) / (1 - decay)"), F.col("pooling")
     shares = F.zip_with(_shares("by_weekday"), _shares("overall"), lambda own, pooled: own + pooling * (pooled - own))
-    return queues.withColumn("overall", weighted.agg(by_weekday).scalar()).select(
+    queues = queues.withColumn("overall", overall).withColumn("pooling", F.explode(F.lit(list(poolings))))
+    return queues.select(
         "queue",
+        "decay",
+        "pooling",
         F.transform("by_hour", lambda calls: calls / total_weight).alias("weekly_calls_by_hour"),
         shares.alias("weekday_shares"),
     )
 
 
-def forecast_week(model: DataFrame, hours: DataFrame, first_day: date) -> DataFrame:
-    """The 168 hours from ``first_day`` for each modelled queue, beside the actual calls and last week's."""
+def _week_ahead(model: DataFrame, hours: DataFrame, first_day: date) -> DataFrame:
     key = ["queue", "hour_local"]
     week = model.selectExpr("*", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS offset").selectExpr(
         "*", f"TIMESTAMP_NTZ '{first_day}' + INTERVAL 1 HOUR * offset AS hour_local"
@@ -51,6 +77,8 @@ def forecast_week(model: DataFrame, hours: DataFrame, first_day: date) -> DataFr
         .join(a_week_later, key, "left")
         .selectExpr(
             *key,
+            "decay",
+            "pooling",
             "coalesce(actual, 0) AS actual",
             "coalesce(last_week, 0) AS last_week",
             "weekly_calls_by_hour[hour(hour_local)] * weekday_shares[weekday(hour_local)] AS forecast",
@@ -58,11 +86,6 @@ def forecast_week(model: DataFrame, hours: DataFrame, first_day: date) -> DataFr
     )
 
 
-def forecast_errors(forecasts: DataFrame) -> DataFrame:
-    """The total absolute error of the forecast, and of repeating last week."""
-    return forecasts.selectExpr("sum(abs(forecast - actual)) AS model", "sum(abs(last_week - actual)) AS baseline")
-
-
 def _calls_by(index: str, size: int) -> Column:
     return F.expr(f"array({', '.join(f'sum(if({index} = {place}, calls, 0))' for place in range(size))})")
 

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from queuetally.workspace import materialize
 
-# Up to this many queues the system is built in one pass and solved directly; beyond, iteratively.
-MAX_DIRECT_QUEUES = 500
-_TOLERANCE = 1e-13
-
 
 def adjusted_talk_time(pair_totals: DataFrame, prior_calls: float = 20) -> DataFrame:
     """Each agent's ``talk_factor`` from ``agent_queue_totals``; above 1 is slower than peers in the same queues.
@@ -44,23 +40,19 @@ def adjusted_talk_time(pair_totals: DataFrame, prior_calls: float = 20) -> DataF
 
 
 def _queue_effects(pairs: DataFrame) -> DataFrame:
-    totals = _unexplained(pairs, "log_talk")
+    totals = _unexplained_talk(pairs)
     queues, target = totals["queue"], totals["total"].to_numpy()
-    solve = _solve_directly if len(queues) <= MAX_DIRECT_QUEUES else _solve_iteratively
-    return _per_queue(pairs, queues, effect=solve(pairs, queues, target))
-
+    return _per_queue(pairs, queues, effect=np.linalg.solve(_system_matrix(pairs, queues), target))
 
-def _unexplained(pairs: DataFrame, value: str) -> pa.Table:
-    """Per queue in name order, the call-weighted total of ``value`` that agent effects do not absorb.
 
-    Applied to the observations this is the system's right-hand side; applied to queue effects, its left.
-    """
-    absorbed = F.sum(F.expr(f"pull * {value}")).over(Window.partitionBy("agent"))
-    rest = pairs.withColumn("rest", F.col("answered") * (F.col(value) - absorbed))
+def _unexplained_talk(pairs: DataFrame) -> pa.Table:
+    """The system's right-hand side: per queue in name order, the weighted talk that agent effects do not absorb."""
+    absorbed = F.sum(F.expr("pull * log_talk")).over(Window.partitionBy("agent"))
+    rest = pairs.withColumn("rest", F.col("answered") * (F.col("log_talk") - absorbed))
     return rest.groupBy("queue").agg(F.sum("rest").alias("total")).toArrow().sort_by("queue")
 
 
-def _solve_directly(pairs: DataFrame, queues: pa.ChunkedArray, target: np.ndarray) -> np.ndarray:
+def _system_matrix(pairs: DataFrame, queues: pa.ChunkedArray) -> np.ndarray:
     size = len(queues)
     pulls = F.map_from_entries(F.collect_list(F.struct("place", "pull")).over(Window.partitionBy("agent")))
     row = F.expr(f"transform(sequence(0L, {size - 1}), other -> double(other = place) - coalesce(pulls[other], 0))")
@@ -70,25 +62,7 @@ def _solve_directly(pairs: DataFrame, queues: pa.ChunkedArray, target: np.ndarra
         .groupBy("place")
         .agg(vector_to_array(Summarizer.sum(array_to_vector(row), F.expr("double(answered)"))).alias("row"))
     )
-    matrix = np.array(rows.toArrow().sort_by("place")["row"].to_pylist()).reshape(size, size)
-    return np.linalg.solve(matrix, target)
-
-
-def _solve_iteratively(pairs: DataFrame, queues: pa.ChunkedArray, target: np.ndarray) -> np.ndarray:
-    """Conjugate gradients, scaled by the diagonal; each step is one pass over the pairs."""
-    diagonal = pairs.groupBy("queue").agg(F.expr("sum(answered * (1 - pull)) AS own")).toArrow().sort_by("queue")
-    scale = 1 / diagonal["own"].to_numpy()
-    effects, residual = np.zeros(len(queues)), target
-    direction, error = scale * residual, scale @ residual**2
-    small_enough = error * _TOLERANCE**2
-    while error > small_enough:
-        moved = pairs.join(_per_queue(pairs, queues, effect=direction), "queue")
-        change = _unexplained(moved, "effect")["total"].to_numpy()
-        step = error / (direction @ change)
-        effects, residual = effects + step * direction, residual - step * change
-        previous_error, error = error, scale @ residual**2
-        direction = scale * residual + direction * error / previous_error
-    return effects
+    return np.array(rows.toArrow().sort_by("place")["row"].to_pylist()).reshape(size, size)
 
 
 def _per_queue(pairs: DataFrame, queues: pa.ChunkedArray, **values: np.ndarray) -> DataFrame:

@@ -2,11 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from queuetally.models.kmeans import fit_centres
 from queuetally.operators.rollup import logged_in_activity
 from queuetally.settings import DEFAULT_ZONE
 
@@ -19,7 +18,6 @@ _SECONDS_BY_SHARE = {
 }
 SHARES = list(_SECONDS_BY_SHARE)
 
-_AGENTS_PER_TASK = 200_000
 # Added to each variance, so that a share that never varies leaves the covariance invertible.
 _VARIANCE_FLOOR = 1e-6
 # About one day in a thousand would score above this if the five shares were normally distributed.
@@ -37,14 +35,7 @@ def train_profiles(agents: DataFrame, n_profiles: int = 4, seed: int = 1) -> Dat
 
     If there are no more distinct mixes than profiles, each mix is a profile of its own.
     """
-    centres = [list(mix) for mix in agents.select(*SHARES).distinct().take(n_profiles + 1)]
-    if len(centres) > n_profiles:
-        # The starting centres are sampled task by task. A layout that depends on the data alone
-        # makes a rerun give the same profiles on any cluster.
-        laid_out = agents.repartition(agents.count() // _AGENTS_PER_TASK + 1, "agent").sortWithinPartitions("agent")
-        points = laid_out.select(array_to_vector(F.array(*SHARES)).alias("features"))
-        fitted = KMeans(k=n_profiles, seed=seed, maxIter=100).fit(points)
-        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    centres = fit_centres(agents, "agent", SHARES, n_profiles, seed)
     columns = {
         "profile": pa.array(range(len(centres)), pa.int32()),
         "centre": pa.array(sorted(centres), pa.list_(pa.float64())),

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuetally.crosscheck import with_shared_parts
-from queuetally.models import abandon_risk, forecast, queries, sketches, talk_pace, time_mix
+from queuetally.models import abandon_risk, forecast, queries, sketches, time_mix
+from queuetally.models.kmeans import fit_centres
 from queuetally.reports.demand import queue_hours
 from queuetally.sources.dataset import Dataset
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -75,7 +76,7 @@ def test_quantile_estimates_are_values_near_their_rank(spark, data_dir):
             assert any(abs(place - share * size) <= 0.005 * size + 1 for place in places)
 
 
-def assert_talk_factors_are_the_minimum(spark, data_dir):
+def test_talk_factors_are_the_minimum(spark, data_dir):
     """Solves for all queue and agent effects at once, as one dense least-squares problem."""
     pairs = sql_rows(
         """SELECT agent, queue, sum(n_answered)::BIGINT AS n, sum(t_talk)::BIGINT AS talk
@@ -97,15 +98,6 @@ def assert_talk_factors_are_the_minimum(spark, data_dir):
     ]
 
 
-def test_talk_factors_solved_directly(spark, data_dir):
-    assert_talk_factors_are_the_minimum(spark, data_dir)
-
-
-def test_talk_factors_solved_iteratively(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(talk_pace, "MAX_DIRECT_QUEUES", 1)
-    assert_talk_factors_are_the_minimum(spark, odd_dir)
-
-
 def test_forecast_beats_last_week_on_the_held_out_week(spark, sample_dir):
     result = queries.forecast_queue_calls(spark, sample_dir)
     expected = """
@@ -135,6 +127,24 @@ def test_forecast_repeats_a_steady_pattern_and_ignores_later_rows(spark):
     assert values(week.where("forecast != 0"), "hour_local", "forecast") == [(at("08-25 10:00"), pytest.approx(10))]
 
 
+@pytest.mark.parametrize(("weekly_calls", "decay"), [([10, 10, 50, 50], 0.3), ([10, 10, 50, 10], 0.9)])
+def test_the_decay_is_chosen_on_the_last_training_week_alone(spark, weekly_calls, decay):
+    """A rise that lasted favours a short memory, and a spike a long one; the held-out week says the opposite."""
+    calls = [*weekly_calls, 60 - weekly_calls[-1]]
+    mondays = [interval(at("07-28 15:00") + timedelta(weeks=week), n_answered=own) for week, own in enumerate(calls)]
+    assert forecast.train_forecast(queue_hours(make(spark, mondays)), date(2025, 8, 25)).first().decay == decay
+
+
+def test_kmeans_gives_the_same_centres_in_any_number_of_tasks(spark):
+    def centres(n_tasks):
+        points = spark.range(0, 3000, 1, n_tasks).selectExpr("id", "id % 3 + sin(id) / 9 AS x", "cos(id) / 7 AS y")
+        return sorted(fit_centres(points, "id", ["x", "y"], k=3, seed=1))
+
+    in_parallel = centres(7)
+    assert in_parallel == centres(1)
+    np.testing.assert_allclose(in_parallel, [[0, 0], [1, 0], [2, 0]], atol=0.01)
+
+
 def test_risk_beats_the_breach_rate_on_held_out_hours(spark, sample_dir):
     result = queries.predict_abandon_risk(spark, sample_dir)
     held_out = with_shared_parts(f"FROM ({EXAMPLES_SQL}) WHERE hour_local >= '2025-08-25'")
