@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuetally.workspace import materialize, pin
+from queuetally.workspace import materialize
 
 # How many consecutive whole values share a slice of a distribution.
 _VALUES_PER_SLICE = 4096
@@ -42,7 +42,7 @@ def number_sorted_slices(
     sliced = materialize(rows.withColumns({"_slice": slice_of, "_serial": F.monotonically_increasing_id()}))
     group = Window.partitionBy(*within)
     rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
-    offsets = pin(
+    offsets = materialize(
         sliced.groupBy(*slice_key)
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
         .select(*slice_key, (rows_before - F.col("_first")).alias("_offset"), F.sum("_rows").over(group).alias("_size"))
@@ -63,7 +63,7 @@ def distribution(rows: DataFrame, within: Sequence[str], value: str, weight: str
         .withColumn("_slice", F.expr(f"div({value}, {_VALUES_PER_SLICE})"))
     )
     group = Window.partitionBy(*within)
-    slices = pin(
+    slices = materialize(
         histogram.groupBy(*slice_key)
         .agg(F.sum("weight").alias("weight"))
         .select(

@@ -19,21 +19,31 @@ from queuetally.workspace import pin
 def reconcile_stored_kpis(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """Per day and queue, the keys that are the same, changed, missing from the table, or only in it.
 
-    A key stored several times is the same only if all its copies are. Identical copies collapse
-    before the join, which reuses the partitioning of the fresh roll-up.
+    A key stored several times is the same only if all its copies are. Copies collapse in one
+    aggregation by key, so each side is shuffled once and the join reuses both shuffles.
     """
-    reading = F.struct(*KPI_NAMES)
-    versions = stored.where("agent IS NOT NULL").groupBy(*KPI_KEY, *KPI_NAMES).agg(F.count("*").alias("copies"))
-    compared = (
-        fresh.select(*KPI_KEY, reading.alias("fresh"))
-        .join(versions.select(*KPI_KEY, reading.alias("stored"), "copies"), KPI_KEY, "full")
+    # The hash skips nulls, so their places are hashed too.
+    checksum = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in KPI_NAMES)})"
+    readings = (
+        stored.where("agent IS NOT NULL")
+        .withColumn("checksum", F.expr(checksum))
         .groupBy(*KPI_KEY)
         .agg(
-            F.expr("bool_or(fresh IS NOT NULL) AS is_fresh"),
-            F.expr("bool_or(stored IS NOT NULL) AS is_stored"),
-            F.expr("bool_and(fresh <=> stored) AS agrees"),
-            F.expr("max(coalesce(fresh.received, 0)) AS fresh_received"),
-            F.expr("sum(coalesce(stored.received * copies, 0)) AS stored_received"),
+            F.expr(f"struct({', '.join(f'min({name}) AS {name}' for name in KPI_NAMES)}) AS stored"),
+            F.expr("min(checksum) = max(checksum) AS copies_agree"),
+            F.expr("sum(received) AS stored_received"),
+        )
+    )
+    compared = (
+        fresh.select(*KPI_KEY, F.struct(*KPI_NAMES).alias("fresh"))
+        .join(readings, KPI_KEY, "full")
+        .selectExpr(
+            *KPI_KEY,
+            "fresh IS NOT NULL AS is_fresh",
+            "stored IS NOT NULL AS is_stored",
+            "copies_agree AND fresh <=> stored AS agrees",
+            "coalesce(fresh.received, 0) AS fresh_received",
+            "coalesce(stored_received, 0) AS stored_received",
         )
     )
     return compared.groupBy(F.to_date("hour_local").alias("date_local"), "queue").agg(

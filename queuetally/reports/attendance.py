@@ -8,7 +8,7 @@ from queuetally.functions.kpis import totals
 from queuetally.functions.times import HOUR_S, SLOT_S, duration
 from queuetally.operators.rollup import activity, logged_in_activity
 from queuetally.settings import DEFAULT_ZONE
-from queuetally.workspace import pin
+from queuetally.workspace import materialize
 
 _TIME_USES = {
     "logged_in_s": "t_logged_in",
@@ -78,7 +78,7 @@ def agents_on_duty(stats: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 def agent_retention_cohorts(stats: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Of the agents first active in each week, how many are active in every week from then on."""
-    active = pin(
+    active = materialize(
         logged_in_activity(stats, zone)
         .select("agent", "week_start")
         .distinct()

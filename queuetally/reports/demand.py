@@ -10,7 +10,7 @@ from queuetally.operators.filters import usable_rows
 from queuetally.operators.ranking import distribution, exact_percentiles
 from queuetally.operators.rollup import activity
 from queuetally.settings import DEFAULT_ZONE
-from queuetally.workspace import pin
+from queuetally.workspace import materialize
 
 HOURS_PER_WEEK = 168
 
@@ -50,7 +50,7 @@ def rolling_queue_trend(stats: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame
 
 def intraday_profile(stats: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Each queue's typical week: 168 rows of mean calls by weekday (Monday is 1) and hour."""
-    observed = pin(
+    observed = materialize(
         activity(stats, zone)
         .groupBy("queue", F.expr("24L * weekday(date_local) + hour(slot_local) AS hour_of_week"))
         .agg(*totals("received"), F.min("date_local").alias("first_date"), F.max("date_local").alias("last_date"))
@@ -91,7 +91,7 @@ def busy_hour(stats: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         .agg(*totals("received", "abandoned"))
     )
     # The candidates that begin on a full hour cover the day exactly once.
-    busiest = pin(
+    busiest = materialize(
         candidates.groupBy(*day)
         .agg(
             F.expr("min_by(struct(busy_start, received, abandoned), struct(-received, busy_start)) AS best"),

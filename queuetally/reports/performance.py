@@ -89,7 +89,7 @@ def heavy_manual_dialers(stats: DataFrame, zone: str = DEFAULT_ZONE) -> DataFram
         .groupBy("week_start", "agent")
         .agg(*totals(manual_out_calls="n_out - n_out_acd", manual_out_s="t_out - t_out_acd"))
     )
-    levels = pin(
+    levels = materialize(
         distribution(weekly, ["week_start"], "manual_out_calls")
         .groupBy("week_start")
         .agg(*exact_percentiles("manual_out_calls", {"week_p50": "0.5", "week_p95": "0.95"}))
@@ -107,7 +107,7 @@ def new_agent_ramp_up(stats: DataFrame, zone: str = DEFAULT_ZONE, established_wi
 
     Agents who appear within the first ``established_within_days`` of the data count as established.
     """
-    intakes = pin(
+    intakes = materialize(
         activity(stats, zone)
         .groupBy("agent", "queue", "date_local")
         .agg(*totals("n_answered", "t_talk"))
