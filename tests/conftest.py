@@ -6,6 +6,9 @@ import pytest
 from queuetally.session import build_session
 from tests.odd_data import write_odd_folder
 
+# Tests run many tiny jobs, for which the optimizing compiler costs more than it gains.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +17,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -27,9 +30,20 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def dirty_sample_dir(sample_dir):
+    """The sample tables with added nulls, repeated rows and repeated keys."""
+    folder = Path(sample_dir).with_name("odd")
+    if not folder.is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_odd_folder(tmp_path_factory.mktemp("odd"))

@@ -21,3 +21,8 @@ def test_on_odd_rows(spark, odd_dir, query):
 @pytest.mark.parametrize("query", WHOLE_JOBS)
 def test_on_sample_tables(spark, sample_dir, query):
     assert assert_matches_sql(query(spark, sample_dir), crosscheck_sql(query), sample_dir) > 0
+
+
+@pytest.mark.parametrize("query", [query for query in WHOLE_JOBS if ".streaming." not in query.__module__])
+def test_on_dirty_sample_tables(spark, dirty_sample_dir, query):
+    assert_matches_sql(query(spark, dirty_sample_dir), crosscheck_sql(query), dirty_sample_dir)
