@@ -16,8 +16,8 @@ def read_ids(cells: str) -> Column:
 def read_whole_numbers(cells: str) -> Column:
     """64-bit integers, also when written as ``7.0`` or ``7e0``; null where there is a fraction."""
     exact = "try_cast(cell AS DECIMAL(38, 19))"
-    # The second test catches fractions too small to show in nineteen places.
-    is_whole = f"{exact} % 1 = 0 AND try_cast(cell AS DOUBLE) % 1 = 0"
+    # The other two tests catch fractions too small to show in nineteen places.
+    is_whole = rf"{exact} % 1 = 0 AND try_cast(cell AS DOUBLE) % 1 = 0 AND cell NOT RLIKE r'\.0*+[1-9]\d*+\s*+$'"
     return _each(cells, f"coalesce(try_cast(cell AS BIGINT), if({is_whole}, try_cast({exact} AS BIGINT), NULL))")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType
 
 from queuetally import schemas
 from queuetally.functions.cells import any_unreadable, read_decimals, read_ids, read_whole_numbers
@@ -11,15 +11,21 @@ from queuetally.operators.batches import mark_rejected_rows, split_rejected_rows
 from queuetally.schemas import KPI_KEY, KPI_NAMES, KPI_ROWS, LABELS
 from queuetally.settings import DEFAULT_ZONE
 
-# Spark's parser ignores whatever follows the first JSON value. So a payload is parsed inside an
-# envelope, which comes out complete and with one response only if the payload is one valid value.
-_ENVELOPE = schemas.struct_of(responses=ArrayType(schemas.RESPONSE), complete=BooleanType())
-_ENVELOPED_PAYLOAD = """concat('{"responses":[', payload, '],"complete":true}')"""
-_FRAMES = "if(envelope.complete AND size(envelope.responses) = 1, get(envelope.responses, 0).results.A.frames, NULL)"
+# Spark's parser passes numbers through a double, so those in arrays are put in quotes first. Each match goes
+# on from the last, over whole strings and other tokens, up to the next such number.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+[,\]])"
+_UP_TO_NUMBER = rf'\G((?:[\s,\[]++|{_STRING}|(?!{_NUMBER})[^"\s,\[]++)*+)([-+.\deE]++)'
+
+# The parser also ignores whatever follows the first JSON value. So a payload is parsed inside an envelope, which
+# comes out with one response and with its seal, a hash of the payload, only if the payload is one valid value.
+_ENVELOPE = schemas.struct_of(responses=ArrayType(schemas.RESPONSE), seal=schemas.COUNT)
+_IS_SEALED = "envelope.seal = xxhash64(payload) AND size(envelope.responses) = 1"
+_FRAMES = f"if({_IS_SEALED}, get(envelope.responses, 0).results.A.frames, NULL)"
 
 _ERROR_REASON = f"""CASE
     WHEN payload IS NULL THEN 'no_payload'
-    WHEN get(frames, 0) IS NULL THEN 'no_frame'
+    WHEN frame IS NULL THEN 'no_frame'
     WHEN array_contains(labels, '{LABELS["hour_local"]}') IS NOT TRUE THEN 'no_time'
     WHEN (array_size(arrays) = array_size(labels) AND forall(arrays, a -> a IS NOT NULL)) IS NOT TRUE
         THEN 'bad_shape'
@@ -28,11 +34,13 @@ END"""
 
 def parse_responses(frames: DataFrame) -> DataFrame:
     """Each response with the ``labels`` and ``arrays`` of its first frame, its shape and any error."""
-    envelope = F.from_json(F.expr(_ENVELOPED_PAYLOAD), _ENVELOPE, {"allowSingleQuotes": "false"})
-    parsed = _computed_once(_spread(frames).withColumn("envelope", envelope), "envelope")
+    quoted = F.regexp_replace("payload", _UP_TO_NUMBER, '$1"$2"')
+    enveloped = F.concat(F.lit('{"responses":['), quoted, F.lit('],"seal":'), F.xxhash64("payload"), F.lit("}"))
+    envelope = F.from_json(enveloped, _ENVELOPE, {"allowSingleQuotes": "false"})
+    parsed = _computed_once(frames.withColumn("envelope", envelope), "envelope").withColumn("frames", F.expr(_FRAMES))
+    parsed = _computed_once(parsed.withColumn("frame", F.get("frames", 0).try_cast(schemas.FRAME)), "frame")
     return (
-        parsed.selectExpr("response_id", "queue", "payload", f"{_FRAMES} AS frames")
-        .selectExpr("*", "get(frames, 0).schema.fields.name AS labels", "get(frames, 0).data.values AS arrays")
+        parsed.selectExpr("*", "frame.schema.fields.name AS labels", "frame.data.values AS arrays")
         .selectExpr("*", f"{_ERROR_REASON} AS error_reason")
         .selectExpr("*", "if(error_reason IS NULL, transform(arrays, a -> bigint(array_size(a))), NULL) AS lengths")
         .selectExpr(
@@ -136,12 +144,6 @@ def frame_restatements(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _spread(frames: DataFrame) -> DataFrame:
-    """Payloads compress well, so a few files can hide a lot of parsing: give every core a share."""
-    cores = frames.sparkSession.sparkContext.defaultParallelism
-    return frames if len(frames.inputFiles()) >= cores else frames.repartition(cores, "response_id")
-
-
 def _read_field(name: str) -> Column:
     readers = {schemas.TEXT: read_ids, schemas.TWO_PLACES: read_decimals}
     return readers.get(KPI_ROWS[name].dataType, read_whole_numbers)(name).alias(name)

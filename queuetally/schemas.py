@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    VariantType,
 )
 
 COUNT = LongType()
@@ -113,8 +114,9 @@ FRAMES = struct_of(response_id=COUNT, queue=TEXT, payload=TEXT)
 
 # A reply of the query service is column-major: ``fields`` names the arrays in ``values``.
 # Cells are read as text because one array may mix numbers, quoted numbers and words.
-_FRAME = struct_of(
+FRAME = struct_of(
     schema=struct_of(fields=ArrayType(struct_of(name=TEXT))),
     data=struct_of(values=ArrayType(ArrayType(TEXT))),
 )
-RESPONSE = struct_of(results=struct_of(A=struct_of(frames=ArrayType(_FRAME))))
+# Frames are taken as they come, so that a misshapen one spoils no other.
+RESPONSE = struct_of(results=struct_of(A=struct_of(frames=ArrayType(VariantType()))))
