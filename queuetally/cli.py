@@ -22,8 +22,12 @@ _OPTIONS = {
     "target-text-type": {"help": "such as VARCHAR(400), if the database cannot compare its default text type"},
     "out": {"help": "folder to write to"},
     "quarantine": {"help": "folder for rows that are set aside"},
+    "reports": {"help": "folder for audits and alerts; by default _reports in a Parquet target's folder"},
+    "hold-gaps": {"action": "store_true", "help": "hold a queue's later hours while a broken response leaves a gap"},
+    "acknowledge": {"type": int, "nargs": "+", "metavar": "ID", "help": "broken responses that are to hold nothing"},
+    "grace-minutes": {"type": int, "default": 5, "help": "how long after a full hour a stream load closes its cycle"},
     "queues": {"nargs": "+", "metavar": "QUEUE", "help": "the queues, in order"},
-    "registry": {"help": "text file or folder of known agents; need not exist yet"},
+    "registry": {"help": "text file of known agents; need not exist yet"},
     "agents": {"help": "text file of agents: the allow-list, the registry's default, or the known agents"},
     "watchlist": {"help": "text file of agents to look for after the load"},
     "as-of": {**_TIME, "help": "the clock in UTC"},
@@ -39,7 +43,7 @@ _OPTIONS = {
     "state": {"help": "folder in which a stream keeps its progress; one per stream"},
     "every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute'; else stop when the input is used up"},
     "max-files": {"type": int, "help": "the most files in one micro-batch"},
-    "finish": {"action": "store_true", "help": "when the stream stops, store its last, still open cycle too"},
+    "finish": {"action": "store_true", "help": "when the stream stops, close its open cycles, or compact its upserts"},
     "telephony-names": {"action": "store_true", "help": "the source has the telephony system's column names"},
 }
 _CLOCK = "as-of start lookback-hours settle-minutes zone"
@@ -53,20 +57,24 @@ _COMMANDS = [
     (
         commands.load,
         "source target queues",
-        "registry agents watchlist quarantine backfill-all-queues keep-padded-ids cycles hourly "
+        "registry agents watchlist quarantine reports backfill-all-queues keep-padded-ids cycles hourly "
         f"{_CLOCK} source-url {_DATABASE_SOURCE} {_DATABASE_TARGET}",
     ),
-    (commands.load_frames, "source target queues quarantine", f"{_CLOCK} {_DATABASE_TARGET}"),
+    (
+        commands.load_frames,
+        "source target queues quarantine",
+        f"reports hold-gaps acknowledge {_CLOCK} {_DATABASE_TARGET}",
+    ),
     (
         commands.stream,
         "source target state",
-        f"queues agents quarantine every max-files finish lookback-hours zone {_DATABASE_TARGET}",
+        f"queues agents quarantine reports every max-files finish grace-minutes lookback-hours zone {_DATABASE_TARGET}",
     ),
     (commands.land, "source out quarantine", ""),
     (commands.extract, "source-url source target queues out", f"{_CLOCK} {_DATABASE_SOURCE} {_DATABASE_TARGET}"),
     (commands.import_table, "source target", ""),
-    (commands.upsert, "source target queues", _CLOCK),
-    (commands.restate, "source target queues days", _CLOCK),
+    (commands.upsert, "source target queues", f"reports {_CLOCK}"),
+    (commands.restate, "source target queues days", f"reports {_CLOCK}"),
     (commands.compact, "target quarantine", ""),
     (commands.export, "target queues out", _DATABASE_TARGET),
 ]
@@ -79,7 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command, required, optional in _COMMANDS:
         summary = inspect.getdoc(command)
         subcommand = subcommands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
-        subcommand.set_defaults(command=command, backfill_all_queues=False)
+        subcommand.set_defaults(command=command, backfill_all_queues=False, target_url=None)
         if command is commands.query:
             subcommand.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see list-queries")
         if command is commands.stream:

@@ -3,13 +3,14 @@
 import inspect
 import os
 from argparse import Namespace
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from queuetally import schemas, settings
 from queuetally.catalog import ready_made_queries
-from queuetally.operators.agents import agent_hours, new_agent_alerts, watchlist_presence
+from queuetally.operators.agents import agent_hours, watchlist_presence
 from queuetally.plans import cycles, ingest, loading, responses, upkeep
 from queuetally.session import build_session
 from queuetally.settings import BackfillScope, LoadSettings
@@ -17,17 +18,17 @@ from queuetally.sources.database import Database, DatabaseKpiTable
 from queuetally.sources.dataset import queue_list, read_declared
 from queuetally.sources.registry import AgentRegistry, read_agent_list
 from queuetally.sources.report_files import write_report
-from queuetally.sources.tables import BatchId, interval_table, kpi_table, scan_interval_stats
+from queuetally.sources.run_reports import RunReports
+from queuetally.sources.tables import interval_table, kpi_table, open_interval_stats, scan_interval_stats
 from queuetally.sources.telephony import TELEPHONY_COLUMNS, DatabaseIntervals
-from queuetally.streaming import loads, monitors, windows
+from queuetally.streaming import cycle_load, loads, monitors, windows
 from queuetally.streaming.runs import StreamRun, read_inbox
+from queuetally.workspace import materialize, new_run_folder
 
 # Passwords are read from the environment, which keeps them out of process lists and shell history.
 SOURCE_PASSWORD_VARIABLE = "QUEUETALLY_SOURCE_PASSWORD"
 TARGET_PASSWORD_VARIABLE = "QUEUETALLY_TARGET_PASSWORD"
 
-_ROWS_SHOWN = 100
-
 # The streaming jobs, with the options that each needs besides the common ones.
 STREAM_JOBS = {
     "load": ["queues", "agents"],
@@ -48,7 +49,7 @@ def list_queries(args: Namespace) -> None:
 
 
 def query(args: Namespace) -> None:
-    """Run a ready-made query on a data folder."""
+    """Run a ready-made query on a data folder: preview its result, or write all of it to --out."""
     function = ready_made_queries()[args.name]
     offered = {"settings": _settings(args, settings.SNAPSHOT.as_of_utc), "zone": args.zone}
     options = {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
@@ -56,7 +57,7 @@ def query(args: Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)
     else:
-        _show(result)
+        result.show(truncate=False)
 
 
 def load(args: Namespace) -> None:
@@ -66,38 +67,41 @@ def load(args: Namespace) -> None:
     if args.cycles and (args.hourly or args.source_url):
         raise SystemExit("--cycles replays files; it cannot be combined with --hourly or --source-url")
     spark = build_session()
+    queues, first, report = queue_list(spark, args.queues), _settings(args), partial(_report, _reports(spark, args))
     quarantine = loading.rejected_kpi_table(spark, args.quarantine) if args.quarantine else None
+    defaults = materialize(read_agent_list(spark, args.agents)) if args.registry and args.agents else None
+    registry = AgentRegistry(spark, args.registry, defaults, args.keep_padded_ids) if args.registry else None
 
     def one_load(queues: DataFrame, cycle: LoadSettings) -> DataFrame:
         stats, target = _source(spark, args), _target(spark, args)
         if args.cycles:
-            stats = cycles.arrived_by(stats, cycle.as_of_utc)
-        listed = read_agent_list(spark, args.agents) if args.agents else None
-        if args.registry:
-            registry = AgentRegistry(spark, args.registry, listed, args.keep_padded_ids)
-            report = loading.load_discovery(stats, target, queues, registry, cycle, quarantine)
-            _show(new_agent_alerts(report.alerts))
+            stats = cycles.arrived_by(scan_interval_stats(spark, args.source), cycle.as_of_utc)
+        if registry:
+            done = loading.load_discovery(stats, target, queues, registry, cycle, quarantine)
+            report("new_agents", done.new_agents, cycle.as_of_utc)
         else:
-            report = loading.load_allowlist(stats, target, queues, listed, cycle, quarantine)
+            done = loading.load_allowlist(stats, target, queues, read_agent_list(spark, args.agents), cycle, quarantine)
         if args.watchlist:
-            _show(watchlist_presence(agent_hours(report.batch), read_agent_list(spark, args.watchlist)))
-        return report.audit
+            watched = read_agent_list(spark, args.watchlist)
+            report("watchlist", watchlist_presence(agent_hours(done.batch), watched), cycle.as_of_utc)
+        return done.audit
 
-    queues, first = queue_list(spark, args.queues), _settings(args)
     if args.hourly:
-        cycles.run_hourly(one_load, queues, first, _show).awaitTermination()
+        cycles.run_hourly(one_load, queues, first, partial(report, "audit")).awaitTermination()
     else:
         audit = cycles.run_cycles(one_load, queues, first, args.cycles or [first.as_of_utc])
-        _show(audit)
+        report("audit", audit)
         cycles.raise_on_failure(audit)
 
 
 def load_frames(args: Namespace) -> None:
     """Load saved query responses."""
-    spark = build_session()
+    spark, clock = build_session(), _settings(args)
     frames, queues = read_declared(spark, args.source, schemas.FRAMES), queue_list(spark, args.queues)
     quarantine = responses.response_quarantine(spark, args.quarantine)
-    _show(responses.load_frames(frames, _target(spark, args), queues, _settings(args), quarantine))
+    hold = responses.HoldGaps(args.acknowledge or ()) if args.hold_gaps else None
+    audit = responses.load_frames(frames, _target(spark, args), queues, clock, quarantine, hold)
+    _report(_reports(spark, args), "response_audit", audit, clock.as_of_utc)
 
 
 def stream(args: Namespace) -> None:
@@ -113,18 +117,21 @@ def stream(args: Namespace) -> None:
     agents = read_agent_list(spark, args.agents) if args.agents else None
     match args.job:
         case "load":
-            open_cycle = loads.open_cycle_table(spark, f"{args.state}/open_cycle")
-            job = loads.StreamLoad(_target(spark, args), open_cycle, queues, agents, args.zone, args.lookback_hours)
+            job = _stream_load(spark, args, queues, agents)
             running = job.start(rows, run)
             if args.finish:
                 running.awaitTermination()
                 job.finish()
         case "load-frames":
             quarantine = responses.response_quarantine(spark, args.quarantine)
-            running = loads.stream_load_frames(rows, run, _target(spark, args), quarantine, queues, args.zone)
+            target, reports = _target(spark, args), _reports(spark, args)
+            running = loads.stream_load_frames(rows, run, target, quarantine, reports, queues, args.zone)
         case "upsert":
-            table = loads.running_kpi_table(spark, args.target)
+            table = loads.RunningKpiTable(spark, args.target)
             running = loads.stream_upsert_kpis(rows, run, table, queues, args.zone)
+            if args.finish:
+                running.awaitTermination()
+                table.compact()
         case "closed-hours":
             running = windows.stream_hourly_kpis(rows, run, args.target, queues, args.zone, args.lookback_hours)
         case "wallboard":
@@ -142,39 +149,37 @@ def stream(args: Namespace) -> None:
 
 
 def land(args: Namespace) -> None:
-    """Validate raw source files and store them by date."""
+    """Validate the raw source files that are new, and store them by date and queue."""
     spark = build_session()
-    raw = read_declared(spark, args.source, schemas.INTERVAL_STATS)
-    quarantine = ingest.interval_quarantine(spark, args.quarantine)
-    ingest.land_interval_stats(raw, interval_table(spark, args.out), quarantine, delivery=args.source)
+    ingest.land_files(args.source, interval_table(spark, args.out), ingest.interval_quarantine(spark, args.quarantine))
 
 
 def extract(args: Namespace) -> None:
     """Copy each queue's pending rows from the telephony database into files."""
     spark = build_session()
-    stored, queues = _target(spark, args).scan(), queue_list(spark, args.queues)
+    stored, queues = _target(spark, args), queue_list(spark, args.queues)
     ingest.extract_intervals(_source(spark, args), stored, queues, interval_table(spark, args.out), _settings(args))
 
 
 def import_table(args: Namespace) -> None:
-    """Start a KPI table from existing Parquet rows."""
-    spark = build_session()
-    rows = read_declared(spark, args.source, schemas.KPI_TABLE)
-    kpi_table(spark, args.target).append(rows, BatchId(f"import:{args.source}"), regroup=False)
+    """Start a KPI table from existing Parquet files; a rerun adds only files that are new."""
+    ingest.import_files(args.source, kpi_table(build_session(), args.target))
 
 
 def upsert(args: Namespace) -> None:
     """Merge the look-back range into the table, correcting incomplete hours."""
-    spark = build_session()
-    stats, queues = scan_interval_stats(spark, args.source), queue_list(spark, args.queues)
-    _show(upkeep.upsert_recent_hours(stats, kpi_table(spark, args.target), queues, _settings(args)))
+    spark, clock = build_session(), _settings(args)
+    stats, queues = open_interval_stats(spark, args.source), queue_list(spark, args.queues)
+    changes = upkeep.upsert_recent_hours(stats, kpi_table(spark, args.target), queues, clock)
+    _report(_reports(spark, args), "upserts", changes, clock.as_of_utc)
 
 
 def restate(args: Namespace) -> None:
     """Recompute a range of days and replace them in the table."""
-    spark = build_session()
-    stats, queues = scan_interval_stats(spark, args.source), queue_list(spark, args.queues)
-    _show(upkeep.restate_date_range(stats, kpi_table(spark, args.target), queues, *args.days, _settings(args)))
+    spark, clock = build_session(), _settings(args)
+    stats, queues = open_interval_stats(spark, args.source), queue_list(spark, args.queues)
+    changes = upkeep.restate_date_range(stats, kpi_table(spark, args.target), queues, *args.days, clock)
+    _report(_reports(spark, args), "restatements", changes, clock.as_of_utc)
 
 
 def compact(args: Namespace) -> None:
@@ -198,7 +203,7 @@ def _settings(args: Namespace, default_clock: datetime | None = None) -> LoadSet
 
 def _source(spark: SparkSession, args: Namespace) -> loading.IntervalSource:
     if not args.source_url:
-        return scan_interval_stats(spark, args.source)
+        return open_interval_stats(spark, args.source)
     database = Database(args.source_url, args.source_user, os.environ.get(SOURCE_PASSWORD_VARIABLE))
     return DatabaseIntervals(database, args.source, TELEPHONY_COLUMNS if args.telephony_names else {})
 
@@ -211,5 +216,28 @@ def _target(spark: SparkSession, args: Namespace) -> loading.KpiTarget:
     return DatabaseKpiTable(spark, database, args.target)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+def _stream_load(spark: SparkSession, args: Namespace, queues: DataFrame, agents: DataFrame) -> cycle_load.StreamLoad:
+    return cycle_load.StreamLoad(
+        _target(spark, args),
+        cycle_load.open_cycle_table(spark, f"{args.state}/open_cycle"),
+        queues,
+        agents,
+        args.zone,
+        args.lookback_hours,
+        cycle_load.CycleClock(grace=timedelta(minutes=args.grace_minutes)),
+        cycle_load.cycle_log_table(spark, f"{args.state}/cycle_log"),
+        loading.rejected_kpi_table(spark, args.quarantine) if args.quarantine else None,
+    )
+
+
+def _reports(spark: SparkSession, args: Namespace) -> RunReports:
+    if args.reports:
+        return RunReports(spark, args.reports)
+    return RunReports(spark, new_run_folder(spark, "reports") if args.target_url else f"{args.target}/_reports")
+
+
+def _report(reports: RunReports, name: str, rows: DataFrame, cycle_utc: datetime | None = None) -> None:
+    """Store a report whole, and show its first rows."""
+    reports.add(name, rows, cycle_utc)
+    print(f"{name} (all rows are in {reports.folder}/{name}):")
+    rows.show(truncate=False)

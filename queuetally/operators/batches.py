@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from queuetally.functions.text import is_present
 from queuetally.functions.times import time_literal
+from queuetally.operators.limits import NO_LIMITS, Limits, broken_limit
 from queuetally.schemas import KPI_KEY, KPI_ROWS
 
 # The values of the ``outcome`` column.
@@ -55,12 +56,25 @@ def dedup_batch(rows: DataFrame, order: Sequence[str], key: Sequence[str] = KPI_
     return firsts.select(*key, "_first.*").select(*rows.columns)
 
 
-def classify_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` and ``outcome`` to a batch with distinct keys, in a single join."""
-    # Keys compress so well that the planner would take millions of them for a side small enough to broadcast.
-    stored_keys = _distinct_keys(stored, KPI_KEY).withColumn("_stored", F.lit(True)).hint("merge")
-    outcome = F.when(F.isnotnull("reject_reason"), REJECTED).when(F.col("_stored"), DUPLICATE).otherwise(INSERTED)
-    return mark_rejected_rows(batch).join(stored_keys, KPI_KEY, "left").withColumn("outcome", outcome).drop("_stored")
+def with_stored_flag(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``is_stored``, which is true where the row's key is stored and null elsewhere."""
+    return batch.join(_distinct_keys(stored, KPI_KEY).withColumn("is_stored", F.lit(True)), KPI_KEY, "left")
+
+
+def classify_batch(batch: DataFrame, stored: DataFrame, limits: Limits = NO_LIMITS) -> DataFrame:
+    """Add ``reject_reason``, ``bad_column`` and ``outcome`` to a batch with distinct keys, in a single join.
+
+    The target's ``limits`` bind only new rows: a stored key is a duplicate whatever its values.
+    """
+    broken = F.when(F.expr("reject_reason IS NULL AND is_stored IS NULL"), broken_limit(limits))
+    outcome = F.when(F.isnotnull("reject_reason"), REJECTED).when(F.col("is_stored"), DUPLICATE).otherwise(INSERTED)
+    return (
+        with_stored_flag(mark_rejected_rows(batch), stored)
+        .withColumn("broken", broken)
+        .withColumn("reject_reason", F.coalesce("reject_reason", "broken.reason"))
+        .withColumns({"bad_column": F.col("broken.bad_column"), "outcome": outcome})
+        .drop("is_stored", "broken")
+    )
 
 
 def stamp_load_time(kpis: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -85,4 +99,5 @@ def load_audit(classified: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def _distinct_keys(stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Copies of a key collapse before the shuffle, which the join then reuses."""
-    return stored.select(*key).distinct()
+    # Keys compress so well that the planner would take millions of them for a side small enough to broadcast.
+    return stored.select(*key).distinct().hint("merge")

@@ -1,9 +1,10 @@
 """Row filters, written so that they reach the Parquet scan or the database wherever they can."""
 
-import operator
 from collections import defaultdict
-from datetime import datetime
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime, time
+from itertools import groupby
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,26 @@ from queuetally.schemas import BY_UTC_START, TimeAxis
 # Both breakdown keys hold this literal on the row that sums up an interval's detail rows.
 SUMMARY_MARK = "*"
 
-# Queue lists within these sizes become literal predicates; longer ones are joined.
-MAX_LITERAL_QUEUES = 1000
-MAX_LITERAL_RANGES = 40
+
+class Span(NamedTuple):
+    """Times from ``first`` to ``last``, both inclusive, in some ``queues``. ``None`` sets no limit."""
+
+    first: datetime | None = None
+    last: datetime | None = None
+    queues: Sequence[str] | None = None
+
+
+class SpanReader(Protocol):
+    """A table that reads less if it is told beforehand which rows are wanted."""
+
+    def scan(self, spans: Sequence[Span] = ...) -> DataFrame:
+        """All rows within ``spans``, and perhaps others."""
+
+    def last_days(self, queues: Sequence[str]) -> dict[str, date]:
+        """For those queues of which it is known without a read, a day after which they have no rows."""
+
+
+Readable = DataFrame | SpanReader
 
 
 def is_summary_row() -> Column:
@@ -40,19 +58,20 @@ def usable_rows(stats: DataFrame) -> DataFrame:
 
 
 def filter_time_range(
-    rows: DataFrame, first: datetime, last: datetime | None, axis: TimeAxis = BY_UTC_START
+    rows: Readable, first: datetime, last: datetime | None, axis: TimeAxis = BY_UTC_START
 ) -> DataFrame:
     """Keep the rows from ``first`` to ``last``, both inclusive; without ``last``, all from ``first`` on."""
-    return rows.where(_between(rows, axis, first, last))
+    return filter_spans(rows, [Span(first, last)], axis)
+
+
+def queue_names(queues: DataFrame) -> list[str]:
+    """The listed queues. They are configuration, so they can be spelled out in predicates."""
+    return [row.queue for row in queues.select("queue").collect()]
 
 
 def filter_queues(rows: DataFrame, queues: DataFrame) -> DataFrame:
     """Keep the rows of the listed queues."""
-    names = queues.select("queue")
-    listed = names.take(MAX_LITERAL_QUEUES + 1)
-    if len(listed) > MAX_LITERAL_QUEUES:
-        return rows.join(names, "queue", "left_semi").select(*rows.columns)
-    return rows.where(_queue_in([row.queue for row in listed]))
+    return rows.where(F.col("queue").isin(queue_names(queues)))
 
 
 def filter_agent_allowlist(rows: DataFrame, agents: DataFrame) -> DataFrame:
@@ -60,32 +79,46 @@ def filter_agent_allowlist(rows: DataFrame, agents: DataFrame) -> DataFrame:
     return rows.join(agents.select("agent"), "agent", "left_semi").select(*rows.columns)
 
 
-def filter_queue_ranges(rows: DataFrame, bounds: DataFrame, axis: TimeAxis) -> DataFrame:
-    """Keep each queue's rows within its own inclusive range; ``bounds`` is (queue, first, last).
+def filter_queue_ranges(rows: Readable, bounds: DataFrame, axis: TimeAxis) -> DataFrame:
+    """Keep each queue's rows within its own inclusive range; ``bounds`` is (queue, first, last)."""
+    return filter_spans(rows, spans_of(bounds.collect()), axis)
+
+
+def filter_days_of(rows: Readable, others: DataFrame, axis: TimeAxis) -> DataFrame:
+    """Keep the rows of the days on which ``others`` has any. A stray time adds its own day and no more."""
+    days = sorted(row[0].toordinal() for row in others.select(F.to_date(axis.time)).dropna().distinct().collect())
+    spans = []
+    for _, run in groupby(enumerate(days), lambda numbered: numbered[1] - numbered[0]):
+        own = [date.fromordinal(day) for _, day in run]
+        spans.append(Span(datetime.combine(own[0], time.min), datetime.combine(own[-1], time.max)))
+    return filter_spans(rows, spans, axis)
 
-    Most queues share a few ranges. Spelled out as a predicate, they let the scan skip old files and
-    row groups even while one queue is reading its whole history.
-    """
-    bounds = bounds.toDF("range_queue", "range_first", "range_last")
-    listed = bounds.take(MAX_LITERAL_QUEUES + 1)
+
+def spans_of(bounds: Iterable[tuple[str, datetime, datetime | None]]) -> list[Span]:
+    """One span for each distinct range in (queue, first, last); most queues share a few."""
     queues_by_range = defaultdict(list)
-    for queue, first, last in listed:
+    for queue, first, last in bounds:
         queues_by_range[first, last].append(queue)
-    if len(listed) <= MAX_LITERAL_QUEUES and len(queues_by_range) <= MAX_LITERAL_RANGES:
-        tests = [_between(rows, axis, *span) & _queue_in(names) for span, names in sorted(queues_by_range.items())]
-        return rows.where(reduce(operator.or_, tests, F.lit(False)))
-    overall = filter_time_range(rows, *bounds.agg(F.min("range_first"), F.max("range_last")).first(), axis)
-    in_range = F.expr(f"queue = range_queue AND {axis.time} >= range_first AND {axis.time} <= range_last")
-    return overall.join(bounds, in_range, "left_semi")
+    return [Span(*limits, queues) for limits, queues in sorted(queues_by_range.items())]
+
+
+def filter_spans(rows: Readable, spans: Sequence[Span], axis: TimeAxis) -> DataFrame:
+    """Keep the rows within any span, as a literal predicate that lets the scan skip files and row groups."""
+    rows = rows if isinstance(rows, DataFrame) else rows.scan(spans)
+    has_days = axis.day in rows.columns
 
+    def within(span: Span) -> Column:
+        limits = {relation: limit for relation, limit in ((">=", span.first), ("<=", span.last)) if limit}
+        tests = [f"{axis.time} {relation} TIMESTAMP_NTZ '{limit}'" for relation, limit in limits.items()]
+        tests += [f"{axis.day} {relation} DATE '{limit.date()}'" for relation, limit in limits.items() if has_days]
+        in_time = F.expr(" AND ".join(tests) or "true")
+        return in_time if span.queues is None else in_time & F.col("queue").isin(list(span.queues))
 
-def _queue_in(names: list[str]) -> Column:
-    return F.expr("queue").isin(names)
+    return rows.where(any_of([within(span) for span in spans]))
 
 
-def _between(rows: DataFrame, axis: TimeAxis, first: datetime, last: datetime | None) -> Column:
-    limits = {">=": first, "<=": last} if last else {">=": first}
-    tests = [f"{axis.time} {relation} TIMESTAMP_NTZ '{limit}'" for relation, limit in limits.items()]
-    if axis.day in rows.columns:
-        tests += [f"{axis.day} {relation} DATE '{limit.date()}'" for relation, limit in limits.items()]
-    return F.expr(" AND ".join(tests))
+def any_of(tests: Sequence[Column]) -> Column:
+    """The tests joined by OR as a balanced tree, so that a long list does not exhaust the planner's stack."""
+    if len(tests) < 2:
+        return tests[0] if tests else F.lit(False)
+    return any_of(tests[: len(tests) // 2]) | any_of(tests[len(tests) // 2 :])

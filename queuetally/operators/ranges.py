@@ -1,12 +1,12 @@
 """Where each queue resumes. The KPI table is the only record of progress, so it cannot go stale."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuetally.functions.times import HOUR_S, duration, local_to_utc, subtract_lookback, time_literal, utc_to_local
-from queuetally.operators.filters import filter_queue_ranges, filter_queues, filter_time_range
+from queuetally.operators.filters import Readable, Span, filter_queue_ranges, filter_spans, queue_names, spans_of
 from queuetally.schemas import BY_LOCAL_HOUR, BY_UTC_START
 from queuetally.settings import LoadSettings
 from queuetally.workspace import pin
@@ -20,20 +20,22 @@ def latest_hours(stored: DataFrame) -> DataFrame:
     return stored.groupBy("queue").agg(F.max("hour_local").alias("hwm_local"))
 
 
-def high_water_marks(stored: DataFrame, queues: DataFrame, now_local: datetime) -> DataFrame:
+def high_water_marks(stored: Readable, queues: DataFrame, now_local: datetime) -> DataFrame:
     """``queues`` with ``hwm_local``, which is null for a queue never loaded.
 
-    The last few days settle nearly every queue. Older history is searched only for the rest, so an
-    hourly load does not read years of it.
+    The last few days, or the last day that the table knows of, settle nearly every queue. Older history
+    is searched only for the rest, so an hourly load does not read years of it.
     """
-    recent_rows = filter_time_range(stored, now_local - _RECENT, None, BY_LOCAL_HOUR)
-    recent = pin(queues.join(latest_hours(recent_rows), "queue", "left"))
+    names, recently = queue_names(queues), (now_local - _RECENT).date()
+    last_days = {} if isinstance(stored, DataFrame) else stored.last_days(names)
+    bounds = [(name, datetime.combine(last_days.get(name, recently), time.min), None) for name in names]
+    recent = pin(queues.join(latest_hours(filter_spans(stored, spans_of(bounds), BY_LOCAL_HOUR)), "queue", "left"))
     idle = recent.where("hwm_local IS NULL").drop("hwm_local")
-    older = idle.join(latest_hours(filter_queues(stored, idle)), "queue", "left")
-    return pin(recent.where("hwm_local IS NOT NULL").unionByName(older))
+    older = latest_hours(filter_spans(stored, [Span(queues=queue_names(idle))], BY_LOCAL_HOUR))
+    return pin(recent.where("hwm_local IS NOT NULL").unionByName(idle.join(older, "queue", "left")))
 
 
-def load_ranges(stored: DataFrame, queues: DataFrame, settings: LoadSettings) -> DataFrame:
+def load_ranges(stored: Readable, queues: DataFrame, settings: LoadSettings) -> DataFrame:
     """Each queue's ``start_utc`` and ``end_utc``: from its mark less the look-back, up to the clock.
 
     A queue never loaded starts at the start date. The look-back may reach before that date.
@@ -50,6 +52,12 @@ def load_ranges(stored: DataFrame, queues: DataFrame, settings: LoadSettings) ->
     )
 
 
+def history_ranges(queues: DataFrame, settings: LoadSettings) -> DataFrame:
+    """Ranges from the start date to the clock for all queues, wherever their marks are."""
+    ends = {"start_utc": time_literal(settings.start_utc), "end_utc": time_literal(settings.end_utc)}
+    return pin(queues).withColumns(ends | {"backfilled": F.lit(True)})
+
+
 def backfill_ranges(ranges: DataFrame, triggered: DataFrame, settings: LoadSettings) -> DataFrame:
     """``ranges`` with the queues in ``triggered`` reset to the start date and marked ``backfilled``."""
     flags = triggered.selectExpr("queue", "true AS triggered").distinct()
@@ -60,12 +68,12 @@ def backfill_ranges(ranges: DataFrame, triggered: DataFrame, settings: LoadSetti
     return pin(ranges.join(flags, "queue", "left").withColumns(changes).drop("triggered"))
 
 
-def apply_load_ranges(stats: DataFrame, ranges: DataFrame) -> DataFrame:
+def apply_load_ranges(stats: Readable, ranges: DataFrame) -> DataFrame:
     """Keep the source rows that start within their own queue's range, both ends inclusive."""
     return filter_queue_ranges(stats, ranges.select("queue", "start_utc", "end_utc"), BY_UTC_START)
 
 
-def stored_near_ranges(stored: DataFrame, ranges: DataFrame, zone: str) -> DataFrame:
+def stored_near_ranges(stored: Readable, ranges: DataFrame, zone: str) -> DataFrame:
     """The stored rows whose keys a load over ``ranges`` could produce again.
 
     The margin covers a range that starts in mid-hour and a change of clocks at either end.
@@ -73,10 +81,3 @@ def stored_near_ranges(stored: DataFrame, ranges: DataFrame, zone: str) -> DataF
     margin = duration(2 * HOUR_S)
     bounds = ranges.select("queue", utc_to_local("start_utc", zone) - margin, utc_to_local("end_utc", zone) + margin)
     return filter_queue_ranges(stored, bounds, BY_LOCAL_HOUR)
-
-
-def stored_within_lookback(stored: DataFrame, marks: DataFrame, lookback_hours: int) -> DataFrame:
-    """The stored rows from each queue's mark back to the edge of its look-back."""
-    loaded = marks.where("hwm_local IS NOT NULL")
-    bounds = loaded.select("queue", subtract_lookback("hwm_local", lookback_hours), "hwm_local")
-    return filter_queue_ranges(stored, bounds, BY_LOCAL_HOUR)

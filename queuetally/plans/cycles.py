@@ -1,19 +1,22 @@
 """Running a load again and again. All state is in the table and the registry, so a restart resumes."""
 
 import logging
+import re
 from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import reduce
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from queuetally.functions.times import time_literal
 from queuetally.operators.batches import AUDIT_COUNTS
 from queuetally.settings import LoadSettings, utc_now
+from queuetally.streaming.runs import ticks
 from queuetally.workspace import new_run_folder, pin
 
 log = logging.getLogger(__name__)
@@ -21,6 +24,9 @@ log = logging.getLogger(__name__)
 # One load of the given queues under the given settings; it returns the audit.
 Load = Callable[[DataFrame, LoadSettings], DataFrame]
 
+# The SQLSTATE classes that one queue's rows can cause: bad data, a broken constraint, a damaged file.
+_DATA_ERROR_STATES = ("22", "23", "KD001")
+
 
 class QueueLoadError(RuntimeError):
     """At least one queue could not be loaded; the others were."""
@@ -34,8 +40,9 @@ def arrived_by(stats: DataFrame, clock_utc: datetime) -> DataFrame:
 def run_cycle(load: Load, queues: DataFrame, settings: LoadSettings) -> DataFrame:
     """Load all queues and return the audit with ``cycle_utc`` and ``error``.
 
-    A queue that fails gets the status ``error`` and the others proceed. To find it, a failed load
-    is repeated on each half of its queues, in order. That is safe because no key is stored twice.
+    A queue that fails gets the status ``error`` and the others proceed. To find it, a load that
+    fails on its data is repeated on each half of its queues, in order. That is safe because no key is
+    stored twice. Any other failure, such as an outage, is reported for all queues after one attempt.
     """
     return _load_what_works(load, queues, settings).select(time_literal(settings.as_of_utc).alias("cycle_utc"), "*")
 
@@ -64,9 +71,9 @@ def run_hourly(
             log.exception("Cycle %d failed", number)
 
     spark = queues.sparkSession
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return (
-        ticks.writeStream.foreachBatch(cycle)
+        ticks(spark)
+        .writeStream.foreachBatch(cycle)
         .option("checkpointLocation", new_run_folder(spark, "hourly-trigger"))
         .trigger(processingTime="1 hour")
         .start()
@@ -85,12 +92,21 @@ def _load_what_works(load: Load, queues: DataFrame, settings: LoadSettings) -> D
         return load(queues, settings).withColumn("error", F.expr("string(NULL)"))
     except (PySparkException, Py4JJavaError) as error:
         reason = str(error.java_exception if isinstance(error, Py4JJavaError) else error).splitlines()[0]
+        blames_data = _sql_state(queues.sparkSession, error).startswith(_DATA_ERROR_STATES)
     n_queues = queues.count()
     log.warning("A load of %d queue(s) failed: %s", n_queues, reason)
-    if n_queues <= 1:
+    if n_queues <= 1 or not blames_data:
         counts = (f"0L AS {name}" for name in AUDIT_COUNTS)
         failed = queues.selectExpr("queue", "'error' AS status", "false AS backfilled", *counts)
         return failed.withColumn("error", F.lit(reason))
     ordered = queues.orderBy("queue_ord")
     earlier = _load_what_works(load, pin(ordered.limit(n_queues // 2)), settings)
     return earlier.unionByName(_load_what_works(load, pin(ordered.offset(n_queues // 2)), settings))
+
+
+def _sql_state(spark: SparkSession, error: PySparkException | Py4JJavaError) -> str:
+    """The SQLSTATE of a database's error, or of the innermost of Spark's; empty if there is none."""
+    cause = getattr(error, "java_exception", None)
+    if cause is not None and is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+        return cause.getSQLState() or ""
+    return "".join(re.findall(r"SQLSTATE: (\w{5})", str(error))[-1:])

@@ -8,28 +8,31 @@ Planning is separate from writing, so a load can be previewed without changing a
 """
 
 import logging
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queuetally import schemas
 from queuetally.functions.text import is_present
+from queuetally.functions.times import time_literal
 from queuetally.operators.agents import detect_new_agents, extend_registry, first_sighting, flag_alerts
-from queuetally.operators.batches import (
-    DUPLICATE,
-    INSERTED,
-    REJECTED,
-    classify_batch,
-    load_audit,
-    stamp_load_time,
-    unseen_rows,
+from queuetally.operators.batches import DUPLICATE, INSERTED, REJECTED, classify_batch, load_audit, unseen_rows
+from queuetally.operators.filters import Readable, SpanReader, filter_agent_allowlist, filter_summary_rows
+from queuetally.operators.limits import NO_LIMITS, Limits
+from queuetally.operators.ranges import (
+    apply_load_ranges,
+    backfill_ranges,
+    history_ranges,
+    load_ranges,
+    stored_near_ranges,
 )
-from queuetally.operators.filters import filter_agent_allowlist, filter_summary_rows
-from queuetally.operators.ranges import apply_load_ranges, backfill_ranges, load_ranges, stored_near_ranges
 from queuetally.operators.rollup import hourly_agent_kpis, hourly_rollup, to_kpis
 from queuetally.settings import BackfillScope, LoadSettings
 from queuetally.sources.registry import AgentRegistry
+from queuetally.sources.run_reports import RunReports
 from queuetally.sources.tables import ParquetTable
 from queuetally.sources.telephony import DatabaseIntervals
 from queuetally.workspace import materialize, pin
@@ -37,18 +40,20 @@ from queuetally.workspace import materialize, pin
 log = logging.getLogger(__name__)
 
 # Where a load reads its source rows.
-IntervalSource = DataFrame | DatabaseIntervals
+IntervalSource = Readable | DatabaseIntervals
 
 
-class KpiTarget(Protocol):
+class KpiTarget(SpanReader, Protocol):
     """Where a load stores its rows: a ``kpi_table`` or a ``DatabaseKpiTable``."""
 
-    def scan(self) -> DataFrame:
-        """The stored rows."""
+    limits: Limits
 
     def append(self, rows: DataFrame) -> None:
         """Store more rows, each queue whole or not at all."""
 
+    def appending(self, rows: DataFrame, is_new: Column) -> AbstractContextManager[DataFrame]:
+        """Fix ``rows`` for use in a block, and ``append`` the new ones if it ends without an error."""
+
 
 @dataclass(frozen=True)
 class DiscoveryPlan:
@@ -77,6 +82,10 @@ class LoadReport:
     batch: DataFrame
     audit: DataFrame
 
+    def add_to(self, reports: RunReports, settings: LoadSettings) -> None:
+        """Keep the audit."""
+        reports.add("audit", self.audit, settings.as_of_utc)
+
 
 @dataclass(frozen=True)
 class DiscoveryReport(LoadReport):
@@ -90,10 +99,21 @@ class DiscoveryReport(LoadReport):
     plan: DiscoveryPlan
     alerts: DataFrame
 
+    @property
+    def new_agents(self) -> DataFrame:
+        """One row per queue and agent who is alerted on there."""
+        return self.alerts.where("alerted").select("queue", "agent")
+
+    def add_to(self, reports: RunReports, settings: LoadSettings) -> None:
+        """Keep the audit and the new agents."""
+        super().add_to(reports, settings)
+        reports.add("new_agents", self.new_agents, settings.as_of_utc)
+
 
 def rejected_kpi_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The quarantine of a load: rolled-up rows that could not be stored, with the reason."""
-    return ParquetTable(spark, path, schemas.extended(schemas.KPI_ROWS, reject_reason=schemas.TEXT))
+    """The quarantine of a load: rolled-up rows that could not be stored, with the reason and the column at fault."""
+    schema = schemas.extended(schemas.KPI_TABLE, reject_reason=schemas.TEXT, bad_column=schemas.TEXT)
+    return ParquetTable(spark, path, schema)
 
 
 def read_batch(stats: IntervalSource, ranges: DataFrame, zone: str) -> DataFrame:
@@ -106,14 +126,16 @@ def read_history(stats: DataFrame, queues: DataFrame, settings: LoadSettings) ->
     return hourly_agent_kpis(stats, queues, settings.start_utc, settings.end_utc, settings.zone)
 
 
-def preview_batch(batch: DataFrame, stored: DataFrame, ranges: DataFrame, zone: str) -> DataFrame:
+def preview_batch(
+    batch: DataFrame, stored: Readable, ranges: DataFrame, zone: str, limits: Limits = NO_LIMITS
+) -> DataFrame:
     """A batch with each row's ``outcome``, reading only the part of the table that it can overlap."""
-    return classify_batch(batch, stored_near_ranges(stored, ranges, zone))
+    return classify_batch(batch, stored_near_ranges(stored, ranges, zone), limits)
 
 
 def plan_discovery(
     stats: IntervalSource,
-    stored: DataFrame,
+    stored: Readable,
     queues: DataFrame,
     known: DataFrame,
     settings: LoadSettings,
@@ -127,7 +149,7 @@ def plan_discovery(
     seen = _summary_rows(stats, probe_ranges).where(is_present("agent")).select("queue", "agent")
     if pending is not None:
         seen = seen.unionByName(pending)
-    sightings = pin(first_sighting(detect_new_agents(seen.distinct(), known), probe_ranges))
+    sightings = materialize(first_sighting(detect_new_agents(seen.distinct(), known), probe_ranges))
     everywhere = settings.backfill_scope == BackfillScope.ALL_QUEUES
     triggered = sightings if everywhere else sightings.where("triggers_backfill")
     return DiscoveryPlan(probe_ranges, sightings, backfill_ranges(probe_ranges, triggered, settings))
@@ -142,11 +164,18 @@ def load_allowlist(
     quarantine: ParquetTable | None = None,
 ) -> LoadReport:
     """Append the listed agents' new hours. A rerun stores no key again."""
-    stored = target.scan()
-    ranges = load_ranges(stored, queues, settings)
+    ranges = load_ranges(target, queues, settings)
     batch = filter_agent_allowlist(read_batch(stats, ranges, settings.zone), agents)
-    classified = _settle(preview_batch(batch, stored, ranges, settings.zone))
-    return LoadReport(classified, _store(classified, ranges, target, quarantine, settings))
+    return _store(batch, ranges, target, quarantine, settings)
+
+
+def load_history(
+    stats: IntervalSource, target: KpiTarget, queues: DataFrame, settings: LoadSettings, quarantine: ParquetTable
+) -> LoadReport:
+    """Append every agent's missing hours from the start date on, however far behind the look-back they lie."""
+    ranges = history_ranges(queues, settings)
+    batch = read_batch(stats, ranges, settings.zone).where(is_present("agent"))
+    return _store(batch, ranges, target, quarantine, settings)
 
 
 def load_discovery(
@@ -162,17 +191,16 @@ def load_discovery(
     New agents are noted as pending before the data is written and registered only after it. So
     wherever a run dies, the next one plans the same backfills and ends with the same registry.
     """
-    stored, known, pending = target.scan(), registry.read(), registry.pending()
-    plan = plan_discovery(stats, stored, queues, known, settings, pending.read())
-    batch = read_batch(stats, plan.ranges, settings.zone)
-    classified = _settle(preview_batch(batch, stored, plan.ranges, settings.zone))
+    known, pending = registry.read(), registry.pending()
+    plan = plan_discovery(stats, target, queues, known, settings, pending.read())
     found_new_agents = not plan.sightings.isEmpty()
     if found_new_agents:
         pending.append(plan.sightings)
-    audit = _store(classified, plan.ranges, target, quarantine, settings)
+    stored = _store(read_batch(stats, plan.ranges, settings.zone), plan.ranges, target, quarantine, settings)
     if found_new_agents:
         registry.save(extend_registry(known, plan.sightings))
-    return DiscoveryReport(classified, audit, plan, flag_alerts(classified, known, plan.sightings, plan.ranges))
+    alerts = flag_alerts(stored.batch, known, plan.sightings, plan.ranges)
+    return DiscoveryReport(stored.batch, stored.audit, plan, alerts)
 
 
 def _summary_rows(stats: IntervalSource, ranges: DataFrame) -> DataFrame:
@@ -181,26 +209,21 @@ def _summary_rows(stats: IntervalSource, ranges: DataFrame) -> DataFrame:
     return apply_load_ranges(filter_summary_rows(stats), ranges)
 
 
-def _settle(classified: DataFrame) -> DataFrame:
-    """Fix the outcomes before anything is stored. A backfill is mostly duplicates, whose KPIs are not kept."""
-    kpis = f"if(outcome = '{DUPLICATE}', NULL, struct({', '.join(schemas.KPI_NAMES)})) AS kpis"
-    labels = [*schemas.KPI_KEY, "outcome", "reject_reason"]
-    return materialize(classified.selectExpr(*labels, kpis)).select(*labels, "kpis.*")
-
-
 def _store(
-    classified: DataFrame,
-    ranges: DataFrame,
-    target: KpiTarget,
-    quarantine: ParquetTable | None,
-    settings: LoadSettings,
-) -> DataFrame:
-    audit = pin(load_audit(classified, ranges))
-    if quarantine is not None and not audit.where("rejected > 0").isEmpty():
-        rejected = classified.where(f"outcome = '{REJECTED}'")
-        quarantine.append(unseen_rows(rejected, quarantine.read(), schemas.KPI_KEY))
+    batch: DataFrame, ranges: DataFrame, target: KpiTarget, quarantine: ParquetTable | None, settings: LoadSettings
+) -> LoadReport:
+    """Write the batch once, then audit what was written and quarantine its rejects before the new rows count."""
+    classified = preview_batch(batch, target, ranges, settings.zone, target.limits)
+    # A backfill is mostly duplicates, whose KPIs are not kept.
+    kpis = f"if(outcome = '{DUPLICATE}', NULL, struct({', '.join(schemas.KPI_NAMES)})) AS kpis"
+    labels = ["outcome", "reject_reason", "bad_column"]
+    stamp = time_literal(settings.loaded_at).alias("loaded_at")
+    rows = classified.selectExpr(*schemas.KPI_KEY, *labels, kpis).select(*schemas.KPI_KEY, "kpis.*", stamp, *labels)
+    with target.appending(rows, F.col("outcome") == INSERTED) as written:
+        audit = pin(load_audit(written, ranges))
+        if quarantine is not None and not audit.where("rejected > 0").isEmpty():
+            rejected = written.where(F.col("outcome") == REJECTED)
+            quarantine.append(unseen_rows(rejected, quarantine.read(), schemas.KPI_KEY))
     if audit.where("inserted > 0").isEmpty():
         log.info("Nothing new to store as of %s UTC", settings.as_of_utc)
-    else:
-        target.append(stamp_load_time(classified.where(f"outcome = '{INSERTED}'"), settings.loaded_at))
-    return audit
+    return LoadReport(written, audit)

@@ -10,17 +10,27 @@ from queuetally.functions.times import format_bound, time_literal
 from queuetally.operators import agents, frames, ranges, rollup
 from queuetally.operators.batches import load_audit, stamp_load_time
 from queuetally.operators.filters import filter_summary_rows
+from queuetally.operators.limits import ColumnLimit, Limits, decimal_bounds, integer_bounds
 from queuetally.operators.ranking import with_position
 from queuetally.plans import cycles, ingest, loading, responses, upkeep
 from queuetally.plans.rehearsal import Rehearsal
-from queuetally.schemas import KPI_KEY, KPI_TABLE
+from queuetally.schemas import KPI_KEY, KPI_NAMES, KPI_ROWS, KPI_TABLE, TWO_PLACES
 from queuetally.settings import SNAPSHOT, BackfillScope, LoadSettings
 from queuetally.sources.dataset import Dataset
 from queuetally.sources.registry import AgentRegistry
 from queuetally.sources.report_files import read_report, write_report
-from queuetally.sources.tables import interval_table, kpi_table
 from queuetally.workspace import materialize
 
+# A typical narrow table: short ids, 32-bit counts, six-digit decimals, and no row without its calls.
+NARROW_COLUMNS = {
+    **dict.fromkeys(("agent", "queue"), ColumnLimit(max_length=50)),
+    **{
+        name: ColumnLimit(bounds=decimal_bounds(6, 2) if KPI_ROWS[name].dataType == TWO_PLACES else integer_bounds(32))
+        for name in KPI_NAMES
+    },
+    "received": ColumnLimit(bounds=integer_bounds(32), nullable=False),
+}
+
 
 def hourly_agent_kpis(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """The 21 KPIs per local hour, agent and configured queue, from the start date to the clock."""
@@ -59,9 +69,9 @@ def export_labelled_report(spark: SparkSession, data_dir: str, settings: LoadSet
 def land_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the source by date, quarantine keyless rows, and account for all rows per arrival day."""
     run = Rehearsal(spark, data_dir)
-    table = interval_table(spark, run.path("intervals"))
+    table = run.new_interval_table()
     quarantine = ingest.interval_quarantine(spark, run.path("quarantine"))
-    ingest.land_interval_stats(run.stats, table, quarantine, delivery=data_dir)
+    ingest.land_files(run.table_path("interval_stats"), table, quarantine)
     landed = table.read().withColumn("outcome", ingest.landing_outcome())
     return (
         landed.unionByName(quarantine.read().withColumnRenamed("reason", "outcome"))
@@ -97,7 +107,7 @@ def load_allowlist(spark: SparkSession, data_dir: str, settings: LoadSettings =
     """Run one incremental load of the listed agents; return the whole table."""
     run = Rehearsal(spark, data_dir)
     target = run.copy_kpi_table()
-    loading.load_allowlist(run.stats, target, run.queues, run.allowlist, settings)
+    loading.load_allowlist(run.stats, target, run.queues, run.allowlist, settings).add_to(run.reports, settings)
     return target.read()
 
 
@@ -106,7 +116,7 @@ def load_settled_hours(spark: SparkSession, data_dir: str, settings: LoadSetting
     run = Rehearsal(spark, data_dir)
     target = run.copy_kpi_table()
     waiting = replace(settings, settle_minutes=60) if settings.settle_minutes is None else settings
-    loading.load_allowlist(run.stats, target, run.queues, run.allowlist, waiting)
+    loading.load_allowlist(run.stats, target, run.queues, run.allowlist, waiting).add_to(run.reports, waiting)
     return run.appended_to(target)
 
 
@@ -114,16 +124,17 @@ def load_discovery(spark: SparkSession, data_dir: str, settings: LoadSettings =
     """Run one incremental load of all agents, with backfills for unknown ones; return the whole table."""
     run = Rehearsal(spark, data_dir)
     target, quarantine = run.copy_kpi_table(), loading.rejected_kpi_table(spark, run.path("quarantine"))
-    loading.load_discovery(run.stats, target, run.queues, run.copy_registry(), settings, quarantine)
+    report = loading.load_discovery(run.stats, target, run.queues, run.copy_registry(), settings, quarantine)
+    report.add_to(run.reports, settings)
     return target.read()
 
 
 def load_cold_start(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """Run the first load ever, with no table and no registry; summarize the table per day and queue."""
     run = Rehearsal(spark, data_dir)
-    target, quarantine = kpi_table(spark, run.path("kpis")), loading.rejected_kpi_table(spark, run.path("quarantine"))
+    target, quarantine = run.new_kpi_table(), loading.rejected_kpi_table(spark, run.path("quarantine"))
     registry = AgentRegistry(spark, run.path("registry"), run.allowlist)
-    loading.load_discovery(run.stats, target, run.queues, registry, settings, quarantine)
+    loading.load_discovery(run.stats, target, run.queues, registry, settings, quarantine).add_to(run.reports, settings)
     return (
         agents.with_registered_flag(target.scan(), run.allowlist)
         .groupBy("date_local", "queue")
@@ -139,6 +150,18 @@ def load_cold_start(spark: SparkSession, data_dir: str, settings: LoadSettings =
     )
 
 
+def load_with_column_limits(
+    spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT, limits: Limits = NARROW_COLUMNS
+) -> DataFrame:
+    """Load all history into a table with narrow columns; return the appended rows and those it would refuse."""
+    run = Rehearsal(spark, data_dir)
+    target, quarantine = run.copy_kpi_table(limits), loading.rejected_kpi_table(spark, run.path("quarantine"))
+    loading.load_history(run.stats, target, run.queues, settings, quarantine).add_to(run.reports, settings)
+    appended = run.appended_to(target).selectExpr(*KPI_ROWS.names, "'inserted' AS outcome")
+    why = ["'rejected' AS outcome", "bad_column", "reject_reason AS reason"]
+    return appended.unionByName(quarantine.read().selectExpr(*KPI_ROWS.names, *why), allowMissingColumns=True)
+
+
 def load_hourly_cycles(
     spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT, n_cycles: int = 4
 ) -> DataFrame:
@@ -149,10 +172,14 @@ def load_hourly_cycles(
 
     def load(queues: DataFrame, cycle: LoadSettings) -> DataFrame:
         stats = cycles.arrived_by(run.stats, cycle.as_of_utc)
-        return loading.load_discovery(stats, target, queues, registry, cycle, quarantine).audit
+        report = loading.load_discovery(stats, target, queues, registry, cycle, quarantine)
+        run.reports.add("new_agents", report.new_agents, cycle.as_of_utc)
+        return report.audit
 
     clocks = [settings.as_of_utc - timedelta(hours=back) for back in reversed(range(n_cycles))]
-    cycles.raise_on_failure(cycles.run_cycles(load, run.queues, settings, clocks))
+    audit = cycles.run_cycles(load, run.queues, settings, clocks)
+    run.reports.add("audit", audit)
+    cycles.raise_on_failure(audit)
     return run.appended_to(target)
 
 
@@ -163,6 +190,7 @@ def backfill_new_agents(spark: SparkSession, data_dir: str, settings: LoadSettin
     known_before = registry.read()
     everywhere = replace(settings, backfill_scope=BackfillScope.ALL_QUEUES)
     report = loading.load_discovery(run.stats, target, run.queues, registry, everywhere)
+    report.add_to(run.reports, settings)
     probe = loading.read_batch(run.stats, report.plan.probe_ranges, settings.zone)
     return (
         agents.with_registered_flag(run.appended_to(target), known_before)
@@ -233,31 +261,32 @@ def frame_restatements(spark: SparkSession, data_dir: str, settings: LoadSetting
 def frame_load_audit(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """Preview a load of the saved responses: per queue, what becomes of every response and row."""
     data = Dataset(spark, data_dir)
-    return responses.plan_response_load(data.frames, data.stored, data.queues, settings.zone).audit
+    return responses.plan_response_load(data.frames, data.stored, data.queues, settings).audit
 
 
 def load_frames(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """Load the saved responses, setting broken ones and bad rows aside; return the whole table."""
     run = Rehearsal(spark, data_dir)
     target, quarantine = run.copy_kpi_table(), responses.response_quarantine(spark, run.path("quarantine"))
-    responses.load_frames(run.frames, target, run.queues, settings, quarantine)
+    audit = responses.load_frames(run.frames, target, run.queues, settings, quarantine)
+    run.reports.add("response_audit", audit, settings.as_of_utc)
     return target.read()
 
 
 def load_frames_by_queue(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
-    """Load the saved responses of only those queues that have no broken one; return each queue's status."""
+    """Load the saved responses, holding a queue's rows beyond a gap that a broken one left; return each status."""
     run = Rehearsal(spark, data_dir)
     target, quarantine = run.copy_kpi_table(), responses.response_quarantine(spark, run.path("quarantine"))
-    audit = responses.load_frames(run.frames, target, run.queues, settings, quarantine, hold_failed_queues=True)
-    status = "CASE WHEN n_errors > 0 THEN 'error' WHEN total = 0 THEN 'empty' ELSE 'ok' END AS status"
-    return audit.selectExpr("queue", status, "total", "inserted", "duplicates", "rejected")
+    audit = responses.load_frames(run.frames, target, run.queues, settings, quarantine, responses.HoldGaps())
+    status = "CASE WHEN held_by IS NOT NULL THEN 'error' WHEN total = 0 THEN 'empty' ELSE 'ok' END AS status"
+    return audit.selectExpr("queue", status, "total", "inserted", "duplicates", "rejected", "held", "held_by")
 
 
 def upsert_recent_hours(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """Merge the look-back range into the table, correcting incomplete hours; return the whole table."""
     run = Rehearsal(spark, data_dir)
     target = run.copy_kpi_table()
-    upkeep.upsert_recent_hours(run.stats, target, run.queues, settings)
+    run.reports.add("upserts", upkeep.upsert_recent_hours(run.stats, target, run.queues, settings), settings.as_of_utc)
     return target.read()
 
 
@@ -271,14 +300,15 @@ def restate_date_range(
     """Recompute a range of days from the source and replace them; return the whole table."""
     run = Rehearsal(spark, data_dir)
     target = run.copy_kpi_table()
-    upkeep.restate_date_range(run.stats, target, run.queues, first_day, last_day, settings)
+    changes = upkeep.restate_date_range(run.stats, target, run.queues, first_day, last_day, settings)
+    run.reports.add("restatements", changes, settings.as_of_utc)
     return target.read()
 
 
 def compact_kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the table with one row per key; return the kept rows and how many copies each had."""
     run = Rehearsal(spark, data_dir)
-    target, quarantine = kpi_table(spark, run.path("kpis")), upkeep.compaction_quarantine(spark, run.path("quarantine"))
+    target, quarantine = run.new_kpi_table(), upkeep.compaction_quarantine(spark, run.path("quarantine"))
     upkeep.compact_kpi_table(run.stored, target, quarantine)
     dropped = quarantine.read().groupBy(*KPI_KEY).agg(F.sum("n_rows").alias("n_dropped"))
     kept = target.read().join(dropped, KPI_KEY, "left")

@@ -2,35 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from queuetally.operators.limits import NO_LIMITS, Limits
 from queuetally.sources.dataset import Dataset
 from queuetally.sources.published import Version
-from queuetally.sources.registry import AgentRegistry
-from queuetally.sources.tables import ParquetTable, kpi_table
+from queuetally.sources.registry import AgentRegistry, write_lines
+from queuetally.sources.run_reports import RunReports
+from queuetally.sources.tables import ParquetTable, interval_table, kpi_table
 from queuetally.workspace import new_run_folder
 
 
 class Rehearsal(Dataset):
-    """A data folder together with a new folder, under ``spark.checkpoint.dir``, for whatever a job writes."""
+    """A data folder together with a new folder, under ``spark.checkpoint.dir``, for whatever a job writes.
+
+    Its tables live for one job and are then read whole, so they have folders by day but none by queue.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         super().__init__(spark, data_dir)
         self.folder = new_run_folder(spark, "rehearsal")
+        self.reports = RunReports(spark, self.path("reports"))
         self._copied = Version()
 
     def path(self, name: str) -> str:
         """A path in this rehearsal's own folder."""
         return f"{self.folder}/{name}"
 
-    def copy_kpi_table(self) -> ParquetTable:
+    def new_kpi_table(self, limits: Limits = NO_LIMITS) -> ParquetTable:
+        """A KPI table that does not exist yet."""
+        return kpi_table(self.spark, self.path("kpis"), by_queue=False, limits=limits)
+
+    def new_interval_table(self) -> ParquetTable:
+        """A table of source rows that does not exist yet."""
+        return interval_table(self.spark, self.path("intervals"), by_queue=False)
+
+    def copy_kpi_table(self, limits: Limits = NO_LIMITS) -> ParquetTable:
         """A table that starts with the data folder's stored KPI rows."""
-        table = kpi_table(self.spark, self.path("kpis"))
+        table = self.new_kpi_table(limits)
         table.append(self.stored, regroup=False)
         self._copied = table.version()
         return table
 
     def copy_registry(self) -> AgentRegistry:
         """A registry with the data folder's raw lines, and its allow-list as the default."""
-        self.registry_lines.write.text(self.path("registry"))
+        write_lines(self.registry_lines, self.path("registry"), self.path("registry_draft"))
         return AgentRegistry(self.spark, self.path("registry"), self.allowlist)
 
     def appended_to(self, copy: ParquetTable) -> DataFrame:

@@ -1,13 +1,16 @@
 """Loading saved query responses into the KPI table."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuetally.operators.batches import dedup_batch, new_rows, split_rejected_rows, stamp_load_time, unseen_rows
-from queuetally.operators.filters import filter_queues, filter_time_range
+from queuetally.operators.filters import Readable, filter_days_of, filter_queues
 from queuetally.operators.frames import decode_responses
+from queuetally.operators.limits import NO_LIMITS, Limits, broken_limit
+from queuetally.operators.ranges import high_water_marks
 from queuetally.plans.loading import KpiTarget
 from queuetally.schemas import BY_LOCAL_HOUR, COUNT, KPI_ROWS, TEXT, struct_of
 from queuetally.settings import LoadSettings
@@ -32,29 +35,50 @@ class ResponsePlan:
     audit: DataFrame
 
 
+@dataclass(frozen=True)
+class HoldGaps:
+    """Keep a queue's resume point from passing the hours that a broken response may have had.
+
+    A broken response opens a gap after the latest hour that was stored or sent before it. The queue's rows of
+    later hours are held until a later response sends that hour again, or the broken one is ``acknowledged``.
+    """
+
+    acknowledged: Collection[int] = ()
+
+
 def response_quarantine(spark: SparkSession, path: str) -> ParquetTable:
     """Rejected rows with their raw cells, and failed responses (``pos`` is null) with their payload."""
     return ParquetTable(spark, path, _QUARANTINE)
 
 
 def plan_response_load(
-    frames: DataFrame, stored: DataFrame, queues: DataFrame, zone: str, hold_failed_queues: bool = False
+    frames: DataFrame,
+    stored: Readable,
+    queues: DataFrame,
+    settings: LoadSettings,
+    hold: HoldGaps | None = None,
+    limits: Limits = NO_LIMITS,
 ) -> ResponsePlan:
     """Decode the listed queues' responses and pick the earliest valid row of each key not yet stored.
 
-    A response that cannot be decoded loses only itself. With ``hold_failed_queues`` it holds back
-    its queue's other responses too, so that the queue's resume point cannot pass the lost hours.
+    A response that cannot be decoded, or a row beyond the target's ``limits``, loses only itself. With ``hold``,
+    the audit also has the ``held`` rows and the response that a queue is ``held_by``.
     """
-    decoded = materialize(decode_responses(filter_queues(frames, queues), zone))
-    failed = decoded.where("error_reason IS NOT NULL")
-    rows = decoded.where("pos IS NOT NULL")
-    if hold_failed_queues:
-        rows = rows.join(pin(failed.select("requested_queue").distinct()), "requested_queue", "left_anti")
-    valid, rejected = split_rejected_rows(rows)
-    candidates = valid.select("response_id", "pos", "requested_queue", *KPI_ROWS.names)
-    inserts = materialize(new_rows(dedup_batch(candidates, ["response_id", "pos"]), _stored_during(stored, valid)))
-    set_aside = failed.unionByName(rejected).withColumn("reason", F.coalesce("error_reason", "reject_reason"))
-    return ResponsePlan(inserts, set_aside.select(*_QUARANTINE.names), _audit(decoded, rows, inserts, queues))
+    decoded = _within_limits(materialize(decode_responses(filter_queues(frames, queues), settings.zone)), limits)
+    valid, rejected = split_rejected_rows(decoded.where("pos IS NOT NULL"))
+    outcomes = {}
+    if hold:
+        gaps = pin(_open_gaps(decoded, valid, high_water_marks(stored, queues, settings.loaded_at), hold))
+        beyond_gap = F.expr("requested_queue = gap_queue AND hour_local > gap_after")
+        valid, outcomes["held"] = valid.join(gaps, beyond_gap, "left_anti"), valid.join(gaps, beyond_gap, "left_semi")
+    firsts = dedup_batch(valid.select("response_id", "pos", "requested_queue", *KPI_ROWS.names), ["response_id", "pos"])
+    inserts = materialize(new_rows(firsts, filter_days_of(stored, valid, BY_LOCAL_HOUR)))
+    audit = _audit(decoded, queues, inserted=inserts, **outcomes)
+    if hold:
+        audit = audit.join(gaps.selectExpr("gap_queue AS queue", "held_by"), "queue", "left")
+    set_aside = decoded.where("error_reason IS NOT NULL").unionByName(rejected)
+    set_aside = set_aside.withColumn("reason", F.coalesce("error_reason", "reject_reason"))
+    return ResponsePlan(inserts, set_aside.select(*_QUARANTINE.names), audit)
 
 
 def load_frames(
@@ -63,10 +87,10 @@ def load_frames(
     queues: DataFrame,
     settings: LoadSettings,
     quarantine: ParquetTable,
-    hold_failed_queues: bool = False,
+    hold: HoldGaps | None = None,
 ) -> DataFrame:
     """Carry out ``plan_response_load`` and return its audit. Loading the same responses again adds nothing."""
-    plan = plan_response_load(frames, target.scan(), queues, settings.zone, hold_failed_queues)
+    plan = plan_response_load(frames, target, queues, settings, hold, target.limits)
     audit = pin(plan.audit)
     if not audit.where("n_errors + rejected > 0").isEmpty():
         quarantine.append(unseen_rows(plan.set_aside, quarantine.read(), ["response_id", "pos"]))
@@ -75,26 +99,49 @@ def load_frames(
     return audit
 
 
-def _stored_during(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    first, last = rows.agg(F.min("hour_local"), F.max("hour_local")).first()
-    return stored.limit(0) if first is None else filter_time_range(stored, first, last, BY_LOCAL_HOUR)
+def _within_limits(decoded: DataFrame, limits: Limits) -> DataFrame:
+    """Reject the rows that the target would refuse; their ``raw`` values are those that were decoded."""
+    reason = F.when(F.isnotnull("pos"), broken_limit(limits)["reason"])
+    values = F.when(reason.isNotNull(), F.to_json(F.struct(*KPI_ROWS.names)))
+    return decoded.withColumns({"reject_reason": F.coalesce("reject_reason", reason), "raw": F.coalesce("raw", values)})
 
 
-def _audit(decoded: DataFrame, rows: DataFrame, inserts: DataFrame, queues: DataFrame) -> DataFrame:
-    status = "CASE WHEN error_reason IS NOT NULL THEN 'error' WHEN pos IS NULL THEN 'empty' ELSE 'ok' END"
-    events = (
-        decoded.where("coalesce(pos, 0) = 0")
-        .selectExpr("requested_queue AS queue", f"{status} AS event")
-        .union(rows.selectExpr("requested_queue", "if(reject_reason IS NULL, 'valid', 'rejected')"))
-        .union(inserts.selectExpr("requested_queue", "'inserted'"))
-        .union(queues.selectExpr("queue", "'listed'"))
+def _open_gaps(decoded: DataFrame, valid: DataFrame, marks: DataFrame, hold: HoldGaps) -> DataFrame:
+    """Each queue's first open gap, as ``(gap_queue, gap_after, held_by)``."""
+    hours = valid.groupBy(F.col("requested_queue").alias("queue"), "hour_local").agg(
+        F.min("response_id").alias("response_id"), F.max("response_id").alias("last_sent")
     )
+    broken = decoded.where(F.isnotnull("error_reason") & ~F.col("response_id").isin(list(hold.acknowledged)))
+    broken = broken.selectExpr("requested_queue AS queue", "response_id")
+    latest_sent = F.max("hour_local").over(Window.partitionBy("queue").orderBy("response_id"))
+    return (
+        hours.unionByName(broken, allowMissingColumns=True)
+        .withColumn("latest_sent", latest_sent)
+        .where("hour_local IS NULL")
+        .join(marks, "queue")
+        .selectExpr("queue", "response_id", "greatest(latest_sent, hwm_local) AS hour_local")
+        .join(hours.drop("response_id"), ["queue", "hour_local"], "left")
+        .where("hour_local IS NOT NULL AND (last_sent > response_id) IS NOT TRUE")
+        .groupBy(F.col("queue").alias("gap_queue"))
+        .agg(F.min("hour_local").alias("gap_after"), F.min("response_id").alias("held_by"))
+    )
+
+
+def _audit(decoded: DataFrame, queues: DataFrame, **outcomes: DataFrame) -> DataFrame:
+    """Count responses and rows. ``outcomes`` names sets of valid rows; the valid rows in none are duplicates."""
+    kind = """CASE WHEN error_reason IS NOT NULL THEN 'error' WHEN pos IS NULL THEN 'empty'
+        WHEN reject_reason IS NULL THEN 'valid' ELSE 'rejected' END"""
+    events = decoded.selectExpr("requested_queue AS queue", f"{kind} AS event", "coalesce(pos, 0) = 0 AS is_first")
+    events = events.union(queues.selectExpr("queue", "'listed'", "false"))
+    for name, rows in outcomes.items():
+        events = events.union(rows.selectExpr("requested_queue", f"'{name}'", "false"))
+    counts = {name: f"count_if(event = '{name}')" for name in outcomes}
     return events.groupBy("queue").agg(
-        F.expr("count_if(event IN ('ok', 'empty', 'error')) AS n_responses"),
+        F.expr("count_if(is_first) AS n_responses"),
         F.expr("count_if(event = 'error') AS n_errors"),
         F.expr("count_if(event = 'empty') AS n_empty"),
         F.expr("count_if(event IN ('valid', 'rejected')) AS total"),
-        F.expr("count_if(event = 'inserted') AS inserted"),
-        F.expr("count_if(event = 'valid') - count_if(event = 'inserted') AS duplicates"),
+        *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
+        F.expr(f"count_if(event = 'valid') - {' - '.join(counts.values())} AS duplicates"),
         F.expr("count_if(event = 'rejected') AS rejected"),
     )

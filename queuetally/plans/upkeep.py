@@ -10,31 +10,31 @@ from pyspark.sql import functions as F
 
 from queuetally.functions.text import is_present
 from queuetally.operators.batches import new_rows, stamp_load_time
-from queuetally.operators.filters import filter_queues
+from queuetally.operators.filters import Readable, filter_queues, filter_time_range
+from queuetally.operators.key_filter import may_match
 from queuetally.operators.ranges import load_ranges, stored_near_ranges
 from queuetally.operators.rollup import hourly_agent_kpis
 from queuetally.plans.loading import read_batch
 from queuetally.schemas import COUNT, KPI_KEY, KPI_NAMES, KPI_TABLE, TEXT, extended
 from queuetally.settings import LoadSettings
 from queuetally.sources.tables import BatchId, ParquetTable
-from queuetally.workspace import materialize, pin
+from queuetally.workspace import materialize
 
 
-def upsert_recent_hours(stats: DataFrame, target: ParquetTable, queues: DataFrame, settings: LoadSettings) -> DataFrame:
+def upsert_recent_hours(stats: Readable, target: ParquetTable, queues: DataFrame, settings: LoadSettings) -> DataFrame:
     """Merge each queue's look-back range into the table, correcting hours stored while incomplete.
 
     A stored row whose KPIs differ takes the new ones and the new load time. Only days with such a
     row are rewritten. Returns the ``inserted``, ``updated`` and ``unchanged`` rows per queue.
     """
-    stored = target.scan()
-    ranges = load_ranges(stored, queues, settings)
+    ranges = load_ranges(target, queues, settings)
     kpis = read_batch(stats, ranges, settings.zone).where(is_present("agent"))
     batch = materialize(stamp_load_time(kpis, settings.loaded_at))
-    nearby = stored_near_ranges(stored, ranges, settings.zone)
+    nearby = stored_near_ranges(target, ranges, settings.zone)
     inserts = materialize(new_rows(batch, nearby))
 
     matches = _beside_fresh(nearby, batch).where("fresh IS NOT NULL")
-    counts = pin(
+    counts = materialize(
         matches.selectExpr("hour_local", "queue", "if(differs, 'updated', 'unchanged') AS outcome")
         .union(inserts.selectExpr("hour_local", "queue", "'inserted'"))
         .groupBy("hour_local", "queue", "outcome")
@@ -43,14 +43,14 @@ def upsert_recent_hours(stats: DataFrame, target: ParquetTable, queues: DataFram
     if not counts.where("outcome != 'unchanged'").isEmpty():
         days = target.days_of(counts.where("outcome = 'updated'"))
         values = [f"if(differs, fresh.{name}, {name}) AS {name}" for name in (*KPI_NAMES, "loaded_at")]
-        merged = _beside_fresh(stored.where(F.col(target.axis.day).isin(days)), batch).selectExpr(*KPI_KEY, *values)
+        merged = _beside_fresh(target.read(days), batch).selectExpr(*KPI_KEY, *values)
         target.replace_days(days, merged.unionByName(inserts))
     per_queue = counts.groupBy("queue").pivot("outcome", ["inserted", "updated", "unchanged"]).sum("count")
     return ranges.select("queue").join(per_queue, "queue", "left").fillna(0)
 
 
 def restate_date_range(
-    stats: DataFrame, target: ParquetTable, queues: DataFrame, first_day: date, last_day: date, settings: LoadSettings
+    stats: Readable, target: ParquetTable, queues: DataFrame, first_day: date, last_day: date, settings: LoadSettings
 ) -> DataFrame:
     """Replace the listed queues' rows on the local dates given, both inclusive, by a fresh roll-up.
 
@@ -63,7 +63,7 @@ def restate_date_range(
     start = max(settings.to_utc(datetime.combine(first_day, time.min)), settings.start_utc)
     # An hour's margin keeps the last hour whole in zones that are not a whole hour from UTC.
     end = min(settings.to_utc(datetime.combine(last_day, time.max)) + timedelta(hours=1), settings.end_utc)
-    kpis = hourly_agent_kpis(stats, queues, start, end, settings.zone)
+    kpis = hourly_agent_kpis(filter_time_range(stats, start, end), queues, start, end, settings.zone)
     on_those_days = F.to_date("hour_local").between(first_day, last_day)
     fresh = materialize(stamp_load_time(kpis.where(on_those_days), settings.loaded_at))
 
@@ -91,7 +91,7 @@ def compact_kpi_table(stored: DataFrame, target: ParquetTable, quarantine: Parqu
     """
     named = stored.where(is_present("agent"))
     repeated = materialize(named.groupBy(*KPI_KEY).count().where("count > 1"))
-    versions = materialize(_count_identical(named).join(repeated, KPI_KEY, "left_semi"))
+    versions = materialize(_repeated_versions(named, repeated))
     reading = F.struct("loaded_at", *KPI_NAMES)
     winners = materialize(versions.groupBy(*KPI_KEY).agg(F.min(reading).alias("kept")))
 
@@ -114,5 +114,10 @@ def _beside_fresh(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.join(fresh, KPI_KEY, "left").withColumn("differs", F.expr(f"fresh IS NOT NULL AND NOT ({same})"))
 
 
+def _repeated_versions(stored: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The distinct rows of the ``repeated`` keys. Nearly all other rows are dropped before any shuffle."""
+    return _count_identical(may_match(stored, repeated, KPI_KEY)).join(repeated, KPI_KEY, "left_semi")
+
+
 def _count_identical(stored: DataFrame) -> DataFrame:
     return stored.groupBy(*KPI_TABLE.names).agg(F.count("*").alias("n_rows"))

@@ -5,20 +5,30 @@ therefore only a first cut; every comparison that decides a result is made in Sp
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from functools import cached_property
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from queuetally.functions.times import instant_to_local, utc_to_instant
-from queuetally.schemas import KPI_KEY, KPI_TABLE, LABELS
+from queuetally.operators.filters import Span
+from queuetally.operators.limits import ColumnLimit, Limits, decimal_bounds, integer_bounds
+from queuetally.schemas import KPI_KEY, KPI_ROWS, KPI_TABLE, LABELS
 from queuetally.sources.dataset import SchemaMismatchError, empty_rows
+from queuetally.workspace import materialize
+
+# JDBC's codes for CHAR, VARCHAR, NCHAR and NVARCHAR; for NUMERIC and DECIMAL; and for the integers, with their bits.
+_TEXT_TYPES = (1, 12, -15, -9)
+_DECIMAL_TYPES = (2, 3)
+_INTEGER_BITS = {-6: 8, 5: 16, 4: 32, -5: 64}
+_MAX_PRECISION = 38
 
 
 @dataclass(frozen=True)
@@ -73,21 +83,22 @@ class Database:
             writer = writer.option("createTableColumnTypes", ", ".join(types))
         writer.jdbc(self.url, table, mode, self.properties)
 
-    def read_between(
-        self, spark: SparkSession, table: str, time_column: str, first: datetime, last: datetime
-    ) -> DataFrame:
-        """Read the rows of a time span, widened to whole seconds, over parallel connections.
+    def read_between(self, spark: SparkSession, table: str, time_column: str, *times: datetime) -> DataFrame:
+        """Read the rows from the first of ``times`` to the last, widened to whole seconds, over parallel connections.
 
-        The split is by time, not by queue: slices cannot overlap whatever the collation, and a busy
-        queue is shared among all connections.
+        The split is by time, not by queue: slices cannot overlap whatever the collation, and a busy queue is
+        shared among all connections. Each takes a slice of every stretch between two of the ``times``, so the
+        recent hours are shared too while one queue is reading its whole history.
         """
-        start = first.replace(microsecond=0)
-        seconds = max(int((last - start).total_seconds()), 0) + 1
-        offsets = sorted({seconds * part // self.connections for part in range(self.connections + 1)})
-        edges = [f"{{ts '{start + timedelta(seconds=offset)}'}}" for offset in offsets]
-        column = _quoted(time_column)
-        slices = [f"{column} >= {lower} AND {column} < {upper}" for lower, upper in pairwise(edges)]
-        return self.read(spark, table, slices)
+        marks = sorted({time.replace(microsecond=0) for time in times})
+        marks[1:] = [*marks[1:-1], marks[-1] + timedelta(seconds=1)]
+        column, slices = _quoted(time_column), [[] for _ in range(self.connections)]
+        for start, stop in pairwise(marks):
+            seconds = int((stop - start).total_seconds())
+            edges = [start + timedelta(seconds=seconds * part // len(slices)) for part in range(len(slices) + 1)]
+            for own, (lower, upper) in zip(slices, pairwise(edges)):
+                own.append(f"({column} >= {{ts '{lower}'}} AND {column} < {{ts '{upper}'}})")
+        return self.read(spark, table, [" OR ".join(own) for own in slices])
 
     @contextmanager
     def statement(self, spark: SparkSession) -> Iterator[JavaObject]:
@@ -116,14 +127,35 @@ class DatabaseKpiTable:
         self.database = database
         self.table = table
 
-    def scan(self) -> DataFrame:
-        """The stored rows under their plain names. Filters and column choices reach the database."""
+    @cached_property
+    def limits(self) -> Limits:
+        """The lengths, ranges and nullability that the table declares."""
+        with self.database.statement(self.spark) as statement:
+            declared = statement.executeQuery(f"SELECT * FROM {self.table} WHERE 1 = 0").getMetaData()
+            places = {declared.getColumnLabel(place): place for place in range(1, declared.getColumnCount() + 1)}
+            columns = _find_columns(list(places), LABELS)
+            return {name: _declared_limit(declared, places[columns[name]]) for name in KPI_ROWS.names}
+
+    def scan(self, spans: Sequence[Span] = (Span(),)) -> DataFrame:
+        """The stored rows from the times of ``spans``, under their plain names. Filters reach the database."""
         time = LABELS["hour_local"]
-        span = f'(SELECT MIN({_quoted(time)}) AS "lo", MAX({_quoted(time)}) AS "hi" FROM {self.table}) span'
-        first, last = self.database.read(self.spark, span).first()
-        if first is None:
+        lifetime = f'(SELECT MIN({_quoted(time)}) AS "lo", MAX({_quoted(time)}) AS "hi" FROM {self.table}) lifetime'
+        first, last = self.database.read(self.spark, lifetime).first()
+        if first is None or not spans:
             return empty_rows(self.spark, KPI_TABLE)
-        return bind_columns(self.database.read_between(self.spark, self.table, time, first, last), KPI_TABLE, LABELS)
+        times = [min(max(end, first), last) for span in spans for end in (span.first or first, span.last or last)]
+        return bind_columns(self.database.read_between(self.spark, self.table, time, *times), KPI_TABLE, LABELS)
+
+    def last_days(self, queues: Sequence[str]) -> dict[str, date]:
+        """None are known without asking the database."""
+        return {}
+
+    @contextmanager
+    def appending(self, rows: DataFrame, is_new: Column) -> Iterator[DataFrame]:
+        """Yield a fixed copy of ``rows``, and insert those that are new when the block has ended."""
+        fixed = materialize(rows)
+        yield fixed
+        self.append(fixed.where(is_new))
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows with distinct keys, one commit per queue.
@@ -132,23 +164,38 @@ class DatabaseKpiTable:
         could store rows twice. The tasks therefore fill a staging table made for this call, and the
         database moves each queue's distinct rows into the target with a single statement.
         """
+        if rows.isEmpty():
+            return
         columns = _find_columns(self.database.read(self.spark, self.table).columns, LABELS)
-        staging = f"kpi_staging_{uuid.uuid4().hex[:16]}"
-        move_queue = (
-            f"INSERT INTO {self.table} ({', '.join(map(_quoted, columns.values()))}) "
-            f'SELECT DISTINCT {", ".join(map(_quoted, columns))} FROM {staging} WHERE "queue_id" = '
-        )
-        staged = rows.select(*columns, F.xxhash64("queue").alias("queue_id"))
+        staging, plain_names = f"kpi_staging_{uuid.uuid4().hex[:16]}", ", ".join(map(_quoted, columns))
+        # The hashes keep apart ids that the database's collation would take for equal.
+        staged = rows.select(*columns, F.xxhash64("agent").alias("agent_id"), F.xxhash64("queue").alias("queue_id"))
         self.database.write(staged.limit(0), staging)
         with self.database.statement(self.spark) as statement:
             try:
                 self.database.write(staged.repartition(self.database.connections, *KPI_KEY), staging, "append")
-                for row in staged.select("queue_id").distinct().toLocalIterator():
-                    statement.executeUpdate(f"{move_queue}{row.queue_id}")
+                statement.executeUpdate(f'CREATE INDEX {staging}_q ON {staging} ("queue_id")')
+                for row in staged.select("queue_id").distinct().collect():
+                    statement.executeUpdate(
+                        f"INSERT INTO {self.table} ({', '.join(map(_quoted, columns.values()))}) SELECT {plain_names} "
+                        f'FROM (SELECT DISTINCT * FROM {staging} WHERE "queue_id" = {row.queue_id}) once'
+                    )
             finally:
                 statement.executeUpdate(f"DROP TABLE {staging}")
 
 
+def _declared_limit(declared: JavaObject, place: int) -> ColumnLimit:
+    kind, size = declared.getColumnType(place), declared.getPrecision(place)
+    nullable = bool(declared.isNullable(place))
+    if kind in _TEXT_TYPES and size > 0:
+        return ColumnLimit(max_length=size, counts_utf16=True, nullable=nullable)
+    if kind in _INTEGER_BITS:
+        return ColumnLimit(bounds=integer_bounds(_INTEGER_BITS[kind], declared.isSigned(place)), nullable=nullable)
+    if kind in _DECIMAL_TYPES and 0 < size <= _MAX_PRECISION:
+        return ColumnLimit(bounds=decimal_bounds(size, declared.getScale(place)), nullable=nullable)
+    return ColumnLimit(nullable=nullable)
+
+
 def _jvm_zone_unless_utc(spark: SparkSession) -> str | None:
     """The zone through which JDBC passes times, if they have to be converted for it.
 

@@ -107,5 +107,9 @@ class Dataset:
         """The agents to look for after each load."""
         return self._read("agent_watchlist", schemas.AGENTS)
 
+    def table_path(self, name: str) -> str:
+        """Where an input table lies."""
+        return f"{self.data_dir}/{name}.parquet"
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return read_declared(self.spark, f"{self.data_dir}/{name}.parquet", schema)
+        return read_declared(self.spark, self.table_path(name), schema)

@@ -2,7 +2,7 @@
 
 from contextlib import closing
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,16 +11,21 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop_path = self._hadoop_class("Path")
         self._files = self._path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def is_file(self) -> bool:
         """Whether the root turns out to be a single file."""
         return self._files.isFile(self._path())
 
+    def exists(self, name: str = "") -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._files.exists(self._path(name))
+
     def children(self, name: str = "") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        if not self._files.exists(self._path(name)):
+        if not self.exists(name):
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(name)))
 
@@ -40,5 +45,27 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._path(name), target):
             raise FileExistsError(f"cannot rename {name} to {new_name} in {self.root}")
 
+    def move_to(self, name: str, other: "Folder", new_name: str) -> bool:
+        """Move a subfolder into ``other`` if that takes no copy, which is when they share a file system."""
+        target = other._path(new_name)
+        same_store = self._files.getUri().equals(other._files.getUri()) and self._files.getScheme() != "viewfs"
+        return same_store and self._files.mkdirs(target.getParent()) and self._files.rename(self._path(name), target)
+
+    def swap_in(self, name: str, path: str, backup_name: str) -> None:
+        """Put a file in the place of the one at ``path`` in a single step, keeping a copy of the old one."""
+        draft, target, settings = self._path(name), self._hadoop_path(path), self._files.getConf()
+        # A local checksum file would make the next edit by hand look like damage.
+        files = self._files.getRawFileSystem() if self._files.getScheme() == "file" else self._files
+        if files.exists(target):
+            self._hadoop_class("FileUtil").copy(files, target, files, self._path(backup_name), False, settings)
+        if not files.rename(draft, target):
+            modes = self._hadoop_class("Options$Rename")
+            overwrite = self._gateway.new_array(modes, 1)
+            overwrite[0] = modes.OVERWRITE
+            self._hadoop_class("FileContext").getFileContext(files.getUri(), settings).rename(draft, target, overwrite)
+
+    def _hadoop_class(self, name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
+
     def _path(self, name: str = "") -> JavaObject:
         return self._hadoop_path(f"{self.root}/{name}")

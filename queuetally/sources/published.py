@@ -8,10 +8,13 @@ keeps a DataFrame valid while the table it came from is being changed.
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass, field
 
 from queuetally.sources.folder import Folder
 
+_VERSION_NUMBERS = range(1, 2**32)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Nothing was changed, so the job can simply be run again."""
@@ -19,31 +22,46 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up a table, and the last batch it has taken from each writer."""
+    """The folders that make up a table, the last batch it has taken from each writer, and each queue's last day."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    last_days: dict[str, str] = field(default_factory=dict)
 
 
 class PublishedFolder(Folder):
     """A folder of writes, with the versions that say which of them count."""
 
+    _newest_seen = 0
+
     @staticmethod
     def new_write() -> str:
         """A subfolder for the next write. Spark reads its name as one more partition column, ``write``."""
         return f"write=w{uuid.uuid4().hex}"
 
     def latest(self) -> Version:
-        """The newest version, or an empty one numbered 0 if nothing was ever published."""
-        names = [name for name in self.children("_versions") if name.endswith(".json")]
-        return Version(**json.loads(self.read_text(f"_versions/{names[-1]}"))) if names else Version()
+        """The newest version, or an empty one numbered 0 if nothing was ever published.
+
+        Numbers have no gaps, so a bisection finds the last in the same few probes at any age of the table.
+        """
+        if self._is_taken(self._newest_seen + 1):
+            self._newest_seen = bisect_left(_VERSION_NUMBERS, True, key=lambda number: not self._is_taken(number))
+        return Version(**json.loads(self.read_text(_file_of(self._newest_seen)))) if self._newest_seen else Version()
 
     def publish(self, version: Version) -> None:
         """Make ``version`` the newest one, unless its number is taken."""
         draft = f"_versions/{uuid.uuid4().hex}.draft"
         self.write_text(draft, json.dumps(vars(version)))
         try:
-            self.rename(draft, f"_versions/{version.number:012d}.json")
+            self.rename(draft, _file_of(version.number))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} was changed by another writer") from error
+        self._newest_seen = version.number
+
+    def _is_taken(self, number: int) -> bool:
+        return self.exists(_file_of(number))
+
+
+def _file_of(number: int) -> str:
+    return f"_versions/{number:012d}.json"

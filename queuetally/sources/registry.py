@@ -1,16 +1,19 @@
 """The registry of known agents: text with one id per line."""
 
 import logging
+import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from queuetally.functions.text import strip_id
 from queuetally.operators.agents import registered_agents, sort_registry
 from queuetally.schemas import AGENTS, TEXT, struct_of
 from queuetally.sources.dataset import empty_rows
-from queuetally.sources.published import PublishedFolder, Version
+from queuetally.sources.folder import Folder
 from queuetally.sources.tables import ParquetTable
+from queuetally.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -21,56 +24,56 @@ def read_agent_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 class AgentRegistry:
-    """The registry at ``path``: a text file, a folder of text files, or nothing yet.
+    """The text file at ``path``, which need not exist yet and may be edited by hand between loads.
 
-    A save supersedes what was there without destroying it. The new list goes into a version folder
-    under ``path``, or under ``<path>.versions`` if ``path`` is a single file, and is read from then on.
+    Drafts, earlier lists and the agents of an unfinished load are kept beside it, in ``<path>.state``.
 
-    Lines are stripped when read, so an id that the source pads looks new to every load. With
-    ``keep_padding``, a saved list is read exactly as it was written and such an id stays known.
+    Lines are stripped until this object has saved them. So an id that the source pads stays known to a
+    running service, and looks new again after a restart. With ``keep_padding`` it stays known then too.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, defaults: DataFrame | None = None, keep_padding: bool = False
     ) -> None:
+        if (place := Folder(spark, path)).exists() and not place.is_file():
+            raise ValueError(f"the registry {path} must be a text file, not a folder")
         self.spark = spark
         self.path = path
-        self.keep_padding = keep_padding
         self.defaults = empty_rows(spark, AGENTS) if defaults is None else defaults.select("agent")
-        self._store = PublishedFolder(spark, path)
-        if self._store.is_file():
-            self._store = PublishedFolder(spark, f"{path}.versions")
-
-    def location(self) -> str:
-        """Where the current lines are. The files of a saved list, taken in name order, are sorted."""
-        saved = self._store.latest().folders
-        return f"{self._store.root}/{saved[0]}" if saved else self.path
+        self._state = Folder(spark, f"{path}.state")
+        self._is_exact = keep_padding and self._state.exists("saves")
 
     def read(self) -> DataFrame:
-        """The registered ids; the defaults, with a warning, if there are none or they cannot be read."""
+        """The ids registered now; the defaults, with a warning, if there are none or they cannot be read."""
         try:
-            location = self.location()
-            read = _read_lines if self.keep_padding and location != self.path else read_agent_list
-            entries = read(self.spark, location)
-            if not entries.isEmpty():
-                return entries
-            log.warning("Agent registry %s is empty; using the default agents", self.path)
+            lines = _read_lines(self.spark, self.path)
+            entries = lines.where(strip_id("agent") != "") if self._is_exact else registered_agents(lines)
+            problem = "is empty" if entries.isEmpty() else None
         except (PySparkException, Py4JJavaError) as error:
-            reason = str(error).splitlines()[0]
-            log.warning("Agent registry %s cannot be read (%s); using the default agents", self.path, reason)
-        return self.defaults
+            problem = f"cannot be read ({str(error).splitlines()[0]})"
+        if problem:
+            log.warning("Agent registry %s %s; using the default agents", self.path, problem)
+            return self.defaults
+        # A later save must not change what was read.
+        return materialize(entries)
 
     def save(self, entries: DataFrame) -> None:
-        """Replace the list, sorted by code point. A failure raises and leaves the old list in force."""
-        # The underscore hides an unfinished first save from a reader of the plain folder.
-        base, folder = self._store.latest(), f"_saved/{self._store.new_write()}"
-        sort_registry(entries.select("agent")).write.text(f"{self._store.root}/{folder}")
-        self._store.publish(Version(base.number + 1, [folder]))
+        """Overwrite the file with ``entries``, sorted by code point. A failure raises and leaves it whole."""
+        write_lines(sort_registry(entries.select("agent")), self.path, f"{self._state.root}/saves/{uuid.uuid4().hex}")
+        self._is_exact = True
+        self.pending().clear()
 
     def pending(self) -> ParquetTable:
         """The new agents, by queue, of loads that began since the last save. A save clears them."""
-        path = f"{self._store.root}/_pending/{self._store.latest().number}"
-        return ParquetTable(self.spark, path, struct_of(queue=TEXT, agent=TEXT))
+        return ParquetTable(self.spark, f"{self._state.root}/pending", struct_of(queue=TEXT, agent=TEXT))
+
+
+def write_lines(lines: DataFrame, path: str, draft_folder: str) -> None:
+    """Make ``path`` a single text file of ``lines``, in one step. The new ``draft_folder`` keeps what was there."""
+    lines.coalesce(1).write.text(draft_folder)
+    drafts = Folder(lines.sparkSession, draft_folder)
+    [draft] = [name for name in drafts.children() if name.startswith("part-")]
+    drafts.swap_in(draft, path, "previous.txt")
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,17 +1,31 @@
 """Parquet tables whose writes succeed whole or not at all."""
 
-from collections.abc import Callable, Iterable
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from queuetally import schemas
+from queuetally.operators.filters import Readable, Span, any_of
+from queuetally.operators.limits import NO_LIMITS, Limits
 from queuetally.schemas import BY_LOCAL_HOUR, BY_UTC_START, TimeAxis
 from queuetally.sources.dataset import empty_rows, read_declared
+from queuetally.sources.folder import Folder
 from queuetally.sources.published import PublishedFolder, Version
+from queuetally.workspace import new_run_folder
+
+# A queue's subfolder is named after a checksum, since the queue's own name may be any text.
+_QUEUE_KEY = "queue_key"
+# The mark of a write that has such subfolders.
+_BY_QUEUE = "-by-queue"
+# Spark's name for the folder of the rows whose value is null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class BatchId(NamedTuple):
@@ -22,18 +36,31 @@ class BatchId(NamedTuple):
 
 
 class ParquetTable:
-    """A table at ``path``; with an ``axis``, in folders by day. Until it is written it reads as empty.
+    """A table at ``path``. Until it is written it reads as empty.
+
+    With an ``axis`` it is written in folders by day and, if ``by_queue``, within them by queue. One queue's
+    history can then be read without opening a file of another. Loads keep to the table's ``limits``.
 
-    A write builds on the version that this object read last, and fails if another writer has
-    published since. Two overlapping loads therefore cannot both insert the same key.
+    A write builds on the version that this object first read after its last write, and fails if another
+    writer has published since. Two overlapping loads therefore cannot both insert the same key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, axis: TimeAxis | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        axis: TimeAxis | None = None,
+        by_queue: bool = False,
+        limits: Limits = NO_LIMITS,
+    ) -> None:
         self.spark = spark
         self.schema = schema
         self.axis = axis
+        self.by_queue = by_queue
+        self.limits = limits
         self._store = PublishedFolder(spark, path)
-        self._last_read: Version | None = None
+        self._first_read: Version | None = None
 
     @property
     def path(self) -> str:
@@ -47,18 +74,25 @@ class ParquetTable:
             raise ValueError(f"{self.path} holds files that are not this table's; import them into a new path")
         return version
 
-    def scan(self) -> DataFrame:
-        """The current rows with their day column, on which filters skip whole folders."""
-        self._last_read = self.version()
-        return self._scan(self._last_read.folders)
+    def scan(self, spans: Sequence[Span] | None = None) -> DataFrame:
+        """The current rows with their day column. Given ``spans``, only folders that may hold them are listed."""
+        version = self._version_to_read()
+        if spans is None:
+            return self._scan(version.folders)
+        return self._scan(_folders_within(version, spans), spans)
+
+    def last_days(self, queues: Sequence[str]) -> dict[str, date]:
+        """The last day for which each of ``queues`` was given a subfolder, if it ever was."""
+        known = self.version().last_days
+        return {queue: date.fromisoformat(known[_key_of(queue)]) for queue in queues if _key_of(queue) in known}
 
     def read(self, days: list[date | None] | None = None) -> DataFrame:
         """The current rows, optionally of some days only; the day ``None`` holds rows without a time."""
-        rows = self.scan()
+        folders = self._version_to_read().folders
         if days is not None:
-            wanted = F.col(self.axis.day).isin([day for day in days if day])
-            rows = rows.where(wanted | F.isnull(self.axis.day) if None in days else wanted)
-        return rows.select(*self.schema.names)
+            wanted = {day.isoformat() if day else _NO_DAY for day in days}
+            folders = [folder for folder in folders if _day_of(folder) in wanted]
+        return self._scan(folders).select(*self.schema.names)
 
     def written_since(self, version: Version) -> DataFrame:
         """The current rows that were written after ``version``; no older file is read."""
@@ -70,75 +104,172 @@ class ParquetTable:
         """The day folders in which ``rows`` belong: one value per calendar day at most."""
         return [row[0] for row in rows.select(F.to_date(self.axis.time)).distinct().collect()]
 
+    def last_batch(self, writer: str) -> int | None:
+        """The number of the last batch that was published for ``writer``."""
+        return self.version().batches.get(writer)
+
     def has_batch(self, batch: BatchId) -> bool:
         """Whether a write with this id was published already.
 
         Only a writer's last batch is ever replayed. An older number means that the writer has lost
         its progress, and skipping its batches would silently drop their rows.
         """
-        last = self.version().batches.get(batch.writer, -1)
-        if batch.number < last:
+        last = self.last_batch(batch.writer)
+        if last is not None and batch.number < last:
             raise ValueError(f"{self.path} has batch {last} of {batch.writer}, but was offered batch {batch.number}")
         return batch.number == last
 
-    def append(self, rows: DataFrame, batch: BatchId | None = None, regroup: bool = True) -> None:
+    def append(self, rows: DataFrame, *batches: BatchId, regroup: bool = True) -> None:
         """Add ``rows``. If they already lie roughly in order of time, turning ``regroup`` off saves a shuffle."""
-        self._write(rows, batch, keep=lambda folder: True, regroup=regroup)
+        self._write(rows, batches, keep=lambda folder: True, regroup=regroup)
 
-    def replace(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+    def replace(self, rows: DataFrame, *batches: BatchId) -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, batch, keep=lambda folder: False)
+        self._write(rows, batches, keep=lambda folder: False)
 
-    def replace_days(self, days: Iterable[date], rows: DataFrame, batch: BatchId | None = None) -> None:
+    def replace_days(self, days: Iterable[date], rows: DataFrame, *batches: BatchId) -> None:
         """Make ``rows`` the content of ``days``, emptying those it lacks. Its rows of other days are appended."""
-        replaced = tuple(f"/{self.axis.day}={day.isoformat()}" for day in days)
-        self._write(rows, batch, keep=lambda folder: not folder.endswith(replaced))
+        replaced = {day.isoformat() for day in days}
+        self._write(rows, batches, keep=lambda folder: _day_of(folder) not in replaced)
+
+    def clear(self) -> None:
+        """Make the table empty."""
+        self._publish(self._base(), kept=[], added=[])
+
+    @contextmanager
+    def appending(self, rows: DataFrame, is_new: Column) -> Iterator[DataFrame]:
+        """Write ``rows`` once and yield them as written. Those that are new count when the block has ended."""
+        base, staging = self._base(), Folder(self.spark, new_run_folder(self.spark, "batch"))
+        places = {name: F.when(is_new, place) for name, place in self._places().items()}
+        _write_in_folders(rows, {"is_new": is_new} | places, staging.root, regroup=True)
+        reader, write, added = self.spark.read.schema(rows.schema), self._new_write(), []
+        paths = [staging.root]
+        if staging.exists("is_new=true"):
+            if staging.move_to("is_new=true", self._store, write):
+                added = self._day_folders(write)
+                paths.append(f"{self.path}/{write}")
+            else:
+                added = self.stage(reader.parquet(f"{staging.root}/is_new=true"), regroup=False)
+        yield reader.option("recursiveFileLookup", True).parquet(*paths)
+        self._publish(base, base.folders, added)
 
     def stage(self, rows: DataFrame, regroup: bool = True) -> list[str]:
         """Write ``rows`` where no reader sees them yet, and return the folders that hold them."""
-        folder = self._store.new_write()
+        write = self._new_write()
         rows = rows.select(*self.schema.names).to(self.schema)
         if self.axis is None:
-            rows.hint("rebalance").write.parquet(f"{self.path}/{folder}")
-            return [folder]
-        day = self.axis.day
-        rows = rows.withColumn(day, F.to_date(self.axis.time))
-        if regroup:
-            # A quiet day then gets one file, and a busy one is split over many tasks.
-            rows = rows.hint("rebalance", day)
-        # Sorting lets a read of one queue's history skip the pages of the others.
-        rows.sortWithinPartitions(day, "queue").write.partitionBy(day).parquet(f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in self._store.children(folder) if name.startswith(f"{day}=")]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+            rows.hint("rebalance").write.parquet(f"{self.path}/{write}")
+            return [write]
+        _write_in_folders(rows, self._places(), f"{self.path}/{write}", regroup)
+        return self._day_folders(write)
+
+    def _new_write(self) -> str:
+        return self._store.new_write() + (_BY_QUEUE if self.by_queue else "")
+
+    def _places(self) -> dict[str, Column]:
+        queue_key = {_QUEUE_KEY: F.expr("crc32(coalesce(queue, ''))")} if self.by_queue else {}
+        return {self.axis.day: F.to_date(self.axis.time)} | queue_key
+
+    def _day_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._store.children(write) if name.startswith(f"{self.axis.day}=")]
+
+    def _scan(self, folders: list[str], spans: Sequence[Span] = (Span(),)) -> DataFrame:
         schema = schemas.extended(self.schema, **({self.axis.day: DateType()} if self.axis else {}))
-        if not folders:
-            return empty_rows(self.spark, schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).drop("write")
 
-    def _write(self, rows: DataFrame, batch: BatchId | None, keep: Callable[[str], bool], regroup: bool = True) -> None:
-        base, self._last_read = self._last_read or self.version(), None
-        if batch and self.has_batch(batch):
-            return
-        folders = [folder for folder in base.folders if keep(folder)] + self.stage(rows, regroup)
-        batches = base.batches | ({batch.writer: batch.number} if batch else {})
-        if (folders, batches) != (base.folders, base.batches):
-            self._store.publish(Version(base.number + 1, folders, batches))
+        def read(own: list[str], columns: StructType) -> DataFrame:
+            paths = [f"{self.path}/{folder}" for folder in own]
+            return self.spark.read.schema(columns).option("basePath", self.path).parquet(*paths).drop("write")
 
+        parts = []
+        if by_day := [folder for folder in folders if _BY_QUEUE not in folder]:
+            parts.append(read(by_day, schema))
+        if by_queue := [folder for folder in folders if _BY_QUEUE in folder]:
+            rows = read(by_queue, schemas.extended(schema, **{_QUEUE_KEY: schemas.TEXT}))
+            parts.append(rows.where(any_of([self._folder_test(span) for span in spans])).drop(_QUEUE_KEY))
+        return reduce(DataFrame.unionByName, parts) if parts else empty_rows(self.spark, schema)
 
-def kpi_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The 25-column hourly KPI table, in folders by local date."""
-    return ParquetTable(spark, path, schemas.KPI_TABLE, BY_LOCAL_HOUR)
+    def _folder_test(self, span: Span) -> Column:
+        test = F.lit(True) if span.queues is None else F.col(_QUEUE_KEY).isin([*map(_key_of, span.queues)])
+        return test & (F.col(self.axis.day) >= span.first.date()) if span.first else test
 
+    def _version_to_read(self) -> Version:
+        version = self.version()
+        self._first_read = self._first_read or version
+        return version
 
-def interval_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Source rows in folders by UTC start date, so that a load reads only the days it needs."""
-    return ParquetTable(spark, path, schemas.INTERVAL_STATS, BY_UTC_START)
+    def _base(self) -> Version:
+        base, self._first_read = self._first_read or self.version(), None
+        return base
 
+    def _write(
+        self, rows: DataFrame, batches: Sequence[BatchId], keep: Callable[[str], bool], regroup: bool = True
+    ) -> None:
+        base = self._base()
+        if not (batches and all(map(self.has_batch, batches))):
+            self._publish(base, list(filter(keep, base.folders)), self.stage(rows, regroup), batches)
 
-def scan_interval_stats(spark: SparkSession, path: str) -> DataFrame:
-    """The source at ``path``, be it an ``interval_table`` or plain Parquet."""
+    def _publish(self, base: Version, kept: list[str], added: list[str], batches: Sequence[BatchId] = ()) -> None:
+        last_days = dict(base.last_days) if kept else {}
+        for folder in added:
+            if self.by_queue and _day_of(folder) != _NO_DAY:
+                for key in (name.removeprefix(f"{_QUEUE_KEY}=") for name in self._store.children(folder)):
+                    last_days[key] = max(last_days.get(key, ""), _day_of(folder))
+        if batches or kept + added != base.folders:
+            self._store.publish(Version(base.number + 1, kept + added, base.batches | dict(batches), last_days))
+
+
+def kpi_table(spark: SparkSession, path: str, by_queue: bool = True, limits: Limits = NO_LIMITS) -> ParquetTable:
+    """The 25-column hourly KPI table, in folders by local date and queue."""
+    return ParquetTable(spark, path, schemas.KPI_TABLE, BY_LOCAL_HOUR, by_queue, limits)
+
+
+def interval_table(spark: SparkSession, path: str, by_queue: bool = True) -> ParquetTable:
+    """Source rows in folders by UTC start date and queue, so that a load reads only each queue's own range."""
+    return ParquetTable(spark, path, schemas.INTERVAL_STATS, BY_UTC_START, by_queue)
+
+
+def open_interval_stats(spark: SparkSession, path: str) -> Readable:
+    """The source at ``path`` for a load to read, be it an ``interval_table`` or plain Parquet."""
     if PublishedFolder(spark, path).latest().number:
-        return interval_table(spark, path).scan()
+        return interval_table(spark, path)
     return read_declared(spark, path, schemas.INTERVAL_STATS)
+
+
+def scan_interval_stats(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of ``open_interval_stats``."""
+    source = open_interval_stats(spark, path)
+    return source if isinstance(source, DataFrame) else source.scan()
+
+
+def _write_in_folders(rows: DataFrame, places: dict[str, Column], path: str, regroup: bool) -> None:
+    rows = rows.withColumns(places)
+    if regroup:
+        # A quiet folder then gets one file, and a busy one is split over many tasks.
+        rows = rows.hint("rebalance", *places)
+    # Where queues share files, sorting lets a read of one skip the pages of the others.
+    rows.sortWithinPartitions(*places, "queue").write.partitionBy(*places).parquet(path)
+
+
+def _key_of(queue: str | None) -> str:
+    return str(zlib.crc32((queue or "").encode()))
+
+
+def _day_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _folders_within(version: Version, spans: Sequence[Span]) -> list[str]:
+    """The day folders that may hold rows of ``spans``. A queue is not looked for after its last day."""
+    days_of_spans, days_of_queues = set(), set()
+    for span in spans:
+        first = (span.first.date() if span.first else date.min).isoformat()
+        last = (span.last.date() if span.last else date.max).isoformat()
+        days_of_spans.add((first, last))
+        keys = version.last_days if span.queues is None else map(_key_of, span.queues)
+        days_of_queues.update((first, min(last, version.last_days.get(key, ""))) for key in keys)
+
+    def is_wanted(folder: str) -> bool:
+        stretches = days_of_queues if _BY_QUEUE in folder else days_of_spans
+        return any(first <= _day_of(folder) <= last for first, last in stretches)
+
+    return list(filter(is_wanted, version.folders))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,13 +59,13 @@ class DatabaseIntervals:
 
         If the table keeps no arrival time, rows are stamped with the end of the ranges.
         """
-        first, last = ranges.agg(F.min("start_utc"), F.max("end_utc")).first()
-        if first is None:
+        times = list(chain(*ranges.select("start_utc", "end_utc").where("start_utc <= end_utc").collect()))
+        if not times:
             return empty_rows(ranges.sparkSession, INTERVAL_STATS)
         time_column = self.column_names.get("interval_start_utc", "interval_start_utc")
-        rows = self.database.read_between(ranges.sparkSession, self.table, time_column, first, last)
+        rows = self.database.read_between(ranges.sparkSession, self.table, time_column, *times)
         if "arrived_at_utc" not in (*self.column_names, *map(str.lower, rows.columns)):
-            rows = rows.withColumn("arrived_at_utc", time_literal(last))
+            rows = rows.withColumn("arrived_at_utc", time_literal(max(times)))
         stats = bind_columns(rows, INTERVAL_STATS, self.column_names)
         # Written as equalities, these would let the optimizer drop the exact comparison as redundant.
         marked = " AND ".join(f"{key} >= '{SUMMARY_MARK}' AND {key} <= '{SUMMARY_MARK}'" for key in ("hkey3", "hkey4"))

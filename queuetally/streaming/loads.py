@@ -1,114 +1,60 @@
-"""Streams that keep a KPI table current. Their state is in tables, so it is not limited by memory."""
+"""Streams that keep a KPI table current, by upserts or from saved responses. Their state is the table itself."""
 
-from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from queuetally.functions.kpis import SUM_NAMES
-from queuetally.functions.times import hour_ceiling, subtract_lookback, time_literal, utc_to_local
-from queuetally.operators.batches import dedup_batch, new_rows
-from queuetally.operators.filters import filter_agent_allowlist, filter_queues, usable_rows
-from queuetally.operators.ranges import high_water_marks, stored_within_lookback
+from queuetally.operators.batches import dedup_batch, duplicate_rows
+from queuetally.operators.filters import filter_queues, usable_rows
+from queuetally.operators.key_filter import may_match
 from queuetally.operators.rollup import add_to_rollup, to_kpis, with_local_hour
 from queuetally.plans.loading import KpiTarget
 from queuetally.plans.responses import load_frames
-from queuetally.schemas import BY_LOCAL_HOUR, COUNT, KPI_ROWS, TEXT, TIME, extended, struct_of
-from queuetally.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ZONE, LoadSettings, utc_now
+from queuetally.schemas import BY_LOCAL_HOUR, COUNT, KPI_KEY, KPI_ROWS, extended
+from queuetally.settings import DEFAULT_ZONE, LoadSettings, utc_now
+from queuetally.sources.run_reports import RunReports
 from queuetally.sources.tables import BatchId, ParquetTable
 from queuetally.streaming.runs import StreamRun
-from queuetally.workspace import materialize, pin
 
 _ADDITIVE = ("n_rows", *SUM_NAMES)
-_SUM_TYPES = dict.fromkeys(_ADDITIVE, COUNT)
 
 
-def open_cycle_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Where a ``StreamLoad`` keeps the sums of the cycle that is still receiving rows."""
-    return ParquetTable(spark, path, struct_of(hour_local=TIME, agent=TEXT, queue=TEXT, cycle_utc=TIME, **_SUM_TYPES))
+class RunningKpiTable(ParquetTable):
+    """The table of ``stream_upsert_kpis``: each key's KPIs, and the sums to which later rows are added.
 
+    An upsert appends a key's new totals. Of a key's versions, the one with the most rows is the current one.
+    """
 
-def running_kpi_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The table of ``stream_upsert_kpis``: each key's KPIs, and the sums to which later rows are added."""
-    return ParquetTable(spark, path, extended(KPI_ROWS, **_SUM_TYPES), BY_LOCAL_HOUR)
-
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, extended(KPI_ROWS, **dict.fromkeys(_ADDITIVE, COUNT)), BY_LOCAL_HOUR)
 
-@dataclass(frozen=True)
-class StreamLoad:
-    """The insert-only allow-list load as a stream: it stores what a load at every full hour would.
+    def read(self, days: list[date | None] | None = None) -> DataFrame:
+        """The current version of each key."""
+        return _current(super().read(days))
 
-    A row belongs to the cycle at the first full hour at or after its arrival. A key is stored from
-    the rows of its first cycle, unless its hour is by then behind the queue's look-back. A cycle is
-    stored once a row of a later one arrives; until then its sums wait in ``open_cycle``. However
-    many cycles a micro-batch spans, they are all worked out in one pass.
-    """
+    def add(self, stats: DataFrame, zone: str, batch: BatchId) -> None:
+        """Add source rows to the totals of their keys; no other key is shuffled or written."""
+        keyed = with_local_hour(stats, zone)
+        versions = may_match(super().read(self.days_of(keyed)), keyed, KPI_KEY)
+        sums = add_to_rollup(duplicate_rows(_current(versions), keyed), stats, zone)
+        self.append(to_kpis(sums, *_ADDITIVE), batch)
 
-    target: KpiTarget
-    open_cycle: ParquetTable
-    queues: DataFrame
-    agents: DataFrame
-    zone: str = DEFAULT_ZONE
-    lookback_hours: int = DEFAULT_LOOKBACK_HOURS
-
-    def start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Start loading from a stream of source rows."""
-        return run.for_each_batch(filter_queues(usable_rows(stream), self.queues), self.take_batch)
-
-    def take_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        """Store the cycles that ``rows`` complete, and keep the last one open."""
-        if self.open_cycle.has_batch(batch):
-            return
-        arrived = rows.withColumn("cycle_utc", hour_ceiling("arrived_at_utc"))
-        unstored = add_to_rollup(self.open_cycle.read(), arrived, self.zone, "cycle_utc")
-        sums = materialize(filter_agent_allowlist(unstored, self.agents))
-        last_cycle = sums.agg(F.max("cycle_utc")).first()[0]
-        if last_cycle is not None:
-            is_open = F.col("cycle_utc") == time_literal(last_cycle)
-            self._store_cycles(sums.where(~is_open))
-            self.open_cycle.replace(sums.where(is_open), batch)
-
-    def finish(self) -> None:
-        """Store the open cycle too. Call it with the stream stopped, once that cycle's rows are all in."""
-        waiting = self.open_cycle.read()
-        self._store_cycles(waiting)
-        self.open_cycle.replace(waiting.limit(0))
-
-    def _store_cycles(self, sums: DataFrame) -> None:
-        cycles = pin(sums.groupBy("queue", "cycle_utc").agg(F.max("hour_local").alias("latest")))
-        reached = cycles.agg(F.min("latest")).first()[0]
-        if reached is None:
-            return
-        stored = self.target.scan()
-        marks = high_water_marks(stored, self.queues, reached)
-        # A key that is turned away lies behind the mark, so the mark is simply the latest hour seen.
-        earlier_cycles = Window.partitionBy("queue").orderBy("cycle_utc").rowsBetween(Window.unboundedPreceding, -1)
-        limits = pin(
-            cycles.join(marks, "queue")
-            .withColumn("mark", F.greatest("hwm_local", F.max("latest").over(earlier_cycles)))
-            .select("queue", "cycle_utc", subtract_lookback("mark", self.lookback_hours).alias("oldest_hour"))
-        )
-        in_reach = sums.join(limits, ["queue", "cycle_utc"]).where("oldest_hour IS NULL OR hour_local >= oldest_hour")
-        first_cycles = dedup_batch(in_reach, ["cycle_utc"])
-        fresh = new_rows(first_cycles, stored_within_lookback(stored, marks, self.lookback_hours))
-        self.target.append(to_kpis(fresh.withColumn("loaded_at", utc_to_local("cycle_utc", self.zone)), "loaded_at"))
+    def compact(self) -> None:
+        """Rewrite the table without superseded versions. Call it with the stream stopped."""
+        self.replace(self.read())
 
 
 def stream_upsert_kpis(
-    stream: DataFrame, run: StreamRun, table: ParquetTable, queues: DataFrame, zone: str = DEFAULT_ZONE
+    stream: DataFrame, run: StreamRun, table: RunningKpiTable, queues: DataFrame, zone: str = DEFAULT_ZONE
 ) -> StreamingQuery:
-    """Keep a ``running_kpi_table`` equal to the KPIs of all rows so far, however late they come.
+    """Keep ``table`` equal to the KPIs of all rows so far, however late they come.
 
-    Only the days that a batch touches are rewritten. The batch's id is published together with its
-    rows, so a replay is not added a second time.
+    The batch's id is published together with its rows, so a replay is not added a second time.
     """
-
-    def upsert(rows: DataFrame, batch: BatchId) -> None:
-        days = table.days_of(with_local_hour(rows, zone))
-        sums = add_to_rollup(table.read(days), rows, zone)
-        table.replace_days(days, to_kpis(sums, *_ADDITIVE), batch)
-
-    return run.for_each_batch(filter_queues(usable_rows(stream), queues), upsert)
+    listed = filter_queues(usable_rows(stream), queues)
+    return run.for_each_batch(listed, lambda rows, batch: table.add(rows, zone, batch))
 
 
 def stream_load_frames(
@@ -116,12 +62,18 @@ def stream_load_frames(
     run: StreamRun,
     target: KpiTarget,
     quarantine: ParquetTable,
+    reports: RunReports,
     queues: DataFrame,
     zone: str = DEFAULT_ZONE,
 ) -> StreamingQuery:
-    """Load responses as they land, stamped with the time of writing. A replayed batch adds nothing."""
+    """Load responses as they land, stamped with the time of writing. A replayed batch stores no row again."""
 
     def load(frames: DataFrame, batch: BatchId) -> None:
-        load_frames(frames, target, queues, LoadSettings(utc_now(), zone=zone), quarantine)
+        settings = LoadSettings(utc_now(), zone=zone)
+        reports.add("response_audit", load_frames(frames, target, queues, settings, quarantine), settings.as_of_utc)
 
     return run.for_each_batch(stream, load)
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    return dedup_batch(versions.withColumn("age", -versions["n_rows"]), ["age"]).drop("age")

@@ -11,12 +11,13 @@ from queuetally.functions.times import hour_number, hours_between
 from queuetally.operators.agents import detect_new_agents
 from queuetally.operators.batches import dedup_batch
 from queuetally.operators.filters import usable_rows
+from queuetally.operators.key_filter import may_match
 from queuetally.operators.rollup import with_local_hour
 from queuetally.schemas import BY_LOCAL_HOUR, COUNT, INTERVAL_STATS, TEXT, TIME, extended, struct_of
 from queuetally.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ZONE
 from queuetally.sources.tables import BatchId, ParquetTable
 from queuetally.streaming.runs import StreamRun
-from queuetally.workspace import pin
+from queuetally.workspace import materialize
 
 _ALERTS = struct_of(agent=TEXT, queue=TEXT, interval_start_utc=TIME, arrived_at_utc=TIME)
 _CONTENT = [name for name in INTERVAL_STATS.names if name != "arrived_at_utc"]
@@ -53,11 +54,12 @@ def stream_new_agents(
 def stream_dedup_intervals(stream: DataFrame, run: StreamRun, table: ParquetTable) -> StreamingQuery:
     """Append to an ``interval_table`` the earliest of the rows that are equal in all but their arrival.
 
-    Copies share their start, so a batch is compared only with the stored days that it touches.
+    Copies share their start, so a batch is compared only with the stored days that it touches, and of
+    their rows only those that may equal one of its own are shuffled.
     """
 
     def pass_on(rows: DataFrame, batch: BatchId) -> None:
-        passed = table.read(table.days_of(rows)).selectExpr("*", "true AS passed")
+        passed = may_match(table.read(table.days_of(rows)), rows, _CONTENT).selectExpr("*", "true AS passed")
         copies = passed.unionByName(rows.selectExpr("*", "false AS passed")).groupBy(*_CONTENT)
         earliest = copies.agg(F.min("arrived_at_utc").alias("arrived_at_utc"), F.bool_or("passed").alias("passed"))
         table.append(earliest.where("NOT passed"), batch)
@@ -80,7 +82,7 @@ def stream_late_rows(
     """
 
     def catch(rows: DataFrame, batch: BatchId) -> None:
-        steps = pin(_advances(advances.read().unionByName(rows.select(*advances.schema.names))))
+        steps = materialize(_advances(advances.read().unionByName(rows.select(*advances.schema.names))))
         late_rows.append(_with_lag(rows, steps).where(F.col("lag_hours") > lookback_hours), batch)
         advances.replace(steps, batch)
 
@@ -117,7 +119,7 @@ def _with_lag(rows: DataFrame, advances: DataFrame) -> DataFrame:
     key = ["queue", "arrival_hour"]
     rows, advances = (side.withColumn("arrival_hour", hour_number("arrived_at_utc")) for side in (rows, advances))
     earlier = Window.partitionBy("queue").orderBy("arrival_hour").rowsBetween(Window.unboundedPreceding, -1)
-    lookup = pin(
+    lookup = materialize(
         advances.selectExpr(*key, "struct(hour_local, arrived_at_utc) AS step")
         .unionByName(rows.select(*key).distinct(), allowMissingColumns=True)
         .groupBy(*key)

@@ -1,6 +1,7 @@
 """The streaming jobs, ready to run on a data folder: each replays its history and returns the final table."""
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +12,32 @@ from queuetally.plans.rehearsal import Rehearsal
 from queuetally.plans.responses import response_quarantine
 from queuetally.schemas import KPI_ROWS
 from queuetally.settings import DEFAULT_ZONE
-from queuetally.sources.tables import interval_table, kpi_table
 from queuetally.streaming import loads, monitors, windows
+from queuetally.streaming.cycle_load import CycleClock, StreamLoad, cycle_log_table, open_cycle_table
 from queuetally.streaming.runs import StreamRun, replay
 
+# The clock under which a data folder is replayed, unless another is given.
+REPLAY_CLOCK = CycleClock(lambda: datetime(2025, 9, 2, 8, 5), first_cycle_utc=datetime(2025, 7, 28, 5))
+
 
 def stream_load(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The insert-only KPI table that a stream builds under the hourly load's rules."""
     run = Rehearsal(spark, data_dir)
-    target, open_cycle = kpi_table(spark, run.path("kpis")), loads.open_cycle_table(spark, run.path("open_cycle"))
-    load = loads.StreamLoad(target, open_cycle, run.queues, run.allowlist, zone)
+    load = StreamLoad(run.new_kpi_table(), open_cycle_table(spark, run.path("open")), run.queues, run.allowlist, zone)
     _replay_source(run, load.start)
     load.finish()
-    return target.read()
+    return load.target.read()
+
+
+def stream_clocked_cycles(
+    spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE, clock: CycleClock = REPLAY_CLOCK
+) -> DataFrame:
+    """The log of a stream load whose hourly cycles close by the clock: every cycle's outcome in every queue."""
+    run = Rehearsal(spark, data_dir)
+    open_cycle, log = open_cycle_table(spark, run.path("open")), cycle_log_table(spark, run.path("log"))
+    load = StreamLoad(run.new_kpi_table(), open_cycle, run.queues, run.allowlist, zone, clock=clock, log=log)
+    replay(run.stats, "arrived_at_utc", run.path("stream"), load.start, then_idle=True)
+    return log.read().drop("rejected")
 
 
 def stream_hourly_kpis(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -36,7 +50,7 @@ def stream_hourly_kpis(spark: SparkSession, data_dir: str, zone: str = DEFAULT_Z
 def stream_upsert_kpis(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Hourly KPIs that a stream updates whenever more of an hour's rows arrive."""
     run = Rehearsal(spark, data_dir)
-    table = loads.running_kpi_table(spark, run.path("kpis"))
+    table = loads.RunningKpiTable(spark, run.path("kpis"))
     _replay_source(run, partial(loads.stream_upsert_kpis, table=table, queues=run.queues, zone=zone))
     return table.read().select(*KPI_ROWS.names, "n_rows")
 
@@ -45,7 +59,8 @@ def stream_load_frames(spark: SparkSession, data_dir: str, zone: str = DEFAULT_Z
     """The rows that a stream of saved responses appends to the KPI table."""
     run = Rehearsal(spark, data_dir)
     target, quarantine = run.copy_kpi_table(), response_quarantine(spark, run.path("quarantine"))
-    job = partial(loads.stream_load_frames, target=target, quarantine=quarantine, queues=run.queues, zone=zone)
+    outputs = {"target": target, "quarantine": quarantine, "reports": run.reports}
+    job = partial(loads.stream_load_frames, queues=run.queues, zone=zone, **outputs)
     replay(run.frames, "response_id", run.path("stream"), job)
     return run.appended_to(target)
 
@@ -78,7 +93,7 @@ def stream_queue_wallboard(spark: SparkSession, data_dir: str, zone: str = DEFAU
 def stream_dedup_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source without its re-sent rows; corrections are not copies and stay."""
     run = Rehearsal(spark, data_dir)
-    table = interval_table(spark, run.path("intervals"))
+    table = run.new_interval_table()
     _replay_source(run, partial(monitors.stream_dedup_intervals, table=table))
     return table.read()
 

@@ -1,6 +1,5 @@
 """Starting streams, and replaying history through them."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from queuetally.sources.dataset import read_declared
 from queuetally.sources.folder import Folder
-from queuetally.sources.tables import BatchId
+from queuetally.sources.tables import BatchId, ParquetTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_ROWS_PER_PARTITION = 100_000
+# Left alone, a stream would ignore files that are a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -57,31 +58,52 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType, max_files: in
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
+def take_new_files(source: str, table: ParquetTable, step: Callable[[DataFrame, BatchId], None]) -> None:
+    """Hand ``step`` the rows of the Parquet files at ``source`` that were never offered to ``table``.
+
+    A file is known by its path, so it must not change once it is there. The record lies in the table's folder.
+    """
+    read_declared(table.spark, source, table.schema)
+    if Folder(table.spark, source).is_file():
+        # A stream reads folders and patterns, so a single file is given as a pattern that matches only itself.
+        folder, slash, name = source.rpartition("/")
+        source = f"{folder}{slash}{{{name}}}"
+    files = table.spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE).parquet(source)
+    StreamRun(f"{table.path}/_taken").for_each_batch(files, step).awaitTermination()
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row at every trigger, for jobs that must run whether or not data has come."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
 def replay(
     history: DataFrame,
     order_column: str,
     folder: str,
     job: Callable[[DataFrame, StreamRun], StreamingQuery],
-    rows_per_delivery: int = 100_000_000,
+    n_deliveries: int = 2,
+    partitions: int | None = None,
+    then_idle: bool = False,
 ) -> None:
-    """Feed all of ``history`` to a streaming job, in two or more deliveries ordered by ``order_column``.
+    """Feed all of ``history`` to a streaming job, in deliveries ordered by ``order_column``.
 
-    One pass cuts the rows into equal spans of that column, so rows with an equal value travel
-    together. The job is restarted from its checkpoint for each delivery, as under a scheduler.
+    The rows are cut at quantiles of that column, so deliveries are of like size and rows with an equal value
+    travel together. The job is restarted from its checkpoint for each, as under a scheduler, and with
+    ``then_idle`` once more without new input. Its state has ``partitions``, by default one for each core.
     """
-    n_rows, first, span = history.selectExpr(
-        "count(*)", f"string(min({order_column}))", f"bigint(max({order_column}) - min({order_column}))"
-    ).first()
-    width = (span or 0) // max(2, math.ceil(n_rows / rows_per_delivery)) + 1
-    offset = (F.col(order_column) - F.lit(first).cast(history.schema[order_column].dataType)).cast("long")
-    spark = history.sparkSession
-    worthwhile = max(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_PARTITION)
-    run = StreamRun(f"{folder}/progress", partitions=min(worthwhile, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
+    spark, kind = history.sparkSession, history.schema[order_column].dataType
+    shares = [part / n_deliveries for part in range(1, n_deliveries + 1)]
+    cuts = history.agg(F.percentile_approx(order_column, shares).cast("array<string>")).first()[0] or []
+    cuts_passed = (F.when(F.col(order_column) > F.lit(cut).cast(kind), 1).otherwise(0) for cut in cuts[:-1])
+    run = StreamRun(f"{folder}/progress", partitions=partitions or spark.sparkContext.defaultParallelism)
     inbox = Folder(spark, f"{folder}/inbox")
     # A stream does not see names that begin with an underscore.
-    history.withColumn("delivery", F.floor(offset / width)).write.partitionBy("delivery").parquet(f"{inbox.root}/_held")
+    numbered = history.withColumn("delivery", sum(cuts_passed, F.lit(0)))
+    numbered.write.partitionBy("delivery").parquet(f"{inbox.root}/_held")
     held = [name.removeprefix("delivery=") for name in inbox.children("_held") if name.startswith("delivery=")]
-    for number in sorted(held, key=int) or [None]:
-        if number is not None:
-            inbox.rename(f"_held/delivery={number}", number)
+    for number in sorted(held, key=int):
+        inbox.rename(f"_held/delivery={number}", number)
+        job(read_inbox(spark, inbox.root, history.schema), run).awaitTermination()
+    if then_idle or not held:
         job(read_inbox(spark, inbox.root, history.schema), run).awaitTermination()

@@ -1,5 +1,8 @@
 """Event-time aggregations that use Spark's own streaming state."""
 
+from datetime import datetime
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,9 +12,9 @@ from queuetally.functions.kpis import counter_sums, kpi_columns, totals
 from queuetally.functions.times import HOUR_S, duration, hour_bucket, instant_to_local, utc_to_instant
 from queuetally.operators.batches import new_rows
 from queuetally.operators.filters import filter_queues, usable_rows
-from queuetally.operators.rollup import activity, to_kpis
+from queuetally.operators.rollup import activity, to_kpis, with_local_hour
 from queuetally.schemas import COUNT, TEXT, TIME, TWO_PLACES, TimeAxis, struct_of
-from queuetally.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ZONE
+from queuetally.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ZONE, utc_now
 from queuetally.sources.tables import BatchId, ParquetTable
 from queuetally.streaming.runs import StreamRun
 from queuetally.workspace import materialize
@@ -45,17 +48,18 @@ def stream_hourly_kpis(
     Whether a row is too late is decided from its own arrival time. Left to the watermark, that
     would depend on where a micro-batch happens to end. Rows that arrive no later than they start
     are dropped as well, since one of them could move the watermark and close hours early.
+
+    Windows follow the local clock, so where it goes back the two hours with one name form one row. Where
+    it also jumps ahead, rows are emitted an hour later all year, so that the jump closes no hour early.
     """
     deadline = hour_bucket("interval_start_utc") + duration((1 + wait_hours) * HOUR_S)
     on_time = F.expr("arrived_at_utc > interval_start_utc") & (F.col("arrived_at_utc") <= deadline)
     sums = (
-        filter_queues(usable_rows(stream), queues)
-        .where(on_time)
-        .withColumn("event_time", utc_to_instant("interval_start_utc"))
-        .withWatermark("event_time", f"{wait_hours} hours")
-        .groupBy(F.window("event_time", "1 hour"), "agent", "queue")
-        .agg(*counter_sums())
-        .withColumn("hour_local", instant_to_local("window.start", zone))
+        with_local_hour(filter_queues(usable_rows(stream), queues).where(on_time), zone)
+        .withColumn("wall_clock", utc_to_instant("hour_local"))
+        .withWatermark("wall_clock", f"{wait_hours + _changes_clocks(zone)} hours")
+        .groupBy(F.window("wall_clock", "1 hour"), "agent", "queue")
+        .agg(F.min("hour_local").alias("hour_local"), *counter_sums())
     )
     return run.start(stream.sparkSession, to_kpis(sums).writeStream.format("parquet").option("path", path))
 
@@ -88,3 +92,9 @@ def stream_queue_wallboard(
         table.replace_days(days, unchanged.unionByName(changed), batch)
 
     return run.for_each_batch(figures, upsert, output_mode="update")
+
+
+def _changes_clocks(zone: str) -> bool:
+    """Whether ``zone`` has had more than one offset from UTC in this century."""
+    moments = (datetime(year, month, 1) for year in range(2001, utc_now().year + 2) for month in (1, 7))
+    return len(set(map(ZoneInfo(zone).utcoffset, moments))) > 1

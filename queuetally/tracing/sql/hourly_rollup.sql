@@ -1,4 +1 @@
-SELECT hour_local, agent, queue, count(*) AS n_rows, $counter_sums
-FROM ($source_rows) JOIN ($probe_ranges) USING (queue)
-WHERE is_summary AND interval_start_utc BETWEEN start_utc AND end_utc
-GROUP BY ALL
+SELECT hour_local, agent, queue, count(*) AS n_rows, $counter_sums FROM ($source_rows) WHERE is_summary GROUP BY ALL

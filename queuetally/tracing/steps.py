@@ -58,9 +58,8 @@ def apply_load_ranges(spark: SparkSession, data_dir: str, settings: LoadSettings
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
-    """The sums behind the pending batch, rows without an agent included."""
-    pending = apply_load_ranges(spark, data_dir, settings)
-    return rollup.hourly_rollup(filters.filter_summary_rows(pending), settings.zone)
+    """The hourly sums of all summary rows in the source, rows without a full key included."""
+    return rollup.hourly_rollup(filter_summary_rows(spark, data_dir), settings.zone)
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +81,10 @@ def first_sighting(spark: SparkSession, data_dir: str, settings: LoadSettings =
 
 
 def split_rejected_rows(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
-    """The rows of the pending batch that cannot be stored, with the reason."""
-    marked = batches.mark_rejected_rows(_pending_batch(Dataset(spark, data_dir), settings))
-    _, rejected = batches.split_rejected_rows(marked)
+    """The rows that cannot be stored, with the reason: from the whole source's roll-up and from all responses."""
+    rolled_up = batches.mark_rejected_rows(rollup.to_kpis(hourly_rollup(spark, data_dir, settings)))
+    decoded = frames.decode_frames(Dataset(spark, data_dir).frames, settings.zone)
+    _, rejected = batches.split_rejected_rows(decoded.unionByName(rolled_up, allowMissingColumns=True))
     return rejected
 
 
@@ -96,14 +96,12 @@ def dedup_batch(spark: SparkSession, data_dir: str, settings: LoadSettings = SNA
 
 def duplicate_rows(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """The rows of the pending batch that a load skips because their key is stored."""
-    data = Dataset(spark, data_dir)
-    return batches.duplicate_rows(_storable_batch(data, settings), data.stored)
+    return batches.duplicate_rows(*_batch_and_stored(Dataset(spark, data_dir), settings))
 
 
 def new_rows(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """The rows of the pending batch whose key is not stored yet."""
-    data = Dataset(spark, data_dir)
-    return batches.new_rows(_storable_batch(data, settings), data.stored)
+    return batches.new_rows(*_batch_and_stored(Dataset(spark, data_dir), settings))
 
 
 def stamp_load_time(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
@@ -149,15 +147,18 @@ def project_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The configured queues' stored rows, in report order."""
+    """The configured queues' stored rows, numbered in report order."""
     data = Dataset(spark, data_dir)
-    return report.sort_report(data.stored, data.queues)
+    return report.number_report(data.stored, data.queues)
 
 
 def _pending_batch(data: Dataset, settings: LoadSettings) -> DataFrame:
     return loading.read_batch(data.stats, ranges.load_ranges(data.stored, data.queues, settings), settings.zone)
 
 
-def _storable_batch(data: Dataset, settings: LoadSettings) -> DataFrame:
-    storable, _ = batches.split_rejected_rows(batches.mark_rejected_rows(_pending_batch(data, settings)))
-    return storable
+def _batch_and_stored(data: Dataset, settings: LoadSettings) -> tuple[DataFrame, DataFrame]:
+    """The storable rows of the pending batch, and the stored rows that they can overlap."""
+    planned = ranges.load_ranges(data.stored, data.queues, settings)
+    batch = batches.mark_rejected_rows(loading.read_batch(data.stats, planned, settings.zone))
+    storable, _ = batches.split_rejected_rows(batch)
+    return storable, ranges.stored_near_ranges(data.stored, planned, settings.zone)

@@ -5,9 +5,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Up to this many narrow rows are held in memory by ``pin``.
-MAX_PINNED_ROWS = 50_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
@@ -37,13 +34,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def pin(summary: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
-    """Compute once a summary that is expected to be small, such as one row per queue.
+def pin(per_queue: DataFrame) -> DataFrame:
+    """Compute a result with one row per queue once, and hold it in memory.
 
-    Within ``max_rows`` it becomes an in-memory relation. Spark then knows its size and broadcasts
-    it without first shuffling the other side of a join. A larger one is materialized instead.
+    Queues are configuration and do not grow with the data. Anything that does is for ``materialize``.
     """
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(summary)
-    return summary.sparkSession.createDataFrame(head.combine_chunks(), summary.schema)
+    return per_queue.sparkSession.createDataFrame(per_queue.toArrow().combine_chunks(), per_queue.schema)

@@ -7,8 +7,9 @@ from queuetally.catalog import ready_made_queries
 from queuetally.cli import main
 from queuetally.sources.registry import AgentRegistry
 from queuetally.sources.report_files import read_report
+from queuetally.sources.run_reports import RunReports
 from queuetally.sources.tables import kpi_table
-from queuetally.streaming.loads import open_cycle_table
+from queuetally.streaming.cycle_load import open_cycle_table
 from tests.rows import at, epoch_ms, frame, interval, make, payload, stored_row, values, write_folder
 
 
@@ -49,7 +50,21 @@ def test_from_raw_files_to_the_report(spark, data, tmp_path, capsys):
     ]
 
 
-def test_a_stream_stores_its_last_cycle_only_when_told_to_finish(spark, data, tmp_path):
+def test_every_row_of_every_report_is_stored(spark, tmp_path):
+    agents, queues = [f"agent{number}" for number in range(120)], " ".join(f"q{number}" for number in range(110))
+    data = write_folder(tmp_path, interval_stats=[interval("08-10 15:00", agent, "q0") for agent in agents])
+    (tmp_path / "watched.txt").write_text("\n".join(agents))
+    main(
+        f"load --source {data}/interval_stats.parquet --target {data}/kpis --queues {queues} --as-of 2025-08-10T17:00"
+        f" --registry {data}/known.txt --watchlist {data}/watched.txt --reports {data}/reports".split()
+    )
+    reports = RunReports(spark, f"{data}/reports")
+    assert (reports.read("audit").count(), reports.read("watchlist").where("present").count()) == (110, 120)
+    assert values(reports.read("new_agents")) == [(at("08-10 17:00"), "q0", agent) for agent in sorted(agents)]
+    assert (tmp_path / "known.txt").read_text().split() == sorted(agents)
+
+
+def test_a_stream_keeps_its_last_cycle_open_while_rows_may_follow(spark, data, tmp_path):
     (tmp_path / "agents.txt").write_text("bo\n")
     spark.read.parquet(f"{data}/interval_stats.parquet").write.parquet(f"{data}/inbox")
     command = f"stream load --source {data}/inbox --target {data}/kpis --state {data}/state --queues sales"

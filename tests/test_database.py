@@ -6,12 +6,14 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from queuetally.cli import main
+from queuetally.operators.filters import Span, filter_spans
 from queuetally.operators.ranges import load_ranges, stored_near_ranges
 from queuetally.operators.report import project_report_columns
 from queuetally.plans import ingest, loading
-from queuetally.schemas import KPI_TABLE
+from queuetally.schemas import BY_LOCAL_HOUR, KPI_TABLE
 from queuetally.settings import LoadSettings
 from queuetally.sources.database import Database, DatabaseKpiTable
 from queuetally.sources.dataset import SchemaMismatchError, queue_list
@@ -72,7 +74,9 @@ def test_a_load_compares_keys_exactly_and_stores_none_twice(spark, database, any
 
 def test_a_queue_is_stored_whole_or_not_at_all(spark, database):
     target = report_table(spark, database)
-    rows = [stored_row("08-10 08:00", agent) for agent in ["a", "b", "c", "d", "too long for the column" * 2]]
+    with database.statement(spark) as statement:
+        statement.executeUpdate("""ALTER TABLE report ADD CHECK ("cName" <> 'barred')""")
+    rows = [stored_row("08-10 08:00", agent) for agent in ["a", "b", "c", "d", "barred"]]
     with pytest.raises(Py4JJavaError):
         target.append(make(spark, rows, KPI_TABLE))
     assert target.scan().isEmpty()
@@ -86,6 +90,48 @@ def test_rows_staged_twice_by_a_retried_task_are_stored_once(spark, database):
     assert target.scan().count() == 1
 
 
+def test_new_ids_that_differ_only_in_padding_are_both_stored(spark, database):
+    target = report_table(spark, database)
+    target.append(make(spark, [stored_row("08-10 08:00", agent) for agent in ("bo", "bo ", "bo ")], KPI_TABLE))
+    assert values(target.scan(), "agent") == [("bo",), ("bo ",)]
+
+
+def test_a_row_that_the_table_would_refuse_loses_only_itself(spark, database, tmp_path):
+    narrow = {"answered": F.expr("int(answered)"), "hold_pct": F.expr("CAST(hold_pct AS DECIMAL(5, 2))")}
+    create(database, "report", project_report_columns(make(spark, [], KPI_TABLE).withColumns(narrow)))
+    with database.statement(spark) as statement:
+        statement.executeUpdate('ALTER TABLE report ALTER COLUMN "Recibidas" NOT NULL')
+    counters = {
+        "at the limits": {"n_answered": 2**31 - 1, "t_talk": 10_000, "t_hold": 99_999},
+        "x" * 20: {},
+        "y" * 21: {},
+        "😀" * 11: {},
+        "calls": {"n_answered": 2**31},
+        "hold": {"t_talk": 1, "t_hold": 10},
+        "unreported": {"n_abandoned": None},
+    }
+    stats = make(spark, [interval("08-10 15:00", agent, **own) for agent, own in counters.items()])
+    target, quarantine = DatabaseKpiTable(spark, database, "report"), loading.rejected_kpi_table(spark, str(tmp_path))
+    report = loading.load_history(stats, target, queue_list(spark, ["sales"]), NOON, quarantine)
+    assert values(report.audit, "inserted", "rejected") == [(2, 5)]
+    assert values(target.scan(), "agent") == [("at the limits",), ("x" * 20,)]
+    assert values(quarantine.read(), "agent", "bad_column", "reject_reason") == [
+        ("calls", "answered", "out_of_range"),
+        ("hold", "hold_pct", "out_of_range"),
+        ("unreported", "received", "null_value"),
+        ("y" * 21, "agent", "too_long"),
+        ("😀" * 11, "agent", "too_long"),
+    ]
+
+
+def test_recent_keys_come_through_every_connection(spark, database):
+    hours = ["01-01 00:00", *(f"08-10 {hour:02}:00" for hour in range(8, 14))]
+    target = report_table(spark, database, *map(stored_row, hours))
+    spans = [Span(at("08-10 08:00"), at("08-10 13:00"), ["sales"]), Span(at("01-01 00:00"), None, ["quiet"])]
+    rows = filter_spans(target, spans, BY_LOCAL_HOUR)
+    assert values(rows, F.spark_partition_id()) == [(0,), (0,), (1,), (1,), (2,), (2,)]
+
+
 def test_a_table_without_a_label_is_refused(spark, database):
     create(
         database, "report", project_report_columns(make(spark, [stored_row("08-10 08:00")], KPI_TABLE)).drop("% Hold")
@@ -130,8 +176,8 @@ def test_a_discovery_load_from_database_to_database(spark, database, tmp_path):
     telephony_table(spark, database, interval("08-02 15:00"), interval("08-10 15:00", "new"), *lookalikes)
     target = report_table(spark, database, stored_row("08-10 10:00"))
     main(
-        f"load --source telephony --source-url {database.url} --telephony-names --queues sales --registry {tmp_path}"
-        f" --target report --target-url {database.url} --target-text-type VARCHAR(50)".split()
+        f"load --source telephony --source-url {database.url} --telephony-names --queues sales"
+        f" --registry {tmp_path}/ids --target report --target-url {database.url} --target-text-type VARCHAR(50)".split()
     )
     assert values(target.scan(), "hour_local", "agent") == [
         (at("08-02 10:00"), "ana"),

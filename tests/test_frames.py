@@ -3,12 +3,17 @@
 import json
 from decimal import Decimal
 
+import pytest
+
+from queuetally.operators.filters import filter_days_of
 from queuetally.operators.frames import decode_frames, frame_status
-from queuetally.plans.responses import load_frames, response_quarantine
+from queuetally.plans.responses import HoldGaps, load_frames, response_quarantine
+from queuetally.schemas import KPI_TABLE
 from queuetally.settings import SNAPSHOT
-from queuetally.sources.dataset import queue_list
+from queuetally.sources.dataset import Dataset, queue_list
 from queuetally.sources.tables import kpi_table
-from tests.rows import at, epoch_ms, frame, payload, responses, values
+from tests.compare import physical_plan
+from tests.rows import at, epoch_ms, frame, make, payload, responses, stored_row, values
 
 HOUR = epoch_ms("08-01 15:00")
 
@@ -29,13 +34,17 @@ def test_every_kind_of_response_gets_its_status(spark):
         (sound, ("ok", None, 2, 0, 0)),
         (f" {sound}\n", ("ok", None, 2, 0, 0)),
         (payload(frame(hour_local=[1, 2, 3], agent=["a"]), {}, None), ("ok", None, 1, 2, 2)),
+        *[(payload(keyed(received=[1]), later), ("ok", None, 1, 0, 1)) for later in (5, "x", [])],
+        (payload({"schema": {"fields": [7, {"name": "time"}]}, "data": {"values": [[1], [2]]}}), ("ok", None, 1, 0, 0)),
         (payload(frame(hour_local=[], agent=["a"])), ("empty", None, 0, 1, 0)),
         *[
             (text, ("error", reason, None, None, None))
             for reason, texts in {
                 "no_payload": [None],
                 "no_frame": ["", "<html>", "null", sound[:-1], sound + "}", sound + "x", f"[{sound}]", payload()]
-                + [sound.replace('"', "'"), sound.replace('"A"', '"B"'), payload(None), sound + ', "more": 1'],
+                + [sound.replace('"', "'"), sound.replace('"A"', '"B"'), payload(None), sound + ', "more": 1']
+                + [sound + '],"complete":true} junk', sound + '],"seal":1} junk', payload(5), payload([])]
+                + [sound.replace("[1, 2]", numbers) for numbers in ("[01, 2]", "[1., 2]", "[1 2]", "[{1, 2}]")],
                 "no_time": [payload({}), payload(frame(agent=["a"])), payload(frame(Time=[1]))],
                 "bad_shape": [
                     payload(frame(hour_local=[1]) | {"data": data})
@@ -47,7 +56,7 @@ def test_every_kind_of_response_gets_its_status(spark):
     ]
     frames = responses(spark, *(text for text, _ in cases))
     assert [row[2:] for row in values(frame_status(frames))] == [status for _, status in cases]
-    assert decode_frames(frames).count() == 5
+    assert decode_frames(frames).count() == 9
 
 
 def test_whole_numbers(spark):
@@ -69,6 +78,19 @@ def test_decimals(spark):
     )
 
 
+def test_unquoted_numbers_are_read_exactly(spark):
+    id_with_numbers = 'a\\"[1.5, 2]'
+    text = payload(keyed(received=["w1", "w2", "w3"], hold_pct=["d1", "d2", 0], agent=[id_with_numbers] * 3))
+    numbers = {"w1": "9007199254740993.0", "w2": "7.0000000000000001", "w3": f"7.{'0' * 30}1"}
+    for name, number in (numbers | {"d1": "0.14499999999999999", "d2": "1234567890123456.78"}).items():
+        text = text.replace(f'"{name}"', number)
+    assert values(decode_frames(responses(spark, text)), "pos", "agent", "received", "hold_pct", "reject_reason") == [
+        (0, id_with_numbers, 9007199254740993, Decimal("0.14"), None),
+        (1, id_with_numbers, None, Decimal("1234567890123456.78"), "bad_value"),
+        (2, id_with_numbers, None, 0, "bad_value"),
+    ]
+
+
 def test_times_and_ids(spark):
     assert decoded(spark, "hour_local", [float(HOUR), str(HOUR + 1), None, "soon", HOUR + 0.5, 10**18]) == [
         (at("08-01 10:00"), None),
@@ -96,6 +118,34 @@ def test_a_load_sets_bad_input_aside_once(spark, tmp_path):
     assert bad_response == (2, None, "no_frame", "<html>")
 
 
-def test_each_payload_is_parsed_once(spark):
-    valid = decode_frames(responses(spark, "{}")).where("reject_reason IS NULL AND received > 0")
+@pytest.mark.parametrize("remedy", ["re-sent", "acknowledged"])
+def test_a_held_queue_loads_again_once_its_gap_is_resolved(spark, tmp_path, remedy):
+    table, quarantine = kpi_table(spark, str(tmp_path / "kpis")), response_quarantine(spark, str(tmp_path / "aside"))
+
+    def hours(*offsets):
+        return payload(keyed(hour_local=[HOUR + 3_600_000 * offset for offset in offsets]))
+
+    def load(payloads, hold):
+        frames, queues = responses(spark, *payloads), queue_list(spark, ["sales"])
+        audit = load_frames(frames, table, queues, SNAPSHOT, quarantine, hold)
+        return values(audit, "total", "inserted", "duplicates", "held", "held_by")
+
+    sent = [hours(0, 1), "<html>", hours(-1, 4, 5)]
+    assert load(sent, HoldGaps()) == [(5, 3, 0, 2, 2)]
+    if remedy == "re-sent":
+        assert load([*sent, hours(1, 2, 3)], HoldGaps()) == [(8, 4, 4, 0, None)]
+    else:
+        assert load(sent, HoldGaps(acknowledged=[2])) == [(5, 2, 3, 0, None)]
+
+
+def test_a_stray_time_adds_only_its_own_day_to_the_key_check(spark, tmp_path):
+    table = kpi_table(spark, str(tmp_path))
+    table.append(make(spark, [stored_row(f"08-0{day} 10:00") for day in range(1, 7)], KPI_TABLE))
+    batch = make(spark, [stored_row(f"08-0{day} 23:00") for day in (1, 5, 6)], KPI_TABLE)
+    assert len(filter_days_of(table, batch, table.axis).inputFiles()) == 3
+
+
+def test_each_payload_is_parsed_once_and_never_shuffled(spark, odd_dir):
+    valid = decode_frames(Dataset(spark, odd_dir).frames).where("reject_reason IS NULL AND received > 0")
     assert valid._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert "Exchange" not in physical_plan(valid)

@@ -4,19 +4,22 @@ from datetime import timedelta
 from unittest.mock import Mock, patch
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from queuetally.crosscheck import with_shared_parts
 from queuetally.operators.agents import new_agent_alerts
-from queuetally.operators.ranges import load_ranges
+from queuetally.operators.ranges import apply_load_ranges, load_ranges
 from queuetally.plans import cycles, loading, queries
+from queuetally.quality.queries import reconcile_stored_kpis
 from queuetally.schemas import KPI_TABLE
 from queuetally.settings import SNAPSHOT, BackfillScope, LoadSettings, utc_now
 from queuetally.sources.dataset import Dataset, queue_list
 from queuetally.sources.registry import AgentRegistry
-from queuetally.sources.tables import kpi_table
+from queuetally.sources.tables import interval_table, kpi_table
+from queuetally.tracing import steps
 from tests.compare import assert_same_table, physical_plan
 from tests.rows import TABLES, agent_list, at, interval, make, stored_row, values, write_folder
 
@@ -100,9 +103,9 @@ def test_a_new_agent_triggers_a_backfill_of_their_first_queue(spark, tmp_path):
     assert values(site.registry.read()) == [("ana",), ("new",)]
 
     site.reopen()
-    saved_at = site.registry.location()
+    saved_at = (tmp_path / "registry").stat().st_mtime_ns
     assert site.discover(SOURCE).audit.where("inserted > 0 OR backfilled").isEmpty()
-    assert site.registry.location() == saved_at
+    assert (tmp_path / "registry").stat().st_mtime_ns == saved_at
     assert values(site.quarantine.read(), "queue", "reject_reason") == [("care", "null_key"), ("sales", "null_key")]
 
 
@@ -116,7 +119,7 @@ def test_an_empty_source_creates_nothing(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize(("part", "step"), [("table", "append"), ("registry", "save")])
+@pytest.mark.parametrize(("part", "step"), [("table", "appending"), ("registry", "save")])
 def test_a_restart_ends_like_an_uninterrupted_load(spark, tmp_path, part, step):
     """Once the rows are stored, the new agent's last hour is behind the look-back, so no probe finds them."""
     site = Site(spark, tmp_path, STORED)
@@ -139,7 +142,7 @@ INTERVALS = st.builds(
 )
 
 
-@settings(max_examples=3, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+@settings(max_examples=8, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(early=st.lists(INTERVALS, min_size=8, max_size=20), late=st.lists(INTERVALS, min_size=8, max_size=20))
 def test_loads_only_ever_add_new_keys_and_new_agents(spark, tmp_path_factory, early, late):
     site = Site(spark, tmp_path_factory.mktemp("site"), STORED)
@@ -165,6 +168,29 @@ def test_a_failing_queue_is_reported_and_the_others_load(spark, tmp_path):
         cycles.raise_on_failure(audit)
 
 
+def test_an_outage_costs_one_attempt(spark, tmp_path):
+    load = Mock(side_effect=lambda queues, cycle: spark.read.parquet(str(tmp_path / "unreachable")))
+    audit = cycles.run_cycle(load, Site(spark, tmp_path).queues, NOON)
+    assert (values(audit, "status"), load.call_count) == ([("error",)] * 3, 1)
+
+
+def test_an_empty_and_a_stale_queue_open_no_old_file_of_another(spark, tmp_path):
+    """The queue "care" has no rows after the 3rd, and "quiet" never had any."""
+    days = {"sales": range(1, 11), "care": range(1, 4)}
+    site = Site(spark, tmp_path, [stored_row(f"08-{day:02} 10:00", queue=name) for name in days for day in days[name]])
+    source = interval_table(spark, str(tmp_path / "source"))
+    source.append(make(spark, [interval(f"08-{day:02} 16:00", queue=name) for name in days for day in days[name]]))
+    for file in tmp_path.rglob("*.parquet"):
+        [name] = set(pq.ParquetFile(file).read()["queue"].to_pylist())
+        if f"=2025-08-{days[name][-1]:02}/" not in str(file):
+            # Made-up damage: opening any file but a queue's latest would fail.
+            file.write_bytes(b"not parquet")
+    audit = loading.load_discovery(source, site.table, site.queues, site.registry, NOON).audit
+    assert values(audit, "queue", "inserted") == [("care", 1), ("quiet", 0), ("sales", 1)]
+    listed = apply_load_ranges(source, load_ranges(site.table, site.queues, NOON)).inputFiles()
+    assert len(listed) == 3
+
+
 def test_the_hourly_service_runs_a_cycle_at_once(spark):
     reports, started = queue.Queue(), utc_now()
     service = cycles.run_hourly(lambda queues, cycle: queues, queue_list(spark, ["sales"]), NOON, reports.put)
@@ -198,6 +224,18 @@ def test_the_key_check_reuses_the_rollups_shuffle(spark, sample_dir):
     assert plan.count("Exchange") == 2 and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("query", [steps.new_rows, steps.duplicate_rows])
+def test_stored_keys_are_pruned_and_never_broadcast(spark, sample_dir, conf, query):
+    conf("spark.sql.maxMetadataStringLength", "5000")
+    plan = physical_plan(query(spark, sample_dir))
+    assert "Broadcast" not in plan and "GreaterThanOrEqual(hour_local" in plan
+
+
+def test_reconciling_shuffles_each_side_once(spark, sample_dir, conf):
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert physical_plan(reconcile_stored_kpis(spark, sample_dir)).count("Exchange hashpartitioning(hour_local") == 2
+
+
 def cycles_one_by_one(data_dir, clocks):
     """The rows that cycles append, worked out by running one load's SQL over and over."""
     with duckdb.connect() as database:
@@ -213,7 +251,9 @@ def cycles_one_by_one(data_dir, clocks):
             """
         )
         for clock in clocks:
-            stamped = one_load.replace(str(SNAPSHOT.loaded_at), str(SNAPSHOT.at(clock).loaded_at))
+            # Only the first cycle strips the registry's lines.
+            cycle = one_load if clock == clocks[0] else one_load.replace(with_shared_parts("$stripped_agent"), "agent")
+            stamped = cycle.replace(str(SNAPSHOT.loaded_at), str(SNAPSHOT.at(clock).loaded_at))
             database.execute(stamped.replace(str(SNAPSHOT.as_of_utc), str(clock)))
         return database.sql("FROM agent_hourly_kpi EXCEPT ALL FROM original").to_arrow_table()
 

@@ -9,7 +9,7 @@ from tests.rows import agent_list, values
 
 
 def saved_lines(registry):
-    return [line for file in sorted(Path(registry.location()).glob("part-*")) for line in file.read_text().splitlines()]
+    return Path(registry.path).read_text().splitlines()
 
 
 def test_lines_are_stripped_and_replace_the_defaults(spark, tmp_path):
@@ -27,7 +27,7 @@ def test_defaults_stand_in_with_a_warning(spark, tmp_path, caplog, name, content
     assert "using the default agents" in caplog.text
 
 
-def test_a_save_is_sorted_by_code_point_across_files(spark, tmp_path, conf):
+def test_a_save_overwrites_the_file_in_code_point_order(spark, tmp_path, conf):
     conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     (tmp_path / "agents.txt").write_text("old\n")
     agents = ["ñu", "bo", "Zoe", "😀", "～", "bo", "Ana"]
@@ -35,14 +35,29 @@ def test_a_save_is_sorted_by_code_point_across_files(spark, tmp_path, conf):
     reopened = AgentRegistry(spark, str(tmp_path / "agents.txt"))
     assert saved_lines(reopened) == sorted(agents)
     assert reopened.read().count() == len(agents)
+    assert [file.read_text() for file in tmp_path.rglob("previous.txt")] == ["old\n"]
+
+
+def test_an_edit_by_hand_is_seen_by_the_next_read_only(spark, tmp_path):
+    registry = AgentRegistry(spark, str(tmp_path / "agents.txt"))
+    registry.save(agent_list(spark, "ana"))
+    before = registry.read()
+    (tmp_path / "agents.txt").write_text("added by hand\nana\n")
+    assert (values(before), values(registry.read())) == ([("ana",)], [("added by hand",), ("ana",)])
+
+
+def test_a_folder_is_not_taken_for_the_registry(spark, tmp_path):
+    with pytest.raises(ValueError, match="text file"):
+        AgentRegistry(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize(("keep_padding", "remembered"), [(False, "bo"), (True, "bo ")])
-def test_a_saved_id_may_keep_its_padding(spark, tmp_path, keep_padding, remembered):
+def test_a_saved_id_keeps_its_padding_until_a_restart_or_for_good(spark, tmp_path, keep_padding, remembered):
     (tmp_path / "agents.txt").write_text(" ana \n")
-    registry = AgentRegistry(spark, str(tmp_path), keep_padding=keep_padding)
+    registry = AgentRegistry(spark, str(tmp_path / "agents.txt"), keep_padding=keep_padding)
     registry.save(registry.read().union(agent_list(spark, "bo ")))
-    assert values(registry.read()) == [("ana",), (remembered,)]
+    assert values(registry.read()) == [("ana",), ("bo ",)]
+    assert values(AgentRegistry(spark, registry.path, keep_padding=keep_padding).read()) == [("ana",), (remembered,)]
 
 
 def test_a_failed_save_raises_and_keeps_the_old_list(spark, tmp_path):

@@ -3,16 +3,14 @@ from datetime import timedelta
 import pytest
 
 from queuetally.operators import filters
-from queuetally.operators.ranges import apply_load_ranges, load_ranges
 from queuetally.operators.rollup import hourly_agent_kpis
 from queuetally.plans import queries
 from queuetally.reports.queries import agent_leaderboard
-from queuetally.schemas import KPI_NAMES
-from queuetally.settings import SNAPSHOT
-from queuetally.sources.dataset import Dataset, queue_list
+from queuetally.schemas import BY_UTC_START, KPI_NAMES
+from queuetally.sources.dataset import queue_list
 from queuetally.sources.tables import interval_table
 from queuetally.tracing.measures import kpi_hold_pct
-from tests.compare import assert_same_rows, physical_plan
+from tests.compare import physical_plan
 from tests.rows import agent_list, at, interval, make, values
 
 FIRST_HALF = (
@@ -77,14 +75,13 @@ def test_a_repeated_local_hour_keeps_one_key_and_all_calls(spark):
     assert values(kpis_of(spark, rows, zone="Europe/Madrid"), "hour_local", "answered") == [(at("10-26 02:00"), 3)]
 
 
-@pytest.mark.parametrize("limit", ["MAX_LITERAL_QUEUES", "MAX_LITERAL_RANGES"])
-def test_long_queue_lists_are_joined_with_the_same_result(spark, odd_dir, monkeypatch, limit):
-    data = Dataset(spark, odd_dir)
-    ranges = load_ranges(data.stored, data.queues, SNAPSHOT)
-    by_queue, by_range = filters.filter_queues(data.stats, data.queues), apply_load_ranges(data.stats, ranges)
-    monkeypatch.setattr(filters, limit, 1)
-    assert_same_rows(filters.filter_queues(data.stats, data.queues), by_queue)
-    assert_same_rows(apply_load_ranges(data.stats, ranges), by_range)
+def test_many_queues_with_a_range_each_are_still_one_predicate(spark):
+    first = "TIMESTAMP_NTZ '2025-08-01' + INTERVAL 1 MINUTE * (id % 100)"
+    bounds = spark.range(1100).selectExpr("string(id)", f"{first} AS first", f"{first} AS last")
+    stats = make(spark, [interval("08-01 00:07", queue=name) for name in ("7", "8", "1007", "1107")])
+    kept = filters.filter_queue_ranges(stats, bounds, BY_UTC_START)
+    assert values(kept, "queue") == [("1007",), ("7",)]
+    assert "Join" not in physical_plan(kept)
 
 
 def test_rollup_pushes_filters_down_and_shuffles_once(spark, sample_dir, conf):
@@ -111,9 +108,9 @@ def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample
 def test_a_range_does_not_open_other_days_of_a_landed_table(spark, tmp_path):
     table = interval_table(spark, str(tmp_path))
     table.append(make(spark, [interval(at("08-01 12:00") + timedelta(days=day)) for day in range(3)]))
-    for file in tmp_path.glob("*/date_utc=2025-08-01/*.parquet"):
-        # Made-up damage: reading this day would fail.
-        file.write_bytes(b"not parquet")
+    [file] = tmp_path.glob("*/date_utc=2025-08-01/*/*.parquet")
+    # Made-up damage: reading this day would fail.
+    file.write_bytes(b"not parquet")
     assert filters.filter_time_range(table.scan(), at("08-02 00:00"), at("08-04 00:00")).count() == 2
     bounds = spark.sql(
         """VALUES ('sales', TIMESTAMP_NTZ '2025-08-02', TIMESTAMP_NTZ '2025-08-04'),

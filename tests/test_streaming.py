@@ -1,10 +1,11 @@
 """Streams give one result wherever their input is cut, and even if every batch is delivered twice."""
 
-from dataclasses import dataclass
+import time
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
 from itertools import pairwise
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,11 +16,12 @@ from queuetally.crosscheck import crosscheck_sql, with_shared_parts
 from queuetally.operators.agents import registered_agents
 from queuetally.settings import LoadSettings, utc_now
 from queuetally.sources.dataset import Dataset, queue_list
-from queuetally.sources.tables import interval_table, kpi_table
+from queuetally.sources.tables import BatchId, interval_table, kpi_table
 from queuetally.streaming import loads, monitors, queries, windows
+from queuetally.streaming.cycle_load import CycleClock, StreamLoad, cycle_log_table, open_cycle_table
 from queuetally.streaming.runs import StreamRun, read_inbox, replay
-from tests.compare import assert_matches_sql, run_sql
-from tests.rows import arrow_table, at, interval, values
+from tests.compare import assert_matches_sql, rows_shuffled, run_sql
+from tests.rows import agent_list, arrow_table, at, interval, make, values
 
 
 @dataclass(frozen=True)
@@ -82,8 +84,8 @@ def feed(spark, odd_dir, tmp_path):
 
 
 def test_stream_load(spark, data, feed, tmp_path):
-    target, waiting = kpi_table(spark, str(tmp_path / "kpis")), loads.open_cycle_table(spark, str(tmp_path / "open"))
-    load = loads.StreamLoad(target, waiting, data.queues, data.allowlist)
+    target, waiting = kpi_table(spark, str(tmp_path / "kpis")), open_cycle_table(spark, str(tmp_path / "open"))
+    load = StreamLoad(target, waiting, data.queues, data.allowlist)
     feed(load.start)
     load.finish()
     assert_matches_sql(target.read(), crosscheck_sql(queries.stream_load), data.data_dir)
@@ -106,8 +108,8 @@ def test_stream_load_stores_what_a_load_at_every_hour_would(spark, odd_dir):
 
 
 def test_stream_load_survives_a_crash_between_its_two_tables(spark, data, tmp_path):
-    target, waiting = kpi_table(spark, str(tmp_path / "kpis")), loads.open_cycle_table(spark, str(tmp_path / "open"))
-    load = loads.StreamLoad(target, waiting, data.queues, data.allowlist)
+    target, waiting = kpi_table(spark, str(tmp_path / "kpis")), open_cycle_table(spark, str(tmp_path / "open"))
+    load = StreamLoad(target, waiting, data.queues, data.allowlist)
     inbox = Inbox(spark, tmp_path)
     inbox.deliver(pq.read_table(f"{data.data_dir}/interval_stats.parquet"))
     with patch.object(waiting, "replace", side_effect=OSError), pytest.raises(StreamingQueryException):
@@ -117,19 +119,103 @@ def test_stream_load_survives_a_crash_between_its_two_tables(spark, data, tmp_pa
     assert_matches_sql(target.read(), crosscheck_sql(queries.stream_load), data.data_dir)
 
 
+def test_the_cycle_log_survives_a_crash_after_the_rows_were_stored(spark, data, tmp_path):
+    target = kpi_table(spark, str(tmp_path / "kpis"), by_queue=False)
+    waiting, log = open_cycle_table(spark, str(tmp_path / "open")), cycle_log_table(spark, str(tmp_path / "log"))
+    clock = Mock(return_value=at("08-15 12:00"))
+    load = StreamLoad(
+        target, waiting, data.queues, data.allowlist, clock=replace(queries.REPLAY_CLOCK, now_utc=clock), log=log
+    )
+    with patch.object(waiting, "replace", side_effect=OSError), pytest.raises(OSError):
+        load.take_batch(data.stats, BatchId("stream", 0))
+    clock.return_value = queries.REPLAY_CLOCK.now_utc()
+    load.take_batch(data.stats, BatchId("stream", 0))
+    load.take_batch(data.stats.limit(0), BatchId("stream", 1))
+    assert_matches_sql(log.read().drop("rejected"), crosscheck_sql(queries.stream_clocked_cycles), data.data_dir)
+
+
+def test_a_running_stream_closes_a_cycle_by_the_clock_alone(spark, tmp_path):
+    target, waiting = kpi_table(spark, str(tmp_path / "kpis")), open_cycle_table(spark, str(tmp_path / "open"))
+    clock, inbox = Mock(return_value=at("08-01 16:04:59")), Inbox(spark, tmp_path)
+    load = StreamLoad(target, waiting, queue_list(spark, ["sales"]), agent_list(spark, "ana"), clock=CycleClock(clock))
+    inbox.deliver(arrow_table([interval("08-01 15:00", arrived="08-01 15:30", n_answered=1)], schemas.INTERVAL_STATS))
+    query = load.start(inbox.stream(), StreamRun(inbox.progress, every="200 milliseconds"))
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not query.awaitTermination(0.2)
+
+    try:
+        wait_until(lambda: clock.call_count >= 4)
+        assert target.version().number == 0
+        clock.return_value = at("08-01 16:05")
+        wait_until(lambda: target.version().number)
+    finally:
+        query.stop()
+    assert values(target.read(), "answered", "loaded_at") == [(1, at("08-01 11:00"))]
+
+
+@pytest.mark.parametrize("job", ["upsert", "dedup"])
+def test_the_cost_of_a_delivery_follows_its_own_size(spark, tmp_path, job):
+    """Each of twelve hourly deliveries has 200 fresh rows, and a late one for every earlier hour."""
+    run = Mock(for_each_batch=lambda stream, step: step)
+    if job == "upsert":
+        table = loads.RunningKpiTable(spark, str(tmp_path))
+        take = loads.stream_upsert_kpis(make(spark, []), run, table, queue_list(spark, ["sales"]))
+    else:
+        table = interval_table(spark, str(tmp_path))
+        take = monitors.stream_dedup_intervals(make(spark, []), run, table)
+    n_received = 0
+    for hour in range(6, 18):
+        rows = [interval(f"08-01 {hour:02}:00", f"agent{number}") for number in range(200)]
+        rows += [interval(f"08-01 {late:02}:30", "agent0", n_answered=hour) for late in range(6, hour)]
+        n_received += len(rows)
+        assert rows_shuffled(spark, partial(take, make(spark, rows), BatchId("stream", hour))) < 6 * len(rows)
+    assert spark.read.option("recursiveFileLookup", True).parquet(table.path).count() == n_received
+
+
+def test_compacting_the_upsert_table_leaves_the_current_versions(spark, tmp_path):
+    table = loads.RunningKpiTable(spark, str(tmp_path))
+    for number in range(2):
+        table.add(make(spark, [interval("08-01 15:00", n_answered=2)]), "UTC", BatchId("stream", number))
+    table.compact()
+    assert values(table.scan(), "answered", "n_rows") == [(4, 2)]
+
+
+def test_a_change_of_clocks_neither_doubles_a_key_nor_closes_an_hour_early(spark, tmp_path):
+    inbox, path = Inbox(spark, tmp_path), str(tmp_path / "kpis")
+    job = partial(windows.stream_hourly_kpis, path=path, queues=queue_list(spark, ["sales"]), zone="Europe/Madrid")
+    deliveries = [
+        {"03-30 01:00": "03-30 01:30"},
+        {"03-29 23:00": "03-30 02:00", "10-26 00:30": "10-26 01:00", "10-26 01:30": "10-26 02:00"},
+        {"10-27 12:00": "10-27 12:30"},
+    ]
+    for arrivals in deliveries:
+        rows = [interval(start, arrived=arrived, n_answered=1) for start, arrived in arrivals.items()]
+        inbox.deliver(arrow_table(rows, schemas.INTERVAL_STATS))
+        inbox.drain(job)
+    assert values(spark.read.parquet(path), "hour_local", "answered") == [
+        (at("03-30 00:00"), 1),
+        (at("03-30 03:00"), 1),
+        (at("10-26 02:00"), 2),
+    ]
+
+
 def test_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     batches = []
 
     def job(stream, run):
         return run.for_each_batch(stream, lambda rows, batch: batches.append(values(rows)))
 
-    replay(spark.range(-30, 30).repartition(3), "id", str(tmp_path), job, rows_per_delivery=5)
-    assert len(batches) == 12
-    assert [number for batch in batches for (number,) in batch] == list(range(-30, 30))
+    history = spark.range(-30, 30).selectExpr("if(id = 29, 1000000, id) AS id").repartition(3)
+    replay(history, "id", str(tmp_path), job, n_deliveries=12)
+    assert len(batches) == 12 and max(map(len, batches)) <= 6
+    assert [number for batch in batches for (number,) in batch] == [*range(-30, 29), 1000000]
 
 
 def test_stream_upsert(spark, data, feed, tmp_path):
-    table = loads.running_kpi_table(spark, str(tmp_path / "kpis"))
+    table = loads.RunningKpiTable(spark, str(tmp_path / "kpis"))
     feed(partial(loads.stream_upsert_kpis, table=table, queues=data.queues))
     kpis = table.read().select(*schemas.KPI_ROWS.names, "n_rows")
     assert_matches_sql(kpis, crosscheck_sql(queries.stream_upsert_kpis), data.data_dir)

@@ -1,16 +1,19 @@
+import json
 from datetime import date
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from queuetally import schemas
+from queuetally.operators.filters import Span, filter_spans
 from queuetally.sources.dataset import SchemaMismatchError, read_declared
-from queuetally.sources.published import ConcurrentWriteError
+from queuetally.sources.folder import Folder
+from queuetally.sources.published import ConcurrentWriteError, PublishedFolder
 from queuetally.sources.tables import BatchId, interval_table, kpi_table
 from queuetally.workspace import new_run_folder, pin
-from tests.rows import interval, make, stored_row, values
+from tests.rows import at, interval, make, stored_row, values
 
 
 @pytest.fixture
@@ -92,10 +95,38 @@ def test_narrower_integers_and_extra_columns_are_accepted(spark, tmp_path):
     assert rows.schema == schemas.INTERVAL_STATS and rows.first().n_out == 3
 
 
-@pytest.mark.parametrize(("size", "in_memory"), [(0, True), (5, True), (6, False)])
-def test_pin_keeps_every_row_and_holds_only_small_results_in_memory(spark, size, in_memory):
-    pinned = pin(spark.range(size), max_rows=5)
-    assert (pinned.count(), pinned.isLocal()) == (size, in_memory)
+@pytest.mark.parametrize("size", [0, 5])
+def test_pin_keeps_every_row_in_memory(spark, size):
+    pinned = pin(spark.range(size))
+    assert (pinned.count(), pinned.isLocal()) == (size, True)
+
+
+def test_the_newest_version_is_found_in_the_same_few_probes_at_any_age(spark, tmp_path):
+    probes = []
+    for age in (10, 10_000):
+        (versions := tmp_path / str(age) / "_versions").mkdir(parents=True)
+        for number in range(1, age + 1):
+            (versions / f"{number:012d}.json").write_text(json.dumps({"number": number}))
+        store = PublishedFolder(spark, str(versions.parent))
+        with patch.object(store, "children", None), patch.object(store, "exists", wraps=store.exists) as exists:
+            assert store.latest().number == store.latest().number == age
+        probes.append(exists.call_count)
+    assert probes[0] == probes[1] < 40
+
+
+def test_folders_with_and_without_queues_are_read_together(spark, table):
+    kpi_table(spark, table.path, by_queue=False).append(day_rows(spark, "by day", 1, 5))
+    table.append(day_rows(spark, "by queue", 2, 3))
+    rows = filter_spans(table, [Span(at("08-03 00:00"), None, ["sales"])], table.axis)
+    assert values(rows, F.day("hour_local"), "agent") == [(3, "by queue"), (5, "by day")]
+
+
+@pytest.mark.parametrize("can_move", [True, False])
+def test_a_batch_is_written_once_and_counts_only_after_its_block(spark, table, monkeypatch, can_move):
+    monkeypatch.setattr(*((table, "stage", None) if can_move else (Folder, "move_to", lambda *names: False)))
+    with table.appending(day_rows(spark, "ana", 1, 2, 3), F.day("hour_local") > 1) as written:
+        assert (written.count(), table.version().number) == (3, 0)
+    assert values(table.read(), F.day("hour_local")) == [(2,), (3,)]
 
 
 def test_run_folders_lie_in_the_sessions_shared_folder(spark):

@@ -1,14 +1,17 @@
+import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
+from queuetally.operators.key_filter import may_match
 from queuetally.plans import ingest, upkeep
-from queuetally.schemas import KPI_TABLE
+from queuetally.schemas import INTERVAL_STATS, KPI_TABLE
 from queuetally.settings import LoadSettings
 from queuetally.sources.dataset import queue_list
-from queuetally.sources.tables import interval_table, kpi_table
-from tests.compare import assert_same_rows
-from tests.rows import at, interval, make, stored_row, values
+from queuetally.sources.tables import BatchId, interval_table, kpi_table
+from tests.compare import assert_same_rows, physical_plan
+from tests.rows import arrow_table, at, interval, make, stored_row, values
 
 NOON = LoadSettings(at("08-10 17:00"))
 
@@ -75,6 +78,28 @@ def test_landing_takes_each_delivery_once(spark, tmp_path):
     quarantine = ingest.interval_quarantine(spark, str(tmp_path / "aside"))
     raw = make(spark, [interval("08-01 10:00"), interval("08-01 10:00"), interval("08-01 10:00", "null", " ")])
     for delivery in ("monday", "monday", "tuesday"):
-        ingest.land_interval_stats(raw, landed, quarantine, delivery)
+        ingest.land_interval_stats(raw, landed, quarantine, BatchId(delivery))
     assert landed.read().count() == 4
     assert values(quarantine.read(), "reason") == [("no_queue",)] * 2
+
+
+def test_landing_a_folder_again_adds_exactly_its_new_files(spark, tmp_path):
+    landed = interval_table(spark, str(tmp_path / "landed"))
+    quarantine = ingest.interval_quarantine(spark, str(tmp_path / "aside"))
+    (inbox := tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table([interval("08-01 10:00", "first")], INTERVAL_STATS), inbox / "a.parquet")
+    ingest.land_files(str(inbox), landed, quarantine)
+    pq.write_table(arrow_table([interval("08-01 10:00", "second")] * 2, INTERVAL_STATS), inbox / "b.parquet")
+    os.utime(inbox / "b.parquet", (10**9, 10**9))
+    for _ in range(2):
+        ingest.land_files(str(inbox), landed, quarantine)
+    assert values(landed.read(), "agent") == [("first",), ("second",), ("second",)]
+
+
+def test_the_key_filter_keeps_every_match_and_shuffles_only_the_bitmap(spark, conf):
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, wanted = (spark.range(0, 100_000, step).selectExpr("nullif(id, 0) AS key") for step in (1, 100))
+    kept = may_match(rows, wanted, ["key"])
+    assert physical_plan(kept).count("Exchange hashpartitioning") == 1
+    found = values(kept)
+    assert set(values(wanted)) <= set(found) and len(found) < 1050
