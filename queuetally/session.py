@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One load generates more classes than the default cache holds, so each cycle would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Starting a job to list a few weeks of day folders takes longer than listing them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression dominates the time of small loads.
