@@ -206,7 +206,7 @@ def load_discovery(
 def _summary_rows(stats: IntervalSource, ranges: DataFrame) -> DataFrame:
     if isinstance(stats, DatabaseIntervals):
         return stats.summary_rows(ranges)
-    return apply_load_ranges(filter_summary_rows(stats), ranges)
+    return filter_summary_rows(apply_load_ranges(stats, ranges))
 
 
 def _store(

@@ -4,6 +4,7 @@ Each publishes its change in one step: a failure loses no row, and a rerun compl
 """
 
 from datetime import date, datetime, time, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from queuetally.functions.text import is_present
 from queuetally.operators.batches import new_rows, stamp_load_time
 from queuetally.operators.filters import Readable, filter_queues, filter_time_range
-from queuetally.operators.key_filter import may_match
+from queuetally.operators.key_filter import flag_possible_matches
 from queuetally.operators.ranges import load_ranges, stored_near_ranges
 from queuetally.operators.rollup import hourly_agent_kpis
 from queuetally.plans.loading import read_batch
@@ -87,11 +88,13 @@ def compact_kpi_table(stored: DataFrame, target: ParquetTable, quarantine: Parqu
 
     The earliest load wins, then the smallest KPIs. To compact in place, pass ``target.read()``:
     readers keep seeing the old rows until the new ones are complete. A pass over the key columns
-    finds the repeated keys, so that only their rows are compared.
+    finds the repeated keys, so that hardly any other row is shuffled to be compared.
     """
     named = stored.where(is_present("agent"))
     repeated = materialize(named.groupBy(*KPI_KEY).count().where("count > 1"))
-    versions = materialize(_repeated_versions(named, repeated))
+    flagged = flag_possible_matches(named, repeated, KPI_KEY, "may_repeat")
+    doubtful = materialize(_count_identical(flagged.where("may_repeat")))
+    versions = doubtful.join(repeated, KPI_KEY, "left_semi")
     reading = F.struct("loaded_at", *KPI_NAMES)
     winners = materialize(versions.groupBy(*KPI_KEY).agg(F.min(reading).alias("kept")))
 
@@ -104,7 +107,9 @@ def compact_kpi_table(stored: DataFrame, target: ParquetTable, quarantine: Parqu
     agentless = _count_identical(stored.where(~is_present("agent"))).withColumn("reason", F.lit("no_agent"))
     attempt = BatchId(f"compaction:{target.path}", target.version().number)
     quarantine.append(extra_copies.unionByName(agentless), attempt)
-    target.replace(named.join(repeated, KPI_KEY, "left_anti").unionByName(winners.select(*KPI_KEY, "kept.*")))
+    single = [flagged.where("NOT may_repeat"), doubtful.join(repeated, KPI_KEY, "left_anti")]
+    kept = [*single, winners.select(*KPI_KEY, "kept.*")]
+    target.replace(reduce(DataFrame.union, (rows.select(*KPI_TABLE.names) for rows in kept)))
 
 
 def _beside_fresh(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -114,10 +119,5 @@ def _beside_fresh(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.join(fresh, KPI_KEY, "left").withColumn("differs", F.expr(f"fresh IS NOT NULL AND NOT ({same})"))
 
 
-def _repeated_versions(stored: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The distinct rows of the ``repeated`` keys. Nearly all other rows are dropped before any shuffle."""
-    return _count_identical(may_match(stored, repeated, KPI_KEY)).join(repeated, KPI_KEY, "left_semi")
-
-
 def _count_identical(stored: DataFrame) -> DataFrame:
     return stored.groupBy(*KPI_TABLE.names).agg(F.count("*").alias("n_rows"))

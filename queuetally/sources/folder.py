@@ -53,16 +53,21 @@ class Folder:
 
     def swap_in(self, name: str, path: str, backup_name: str) -> None:
         """Put a file in the place of the one at ``path`` in a single step, keeping a copy of the old one."""
-        draft, target, settings = self._path(name), self._hadoop_path(path), self._files.getConf()
+        draft, target = self._path(name), self._hadoop_path(path)
         # A local checksum file would make the next edit by hand look like damage.
         files = self._files.getRawFileSystem() if self._files.getScheme() == "file" else self._files
         if files.exists(target):
-            self._hadoop_class("FileUtil").copy(files, target, files, self._path(backup_name), False, settings)
+            self._hadoop_class("FileUtil").copy(files, target, files, self._path(backup_name), False, files.getConf())
         if not files.rename(draft, target):
-            modes = self._hadoop_class("Options$Rename")
-            overwrite = self._gateway.new_array(modes, 1)
-            overwrite[0] = modes.OVERWRITE
-            self._hadoop_class("FileContext").getFileContext(files.getUri(), settings).rename(draft, target, overwrite)
+            self.rename_over(name, path)
+
+    def rename_over(self, name: str, path: str) -> None:
+        """Rename a file to ``path`` on stores, such as HDFS, whose plain rename refuses a name that is taken."""
+        modes = self._hadoop_class("Options$Rename")
+        overwrite = self._gateway.new_array(modes, 1)
+        overwrite[0] = modes.OVERWRITE
+        context = self._hadoop_class("FileContext").getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._path(name), self._hadoop_path(path), overwrite)
 
     def _hadoop_class(self, name: str) -> JavaClass:
         return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from queuetally.sources.folder import Folder
 from queuetally.sources.registry import AgentRegistry
 from tests.rows import agent_list, values
 
@@ -46,6 +47,13 @@ def test_an_edit_by_hand_is_seen_by_the_next_read_only(spark, tmp_path):
     assert (values(before), values(registry.read())) == ([("ana",)], [("added by hand",), ("ana",)])
 
 
+def test_the_rename_for_other_stores_overwrites_too(spark, tmp_path):
+    for name in ("draft", "agents.txt"):
+        (tmp_path / name).write_text(name)
+    Folder(spark, str(tmp_path)).rename_over("draft", str(tmp_path / "agents.txt"))
+    assert (tmp_path / "agents.txt").read_text() == "draft"
+
+
 def test_a_folder_is_not_taken_for_the_registry(spark, tmp_path):
     with pytest.raises(ValueError, match="text file"):
         AgentRegistry(spark, str(tmp_path))
