@@ -14,15 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuetally.llm.arrays import offsets_of, owners, run_offsets, shifted
-from queuetally.llm.piece_cache import PieceCache, per_worker
+from queuetally.llm.piece_cache import PieceCache, per_worker, split_in_chunks
 from queuetally.llm.pretokenize import Pretokenizer
 from queuetally.llm.texts import Texts, list_array, list_chunks, text_columns
 
 _NO_MERGE = np.iinfo(np.int32).max
 # Merging in step costs the square of a piece's length, so longer pieces are merged from a heap.
 _LONGEST_IN_STEP = 64
-# Texts are split in small groups, whose arrays fit the processor's cache, and looked up in large ones.
-_SPLITTING_BYTES, _CHUNK_BYTES = 1 << 18, 1 << 22
+_CHUNK_BYTES = 1 << 22
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -115,12 +114,7 @@ class Encoder:
 
     def encode(self, texts: Texts) -> pa.ListArray:
         """The ids of each text."""
-        pieces, counts = [], []
-        for own, offsets in map(self._pretokenizer.split, texts.chunks(_SPLITTING_BYTES)):
-            pieces.append(own.to_arrow())
-            counts += np.diff(offsets).tolist()
-        all_pieces = Texts.of(pa.chunked_array(pieces, pa.large_binary()))
-        return list_array(*self._cache.encode(all_pieces, offsets_of(counts)))
+        return list_array(*self._cache.encode(*split_in_chunks(texts, self._pretokenizer.split)))
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

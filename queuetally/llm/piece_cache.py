@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+from queuetally.llm.arrays import offsets_of
 from queuetally.llm.texts import Texts, list_parts
 
 
@@ -39,6 +40,15 @@ class PieceCache:
         return ids, piece_offsets[offsets]
 
 
+def split_in_chunks(texts: Texts, split: Callable[[Texts], tuple[Texts, np.ndarray]]) -> tuple[Texts, np.ndarray]:
+    """``split`` many texts into pieces, a few at a time so that its arrays fit the processor's cache."""
+    pieces, counts = [], []
+    for own, offsets in map(split, texts.chunks(1 << 18)):
+        pieces.append(own.to_arrow())
+        counts += np.diff(offsets).tolist()
+    return Texts.of(pa.chunked_array(pieces, pa.large_binary())), offsets_of(counts)
+
+
 def places_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
     """The place of each ``distinct`` value among the many ``known`` ones, or -1. The small side is the hash table."""
     matches = pc.index_in(known, distinct).fill_null(-1).to_numpy()

@@ -5,9 +5,7 @@ Each query returns one narrow row for each document; digests stand for texts and
 
 import hashlib
 import os
-import zlib
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +18,7 @@ from queuetally.llm.corpus import in_fold, read_documents, read_labels
 from queuetally.llm.near_duplicates import duplicate_classes
 from queuetally.llm.quality_classifier import NeighbourModel, fit_neighbours, score_quality
 from queuetally.llm.repeated_passages import remove_repeats
-from queuetally.llm.texts import Texts, list_chunks, list_parts, text_bytes
+from queuetally.llm.texts import Texts, list_chunks, text_bytes
 from queuetally.llm.token_files import read_token_files, write_token_files
 from queuetally.llm.toxicity import fit_toxicity, score_toxicity
 from queuetally.workspace import materialize, new_run_folder
@@ -85,9 +83,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Write the corpus as token files, read them back, and give each document's place, length and checksum."""
     path, vocabulary = new_run_folder(spark, "token-files"), tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     write_token_files(read_documents(spark, data_dir), path, vocabulary, END_OF_DOCUMENT_ID, by_word=True)
-    return read_token_files(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), _crc32_of_ids("ids").alias("ids_crc32")
-    )
+    stored = read_token_files(spark, path, packed=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,18 +148,6 @@ def _predictions(scored: DataFrame, score: str, threshold: float, *others: str)
     )
 
 
-def _crc32_of_ids(ids: str) -> Column:
-    """The CRC-32 of a list of ids as little-endian 32-bit integers."""
-
-    @F.arrow_udf("long")
-    def checksums(lists: pa.Array) -> pa.Array:
-        values, offsets = list_parts(lists)
-        values = values.astype("<i4", copy=False)
-        return pa.array([zlib.crc32(values[start:stop]) for start, stop in pairwise(offsets)], pa.int64())
-
-    return checksums(ids)
-
-
 def _sha256_of_ids(ids: str, n_ids: int) -> Column:
     """The SHA-256 of a list of ids in decimal, joined by commas."""
     numerals = pa.array(np.arange(n_ids)).cast(pa.string())

@@ -8,14 +8,15 @@ The 256 commonest tokens take one byte and the next 65,280 two. A corpus is thre
 * ``shards``: the number of tokens before each shard. It is written last, so a corpus that has it is whole.
 """
 
-from collections.abc import Iterator
+import string
+import unicodedata
+from collections.abc import Callable, Iterator
 from functools import partial
-from operator import itemgetter
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,24 +24,25 @@ from tokenizers import Tokenizer
 from queuetally.llm import stream_vbyte
 from queuetally.llm.arrays import offsets_of
 from queuetally.llm.corpus import id_order
-from queuetally.llm.piece_cache import PieceCache, per_worker
-from queuetally.llm.texts import Texts, list_array, list_parts, text_bytes, text_columns, with_texts
+from queuetally.llm.piece_cache import PieceCache, per_worker, split_in_chunks
+from queuetally.llm.texts import Texts, list_array, list_parts, text_bytes, with_texts
 from queuetally.workspace import new_run_folder
 
-_CODED = "doc_id long, checksum long, n_tokens long, control binary, data binary"
+_STAGED = "doc_id long, checksum long, ids binary, counts binary"
+_CODED = "doc_id long, offset long, n_tokens long, control binary, data binary"
 _CHUNK_BYTES = 1 << 18
 # Large chunks pay for one pass over the piece cache with many lookups.
-_TOKENIZER_CHUNK_BYTES = 1 << 23
-_WORDS_PER_LINE = 256
+_TOKENIZER_CHUNK_BYTES = 1 << 24
 # A made-up text with the kinds of boundary at which ``by_word`` cuts.
 _PROBE = "One, two.  Three...\n\tit's Über,x 4.5 . "
+_NOT_PLAIN = "\0"
 
 
 class TextEncoder:
     """A ``tokenizers`` model applied to many texts at once, without special tokens, padding or truncation.
 
     With ``by_word`` the library sees each distinct word only once, which is several times faster. That
-    suits tokenizers that drop white space and part letters from stops and commas; others are refused.
+    suits tokenizers that drop white space and part letters from the punctuation after them; others are refused.
     """
 
     def __init__(self, definition: str, by_word: bool) -> None:
@@ -48,8 +50,12 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
+        self._spellings = _Spellings(self._tokenizer)
         self._cache = PieceCache(self._encode_words) if by_word else None
-        probe = Texts.of([_PROBE])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        marks = sorted(set(string.punctuation).difference(*added))
+        self._is_mark = np.isin(np.arange(256), [*map(ord, marks)])
+        probe = Texts.of([_PROBE, *(f"x{between}x" for between in added + marks)])
         if not np.array_equal(self.encode(probe)[0], self._encode_whole(probe)[0]):
             raise ValueError("this tokenizer looks across words; use by_word=False")
 
@@ -57,25 +63,46 @@ class TextEncoder:
         """All ids, and the offsets of each text's ids among them. The texts must be valid UTF-8."""
         if self._cache is None:
             return self._encode_whole(texts)
-        after_letter = np.roll((texts.data | 0x20) - ord("a") < 26, 1)
-        stops = after_letter & ((texts.data == ord(".")) | (texts.data == ord(",")))
-        return self._cache.encode(*texts.words(breaks=stops))
+        return self._cache.encode(*split_in_chunks(texts, self._split))
+
+    def _split(self, texts: Texts) -> tuple[Texts, np.ndarray]:
+        """Cut at white space, and between a letter of ASCII or Latin-1 and a punctuation mark."""
+        data = texts.data
+        ends_letter = ((data | 0x20) - ord("a") < 26) | ((np.roll(data, 1) == 0xC3) & (data | 0x20 != 0xB7))
+        return texts.words(breaks=np.roll(ends_letter, 1) & self._is_mark.take(data))
 
     def _encode_whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        strings = [text.decode() for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return list_parts(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
 
     def _encode_words(self, words: Texts) -> pa.ListArray:
-        """Words are joined into lines, because a call of the library costs more than a word does."""
-        strings, ids, counts = words.to_arrow().cast(pa.large_string()), [], []
-        for first in range(0, len(strings), _WORDS_PER_LINE):
-            line = strings[first : first + _WORDS_PER_LINE]
-            encoding = self._tokenizer.encode(" ".join(line.to_numpy(zero_copy_only=False)), add_special_tokens=False)
-            token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
-            counts.append(np.diff(np.searchsorted(token_starts, offsets_of(pc.utf8_length(line).to_numpy() + 1))))
-            ids += encoding.ids
-        return list_array(np.array(ids, np.int32), offsets_of(np.concatenate(counts)))
+        """A word of plain letters goes straight to the model; the steps before it cost twice what the model does."""
+        tokenize, id_of, ids, ends = self._tokenizer.model.tokenize, attrgetter("id"), [], [0]
+        spelled = b" ".join(words).decode().translate(self._spellings).split(" ")
+        for number, spelling in enumerate(spelled):
+            if _NOT_PLAIN in spelling:
+                word = words.data[words.offsets[number] : words.offsets[number + 1]].tobytes().decode()
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            else:
+                ids += map(id_of, tokenize(spelling))
+            ends.append(len(ids))
+        return list_array(np.array(ids, np.int32), np.array(ends))
+
+
+class _Spellings(dict):
+    """For ``str.translate``: how a tokenizer hands each cased letter to its model, asked when it is first met."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__({ord(" "): " "})
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, point: int) -> str:
+        self[point], word = _NOT_PLAIN, f"x{chr(point)}x"
+        if self._splitter and unicodedata.category(chr(point)) in ("Ll", "Lu"):
+            match self._splitter.pre_tokenize_str(self._normalizer.normalize_str(word) if self._normalizer else word):
+                case [(spelled, _)] if spelled[0] == spelled[-1] == "x":
+                    self[point] = spelled[1:-1]
+        return self[point]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
@@ -89,37 +116,34 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     build_encoder = partial(TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"), by_word)
     n_ids = max(build_encoder().n_ids, end_id + 1)
     id_type = np.min_scalar_type(n_ids - 1)
-    encoder = per_worker(spark, build_encoder)
-
-    def fixed_width_ids(texts: Texts) -> list[pa.Array]:
-        ids, offsets = encoder().encode(texts)
-        ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
-        return [Texts(ended.view(np.uint8), (offsets + np.arange(len(offsets))) * id_type.itemsize).to_arrow()]
 
-    # Tokenising is the costly step, so its result is kept for the two passes that count and code it.
+    # Tokenising is the costly step, so its result is kept until the ranks are known.
+    texts = docs.select(F.col("doc_id").cast("long"), F.crc32(text_bytes()), text_bytes(F.make_valid_utf8("text")))
+    tokenise = partial(_tokenise_and_count, per_worker(spark, build_encoder), end_id, id_type, n_ids)
     staging = new_run_folder(spark, "token-ids")
-    ids = text_columns(fixed_width_ids, "ids binary", F.make_valid_utf8("text"), _TOKENIZER_CHUNK_BYTES)["ids"]
-    tokenised = docs.select(F.col("doc_id").cast("long"), F.crc32(text_bytes()).alias("checksum"), ids.alias("ids"))
-    tokenised.write.parquet(staging, compression="zstd")
-    tokenised = spark.read.schema(tokenised.schema).parquet(staging)
+    texts.toDF("doc_id", "checksum", "text").mapInArrow(tokenise, _STAGED).write.parquet(staging, compression="zstd")
+    staged = spark.read.schema(_STAGED).parquet(staging)
 
-    ranking = _rank_ids(tokenised, id_type, n_ids)
+    ranking = _rank_ids(staged.select("counts").dropna(), n_ids)
     spark.createDataFrame(ranking).coalesce(1).write.parquet(f"{path}/ranking")
     rank_of_id = np.argsort(ranking["id"].to_numpy()).astype(np.uint32)
-    coded = tokenised.mapInArrow(partial(_code_ranks, id_type, rank_of_id), _CODED)
-    ordered = coded.repartitionByRange(id_order(), "checksum").sortWithinPartitions(id_order(), "checksum")
-    placed = ordered.mapInArrow(_with_offsets, f"{_CODED}, offset long").withColumn("shard", F.spark_partition_id())
-    placed.drop("checksum").write.parquet(f"{path}/tokens", compression="zstd")
+    order = [id_order(), "checksum"]
+    ordered = staged.where("ids IS NOT NULL").drop("counts").repartitionByRange(*order).sortWithinPartitions(*order)
+    coded = ordered.mapInArrow(partial(_code_ranks, id_type, rank_of_id), _CODED)
+    coded.withColumn("shard", F.spark_partition_id()).write.parquet(f"{path}/tokens", compression="zstd")
 
     sizes = spark.read.parquet(f"{path}/tokens").groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     tokens_before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     sizes.withColumn("tokens_before", tokens_before).write.parquet(f"{path}/shards")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc_id, start, ids)`` of each document at ``path``; ``start`` counts the ids of all before it."""
+def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """``(doc_id, start, ids)`` of each document at ``path``; ``start`` counts the ids of all before it.
+
+    ``ids`` is a list, or if ``packed`` the bytes of little-endian 32-bit integers, which are cheaper to move.
+    """
     # These are as long as the vocabulary and the list of files.
-    id_of_rank = spark.read.parquet(f"{path}/ranking").toArrow().sort_by("rank")["id"].to_numpy().astype(np.int32)
+    id_of_rank = spark.read.parquet(f"{path}/ranking").toArrow().sort_by("rank")["id"].to_numpy().astype("<i4")
     shards = spark.read.parquet(f"{path}/shards").toArrow().sort_by("shard")
     numbers, tokens_before = shards["shard"].to_numpy(), shards["tokens_before"].to_numpy()
 
@@ -129,26 +153,45 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 counts = rows["n_tokens"].to_numpy()
                 ranks = stream_vbyte.decode(Texts.of(rows["control"]), data, counts)
                 start = tokens_before[np.searchsorted(numbers, rows["shard"].to_numpy())] + rows["offset"].to_numpy()
-                ids = list_array(id_of_rank.take(ranks), offsets_of(counts))
+                ids = (_packed if packed else list_array)(id_of_rank.take(ranks), offsets_of(counts))
                 yield pa.record_batch({"doc_id": rows["doc_id"], "start": start, "ids": ids})
 
-    return spark.read.parquet(f"{path}/tokens").mapInArrow(decode, "doc_id long, start long, ids array<int>")
+    schema = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
+    return spark.read.parquet(f"{path}/tokens").mapInArrow(decode, schema)
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return Texts(ids.view(np.uint8), offsets * ids.itemsize).to_arrow().cast(pa.binary())
+
+
+def _tokenise_and_count(
+    encoder: Callable[[], TextEncoder], end_id: int, id_type: np.dtype, n_ids: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row with the ``ids`` of each text, and a last one with the ``counts`` of all ids in the task."""
+    counts = np.zeros(n_ids, np.int64)
+    schema = pa.schema({"doc_id": pa.int64(), "checksum": pa.int64(), "ids": pa.binary(), "counts": pa.binary()})
+    for batch in batches:
+        for rows, texts in with_texts(batch, batch["text"], _TOKENIZER_CHUNK_BYTES):
+            ids, offsets = encoder().encode(texts)
+            ids = np.insert(ids.astype(id_type), offsets[1:], end_id)
+            for first in range(0, len(ids), _CHUNK_BYTES):
+                counts += np.bincount(ids[first : first + _CHUNK_BYTES], minlength=n_ids)
+            ids = _packed(ids, offsets + np.arange(len(offsets)))
+            yield pa.record_batch([rows["doc_id"], rows["checksum"], ids, [None] * len(ids)], schema=schema)
+    yield pa.RecordBatch.from_pylist([{"counts": counts.tobytes()}], schema)
 
 
-def _rank_ids(tokenised: DataFrame, id_type: np.dtype, n_ids: int) -> pa.Table:
+def _rank_ids(task_counts: DataFrame, n_ids: int) -> pa.Table:
     """``(rank, id, count)`` for the whole vocabulary."""
 
-    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(n_ids, np.int64)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in Texts.of(batch["ids"]).chunks(_CHUNK_BYTES):
-                own += np.bincount(chunk.data.view(id_type), minlength=n_ids)
-        yield pa.record_batch({"id": np.flatnonzero(own), "count": own[own > 0]})
+            own = Texts.of(batch["counts"]).data.view(np.int64).reshape(-1, n_ids).sum(axis=0)
+            yield pa.record_batch({"id": np.flatnonzero(own), "count": own[own > 0]})
 
-    partial_counts = tokenised.select("ids").mapInArrow(count_ids, "id long, count long")
-    totals = partial_counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
+    totals = task_counts.mapInArrow(add_up, "id long, count long").groupBy("id").sum("count").toArrow()
     counts = np.zeros(n_ids, np.int64)
-    counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
+    counts[totals[0].to_numpy()] = totals[1].to_numpy()
     ids = np.argsort(-counts, kind="stable")
     return pa.table({"rank": np.arange(n_ids), "id": ids, "count": counts[ids]})
 
@@ -156,18 +199,12 @@ def _rank_ids(tokenised: DataFrame, id_type: np.dtype, n_ids: int) -> pa.Table:
 def _code_ranks(
     id_type: np.dtype, rank_of_id: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    n_before = 0
     for batch in batches:
         for rows, ids in with_texts(batch, batch["ids"], _CHUNK_BYTES):
             offsets = ids.offsets // id_type.itemsize
             streams = stream_vbyte.encode(rank_of_id.take(ids.data.view(id_type)), offsets)
             control, data = (stream.to_arrow().cast(pa.binary()) for stream in streams)
-            keys = {name: rows[name] for name in ("doc_id", "checksum")}
-            yield pa.record_batch(keys | {"n_tokens": np.diff(offsets), "control": control, "data": data})
-
-
-def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    n_before = 0
-    for batch in batches:
-        offsets = n_before + offsets_of(batch["n_tokens"].to_numpy())
-        n_before = offsets[-1]
-        yield batch.append_column("offset", pa.array(offsets[:-1]))
+            places = {"doc_id": rows["doc_id"], "offset": n_before + offsets[:-1], "n_tokens": np.diff(offsets)}
+            yield pa.record_batch(places | {"control": control, "data": data})
+            n_before += offsets[-1]

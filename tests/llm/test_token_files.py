@@ -63,7 +63,7 @@ def test_a_full_cache_forgets_pieces_without_changing_ids():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("aJsé.,'1 \n ̌́İΣ\x1c한가") | st.text(), max_size=4))
+@given(st.lists(st.text("×÷!Ⅱß\0aJsé.,'1 \n ̌́İΣ\x1c한가") | st.text(), max_size=4))
 def test_encoding_by_word_equals_the_library(both_ways, texts):
     by_word, library = both_ways
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
