@@ -11,6 +11,7 @@ from queuetally.plans import loading
 from queuetally.plans.rehearsal import Rehearsal
 from queuetally.settings import SNAPSHOT, LoadSettings
 from queuetally.sources.dataset import Dataset
+from queuetally.sources.registry import AgentRegistry
 
 
 def scan_kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def write_registry(spark: SparkSession, data_dir: str, settings: LoadSettings =
     """The ids that the next load reads from the saved registry. A padded new id comes back stripped."""
     registry = Rehearsal(spark, data_dir).copy_registry()
     registry.save(extend_registry(spark, data_dir, settings))
-    return registry.read()
+    return AgentRegistry(spark, registry.path, registry.defaults).read()
 
 
 def project_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
