@@ -7,11 +7,13 @@ the result. Weights and map learn online as a text is read. They start afresh fo
 its score does not depend on which texts share its task.
 """
 
+import operator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
-from queuetally.llm.arrays import GOLDEN, offsets_of, ranges
+from queuetally.llm.arrays import GOLDEN, offsets_of
 from queuetally.llm.texts import Texts
 
 _ORDERS = (2, 4)
@@ -23,6 +25,9 @@ N_CELLS = _N_CONTEXTS << _SLOT_BITS + 4
 # UTF-8 never uses this byte. It fills the history before a text, and is predicted to end it.
 _BOUNDARY = 0xFF
 _HISTORY = 8
+# The first half of a byte picks a cell in the context's slot, and with it another slot for the second half.
+_HIGH, _LOW = np.divmod(np.arange(256, dtype=np.uint64), 16)
+_CELLS_OF_BYTE = _HIGH | ((_HIGH + 1) * 0x1F350 | _LOW) << 32
 _STEPS_PER_NAT = 16
 _PRIOR_COUNT = 0.4
 
@@ -34,56 +39,63 @@ _LEVELS_PER_NAT, _TOP_LEVEL = 8, 95
 _LEVELS = np.arange(-_TOP_LEVEL, _TOP_LEVEL + 1)
 _LOG_ODDS = ((_LEVELS + np.sign(_LEVELS) / 2) / _LEVELS_PER_NAT).astype(np.float32)
 # The map has one gain for each whole number of nats, whichever bit they favour.
-_LEVELS_OF_GAIN = np.eye(_TOP_LEVEL // _LEVELS_PER_NAT + 1, dtype=np.float32)[:, np.abs(_LEVELS) // _LEVELS_PER_NAT]
+_GAIN_OF_LEVEL = np.abs(_LEVELS) // _LEVELS_PER_NAT
+_LEVELS_OF_GAIN = np.eye(_GAIN_OF_LEVEL.max() + 1, dtype=np.float32)[:, _GAIN_OF_LEVEL]
 _BYTES_PER_UPDATE = 256
-_TEXTS_IN_STEP = 32
-_BYTES_PER_COUNTING_STEP = 1 << 14
+_TEXTS_IN_STEP = 64
+_BYTES_PER_COUNTING_STEP = 1 << 16
 
 
 class _Stream(NamedTuple):
-    """Texts between boundaries. For each byte, the eight before it and how many of them belong to its word."""
+    """Texts between boundaries, where each starts, and for each byte how many of the eight before it share its word."""
 
     data: np.ndarray
-    history: np.ndarray
     word_length: np.ndarray
     starts: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts) -> "_Stream":
         boundary = bytes([_BOUNDARY] * _HISTORY)
-        framed = np.frombuffer(boundary + boundary.join(texts) + boundary + bytes(_BYTES_PER_UPDATE), np.uint8)
-        size = len(framed) - _HISTORY
-        is_letter = (framed > ord(" ")) & (framed != _BOUNDARY)
-        in_word, word_length = np.ones(size, bool), np.zeros(size, np.uint8)
+        data = np.frombuffer(boundary.join([b"", *texts, bytes(_BYTES_PER_UPDATE)]), np.uint8)
+        is_letter = (data > ord(" ")) & (data != _BOUNDARY)
+        in_word, word_length = np.ones(len(data) - _HISTORY, bool), np.zeros(len(data), np.uint8)
         for back in range(1, _HISTORY + 1):
             in_word &= is_letter[_HISTORY - back : -back]
-            word_length += in_word
-        history = np.ndarray(size, "<u8", framed, strides=(1,))
-        return cls(framed[_HISTORY:], history, word_length, offsets_of(texts.lengths + _HISTORY)[:-1])
-
-    def cells(self, places: np.ndarray) -> np.ndarray:
-        """The cells of the bytes at ``places``, by context, place and half of the byte."""
-        history, byte = self.history[places], self.data.take(places).astype(np.uint32)
-        word = history >> 8 * (_HISTORY - self.word_length.take(places))
-        last_four = (history >> 32).astype(np.uint32)
-        contexts = [*(last_four >> 8 * (4 - order) for order in _ORDERS), (word * GOLDEN >> 32).astype(np.uint32)]
-        high = byte >> 4
-        # The second half of the byte has a slot of its own, which the first half picks.
-        to_low = (high + 1) * 0x1F350 ^ high ^ (byte & 15)
-        cells = np.empty((_N_CONTEXTS, *places.shape, 2), np.int64)
-        for number, (own, context) in enumerate(zip(cells, contexts)):
-            slot = context * np.uint32(GOLDEN >> 32) >> 32 - _SLOT_BITS | number << _SLOT_BITS
-            own[..., 0] = first = slot << 4 | high
-            own[..., 1] = first ^ to_low
-        return cells
+            word_length[_HISTORY:] += in_word.view(np.uint8)
+        return cls(data, word_length, offsets_of(texts.lengths + _HISTORY)[:-1] + _HISTORY)
+
+    def blocks(self, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For ``size`` bytes from each start: the byte, the eight before it as one number, and its word length."""
+
+        def rows(values: np.ndarray, kind: str, back: int = 0) -> np.ndarray:
+            return np.ndarray((len(values) - size - back + 1, size), kind, values, strides=(1, 1))[starts - back]
+
+        return rows(self.data, "u1"), rows(self.data, "<u8", _HISTORY), rows(self.word_length, "u1")
+
+
+def _cells(byte: np.ndarray, history: np.ndarray, word_length: np.ndarray) -> np.ndarray:
+    """The cells of some bytes, by context, place and half of the byte."""
+    cells = np.empty((_N_CONTEXTS, *byte.shape), "<u8")
+    for own, order in zip(cells, (*_ORDERS, word_length)):
+        np.right_shift(history, 8 * (_HISTORY - order), out=own)
+    cells *= GOLDEN
+    cells >>= 64 - _SLOT_BITS
+    cells |= np.arange(_N_CONTEXTS, dtype=np.uint64).reshape(-1, 1, 1) << _SLOT_BITS
+    # Both halves of a number get the slot's first cell, and are then moved to the byte's two cells.
+    cells *= 16 << 32 | 16
+    cells ^= _CELLS_OF_BYTE.take(byte)
+    return cells.view("<u4").reshape(*cells.shape, 2)
 
 
 def count_cells(texts: Texts, counts: np.ndarray) -> None:
     """Add every byte of ``texts``, and the end of each, to the ``N_CELLS`` ``counts``."""
-    stream = _Stream.of(texts)
-    places = ranges(stream.starts, texts.lengths + 1)
-    for first in range(0, len(places), _BYTES_PER_COUNTING_STEP):
-        np.add.at(counts, stream.cells(places[first : first + _BYTES_PER_COUNTING_STEP]).ravel(), counts.dtype.type(1))
+    stream, one = _Stream.of(texts), counts.dtype.type(1)
+    stop = len(stream.data) - _BYTES_PER_UPDATE
+    for first in range(_HISTORY, stop, _BYTES_PER_COUNTING_STEP):
+        block = stream.blocks(np.array([first]), min(stop - first, _BYTES_PER_COUNTING_STEP))
+        np.add.at(counts, _cells(*block).ravel().astype(np.intp), one)
+    # Counting straight through the boundaries and taking them out again is cheaper than stepping around them.
+    np.subtract.at(counts, _cells(*stream.blocks(stream.starts + texts.lengths + 1, _HISTORY - 1)).ravel(), one)
 
 
 def predictors(counts: np.ndarray) -> np.ndarray:
@@ -110,31 +122,35 @@ def code_lengths(texts: Texts, table: np.ndarray) -> np.ndarray:
 
 def _read_in_step(stream: _Stream, starts: np.ndarray, lengths: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The loss of texts of descending length. Each block is scored before anything is learned from it."""
-    gate_rows = np.eye(max(_GATE_OF_WORD_LENGTH) + 1, dtype=np.float32)[list(_GATE_OF_WORD_LENGTH)] / _STEPS_PER_NAT
-    weights = np.tile(np.float32(_INITIAL_WEIGHTS).reshape(-1, 1, 1, 1), (1, len(starts), gate_rows.shape[1], 8))
+    gate_of, n_gates = np.array(_GATE_OF_WORD_LENGTH), max(_GATE_OF_WORD_LENGTH) + 1
+    is_gate = np.eye(n_gates, dtype=np.float32)[gate_of]
+    weights = np.tile(np.float32(_INITIAL_WEIGHTS).reshape(-1, 1, 1, 1), (1, len(starts), n_gates, 8))
     gains = np.ones((len(starts), 1, len(_LEVELS_OF_GAIN)), np.float32)
-    middle_levels = (np.arange(len(starts)) * len(_LEVELS) + _TOP_LEVEL).reshape(-1, 1, 1)
     nats = np.zeros(len(starts))
     for done in range(0, lengths[0], _BYTES_PER_UPDATE):
         n_going = np.count_nonzero(lengths > done)
-        weights, gains = weights[:, :n_going], gains[:n_going]
-        steps = np.arange(done, done + _BYTES_PER_UPDATE)
-        places = starts[:n_going, None] + steps
+        weights, gains, text = weights[:, :n_going], gains[:n_going], np.arange(n_going, dtype=np.int32)[:, None]
+        byte, history, word_length = stream.blocks(starts[:n_going] + done, _BYTES_PER_UPDATE)
         # Log odds are in favour of the bit that comes, so its error is always one less its probability.
-        inputs = table.take(stream.cells(places), mode="wrap").view(np.int8).astype(np.float32)
-        gates = gate_rows.take(stream.word_length.take(places), axis=0)
-        weighted = gates @ (weights * _LEVELS_PER_NAT)
+        inputs = table.take(_cells(byte, history, word_length), mode="clip").view(np.int8).astype(np.float32)
+        weight_sets = weights.reshape(_N_CONTEXTS, -1, 8) * (_LEVELS_PER_NAT / _STEPS_PER_NAT)
+        weighted = weight_sets.take(gate_of.take(word_length) + text * n_gates, axis=1)
         weighted *= inputs
-        levels = weighted.sum(axis=0).clip(-_TOP_LEVEL, _TOP_LEVEL).astype(np.int64)
-        levels += middle_levels[:n_going]
-        levels[steps >= lengths[:n_going, None]] = past_the_end = n_going * len(_LEVELS)
-        n_bits = np.bincount(levels.ravel(), minlength=past_the_end)[:past_the_end].reshape(n_going, 1, -1)
-        odds_against = np.exp(-_LOG_ODDS * (gains @ _LEVELS_OF_GAIN))
-        nats[:n_going] += (n_bits * np.log1p(odds_against)).sum(axis=(1, 2))
+        mixed = reduce(operator.iadd, weighted)
+        levels = mixed.clip(-_TOP_LEVEL, _TOP_LEVEL, out=mixed).astype(np.int32).reshape(n_going, -1)
+        levels += text * len(_LEVELS) + _TOP_LEVEL
+        past_the_end = n_going * len(_LEVELS)
+        for ending in range(np.count_nonzero(lengths >= done + _BYTES_PER_UPDATE), n_going):
+            levels[ending, 8 * (lengths[ending] - done) :] = past_the_end
+        levels = levels.ravel().astype(np.intp)
+        n_bits = np.bincount(levels, minlength=past_the_end)[:past_the_end].astype(np.float32).reshape(n_going, 1, -1)
+        odds_against = np.exp(-_LOG_ODDS * gains.take(_GAIN_OF_LEVEL, axis=2))
+        nats[:n_going] += (n_bits * np.log(1 + odds_against)).sum(axis=(1, 2))
 
         errors = odds_against / (1 + odds_against)
-        inputs *= errors.take(levels, mode="wrap")
-        weights = weights + (_MIXER_RATE * (gates.mT @ inputs)).clip(-0.1, 0.1)
-        pull = (n_bits.astype(np.float32) * errors * _LOG_ODDS) @ _LEVELS_OF_GAIN.T
-        gains = (gains + (_MAP_RATE * pull).clip(-0.1, 0.1)).clip(0.25, 2)
+        inputs *= errors.take(levels, mode="clip").reshape(n_going, -1, 8)
+        pulls = is_gate.take(word_length, axis=0).mT @ inputs
+        weights = weights + (_MIXER_RATE / _STEPS_PER_NAT * pulls).clip(-0.1, 0.1)
+        pulls = (n_bits * errors * _LOG_ODDS) @ _LEVELS_OF_GAIN.T
+        gains = (gains + (_MAP_RATE * pulls).clip(-0.1, 0.1)).clip(0.25, 2)
     return nats

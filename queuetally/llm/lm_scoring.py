@@ -9,13 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuetally.llm.arrays import offsets_of, owners
 from queuetally.llm.context_mixing import N_CELLS, code_lengths, count_cells, predictors
-from queuetally.llm.piece_cache import places_in
+from queuetally.llm.piece_cache import per_worker, places_in
 from queuetally.llm.texts import Texts, list_array, text_bytes, text_columns
 from queuetally.workspace import materialize
 
@@ -48,8 +47,8 @@ def fit_unigrams(training: DataFrame, max_common: int = 1 << 19) -> Unigrams:
     partial_counts = training.select(text_bytes()).mapInArrow(count_words, "word binary, count long")
     vocabulary = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     # n tokens have fewer than sqrt(2n) different counts.
-    spectrum = vocabulary.groupBy("count").agg(F.count("*").alias("n_words")).toArrow().sort_by([("count", "descending")])
-    count, n_words = spectrum["count"].to_numpy(), spectrum["n_words"].to_numpy()
+    spectrum = vocabulary.groupBy("count").agg(F.count("*").alias("n_words")).toArrow()
+    count, n_words = (column.to_numpy() for column in spectrum.sort_by([("count", "descending")]).columns)
     highest_rare = int(count[np.cumsum(n_words) > max_common].max(initial=0))
     is_common = (F.col("count") > highest_rare) & (F.length("word") <= _LONGEST_COMMON_WORD)
     n_texts = training.count()
@@ -67,7 +66,8 @@ def fit_context_mixing(training: DataFrame) -> np.ndarray:
     partial_counts = training.select(text_bytes()).mapInArrow(_count_stripes, "stripe long, counts binary")
     stripes = partial_counts.repartition("stripe").mapInArrow(_sum_stripes, "stripe long, predictors binary").toArrow()
     table = np.zeros((_STRIPES, N_CELLS // _STRIPES), np.uint32)
-    table[stripes["stripe"].to_numpy()] = Texts.of(stripes["predictors"]).data.view(np.uint32).reshape(-1, table.shape[1])
+    filled = Texts.of(stripes["predictors"]).data.view(np.uint32)
+    table[stripes["stripe"].to_numpy()] = filled.reshape(-1, table.shape[1])
     return table.ravel()
 
 
@@ -81,6 +81,8 @@ def score_documents(docs: DataFrame, unigrams: Unigrams, table: np.ndarray) -> D
     Other columns are ignored, and an empty table gives no rows.
     """
     common_words, common_counts = Texts.of(unigrams.common["word"]).to_arrow(), unigrams.common["count"].to_numpy()
+    # Numpy puts its own large arrays on huge pages, which speeds up random reads; an unpickled one is not.
+    own_table = per_worker(docs.sparkSession, table.copy)
 
     def score_locally(texts: Texts) -> list:
         texts = texts.lowered()
@@ -91,7 +93,7 @@ def score_documents(docs: DataFrame, unigrams: Unigrams, table: np.ndarray) -> D
         gains = np.bincount(owners(offsets), np.log10(1 + counts / _SMOOTHING)[indices], len(texts))
         unseen = (counts == 0)[indices]
         others = list_array(coded.dictionary.take(indices[unseen]).cast(pa.binary()), offsets_of(unseen)[offsets])
-        return [code_lengths(texts, table), texts.lengths + 1, np.diff(offsets), gains, others]
+        return [code_lengths(texts, own_table()), texts.lengths + 1, np.diff(offsets), gains, others]
 
     schema = "bits double, n_bytes long, n_words long, gain double, others array<binary>"
     local = docs.select("doc_id", "text").withColumns(text_columns(score_locally, schema, chunk_bytes=8 * _CHUNK_BYTES))
