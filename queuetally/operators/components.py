@@ -16,10 +16,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns, the ends of an undirected edge. A node without a row is its own root.
     """
     ends = links.toDF("one", "other").where("one != other")
-    edges = materialize(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.toDF("node", "root")
+    edges = materialize(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low"))
+    while True:
+        edges = materialize(_large_star(materialize(_small_star(edges))).distinct())
+        if _is_star_forest(edges):
+            return edges.toDF("node", "root")
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
@@ -28,14 +29,15 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to the smallest node it knows."""
-    joined = edges.join(_smallest_neighbours(edges), F.expr("low = node"), "left")
-    return joined.selectExpr("high", "coalesce(smallest, low) AS low").distinct()
+    # Joined to a stored table rather than an aggregate, a node with very many neighbours can be split over tasks.
+    joined = edges.join(materialize(_smallest_neighbours(edges)), F.expr("low = node"), "left")
+    return joined.selectExpr("high", "coalesce(smallest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node links itself and its smaller neighbours to the smallest of them."""
     joined = edges.join(_smallest_neighbours(edges), F.expr("high = node"))
-    return joined.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
+    return joined.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
