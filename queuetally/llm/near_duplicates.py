@@ -7,12 +7,15 @@ listed: each bucket is named after its least node, the *pivot*, and the buckets
 A neighbourhood too large for a task is cut into blocks, and each is verified along with the pivot.
 That joins a large group of true copies in linear time. Only the *strays*, which are then still outside
 the neighbourhood's main class, meet the other blocks, so no candidate link is lost.
+
+Aggregates are stored before they are joined back, which lets Spark split a hot bucket, pivot or text.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,15 +83,19 @@ def _digest() -> Column:
     return F.sha2(text_bytes(), 256).substr(1, 32)
 
 
+def _identity() -> Column:
+    """What links are made between. The least one in a class belongs to the document that leads it."""
+    return F.struct("doc", "digest", "doc_id")
+
+
 def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
-    """For the ``digest`` of each distinct text, the ``leader`` of its class as ``(doc, digest, doc_id)``."""
+    """For the ``digest`` of each distinct text, the identity of its class's ``leader``."""
     nodes = materialize(_nodes(docs, nearness))
     members = materialize(_neighbourhoods(nodes))
     texts = materialize(_texts_of(docs, nodes.join(members, "node", "left_semi")))
     roots = _link(members, texts, nearness)
-    rooted = _with_roots(nodes.select("node", F.struct("doc", "digest", "doc_id").alias("own")), roots)
-    leaders = rooted.groupBy("root").agg(F.min("own").alias("leader"))
-    return rooted.join(leaders, "root").select("own.digest", "leader")
+    candidates = nodes.select("digest", _identity().alias("root")).union(roots.select("node.digest", "root"))
+    return materialize(candidates.groupBy("digest").agg(F.min("root").alias("leader")))
 
 
 def _nodes(docs: DataFrame, nearness: Nearness) -> DataFrame:
@@ -111,30 +118,36 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """``(pivot, node, charge, buckets)``; ``buckets`` has a bit for each band in which the node has this pivot."""
     entries = nodes.select("node", "charge", F.posexplode("bands").alias("band", "key"))
     buckets = entries.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    shared = entries.join(buckets, "key").groupBy("pivot", "node", "charge")
+    shared = entries.join(materialize(buckets.drop("size")), "key").groupBy("pivot", "node", "charge")
     return shared.agg(F.expr("bit_or(shiftleft(1L, band)) AS buckets"))
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(node, bytes)``. The id is part of the key, so that the copies of one text do not meet in one task."""
+    """``(node, identity, bytes)``. The id is part of the key, so that copies of a text do not meet in one task."""
     key = ["doc", "digest"]
     texts = docs.select(id_order().alias("doc"), _digest().alias("digest"), text_bytes().alias("bytes"))
-    return texts.join(nodes.select(*key, "node"), key).dropDuplicates(key).select("node", "bytes")
+    return texts.join(nodes.select(*key, "node", _identity().alias("identity")), key).dropDuplicates(key).drop(*key)
 
 
 def _link(members: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
-    """``(node, root)`` of every node that verified links connect to a smaller one."""
+    """The ``connected_components`` of the verified links between identities."""
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("charge") / nearness.block_bytes).alias("n_blocks"))
+    large = materialize(sizes.where("n_blocks > 1"))
+    members = members.join(large, "pivot", "left").fillna(1, ["n_blocks"])
     blocks = F.when(F.expr("node = pivot"), _all_blocks("n_blocks")).otherwise(F.array(_own_block("n_blocks")))
-    tiles = members.join(sizes, "pivot").select(
-        "pivot", "node", "buckets", F.explode(blocks).alias("block"), F.expr("node AS root"), F.expr("true AS asks")
-    )
-    roots = connected_components(_verify(tiles.withColumn("answers", F.lit(True)), ["block"], texts, nearness))
-    large = sizes.where("n_blocks > 1")
+    tiles = members.withColumn("block", F.explode(blocks)).join(texts, "node")
+    tiles = tiles.selectExpr("*", "0 AS stray_block", "identity AS root", "true AS asks", "true AS answers")
+    roots = connected_components(_verify(tiles, nearness))
     if large.isEmpty():
         return roots
-    tiles = _stray_tiles(materialize(_with_roots(members.join(large, "pivot"), roots)), nearness)
-    return connected_components(roots.union(_verify(tiles, ["block", "stray_block"], texts, nearness)))
+    rooted = (
+        members.where("n_blocks > 1")
+        .join(texts.drop("bytes"), "node")
+        .join(roots.toDF("identity", "root"), "identity", "left")
+        .withColumn("root", F.coalesce("root", "identity"))
+    )
+    tiles = _stray_tiles(materialize(rooted.drop("identity")), nearness).join(texts, "node")
+    return connected_components(roots.union(_verify(tiles, nearness)))
 
 
 def _stray_tiles(members: DataFrame, nearness: Nearness) -> DataFrame:
@@ -144,7 +157,7 @@ def _stray_tiles(members: DataFrame, nearness: Nearness) -> DataFrame:
         F.max(F.struct("charge", "root"))["root"].alias("main_root"),
         F.ceil((F.sum("charge") - F.max("charge")) / nearness.block_bytes).alias("n_stray_blocks"),
     )
-    members = members.join(spread.where("n_stray_blocks > 0"), "pivot")
+    members = members.join(materialize(spread.where("n_stray_blocks > 0")), "pivot")
     strays = members.where("root != main_root").withColumn("block", F.explode(_all_blocks("n_blocks")))
     strays = strays.withColumns({"stray_block": _own_block("n_stray_blocks"), "asks": F.lit(True)})
     others = members.withColumn("stray_block", F.explode(_all_blocks("n_stray_blocks")))
@@ -160,25 +173,25 @@ def _all_blocks(n_blocks: str) -> Column:
     return F.expr(f"sequence(0L, {n_blocks} - 1)")
 
 
-def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
-def _verify(tiles: DataFrame, tile_key: list[str], texts: DataFrame, nearness: Nearness) -> DataFrame:
+def _verify(tiles: DataFrame, nearness: Nearness) -> DataFrame:
     """Links ``(root, smaller_root)`` that join whatever is similar within each tile."""
 
     def verify_tile(tile: pa.Table) -> pa.Table:
+        # In this order, the first row that has a root can stand for it.
+        tile = tile.sort_by([(pc.field("root", name), "ascending") for name in ("doc", "digest")])
         parts = [weighted_shingles(part, nearness.shingle_words) for part in Texts.of(tile["bytes"]).chunks(1 << 19)]
         hashes, weights, offsets = zip(*parts)
         sizes = np.concatenate([np.diff(own) for own in offsets])
         shingles = Shingles(np.concatenate(hashes), np.concatenate(weights), offsets_of(sizes))
-        roots, buckets, asks, answers = (tile[name].to_numpy() for name in ("root", "buckets", "asks", "answers"))
+        buckets, asks, answers = (tile[name].to_numpy() for name in ("buckets", "asks", "answers"))
+        digests = pc.struct_field(tile["root"], "digest")
+        roots = pc.index_in(digests, digests).to_numpy()
         merged = _merge_similar(shingles, roots, buckets * asks, buckets * answers, nearness.threshold - _ROUNDING)
-        moved = merged != roots
-        return pa.table({"root": roots[moved], "smaller_root": merged[moved]})
+        return pa.table({"root": tile["root"], "smaller_root": tile["root"].take(merged)}).filter(merged != roots)
 
-    by_tile = tiles.join(texts, "node").groupBy("pivot", *tile_key)
-    return by_tile.applyInArrow(verify_tile, "root long, smaller_root long")
+    tile_key, identity = ["pivot", "block", "stray_block"], tiles.schema["root"].dataType.simpleString()
+    by_tile = tiles.select(*tile_key, "root", "buckets", "asks", "answers", "bytes").groupBy(*tile_key)
+    return by_tile.applyInArrow(verify_tile, f"root {identity}, smaller_root {identity}")
 
 
 def _merge_similar(
