@@ -5,17 +5,18 @@ the last return the columns that they were given. In every stage a null text is
 read whole, a null id sorts last, other columns pass through unchanged, and no rows give no rows.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuetally.llm.byte_bpe import decode, encode_texts
+from queuetally.llm.byte_bpe import encode_and_decode
 from queuetally.llm.corpus import read_documents, wrap
 from queuetally.llm.mixing import apply_mix
 from queuetally.llm.near_duplicates import drop_near_duplicates
 from queuetally.llm.quality_classifier import score_quality
 from queuetally.llm.queries import LEAST_QUALITY, multilingual_ranks, quality_model, standard_mix
 from queuetally.llm.repeated_passages import strip_repeats
-from queuetally.llm.texts import text_bytes
+from queuetally.llm.texts import Texts
 from queuetally.workspace import materialize
 
 
@@ -42,9 +43,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``round_trips``: whether the ids decode to the text."""
-    ranks = multilingual_ranks()
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": decode("token_ids", ranks) == text_bytes()}
-    return encode_texts(docs, ranks).withColumns(checks).drop("text")
+
+    def checked(texts: Texts, ids: pa.ListArray, decoded: Texts) -> list:
+        return [ids, ids.value_lengths(), [text == again for text, again in zip(texts, decoded, strict=True)]]
+
+    schema = "token_ids array<int>, n_tokens long, round_trips boolean"
+    return encode_and_decode(docs, multilingual_ranks(), checked, schema).drop("text")
 
 
 STAGES = [

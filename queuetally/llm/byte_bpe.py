@@ -2,7 +2,7 @@
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -130,14 +130,30 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     )
 
 
+def encode_and_decode(
+    docs: DataFrame, ranks: dict[bytes, int], derive: Callable[[Texts, pa.ListArray, Texts], Sequence], schema: str
+) -> DataFrame:
+    """Add the columns of ``schema``, which ``derive`` computes from some texts, their ids and what those decode to.
+
+    Unlike ``encode_texts`` followed by ``decode``, it takes one Python worker for each task and so half the
+    memory. Odd input is treated as by ``encode_texts``.
+    """
+    encoder, tokens = per_worker(docs.sparkSession, partial(Encoder, Pretokenizer(), ranks)), _tokens_by_id(ranks)
+
+    def round_trip(texts: Texts) -> Sequence:
+        ids = encoder().encode(texts)
+        return derive(texts, ids, Texts.of(pa.concat_arrays(_decoded(tokens, [ids]))))
+
+    return docs.withColumns(text_columns(round_trip, schema, chunk_bytes=_CHUNK_BYTES))
+
+
 def decode(ids: Column | str, ranks: dict[bytes, int]) -> Column:
     """The bytes that a list of ids stands for: none for a null list. An id that is no token is an error."""
     tokens = _tokens_by_id(ranks)
 
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for spelled, offsets in _spell(tokens, batches):
-            yield Texts(spelled.data, spelled.offsets[offsets]).to_arrow().cast(pa.binary())
+        yield from _decoded(tokens, batches)
 
     return decode_ids(ids)
 
@@ -160,7 +176,12 @@ def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     return pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.large_binary())
 
 
-def _spell(tokens: pa.Array, batches: Iterator[pa.ListArray]) -> Iterator[tuple[Texts, np.ndarray]]:
+def _decoded(tokens: pa.Array, batches: Iterable[pa.ListArray]) -> Iterator[pa.Array]:
+    for spelled, offsets in _spell(tokens, batches):
+        yield Texts(spelled.data, spelled.offsets[offsets]).to_arrow().cast(pa.binary())
+
+
+def _spell(tokens: pa.Array, batches: Iterable[pa.ListArray]) -> Iterator[tuple[Texts, np.ndarray]]:
     """The tokens of a few lists at a time, and the offsets of each list among them."""
     for ids, offsets in list_chunks(batches):
         spelled = tokens.take(ids)

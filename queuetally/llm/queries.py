@@ -5,12 +5,11 @@ Each query returns one narrow row for each document; digests stand for texts and
 
 import hashlib
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuetally.llm import byte_bpe, lm_scoring, mixing, quality_rules
@@ -18,7 +17,7 @@ from queuetally.llm.corpus import in_fold, read_documents, read_labels
 from queuetally.llm.near_duplicates import duplicate_classes
 from queuetally.llm.quality_classifier import NeighbourModel, fit_neighbours, score_quality
 from queuetally.llm.repeated_passages import remove_repeats
-from queuetally.llm.texts import Texts, list_chunks, text_bytes
+from queuetally.llm.texts import Texts, text_bytes
 from queuetally.llm.token_files import read_token_files, write_token_files
 from queuetally.llm.toxicity import fit_toxicity, score_toxicity
 from queuetally.workspace import materialize, new_run_folder
@@ -109,12 +108,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's byte-level BPE ids and the bytes that they decode to, as digests."""
     ranks = multilingual_ranks(tokenizer_dir)
-    return byte_bpe.encode_texts(read_documents(spark, data_dir), ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _sha256_of_ids("token_ids", max(ranks.values()) + 1).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("token_ids", ranks), 256).alias("decoded_sha256"),
-    )
+    numerals = pa.array(np.arange(max(ranks.values()) + 1)).cast(pa.string())
+
+    def digests(texts: Texts, ids: pa.ListArray, decoded: Texts) -> list:
+        listed = Texts.of(pc.binary_join(pa.ListArray.from_arrays(ids.offsets, numerals.take(ids.values)), ","))
+        hashes = ([hashlib.sha256(own).hexdigest() for own in strings] for strings in (listed, decoded))
+        return [ids.value_lengths(), *hashes]
+
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return byte_bpe.encode_and_decode(docs, ranks, digests, schema).drop("text")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,16 +149,3 @@ def _predictions(scored: DataFrame, score: str, threshold: float, *others: str)
         (F.col(score) >= threshold).cast("int").alias("predicted"),
         *others,
     )
-
-
-def _sha256_of_ids(ids: str, n_ids: int) -> Column:
-    """The SHA-256 of a list of ids in decimal, joined by commas."""
-    numerals = pa.array(np.arange(n_ids)).cast(pa.string())
-
-    @F.arrow_udf("string")
-    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values, offsets in list_chunks(batches):
-            joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, numerals.take(values)), ",")
-            yield pa.array([hashlib.sha256(line).hexdigest() for line in Texts.of(joined)], pa.string())
-
-    return digests(ids)
