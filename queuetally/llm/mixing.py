@@ -15,13 +15,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuetally.llm.corpus import WORD, wrap
+from queuetally.operators.ranking import with_position
 from queuetally.workspace import materialize
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """``(doc_id, source, unit, size)`` of each row, stored. ``size`` counts words; ``unit`` hashes id and text."""
+    """``(doc_id, source, content, size, unit)`` of each row, stored.
+
+    ``size`` counts words, ``content`` hashes id and text, and ``unit`` also tells apart rows of equal content.
+    """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    return materialize(docs.select("doc_id", "source", _unit().alias("unit"), size.alias("size")))
+    sizes = materialize(docs.select("doc_id", "source", _content().alias("content"), size.alias("size")))
+    return materialize(_with_units(sizes, sizes.groupBy("content").count().where("count > 1").select("content")))
 
 
 def cyclic_weights(rows: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -60,8 +65,8 @@ def plan_mix(
 
     The plan depends on the rows and ``seed`` alone, not on their order or partitioning. ``fan_in`` is the
     size of the groups that duel. A null source is a source like any other. A text without words, null
-    included, gets no copies. Rows equal in source, id and text are one unit and get the same number each;
-    otherwise null and repeated ids make no difference. An empty table gives an empty plan.
+    included, gets no copies, and a long one is taken whole or not at all. Repeated rows are rounded one by
+    one, and null or repeated ids make no difference. An empty table gives an empty plan.
     """
     targets = materialize(source_targets(sizes, weights, budget, max_copies))
     rated = _join_on_source(sizes, targets).withColumn("rate", F.try_divide("target", "source_size"))
@@ -79,15 +84,30 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs`` as often as its ``plan_mix`` says, with all its columns unchanged."""
-    wanted = plan.where("copies > 0").select("source", "unit", "copies").distinct()
-    rows = _join_on_source(wrap(docs, source=F.col("source"), unit=_unit()), wanted, "unit")
+    plan = materialize(plan.select("source", "content", "unit", "copies"))
+    repeated = plan.where("unit != content").select("content").distinct()
+    rows = _with_units(wrap(docs, source=F.col("source"), content=_content()), repeated)
+    rows = _join_on_source(rows, plan.where("copies > 0").drop("content"), "unit")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def _unit() -> Column:
+def _content() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _with_units(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``unit``: a row's ``content``, hashed with its position among its twins if that content is ``repeated``."""
+    repeated, as_single = materialize(repeated), rows.withColumn("unit", F.col("content"))
+    if repeated.isEmpty():
+        return as_single
+    # Only rows equal in every column are ordered by the serial number, which lets their group span many tasks.
+    ties = {"checksum": F.xxhash64(F.struct(*rows.columns).cast("string")), "serial": F.monotonically_increasing_id()}
+    twins = materialize(rows.join(repeated, "content", "left_semi").withColumns(ties))
+    twins = with_position(twins, ["source", *ties], within=["content"])
+    twins = twins.select(*rows.columns, F.xxhash64("content", "position").alias("unit"))
+    return as_single.join(repeated, "content", "left_anti").select(twins.columns).union(twins)
+
+
 def _join_on_source(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """An equi-join on ``source`` and ``keys`` in which null sources match."""
     renamed = {name: f"right_{name}" for name in ("source", *keys)}

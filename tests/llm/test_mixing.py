@@ -37,9 +37,7 @@ def assert_meets_targets(plan, rows):
         own = by_source[source]
         assert all(row.target == pytest.approx(target) and 0 <= row.copies <= 2 for row in own)
         assert {row.source_size for row in own} == {sum(row.size for row in own)}
-        units = Counter((row.doc_id, row.size) for row in own)
-        largest_unit = max(size * n_rows for (_, size), n_rows in units.items())
-        assert abs(sum(row.size * row.copies for row in own) - target) <= largest_unit
+        assert abs(sum(row.size * row.copies for row in own) - target) <= max(row.size for row in own)
 
 
 def test_targets_worked_by_hand(spark):
@@ -80,6 +78,19 @@ def test_odd_rows(spark):
     assert tuples(mixed, "doc_id", "copies") == in_order(wanted)
 
 
+def test_a_large_group_of_repeated_rows_is_rounded_row_by_row(spark):
+    rows = [(1, "one two three", source) for source in ("a", "b", None) for _ in range(200)]
+    rows += [(doc_id, "four five", "b") for doc_id in range(2, 50)]
+    docs = materialize(documents(spark, rows).withColumn("position", F.monotonically_increasing_id()))
+    plan = materialize(queries.standard_mix(docs))
+    assert_meets_targets(plan, rows)
+    mixed = materialize(apply_mix(docs, plan))
+    planned = plan.where("copies > 0").groupBy("doc_id", "source").sum("copies")
+    assert tuples(mixed.groupBy("doc_id", "source").count()) == tuples(planned)
+    assert set(Counter(tuples(mixed, "position")).values()) == {1, 2}
+    assert tuples(apply_mix(docs.repartition(5), plan), "position") == tuples(mixed, "position")
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert apply_mix(docs, queries.standard_mix(docs)).collect() == []
