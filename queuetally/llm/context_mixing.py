@@ -18,9 +18,8 @@ from queuetally.llm.texts import Texts
 
 _ORDERS = (2, 4)
 _N_CONTEXTS = len(_ORDERS) + 1
-# A context has a slot of 16 cells for each half of the next byte.
-_SLOT_BITS = 17
-N_CELLS = _N_CONTEXTS << _SLOT_BITS + 4
+# A context is hashed to this many bits, which pick a slot of 16 cells for each half of the next byte.
+MIN_SLOT_BITS, MAX_SLOT_BITS = 17, 22
 
 # UTF-8 never uses this byte. It fills the history before a text, and is predicted to end it.
 _BOUNDARY = 0xFF
@@ -73,14 +72,22 @@ class _Stream(NamedTuple):
         return rows(self.data, "u1"), rows(self.data, "<u8", _HISTORY), rows(self.word_length, "u1")
 
 
-def _cells(byte: np.ndarray, history: np.ndarray, word_length: np.ndarray) -> np.ndarray:
-    """The cells of some bytes, by context, place and half of the byte."""
+def n_cells(slot_bits: int = MIN_SLOT_BITS) -> int:
+    """The length of a table of counts or predictors with ``2 ** slot_bits`` slots for each kind of context."""
+    if not MIN_SLOT_BITS <= slot_bits <= MAX_SLOT_BITS:
+        raise ValueError(f"slot_bits must be between {MIN_SLOT_BITS} and {MAX_SLOT_BITS}")
+    return _N_CONTEXTS * 16 << slot_bits
+
+
+def _cells(table: np.ndarray, byte: np.ndarray, history: np.ndarray, word_length: np.ndarray) -> np.ndarray:
+    """The cells of some bytes in ``table``, by context, place and half of the byte."""
+    slot_bits = (len(table) // (_N_CONTEXTS * 16) - 1).bit_length()
     cells = np.empty((_N_CONTEXTS, *byte.shape), "<u8")
     for own, order in zip(cells, (*_ORDERS, word_length)):
         np.right_shift(history, 8 * (_HISTORY - order), out=own)
     cells *= GOLDEN
-    cells >>= 64 - _SLOT_BITS
-    cells |= np.arange(_N_CONTEXTS, dtype=np.uint64).reshape(-1, 1, 1) << _SLOT_BITS
+    cells >>= 64 - slot_bits
+    cells |= np.arange(_N_CONTEXTS, dtype=np.uint64).reshape(-1, 1, 1) << slot_bits
     # Both halves of a number get the slot's first cell, and are then moved to the byte's two cells.
     cells *= 16 << 32 | 16
     cells ^= _CELLS_OF_BYTE.take(byte)
@@ -88,14 +95,15 @@ def _cells(byte: np.ndarray, history: np.ndarray, word_length: np.ndarray) -> np
 
 
 def count_cells(texts: Texts, counts: np.ndarray) -> None:
-    """Add every byte of ``texts``, and the end of each, to the ``N_CELLS`` ``counts``."""
+    """Add every byte of ``texts``, and the end of each, to the ``n_cells`` ``counts``."""
     stream, one = _Stream.of(texts), counts.dtype.type(1)
     stop = len(stream.data) - _BYTES_PER_UPDATE
     for first in range(_HISTORY, stop, _BYTES_PER_COUNTING_STEP):
         block = stream.blocks(np.array([first]), min(stop - first, _BYTES_PER_COUNTING_STEP))
-        np.add.at(counts, _cells(*block).ravel().astype(np.intp), one)
+        np.add.at(counts, _cells(counts, *block).ravel().astype(np.intp), one)
     # Counting straight through the boundaries and taking them out again is cheaper than stepping around them.
-    np.subtract.at(counts, _cells(*stream.blocks(stream.starts + texts.lengths + 1, _HISTORY - 1)).ravel(), one)
+    boundaries = stream.blocks(stream.starts + texts.lengths + 1, _HISTORY - 1)
+    np.subtract.at(counts, _cells(counts, *boundaries).ravel(), one)
 
 
 def predictors(counts: np.ndarray) -> np.ndarray:
@@ -132,7 +140,7 @@ def _read_in_step(stream: _Stream, starts: np.ndarray, lengths: np.ndarray, tabl
         weights, gains, text = weights[:, :n_going], gains[:n_going], np.arange(n_going, dtype=np.int32)[:, None]
         byte, history, word_length = stream.blocks(starts[:n_going] + done, _BYTES_PER_UPDATE)
         # Log odds are in favour of the bit that comes, so its error is always one less its probability.
-        inputs = table.take(_cells(byte, history, word_length), mode="clip").view(np.int8).astype(np.float32)
+        inputs = table.take(_cells(table, byte, history, word_length), mode="clip").view(np.int8).astype(np.float32)
         weight_sets = weights.reshape(_N_CONTEXTS, -1, 8) * (_LEVELS_PER_NAT / _STEPS_PER_NAT)
         weighted = weight_sets.take(gate_of.take(word_length) + text * n_gates, axis=1)
         weighted *= inputs

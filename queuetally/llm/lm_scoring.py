@@ -1,11 +1,12 @@
 """Scoring documents with language models learned from a corpus: context mixing, and a word unigram baseline.
 
-Both models lower A to Z and count every training text. The mixing model's table has a fixed size and
-goes to every task. The vocabulary does not, so only its commonest words go there; all others are joined.
+Both models lower A to Z and count every training text. The mixing model's table has a chosen size and goes to
+every task. The vocabulary grows with the corpus, so only its commonest words go there; all others are joined.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuetally.llm.arrays import offsets_of, owners
-from queuetally.llm.context_mixing import N_CELLS, code_lengths, count_cells, predictors
+from queuetally.llm.context_mixing import MIN_SLOT_BITS, code_lengths, count_cells, n_cells, predictors
 from queuetally.llm.piece_cache import per_worker, places_in
 from queuetally.llm.texts import Texts, list_array, text_bytes, text_columns
 from queuetally.workspace import materialize
@@ -61,13 +62,18 @@ def fit_unigrams(training: DataFrame, max_common: int = 1 << 19) -> Unigrams:
     )
 
 
-def fit_context_mixing(training: DataFrame) -> np.ndarray:
-    """The table of bit predictors. Tasks count locally, and the counts are summed in stripes across the cluster."""
-    partial_counts = training.select(text_bytes()).mapInArrow(_count_stripes, "stripe long, counts binary")
-    stripes = partial_counts.repartition("stripe").mapInArrow(_sum_stripes, "stripe long, predictors binary").toArrow()
-    table = np.zeros((_STRIPES, N_CELLS // _STRIPES), np.uint32)
+def fit_context_mixing(training: DataFrame, slot_bits: int = MIN_SLOT_BITS) -> np.ndarray:
+    """The table of bit predictors. Tasks count locally, and the counts are summed in stripes across the cluster.
+
+    By default the table takes 25 MB, and a task's counts twice that. Each further one of the ``slot_bits`` doubles
+    both and halves the contexts that share a slot, which pays for a large corpus or one in many languages.
+    """
+    width = n_cells(slot_bits) // _STRIPES
+    counts = training.select(text_bytes()).mapInArrow(partial(_count_stripes, width), "stripe long, counts binary")
+    sums = counts.repartition("stripe").mapInArrow(partial(_sum_stripes, width), "stripe long, predictors binary")
+    stripes, table = sums.toArrow(), np.zeros((_STRIPES, width), np.uint32)
     filled = Texts.of(stripes["predictors"]).data.view(np.uint32)
-    table[stripes["stripe"].to_numpy()] = filled.reshape(-1, table.shape[1])
+    table[stripes["stripe"].to_numpy()] = filled.reshape(-1, width)
     return table.ravel()
 
 
@@ -116,9 +122,9 @@ def score_documents(docs: DataFrame, unigrams: Unigrams, table: np.ndarray) -> D
     )
 
 
-def _count_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_stripes(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's counts, as planes of equally significant bytes, of which the empty high ones are left out."""
-    counts = np.zeros(N_CELLS, "<u8")
+    counts = np.zeros(_STRIPES * width, "<u8")
     for batch in batches:
         for chunk in Texts.of(batch[0]).chunks(_CHUNK_BYTES):
             count_cells(chunk.lowered(), counts)
@@ -129,11 +135,11 @@ def _count_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"stripe": np.fromiter(packed, np.int64), "counts": pa.array(packed.values(), pa.binary())})
 
 
-def _sum_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_stripes(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
         for stripe, packed in zip(batch["stripe"].to_pylist(), Texts.of(batch["counts"])):
-            planes = np.frombuffer(packed, np.uint8).reshape(-1, N_CELLS // _STRIPES).astype(np.int64)
+            planes = np.frombuffer(packed, np.uint8).reshape(-1, width).astype(np.int64)
             totals[stripe] = totals.get(stripe, 0) + (planes << 8 * np.arange(len(planes))[:, None]).sum(axis=0)
     packed = [predictors(counts).tobytes() for counts in totals.values()]
     yield pa.record_batch({"stripe": np.fromiter(totals, np.int64), "predictors": pa.array(packed, pa.binary())})

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from queuetally.llm import queries
-from queuetally.llm.context_mixing import N_CELLS, code_lengths, count_cells, predictors
+from queuetally.llm.context_mixing import MIN_SLOT_BITS, code_lengths, count_cells, n_cells, predictors
 from queuetally.llm.lm_scoring import fit_context_mixing, fit_unigrams, score_documents
 from queuetally.llm.texts import Texts
 from tests.compare import assert_matches_sql
@@ -15,11 +15,11 @@ from tests.llm.corpora import document_table, documents, fold_of, odd_rows, pros
 UNIGRAM_SCORES = files("queuetally.llm").joinpath("sql/unigram_scores.sql").read_text(encoding="utf-8")
 
 
-def table_of(texts):
-    counts = np.zeros(N_CELLS, np.int64)
+def table_of(texts, slot_bits=MIN_SLOT_BITS):
+    counts = np.zeros(n_cells(slot_bits), np.int64)
     count_cells(Texts.of(texts).lowered(), counts)
     used = counts.reshape(-1, 16).any(axis=1).repeat(16)
-    table = np.zeros(N_CELLS, np.uint32)
+    table = np.zeros(len(counts), np.uint32)
     table[used] = predictors(counts[used])
     return table
 
@@ -55,8 +55,18 @@ def test_the_mixer_adapts_within_a_text_and_forgets_between_texts(table):
     assert alone == once
 
 
-def test_counts_gathered_in_tasks_equal_those_of_one_pass(spark):
-    assert np.array_equal(fit_context_mixing(documents(spark, odd_rows())), table_of([text for _, text in odd_rows()]))
+def test_a_larger_table_keeps_more_contexts_apart():
+    varied = [np.random.default_rng(0).integers(128, 255, 500_000, np.uint8).tobytes()]
+    (small,), (large,) = (code_lengths(Texts.of(varied), table_of(varied, slot_bits)) for slot_bits in (17, 19))
+    assert large < 0.8 * small
+    with pytest.raises(ValueError, match="slot_bits"):
+        n_cells(30)
+
+
+@pytest.mark.parametrize("slot_bits", [17, 18])
+def test_counts_gathered_in_tasks_equal_those_of_one_pass(spark, slot_bits):
+    gathered = fit_context_mixing(documents(spark, odd_rows()), slot_bits)
+    assert np.array_equal(gathered, table_of([text for _, text in odd_rows()], slot_bits))
 
 
 def test_words_that_are_joined_score_like_those_held_in_memory(spark, table):
