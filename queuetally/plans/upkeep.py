@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from queuetally.functions.text import is_present
 from queuetally.operators.batches import new_rows, stamp_load_time
 from queuetally.operators.filters import Readable, filter_queues, filter_time_range
+from queuetally.operators.hot_keys import salted_join
 from queuetally.operators.key_filter import flag_possible_matches
 from queuetally.operators.ranges import load_ranges, stored_near_ranges
 from queuetally.operators.rollup import hourly_agent_kpis
@@ -116,7 +117,8 @@ def _beside_fresh(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored rows with the batch's ``fresh`` values for their key, if any, and whether a KPI ``differs``."""
     fresh = batch.select(*KPI_KEY, F.struct(*KPI_NAMES, "loaded_at").alias("fresh"))
     same = " AND ".join(f"{name} <=> fresh.{name}" for name in KPI_NAMES)
-    return stored.join(fresh, KPI_KEY, "left").withColumn("differs", F.expr(f"fresh IS NOT NULL AND NOT ({same})"))
+    beside = salted_join(stored, fresh, KPI_KEY, "left")
+    return beside.withColumn("differs", F.expr(f"fresh IS NOT NULL AND NOT ({same})"))
 
 
 def _count_identical(stored: DataFrame) -> DataFrame:

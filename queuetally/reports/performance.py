@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from queuetally.functions.arithmetic import idiv, pct
 from queuetally.functions.kpis import totals
 from queuetally.operators.filters import usable_rows
+from queuetally.operators.hot_keys import salted_join
 from queuetally.operators.ranking import distribution, exact_percentiles
 from queuetally.operators.rollup import activity, with_local_calendar
 from queuetally.schemas import OUTBOUND_COUNTERS
@@ -69,8 +70,8 @@ def agent_queue_benchmark(stats: DataFrame) -> DataFrame:
     agents = materialize(agent_queue_totals(stats).withColumn("avg_talk_s", idiv("talk_s", "answered")))
     queues = pin(agents.groupBy("queue").agg(*totals(queue_answered="answered", queue_talk_s="talk_s")))
     return (
-        agents.join(queues, "queue")
-        .join(distribution(agents, ["queue"], "avg_talk_s"), ["queue", "avg_talk_s"])
+        salted_join(agents, distribution(agents, ["queue"], "avg_talk_s"), ["queue", "avg_talk_s"])
+        .join(queues, "queue")
         .select(
             "queue",
             "agent",
