@@ -41,7 +41,8 @@ class Nearness:
         threshold: The least probability Jaccard similarity of two linked texts.
         bands, band_rows: A pair at the threshold shares no band with probability
             ``(1 - threshold ** band_rows) ** bands``: three in a million by default. At most 63 bands.
-        block_bytes: The text that one verification step takes from a neighbourhood. It changes no result.
+        block_bytes, block_texts: How much of a neighbourhood one verification step takes. The bytes bound its
+            memory, and the texts its time, which can grow with their square. Neither changes a result.
     """
 
     shingle_words: int = 5
@@ -49,10 +50,13 @@ class Nearness:
     bands: int = 32
     band_rows: int = 5
     block_bytes: int = 4 << 20
+    block_texts: int = 128
 
     def __post_init__(self) -> None:
         if not 0 < self.bands < 64:
             raise ValueError("bands must be between 1 and 63")
+        if min(self.block_bytes, self.block_texts) < 1:
+            raise ValueError("block_bytes and block_texts must be positive")
 
 
 def duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
@@ -131,7 +135,7 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _link(members: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
     """The ``connected_components`` of the verified links between identities."""
-    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("charge") / nearness.block_bytes).alias("n_blocks"))
+    sizes = _sizes(members, "pivot").select("pivot", _n_blocks(nearness.block_bytes, F.lit(nearness.block_texts)))
     large = materialize(sizes.where("n_blocks > 1"))
     members = members.join(large, "pivot", "left").fillna(1, ["n_blocks"])
     blocks = F.when(F.expr("node = pivot"), _all_blocks("n_blocks")).otherwise(F.array(_own_block("n_blocks")))
@@ -140,24 +144,50 @@ def _link(members: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame
     roots = connected_components(_verify(tiles, nearness))
     if large.isEmpty():
         return roots
-    rooted = (
+    rooted = materialize(
         members.where("n_blocks > 1")
         .join(texts.drop("bytes"), "node")
         .join(roots.toDF("identity", "root"), "identity", "left")
-        .withColumn("root", F.coalesce("root", "identity"))
+        .select("pivot", "node", "charge", "buckets", F.coalesce("root", "identity").alias("root"))
     )
-    tiles = _stray_tiles(materialize(rooted.drop("identity")), nearness).join(texts, "node")
+    grids = materialize(_stray_grids(rooted, nearness))
+    if grids.isEmpty():
+        return roots
+    tiles = _stray_tiles(rooted.join(grids, "pivot")).join(texts, "node")
     return connected_components(roots.union(_verify(tiles, nearness)))
 
 
-def _stray_tiles(members: DataFrame, nearness: Nearness) -> DataFrame:
-    """Every block of a neighbourhood's strays together with every block of all its members."""
-    classes = members.groupBy("pivot", "root").agg(F.sum("charge").alias("charge"))
-    spread = classes.groupBy("pivot").agg(
-        F.max(F.struct("charge", "root"))["root"].alias("main_root"),
-        F.ceil((F.sum("charge") - F.max("charge")) / nearness.block_bytes).alias("n_stray_blocks"),
+def _sizes(members: DataFrame, *keys: str) -> DataFrame:
+    return members.groupBy(*keys).agg(F.sum("charge").alias("charge"), F.count("*").alias("n_texts"))
+
+
+def _n_blocks(block_bytes: int, block_texts: Column) -> Column:
+    """How many blocks it takes to hold a row of ``_sizes``."""
+    return F.ceil(F.greatest(F.col("charge") / block_bytes, F.col("n_texts") / block_texts)).alias("n_blocks")
+
+
+def _stray_grids(members: DataFrame, nearness: Nearness) -> DataFrame:
+    """``(pivot, main_root, n_stray_blocks, n_blocks)`` of the neighbourhoods that have strays.
+
+    Strays are copied to every block. Where memory allows, a block therefore has at least as many texts as
+    there are strays, so the copies add about as many rows as the neighbourhood has.
+    """
+    totals = _sizes(members, "pivot", "root").groupBy("pivot").agg(
+        F.max(F.struct("charge", "root", "n_texts")).alias("main"),
+        F.sum("charge").alias("charge"),
+        F.sum("n_texts").alias("n_texts"),
+    )
+    n_strays = F.col("n_texts") - F.col("main.n_texts")
+    return totals.where(n_strays > 0).select(
+        "pivot",
+        F.col("main.root").alias("main_root"),
+        F.ceil((F.col("charge") - F.col("main.charge")) / nearness.block_bytes).alias("n_stray_blocks"),
+        _n_blocks(nearness.block_bytes, F.greatest(n_strays, F.lit(nearness.block_texts))),
     )
-    members = members.join(materialize(spread.where("n_stray_blocks > 0")), "pivot")
+
+
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """Every block of a neighbourhood's strays together with every block of all its members."""
     strays = members.where("root != main_root").withColumn("block", F.explode(_all_blocks("n_blocks")))
     strays = strays.withColumns({"stray_block": _own_block("n_stray_blocks"), "asks": F.lit(True)})
     others = members.withColumn("stray_block", F.explode(_all_blocks("n_stray_blocks")))

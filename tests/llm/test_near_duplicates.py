@@ -75,17 +75,24 @@ def test_a_signature_does_not_depend_on_the_other_texts():
     assert alone[0].tolist() == together[1].tolist()
 
 
-def test_a_group_cut_into_blocks_loses_no_link(spark):
+@pytest.mark.parametrize("nearness", [Nearness(block_bytes=20_000), Nearness(block_texts=3)], ids=["bytes", "texts"])
+def test_a_group_cut_into_blocks_loses_no_link(spark, nearness):
     base = prose(0, 150)
     variants = [edited(base, n % 9, n) for n in range(70)]
     variants += [edited(text, 1, 100 + n) for n, text in enumerate(variants[::3])]
     rows = list(enumerate(variants))
     expected = brute_force(rows)
     assert 10 < len({class_id for _, class_id in expected}) < 50
-    found = duplicate_classes(documents(spark, rows), Nearness(block_bytes=20_000))
+    found = duplicate_classes(documents(spark, rows), nearness)
     assert tuples(found, "doc_id", "class_id") == expected
 
 
+def test_many_short_near_copies_are_joined_across_blocks(spark):
+    copies = [(n, f"{prose(0, 40)} page{n}") for n in range(1, 1001)]
+    found = duplicate_classes(documents(spark, [(0, prose(1, 40)), *copies]))
+    assert Counter(tuples(found, "class_id")) == {(0,): 1, (1,): 1000}
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     words = [f"w{n}" for n in range(104)]
     rows = [*odd_rows(), (20, " ".join(words)), (21, "\n".join(words[:84])), (22, " ".join(words[-83:]))]
