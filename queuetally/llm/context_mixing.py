@@ -1,6 +1,6 @@
 """A byte-level language model by logistic context mixing (Mahoney, 2005).
 
-Each bit is predicted from several hashed contexts: the last bytes, and the word so far. The predictors
+Each bit is predicted from several contexts: the last bytes, and the word so far. The predictors
 are counts over a corpus, which add up and so can be gathered in parallel. Their log odds are mixed by
 weights that a gate picks from the place in the word and in the byte, and an adaptive map then refines
 the result. Weights and map learn online as a text is read. They start afresh for each text, so that
@@ -14,21 +14,15 @@ from typing import NamedTuple
 import numpy as np
 
 from queuetally.llm.arrays import GOLDEN, offsets_of
+from queuetally.llm.context_counts import STEPS_PER_NAT, Counts, Lookup, Predictors
 from queuetally.llm.texts import Texts
 
 _ORDERS = (2, 4)
 _N_CONTEXTS = len(_ORDERS) + 1
-# A context is hashed to this many bits, which pick a slot of 16 cells for each half of the next byte.
-MIN_SLOT_BITS, MAX_SLOT_BITS = 17, 22
 
 # UTF-8 never uses this byte. It fills the history before a text, and is predicted to end it.
 _BOUNDARY = 0xFF
 _HISTORY = 8
-# The first half of a byte picks a cell in the context's slot, and with it another slot for the second half.
-_HIGH, _LOW = np.divmod(np.arange(256, dtype=np.uint64), 16)
-_CELLS_OF_BYTE = _HIGH | ((_HIGH + 1) * 0x1F350 | _LOW) << 32
-_STEPS_PER_NAT = 16
-_PRIOR_COUNT = 0.4
 
 _INITIAL_WEIGHTS = (0.15, 0.3, 0.6)
 _GATE_OF_WORD_LENGTH = (0, 1, 1, 2, 2, 2, 3, 3, 3)
@@ -42,7 +36,8 @@ _GAIN_OF_LEVEL = np.abs(_LEVELS) // _LEVELS_PER_NAT
 _LEVELS_OF_GAIN = np.eye(_GAIN_OF_LEVEL.max() + 1, dtype=np.float32)[:, _GAIN_OF_LEVEL]
 _BYTES_PER_UPDATE = 256
 _TEXTS_IN_STEP = 64
-_BYTES_PER_COUNTING_STEP = 1 << 16
+_BYTES_PER_COUNTING_STEP = 1 << 20
+_STEPS_PER_SUM = 16
 
 
 class _Stream(NamedTuple):
@@ -72,53 +67,35 @@ class _Stream(NamedTuple):
         return rows(self.data, "u1"), rows(self.data, "<u8", _HISTORY), rows(self.word_length, "u1")
 
 
-def n_cells(slot_bits: int = MIN_SLOT_BITS) -> int:
-    """The length of a table of counts or predictors with ``2 ** slot_bits`` slots for each kind of context."""
-    if not MIN_SLOT_BITS <= slot_bits <= MAX_SLOT_BITS:
-        raise ValueError(f"slot_bits must be between {MIN_SLOT_BITS} and {MAX_SLOT_BITS}")
-    return _N_CONTEXTS * 16 << slot_bits
+def _events(byte: np.ndarray, history: np.ndarray, word_length: np.ndarray) -> np.ndarray:
+    """The events of some bytes, by context and place."""
+    events = np.empty((_N_CONTEXTS, *byte.shape), "<u8")
+    for own, order in zip(events, (*_ORDERS, word_length)):
+        np.right_shift(history, 8 * (_HISTORY - order), out=own)
+    # No word holds so low a byte, which keeps the kinds of context apart.
+    for own, order in zip(events, _ORDERS):
+        own |= order << 56
+    events *= GOLDEN
+    events.view(np.uint8)[..., ::8] = byte
+    return events
 
 
-def _cells(table: np.ndarray, byte: np.ndarray, history: np.ndarray, word_length: np.ndarray) -> np.ndarray:
-    """The cells of some bytes in ``table``, by context, place and half of the byte."""
-    slot_bits = (len(table) // (_N_CONTEXTS * 16) - 1).bit_length()
-    cells = np.empty((_N_CONTEXTS, *byte.shape), "<u8")
-    for own, order in zip(cells, (*_ORDERS, word_length)):
-        np.right_shift(history, 8 * (_HISTORY - order), out=own)
-    cells *= GOLDEN
-    cells >>= 64 - slot_bits
-    cells |= np.arange(_N_CONTEXTS, dtype=np.uint64).reshape(-1, 1, 1) << slot_bits
-    # Both halves of a number get the slot's first cell, and are then moved to the byte's two cells.
-    cells *= 16 << 32 | 16
-    cells ^= _CELLS_OF_BYTE.take(byte)
-    return cells.view("<u4").reshape(*cells.shape, 2)
-
-
-def count_cells(texts: Texts, counts: np.ndarray) -> None:
-    """Add every byte of ``texts``, and the end of each, to the ``n_cells`` ``counts``."""
-    stream, one = _Stream.of(texts), counts.dtype.type(1)
+def count_events(texts: Texts) -> Counts:
+    """Every byte of ``texts``, and the end of each, in each of its contexts."""
+    stream, parts = _Stream.of(texts), []
     stop = len(stream.data) - _BYTES_PER_UPDATE
+    is_counted = np.ones(stop, bool)
+    is_counted[(stream.starts + texts.lengths)[:, None] + np.arange(1, _HISTORY)] = False
     for first in range(_HISTORY, stop, _BYTES_PER_COUNTING_STEP):
-        block = stream.blocks(np.array([first]), min(stop - first, _BYTES_PER_COUNTING_STEP))
-        np.add.at(counts, _cells(counts, *block).ravel().astype(np.intp), one)
-    # Counting straight through the boundaries and taking them out again is cheaper than stepping around them.
-    boundaries = stream.blocks(stream.starts + texts.lengths + 1, _HISTORY - 1)
-    np.subtract.at(counts, _cells(counts, *boundaries).ravel(), one)
-
-
-def predictors(counts: np.ndarray) -> np.ndarray:
-    """For each cell of some whole slots, the log odds of its four bits, as signed bytes in one integer."""
-    slots = counts.reshape(-1, 16)
-    log_odds = np.empty((len(slots), 16, 4), np.int8)
-    for bit in range(4):
-        branches = np.log(slots.reshape(len(slots), 1 << bit, 2, -1).sum(axis=3) + _PRIOR_COUNT)
-        in_favour = np.rint((branches - branches[..., ::-1]) * _STEPS_PER_NAT).clip(-127, 127)
-        log_odds[..., bit] = np.repeat(in_favour.reshape(len(slots), -1), 8 >> bit, axis=1)
-    return log_odds.view(np.uint32).ravel()
-
-
-def code_lengths(texts: Texts, table: np.ndarray) -> np.ndarray:
-    """The bits that each text and its end would take, given the ``predictors`` of all cells."""
+        wanted = is_counted[first : first + _BYTES_PER_COUNTING_STEP]
+        parts += map(Counts.of, _events(*(own[0][wanted] for own in stream.blocks(np.array([first]), len(wanted)))))
+        if len(parts) > _N_CONTEXTS * _STEPS_PER_SUM:
+            parts = [Counts.sum(parts)]
+    return Counts.sum(parts)
+
+
+def code_lengths(texts: Texts, table: Predictors | Lookup) -> np.ndarray:
+    """The bits that each text and its end would take, given a ``table`` with the log odds of their events."""
     stream, lengths = _Stream.of(texts), texts.lengths + 1
     longest_first = np.argsort(-lengths)
     nats = np.zeros(len(texts))
@@ -128,7 +105,7 @@ def code_lengths(texts: Texts, table: np.ndarray) -> np.ndarray:
     return nats / np.log(2)
 
 
-def _read_in_step(stream: _Stream, starts: np.ndarray, lengths: np.ndarray, table: np.ndarray) -> np.ndarray:
+def _read_in_step(stream: _Stream, starts: np.ndarray, lengths: np.ndarray, table: Predictors | Lookup) -> np.ndarray:
     """The loss of texts of descending length. Each block is scored before anything is learned from it."""
     gate_of, n_gates = np.array(_GATE_OF_WORD_LENGTH), max(_GATE_OF_WORD_LENGTH) + 1
     is_gate = np.eye(n_gates, dtype=np.float32)[gate_of]
@@ -140,8 +117,9 @@ def _read_in_step(stream: _Stream, starts: np.ndarray, lengths: np.ndarray, tabl
         weights, gains, text = weights[:, :n_going], gains[:n_going], np.arange(n_going, dtype=np.int32)[:, None]
         byte, history, word_length = stream.blocks(starts[:n_going] + done, _BYTES_PER_UPDATE)
         # Log odds are in favour of the bit that comes, so its error is always one less its probability.
-        inputs = table.take(_cells(table, byte, history, word_length), mode="clip").view(np.int8).astype(np.float32)
-        weight_sets = weights.reshape(_N_CONTEXTS, -1, 8) * (_LEVELS_PER_NAT / _STEPS_PER_NAT)
+        log_odds = table.log_odds(_events(byte, history, word_length).ravel())
+        inputs = log_odds.view(np.int8).reshape(_N_CONTEXTS, n_going, -1, 8).astype(np.float32)
+        weight_sets = weights.reshape(_N_CONTEXTS, -1, 8) * (_LEVELS_PER_NAT / STEPS_PER_NAT)
         weighted = weight_sets.take(gate_of.take(word_length) + text * n_gates, axis=1)
         weighted *= inputs
         mixed = reduce(operator.iadd, weighted)
@@ -158,7 +136,7 @@ def _read_in_step(stream: _Stream, starts: np.ndarray, lengths: np.ndarray, tabl
         errors = odds_against / (1 + odds_against)
         inputs *= errors.take(levels, mode="clip").reshape(n_going, -1, 8)
         pulls = is_gate.take(word_length, axis=0).mT @ inputs
-        weights = weights + (_MIXER_RATE / _STEPS_PER_NAT * pulls).clip(-0.1, 0.1)
+        weights = weights + (_MIXER_RATE / STEPS_PER_NAT * pulls).clip(-0.1, 0.1)
         pulls = (n_bits * errors * _LOG_ODDS) @ _LEVELS_OF_GAIN.T
         gains = (gains + (_MAP_RATE * pulls).clip(-0.1, 0.1)).clip(0.25, 2)
     return nats

@@ -1,12 +1,11 @@
 """Scoring documents with language models learned from a corpus: context mixing, and a word unigram baseline.
 
-Both models lower A to Z and count every training text. The mixing model's table has a chosen size and goes to
-every task. The vocabulary grows with the corpus, so only its commonest words go there; all others are joined.
+Both models lower A to Z and count every training text. Both grow with the corpus, so only their commonest contexts
+and words go to every task; all others are joined.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuetally.llm.arrays import offsets_of, owners
-from queuetally.llm.context_mixing import MIN_SLOT_BITS, code_lengths, count_cells, n_cells, predictors
-from queuetally.llm.piece_cache import per_worker, places_in
-from queuetally.llm.texts import Texts, list_array, text_bytes, text_columns
+from queuetally.llm.context_counts import Lookup
+from queuetally.llm.context_mixing import code_lengths
+from queuetally.llm.context_shards import ContextModel, map_with_log_odds
+from queuetally.llm.piece_cache import places_in
+from queuetally.llm.texts import Texts, list_array, text_bytes
 from queuetally.workspace import materialize
 
 _SMOOTHING = 0.5
 _LONGEST_COMMON_WORD = 32
-_STRIPES = 1024
 _CHUNK_BYTES = 1 << 20
 
 
@@ -62,22 +62,7 @@ def fit_unigrams(training: DataFrame, max_common: int = 1 << 19) -> Unigrams:
     )
 
 
-def fit_context_mixing(training: DataFrame, slot_bits: int = MIN_SLOT_BITS) -> np.ndarray:
-    """The table of bit predictors. Tasks count locally, and the counts are summed in stripes across the cluster.
-
-    By default the table takes 25 MB, and a task's counts twice that. Each further one of the ``slot_bits`` doubles
-    both and halves the contexts that share a slot, which pays for a large corpus or one in many languages.
-    """
-    width = n_cells(slot_bits) // _STRIPES
-    counts = training.select(text_bytes()).mapInArrow(partial(_count_stripes, width), "stripe long, counts binary")
-    sums = counts.repartition("stripe").mapInArrow(partial(_sum_stripes, width), "stripe long, predictors binary")
-    stripes, table = sums.toArrow(), np.zeros((_STRIPES, width), np.uint32)
-    filled = Texts.of(stripes["predictors"]).data.view(np.uint32)
-    table[stripes["stripe"].to_numpy()] = filled.reshape(-1, width)
-    return table.ravel()
-
-
-def score_documents(docs: DataFrame, unigrams: Unigrams, table: np.ndarray) -> DataFrame:
+def score_documents(docs: DataFrame, unigrams: Unigrams, contexts: ContextModel) -> DataFrame:
     """For each row its ``doc_id`` and what both models make of its text.
 
     ``log10_probability`` and ``bits_per_byte`` are the mixing model's. ``n_tokens``, ``n_known`` and
@@ -87,11 +72,8 @@ def score_documents(docs: DataFrame, unigrams: Unigrams, table: np.ndarray) -> D
     Other columns are ignored, and an empty table gives no rows.
     """
     common_words, common_counts = Texts.of(unigrams.common["word"]).to_arrow(), unigrams.common["count"].to_numpy()
-    # Numpy puts its own large arrays on huge pages, which speeds up random reads; an unpickled one is not.
-    own_table = per_worker(docs.sparkSession, table.copy)
 
-    def score_locally(texts: Texts) -> list:
-        texts = texts.lowered()
+    def score_locally(texts: Texts, table: Lookup) -> list:
         words, offsets = texts.words()
         coded = words.to_arrow().dictionary_encode()
         counts = np.append(common_counts, 0)[places_in(common_words, coded.dictionary)]
@@ -99,11 +81,11 @@ def score_documents(docs: DataFrame, unigrams: Unigrams, table: np.ndarray) -> D
         gains = np.bincount(owners(offsets), np.log10(1 + counts / _SMOOTHING)[indices], len(texts))
         unseen = (counts == 0)[indices]
         others = list_array(coded.dictionary.take(indices[unseen]).cast(pa.binary()), offsets_of(unseen)[offsets])
-        return [code_lengths(texts, own_table()), texts.lengths + 1, np.diff(offsets), gains, others]
+        return [code_lengths(texts, table), texts.lengths + 1, np.diff(offsets), gains, others]
 
     schema = "bits double, n_bytes long, n_words long, gain double, others array<binary>"
-    local = docs.select("doc_id", "text").withColumns(text_columns(score_locally, schema, chunk_bytes=8 * _CHUNK_BYTES))
-    local = materialize(local.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    local = map_with_log_odds(docs, contexts, score_locally, schema)
+    local = materialize(local.withColumn("row", F.monotonically_increasing_id()))
     rare = local.select("row", F.explode("others").alias("word")).join(unigrams.rare, "word").groupBy("row")
     rare = rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(1 + F.col("count") / _SMOOTHING)).alias("rare_gain"))
 
@@ -120,26 +102,3 @@ def score_documents(docs: DataFrame, unigrams: Unigrams, table: np.ndarray) -> D
         F.expr("-bits * log10(2) AS log10_probability"),
         F.expr("bits / n_bytes AS bits_per_byte"),
     )
-
-
-def _count_stripes(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts, as planes of equally significant bytes, of which the empty high ones are left out."""
-    counts = np.zeros(_STRIPES * width, "<u8")
-    for batch in batches:
-        for chunk in Texts.of(batch[0]).chunks(_CHUNK_BYTES):
-            count_cells(chunk.lowered(), counts)
-    packed = {}
-    for stripe, own in enumerate(counts.reshape(_STRIPES, -1)):
-        if n_planes := -(-int(own.max()).bit_length() // 8):
-            packed[stripe] = own.view(np.uint8).reshape(-1, 8).T[:n_planes].tobytes()
-    yield pa.record_batch({"stripe": np.fromiter(packed, np.int64), "counts": pa.array(packed.values(), pa.binary())})
-
-
-def _sum_stripes(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = {}
-    for batch in batches:
-        for stripe, packed in zip(batch["stripe"].to_pylist(), Texts.of(batch["counts"])):
-            planes = np.frombuffer(packed, np.uint8).reshape(-1, width).astype(np.int64)
-            totals[stripe] = totals.get(stripe, 0) + (planes << 8 * np.arange(len(planes))[:, None]).sum(axis=0)
-    packed = [predictors(counts).tobytes() for counts in totals.values()]
-    yield pa.record_batch({"stripe": np.fromiter(totals, np.int64), "predictors": pa.array(packed, pa.binary())})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuetally.llm import byte_bpe, lm_scoring, mixing, quality_rules
+from queuetally.llm.context_shards import fit_context_mixing
 from queuetally.llm.corpus import in_fold, read_documents, read_labels
 from queuetally.llm.near_duplicates import duplicate_classes
 from queuetally.llm.quality_classifier import NeighbourModel, fit_neighbours, score_quality
@@ -125,7 +126,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), in_fold(LANGUAGE_MODEL_TEST_FOLD)
     training = docs.where(~held_out)
     unigrams = lm_scoring.fit_unigrams(training)
-    return lm_scoring.score_documents(docs, unigrams, lm_scoring.fit_context_mixing(training)).select(
+    return lm_scoring.score_documents(docs, unigrams, fit_context_mixing(training)).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 from importlib.resources import files
 
 import numpy as np
@@ -6,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from queuetally.llm import queries
-from queuetally.llm.context_mixing import MIN_SLOT_BITS, code_lengths, count_cells, n_cells, predictors
-from queuetally.llm.lm_scoring import fit_context_mixing, fit_unigrams, score_documents
+from queuetally.llm.context_counts import Counts, Predictors
+from queuetally.llm.context_mixing import code_lengths, count_events
+from queuetally.llm.context_shards import fit_context_mixing
+from queuetally.llm.lm_scoring import fit_unigrams, score_documents
 from queuetally.llm.texts import Texts
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import document_table, documents, fold_of, odd_rows, prose, read_rows, tuples, write_folder
@@ -15,13 +18,8 @@ from tests.llm.corpora import document_table, documents, fold_of, odd_rows, pros
 UNIGRAM_SCORES = files("queuetally.llm").joinpath("sql/unigram_scores.sql").read_text(encoding="utf-8")
 
 
-def table_of(texts, slot_bits=MIN_SLOT_BITS):
-    counts = np.zeros(n_cells(slot_bits), np.int64)
-    count_cells(Texts.of(texts).lowered(), counts)
-    used = counts.reshape(-1, 16).any(axis=1).repeat(16)
-    table = np.zeros(len(counts), np.uint32)
-    table[used] = predictors(counts[used])
-    return table
+def table_of(texts):
+    return Predictors(count_events(Texts.of(texts).lowered()))
 
 
 def assert_baseline_matches_sql(scores, rows, folder):
@@ -55,25 +53,59 @@ def test_the_mixer_adapts_within_a_text_and_forgets_between_texts(table):
     assert alone == once
 
 
-def test_a_larger_table_keeps_more_contexts_apart():
-    varied = [np.random.default_rng(0).integers(128, 255, 500_000, np.uint8).tobytes()]
-    (small,), (large,) = (code_lengths(Texts.of(varied), table_of(varied, slot_bits)) for slot_bits in (17, 19))
-    assert large < 0.8 * small
-    with pytest.raises(ValueError, match="slot_bits"):
-        n_cells(30)
+def test_unrelated_training_text_changes_no_score(spark, tmp_path_factory):
+    # Made-up noise with a million contexts. Both corpora frame it alike, and the prose shares no other with it.
+    noise = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9FFF, 300_000)))
 
+    def score_of_prose(filler):
+        rows = [(None, prose(1, 2000)), (None, f"一一一{filler}一一一"), (1, prose(2))]
+        scores = queries.language_model_scores(spark, write_folder(tmp_path_factory.mktemp("noise"), rows))
+        return tuples(scores.where("doc_id = 1"), "score")
 
-@pytest.mark.parametrize("slot_bits", [17, 18])
-def test_counts_gathered_in_tasks_equal_those_of_one_pass(spark, slot_bits):
-    gathered = fit_context_mixing(documents(spark, odd_rows()), slot_bits)
-    assert np.array_equal(gathered, table_of([text for _, text in odd_rows()], slot_bits))
+    assert score_of_prose(noise) == score_of_prose("")
 
 
-def test_words_that_are_joined_score_like_those_held_in_memory(spark, table):
+def test_every_context_is_counted_by_itself():
+    texts, expected = Texts.of([text for _, text in odd_rows()]), Counter()
+    for text in texts:
+        padded, word = b"\xff" * 4 + text + b"\xff", b""
+        for place, byte in enumerate(padded[4:], 4):
+            expected.update([padded[place - 2 : place + 1], padded[place - 4 : place + 1], (word, byte)])
+            word = (word + bytes([byte]))[-8:] if byte > ord(" ") else b""
+    assert sorted(count_events(texts).counts) == sorted(expected.values())
+
+
+def test_log_odds_follow_the_counts_of_seen_and_unseen_bytes():
+    seen, context = b"aaabbz\x00\xff", 7 << 8
+    table = Predictors(Counts.of(np.uint64([context - 1, *(context + byte for byte in seen), context + 256])))
+    log_odds = table.log_odds(context + np.arange(256, dtype=np.uint64)).view(np.int8).reshape(256, 8)
+    for (byte, bit), found in np.ndenumerate(log_odds):
+        beginnings, own = Counter(other >> 7 - bit for other in seen), byte >> 7 - bit
+        assert found == round(16 * math.log((beginnings[own] + 0.4) / (beginnings[own ^ 1] + 0.4)))
+
+
+def test_counts_gathered_in_tasks_equal_those_of_one_pass(spark):
+    gathered = fit_context_mixing(documents(spark, odd_rows())).common
+    assert all(map(np.array_equal, gathered, count_events(Texts.of([text for _, text in odd_rows()]).lowered())))
+
+
+@pytest.mark.parametrize("max_common", [0, 2000, 10**6])
+def test_contexts_in_shards_score_like_one_table_in_memory(spark, max_common):
+    training, (ids, texts) = odd_rows()[:6], zip(*odd_rows())
+    model = fit_context_mixing(documents(spark, training), max_common)
+    assert min(max_common, 1) <= len(model.common.events) <= max_common
+    scores = score_documents(documents(spark, odd_rows()), fit_unigrams(documents(spark, training)), model)
+    bits = code_lengths(Texts.of(texts).lowered(), table_of([text for _, text in training]))
+    expected = sorted(zip((doc_id or 0 for doc_id in ids), -bits * math.log10(2)))
+    np.testing.assert_allclose(sorted(tuples(scores.fillna(0), "doc_id", "log10_probability")), expected, rtol=1e-12)
+
+
+def test_words_that_are_joined_score_like_those_held_in_memory(spark):
     docs = documents(spark, odd_rows(), clashing=["row", "others", "n_tokens"])
+    contexts = fit_context_mixing(docs.where("doc_id < 7"))
     few, many = (fit_unigrams(docs.where("doc_id < 7"), max_common) for max_common in (20, 10**6))
     assert 0 < few.common.num_rows <= 20 and many.rare.isEmpty()
-    joined, held = (tuples(score_documents(docs, model, table).fillna(0)) for model in (few, many))
+    joined, held = (tuples(score_documents(docs, model, contexts).fillna(0)) for model in (few, many))
     np.testing.assert_allclose(joined, held, rtol=1e-12)
 
 
