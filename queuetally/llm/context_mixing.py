@@ -9,6 +9,7 @@ its score does not depend on which texts share its task.
 
 import operator
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,8 @@ _LOG_ODDS = ((_LEVELS + np.sign(_LEVELS) / 2) / _LEVELS_PER_NAT).astype(np.float
 _GAIN_OF_LEVEL = np.abs(_LEVELS) // _LEVELS_PER_NAT
 _LEVELS_OF_GAIN = np.eye(_GAIN_OF_LEVEL.max() + 1, dtype=np.float32)[:, _GAIN_OF_LEVEL]
 _BYTES_PER_UPDATE = 256
+# The first updates come sooner, after this many bytes, so that a short text is learned from too.
+_EARLY_UPDATES = (1, 2, 4, 8, 16, 32, 64, 128)
 _TEXTS_IN_STEP = 64
 _BYTES_PER_COUNTING_STEP = 1 << 20
 _STEPS_PER_SUM = 16
@@ -112,10 +115,13 @@ def _read_in_step(stream: _Stream, starts: np.ndarray, lengths: np.ndarray, tabl
     weights = np.tile(np.float32(_INITIAL_WEIGHTS).reshape(-1, 1, 1, 1), (1, len(starts), n_gates, 8))
     gains = np.ones((len(starts), 1, len(_LEVELS_OF_GAIN)), np.float32)
     nats = np.zeros(len(starts))
-    for done in range(0, lengths[0], _BYTES_PER_UPDATE):
+    updates = [0, *_EARLY_UPDATES, *range(_BYTES_PER_UPDATE, lengths[0] + _BYTES_PER_UPDATE, _BYTES_PER_UPDATE)]
+    for done, stop in pairwise(updates):
+        if done >= lengths[0]:
+            break
         n_going = np.count_nonzero(lengths > done)
         weights, gains, text = weights[:, :n_going], gains[:n_going], np.arange(n_going, dtype=np.int32)[:, None]
-        byte, history, word_length = stream.blocks(starts[:n_going] + done, _BYTES_PER_UPDATE)
+        byte, history, word_length = stream.blocks(starts[:n_going] + done, stop - done)
         # Log odds are in favour of the bit that comes, so its error is always one less its probability.
         log_odds = table.log_odds(_events(byte, history, word_length).ravel())
         inputs = log_odds.view(np.int8).reshape(_N_CONTEXTS, n_going, -1, 8).astype(np.float32)
@@ -126,17 +132,19 @@ def _read_in_step(stream: _Stream, starts: np.ndarray, lengths: np.ndarray, tabl
         levels = mixed.clip(-_TOP_LEVEL, _TOP_LEVEL, out=mixed).astype(np.int32).reshape(n_going, -1)
         levels += text * len(_LEVELS) + _TOP_LEVEL
         past_the_end = n_going * len(_LEVELS)
-        for ending in range(np.count_nonzero(lengths >= done + _BYTES_PER_UPDATE), n_going):
+        for ending in range(np.count_nonzero(lengths >= stop), n_going):
             levels[ending, 8 * (lengths[ending] - done) :] = past_the_end
         levels = levels.ravel().astype(np.intp)
         n_bits = np.bincount(levels, minlength=past_the_end)[:past_the_end].astype(np.float32).reshape(n_going, 1, -1)
         odds_against = np.exp(-_LOG_ODDS * gains.take(_GAIN_OF_LEVEL, axis=2))
         nats[:n_going] += (n_bits * np.log(1 + odds_against)).sum(axis=(1, 2))
 
+        # A shorter block may move weights and gains only by its share of a whole block's limit.
+        limit = 0.1 * (stop - done) / _BYTES_PER_UPDATE
         errors = odds_against / (1 + odds_against)
         inputs *= errors.take(levels, mode="clip").reshape(n_going, -1, 8)
         pulls = is_gate.take(word_length, axis=0).mT @ inputs
-        weights = weights + (_MIXER_RATE / STEPS_PER_NAT * pulls).clip(-0.1, 0.1)
+        weights = weights + (_MIXER_RATE / STEPS_PER_NAT * pulls).clip(-limit, limit)
         pulls = (n_bits * errors * _LOG_ODDS) @ _LEVELS_OF_GAIN.T
-        gains = (gains + (_MAP_RATE * pulls).clip(-0.1, 0.1)).clip(0.25, 2)
+        gains = (gains + (_MAP_RATE * pulls).clip(-limit, limit)).clip(0.25, 2)
     return nats

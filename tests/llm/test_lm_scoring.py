@@ -53,6 +53,13 @@ def test_the_mixer_adapts_within_a_text_and_forgets_between_texts(table):
     assert alone == once
 
 
+def test_the_mixer_adapts_within_a_short_text(table):
+    foreign = prose(1).encode()[:40][::-1]
+    bits_of_repeats = np.diff(code_lengths(Texts.of([foreign * times for times in range(1, 7)]), table))
+    # Under fixed weights every repeat would cost the same. Only the last two have no update between them.
+    assert (np.diff(bits_of_repeats) < -0.1).tolist() == [True, True, True, False]
+
+
 def test_unrelated_training_text_changes_no_score(spark, tmp_path_factory):
     # Made-up noise with a million contexts. Both corpora frame it alike, and the prose shares no other with it.
     noise = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9FFF, 300_000)))
