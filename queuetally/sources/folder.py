@@ -39,6 +39,14 @@ class Folder:
         with closing(self._files.create(self._path(name), False)) as stream:
             stream.write(text.encode())
 
+    def join_files(self, names: list[str], new_name: str) -> None:
+        """Create a file of the bytes of others, in the order given. They are streamed, never held in memory."""
+        copy_bytes = self._gateway.jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        with closing(self._files.create(self._path(new_name), False)) as joined:
+            for name in names:
+                with closing(self._files.open(self._path(name))) as part:
+                    copy_bytes(part, joined, self._files.getConf(), False)
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename a file or folder, raising ``FileExistsError`` if the new name is taken."""
         target = self._path(new_name)

@@ -1,6 +1,7 @@
 """The registry of known agents: text with one id per line."""
 
 import logging
+import re
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -70,10 +71,16 @@ class AgentRegistry:
 
 def write_lines(lines: DataFrame, path: str, draft_folder: str) -> None:
     """Make ``path`` a single text file of ``lines``, in one step. The new ``draft_folder`` keeps what was there."""
-    lines.coalesce(1).write.text(draft_folder)
+    lines.write.text(draft_folder)
     drafts = Folder(lines.sparkSession, draft_folder)
-    [draft] = [name for name in drafts.children() if name.startswith("part-")]
-    drafts.swap_in(draft, path, "previous.txt")
+    parts = [name for name in drafts.children() if name.startswith("part-")]
+    drafts.join_files(sorted(parts, key=_part_order), "joined.txt")
+    drafts.swap_in("joined.txt", path, "previous.txt")
+
+
+def _part_order(name: str) -> tuple[int, ...]:
+    """A part file's task, and its number within the task. As text, they sort wrongly once they outgrow their zeros."""
+    return tuple(map(int, re.match(r"part-(\d+)-.*-c(\d+)\.", name).groups()))
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -39,6 +39,15 @@ def test_a_save_overwrites_the_file_in_code_point_order(spark, tmp_path, conf):
     assert [file.read_text() for file in tmp_path.rglob("previous.txt")] == ["old\n"]
 
 
+def test_a_save_is_written_by_several_tasks_and_joined_in_order(spark, tmp_path, conf):
+    conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    conf("spark.sql.files.maxRecordsPerFile", "100")
+    registry = AgentRegistry(spark, str(tmp_path / "agents.txt"))
+    registry.save(spark.range(2000).selectExpr("string(id) AS agent"))
+    assert saved_lines(registry) == sorted(map(str, range(2000)))
+    assert len({part.name.split("-")[1] for part in tmp_path.rglob("part-*.txt")}) > 1
+
+
 def test_an_edit_by_hand_is_seen_by_the_next_read_only(spark, tmp_path):
     registry = AgentRegistry(spark, str(tmp_path / "agents.txt"))
     registry.save(agent_list(spark, "ana"))
