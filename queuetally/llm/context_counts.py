@@ -26,7 +26,11 @@ class Counts(NamedTuple):
     @classmethod
     def of(cls, events: np.ndarray) -> "Counts":
         """From events in any order."""
-        events = np.sort(events)
+        return cls.of_sorted(np.sort(events))
+
+    @classmethod
+    def of_sorted(cls, events: np.ndarray) -> "Counts":
+        """From events in ascending order."""
         edges = run_offsets(events)
         return cls(events[edges[:-1]], np.diff(edges))
 
@@ -36,8 +40,10 @@ class Counts(NamedTuple):
         events, counts = map(np.concatenate, zip(cls(), *parts))
         order = np.argsort(events, kind="stable")
         events = events[order]
-        edges = run_offsets(events)
-        return cls(events[edges[:-1]], np.diff(offsets_of(counts[order])[edges]))
+        starts = run_offsets(events)[:-1]
+        if len(starts) == len(events):
+            return cls(events, counts[order])
+        return cls(events[starts], np.add.reduceat(counts[order], starts))
 
     def select(self, which: np.ndarray | slice) -> "Counts":
         """Some of the events, with their counts."""

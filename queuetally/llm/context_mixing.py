@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from queuetally.llm.arrays import GOLDEN, offsets_of
+from queuetally.llm.arrays import GOLDEN, offsets_of, run_offsets
 from queuetally.llm.context_counts import STEPS_PER_NAT, Counts, Lookup, Predictors
 from queuetally.llm.texts import Texts
 
@@ -39,7 +39,9 @@ _BYTES_PER_UPDATE = 256
 # The first updates come sooner, after this many bytes, so that a short text is learned from too.
 _EARLY_UPDATES = (1, 2, 4, 8, 16, 32, 64, 128)
 _TEXTS_IN_STEP = 64
-_BYTES_PER_COUNTING_STEP = 1 << 20
+_BYTES_PER_COUNTING_STEP = 1 << 21
+# Hashing makes several passes, which are fastest over as much as the processor's cache holds.
+_BYTES_PER_HASHING_STEP = 1 << 15
 _STEPS_PER_SUM = 16
 
 
@@ -70,31 +72,68 @@ class _Stream(NamedTuple):
         return rows(self.data, "u1"), rows(self.data, "<u8", _HISTORY), rows(self.word_length, "u1")
 
 
+def _put_events(events: np.ndarray, byte: np.ndarray, history: np.ndarray, order: int | np.ndarray) -> np.ndarray:
+    """Fill ``events`` with those of some bytes in one context: of a fixed ``order``, or as long as each one's word."""
+    np.right_shift(history, 8 * (_HISTORY - order), out=events)
+    if isinstance(order, int):
+        # No word holds so low a byte, which keeps the kinds of context apart.
+        events |= order << 56
+    events *= GOLDEN
+    events.view(np.uint8)[..., ::8] = byte
+    return events
+
+
 def _events(byte: np.ndarray, history: np.ndarray, word_length: np.ndarray) -> np.ndarray:
     """The events of some bytes, by context and place."""
     events = np.empty((_N_CONTEXTS, *byte.shape), "<u8")
     for own, order in zip(events, (*_ORDERS, word_length)):
-        np.right_shift(history, 8 * (_HISTORY - order), out=own)
-    # No word holds so low a byte, which keeps the kinds of context apart.
-    for own, order in zip(events, _ORDERS):
-        own |= order << 56
-    events *= GOLDEN
-    events.view(np.uint8)[..., ::8] = byte
+        _put_events(own, byte, history, order)
     return events
 
 
 def count_events(texts: Texts) -> Counts:
-    """Every byte of ``texts``, and the end of each, in each of its contexts."""
-    stream, parts = _Stream.of(texts), []
+    """Every byte of ``texts``, and the end of each, in each of its contexts.
+
+    A byte's longest fixed context holds its shorter ones. So only those n-grams are counted place by place, and
+    each distinct one is then hashed once for every order.
+    """
+    stream, words, grams = _Stream.of(texts), [], []
     stop = len(stream.data) - _BYTES_PER_UPDATE
-    is_counted = np.ones(stop, bool)
-    is_counted[(stream.starts + texts.lengths)[:, None] + np.arange(1, _HISTORY)] = False
-    for first in range(_HISTORY, stop, _BYTES_PER_COUNTING_STEP):
-        wanted = is_counted[first : first + _BYTES_PER_COUNTING_STEP]
-        parts += map(Counts.of, _events(*(own[0][wanted] for own in stream.blocks(np.array([first]), len(wanted)))))
-        if len(parts) > _N_CONTEXTS * _STEPS_PER_SUM:
-            parts = [Counts.sum(parts)]
-    return Counts.sum(parts)
+    padding = ((stream.starts + texts.lengths)[:, None] + np.arange(1, _HISTORY)).ravel()
+    # All steps sort in the same array, since fresh memory can cost more than the sort.
+    scratch = np.empty(min(stop, _BYTES_PER_COUNTING_STEP), "<u8")
+    for first, last in pairwise([*range(_HISTORY, stop, _BYTES_PER_COUNTING_STEP), stop]):
+        keys, skipped = scratch[: last - first], padding[(padding >= first) & (padding < last)] - first
+        history = np.ndarray(len(keys) + 1, "<u8", stream.data, first - _HISTORY, strides=(1,))
+        columns = keys, stream.data[first:last], history[:-1], stream.word_length[first:last]
+        for start in range(0, len(keys), _BYTES_PER_HASHING_STEP):
+            _put_events(*(column[start : start + _BYTES_PER_HASHING_STEP] for column in columns))
+        words.append(_count_in_place(keys, skipped))
+        grams.append(_count_in_place(np.bitwise_and(history[1:], _last_bytes(max(_ORDERS) + 1), out=keys), skipped))
+        if len(words) > _STEPS_PER_SUM:
+            words, grams = [Counts.sum(words)], [Counts.sum(grams)]
+    grams = Counts.sum(grams)
+    return Counts.sum([Counts.sum(words), *(_count_order(grams, order) for order in _ORDERS)])
+
+
+def _last_bytes(n_bytes: int) -> int:
+    """The mask of the latest bytes in a history, which are its most significant."""
+    return (1 << 8 * n_bytes) - 1 << 8 * (_HISTORY - n_bytes)
+
+
+def _count_in_place(keys: np.ndarray, skipped: np.ndarray) -> Counts:
+    """The counts of all ``keys`` but those at the ``skipped`` places, which are sorted to the end."""
+    keys[skipped] = np.iinfo(keys.dtype).max
+    keys.sort()
+    return Counts.of_sorted(keys[: len(keys) - len(skipped)])
+
+
+def _count_order(grams: Counts, order: int) -> Counts:
+    """The events of a fixed ``order`` from the counts of longer n-grams, of which those that end alike lie together."""
+    starts = run_offsets(grams.events & _last_bytes(order + 1))[:-1]
+    own = grams.events[starts]
+    events = _put_events(np.empty_like(own), own >> 56, own << 8, order)
+    return Counts(events, np.add.reduceat(grams.counts, starts)).select(np.argsort(events))
 
 
 def code_lengths(texts: Texts, table: Predictors | Lookup) -> np.ndarray:

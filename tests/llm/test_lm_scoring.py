@@ -1,12 +1,13 @@
 import math
 from collections import Counter
 from importlib.resources import files
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from queuetally.llm import queries
+from queuetally.llm import context_counts, context_mixing, queries
 from queuetally.llm.context_counts import Counts, Predictors
 from queuetally.llm.context_mixing import code_lengths, count_events
 from queuetally.llm.context_shards import fit_context_mixing
@@ -82,6 +83,23 @@ def test_every_context_is_counted_by_itself():
     assert sorted(count_events(texts).counts) == sorted(expected.values())
 
 
+@pytest.mark.parametrize("step", [3, 7, 100])
+def test_counts_are_the_same_wherever_a_counting_step_ends(monkeypatch, step):
+    texts = Texts.of([prose(1, 40), "", None, "\x00\x00 é", prose(2, 40)])
+    at_once = count_events(texts)
+    monkeypatch.setattr(context_mixing, "_BYTES_PER_COUNTING_STEP", step)
+    assert all(map(np.array_equal, count_events(texts), at_once))
+
+
+def test_the_fixed_orders_share_one_pass_over_the_bytes():
+    texts = Texts.of([prose(1, 100)] * 200)
+    with patch.object(context_counts, "run_offsets", wraps=context_counts.run_offsets) as runs:
+        counts = count_events(texts)
+    n_bytes = (texts.lengths + 1).sum()
+    assert counts.counts.sum() == 3 * n_bytes
+    assert sum(len(call.args[0]) for call in runs.call_args_list) < 2.1 * n_bytes
+
+
 def test_log_odds_follow_the_counts_of_seen_and_unseen_bytes():
     seen, context = b"aaabbz\x00\xff", 7 << 8
     table = Predictors(Counts.of(np.uint64([context - 1, *(context + byte for byte in seen), context + 256])))
