@@ -2,17 +2,20 @@ import json
 from datetime import date
 from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from queuetally import schemas
 from queuetally.operators.filters import Span, filter_spans
+from queuetally.sources import tables
 from queuetally.sources.dataset import SchemaMismatchError, read_declared
 from queuetally.sources.folder import Folder
 from queuetally.sources.published import ConcurrentWriteError, PublishedFolder
 from queuetally.sources.tables import BatchId, interval_table, kpi_table
 from queuetally.workspace import new_run_folder, pin
+from tests.compare import assert_same_rows, rows_shuffled
 from tests.rows import at, interval, make, stored_row, values
 
 
@@ -81,6 +84,23 @@ def test_rows_without_a_time_have_a_day_of_their_own(spark, tmp_path):
     assert values(intervals.read([None]), "agent") == [("timeless",)]
 
 
+@pytest.mark.parametrize("n_days", [1, 3])
+def test_no_task_sorts_a_large_delivery_whole(spark, tmp_path, monkeypatch, n_days):
+    monkeypatch.setattr(tables, "_ROWS_PER_SORT", 100, raising=False)
+    rows = [interval(f"08-0{1 + number % n_days} 10:00", f"agent{number}") for number in range(600)]
+    rows = make(spark, [*rows, *rows, interval(None, queue=None, arrived="08-01 10:00")]).coalesce(1)
+    intervals = interval_table(spark, str(tmp_path))
+    intervals.append(rows, regroup=False)
+    assert_same_rows(intervals.read(), rows)
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 200
+
+
+def test_a_small_delivery_is_stored_without_shuffling_its_rows(spark, tmp_path):
+    rows, intervals = make(spark, [interval("08-01 10:00")] * 500).coalesce(2), interval_table(spark, str(tmp_path))
+    assert rows_shuffled(spark, lambda: intervals.append(rows, regroup=False)) < 10
+    assert intervals.read().count() == 500
+
+
 def test_schema_errors_name_every_wrong_column(spark, tmp_path):
     wrong = make(spark, [interval("08-01 10:00")]).drop("t_hold").withColumn("n_out", F.lit("3"))
     wrong.write.parquet(str(tmp_path / "wrong"))
