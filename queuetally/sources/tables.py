@@ -18,7 +18,7 @@ from queuetally.schemas import BY_LOCAL_HOUR, BY_UTC_START, TimeAxis
 from queuetally.sources.dataset import empty_rows, read_declared
 from queuetally.sources.folder import Folder
 from queuetally.sources.published import PublishedFolder, Version
-from queuetally.workspace import new_run_folder
+from queuetally.workspace import new_run_folder, small_shuffle_partitions
 
 # A queue's subfolder is named after a checksum, since the queue's own name may be any text.
 _QUEUE_KEY = "queue_key"
@@ -147,7 +147,9 @@ class ParquetTable:
         """Write ``rows`` once and yield them as written. Those that are new count when the block has ended."""
         base, staging = self._base(), Folder(self.spark, new_run_folder(self.spark, "batch"))
         places = {name: F.when(is_new, place) for name, place in self._places().items()}
-        _write_in_folders(rows, {"is_new": is_new} | places, staging.root, regroup=True)
+        # A backfill is mostly bare keys, of which millions fit into a shuffle partition of the usual size.
+        with small_shuffle_partitions(rows.sparkSession):
+            _write_in_folders(rows, {"is_new": is_new} | places, staging.root, regroup=True)
         reader, write, added = self.spark.read.schema(rows.schema), self._new_write(), []
         paths = [staging.root]
         if staging.exists("is_new=true"):

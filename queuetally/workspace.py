@@ -1,10 +1,18 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SMALL_PARTITION_BYTES = 16 << 20
+_INITIAL_PARTITIONS_PER_CORE = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
@@ -40,3 +48,28 @@ def pin(per_queue: DataFrame) -> DataFrame:
     Queues are configuration and do not grow with the data. Anything that does is for ``materialize``.
     """
     return per_queue.sparkSession.createDataFrame(per_queue.toArrow().combine_chunks(), per_queue.schema)
+
+
+@contextmanager
+def small_shuffle_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within the block, adaptive execution aims at 16 MB of shuffled data for a task, unless it aims lower already.
+
+    Spark sizes tasks by compressed bytes. Rows of small counts and nulls take up to twenty times as much in a sort.
+    """
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_PARTITION_SIZE).lower()).groups()
+    usual_count = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {
+        _PARTITION_SIZE: min(int(number) << 10 * " kmgtp".index(unit), _SMALL_PARTITION_BYTES),
+        _INITIAL_PARTITIONS: max(usual_count, _INITIAL_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism),
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
