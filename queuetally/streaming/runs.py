@@ -91,19 +91,22 @@ def replay(
     The rows are cut at quantiles of that column, so deliveries are of like size and rows with an equal value
     travel together. The job is restarted from its checkpoint for each, as under a scheduler, and with
     ``then_idle`` once more without new input. Its state has ``partitions``, by default one for each core.
+    ``history`` is read anew for each delivery, so it must not change meanwhile.
     """
     spark, kind = history.sparkSession, history.schema[order_column].dataType
     shares = [part / n_deliveries for part in range(1, n_deliveries + 1)]
     cuts = history.agg(F.percentile_approx(order_column, shares).cast("array<string>")).first()[0] or []
     cuts_passed = (F.when(F.col(order_column) > F.lit(cut).cast(kind), 1).otherwise(0) for cut in cuts[:-1])
+    delivery = sum(cuts_passed, F.lit(0))
+    numbers = sorted(number for (number,) in history.select(delivery).distinct().collect())
     run = StreamRun(f"{folder}/progress", partitions=partitions or spark.sparkContext.defaultParallelism)
-    inbox = Folder(spark, f"{folder}/inbox")
-    # A stream does not see names that begin with an underscore.
-    numbered = history.withColumn("delivery", sum(cuts_passed, F.lit(0)))
-    numbered.write.partitionBy("delivery").parquet(f"{inbox.root}/_held")
-    held = [name.removeprefix("delivery=") for name in inbox.children("_held") if name.startswith("delivery=")]
-    for number in sorted(held, key=int):
-        inbox.rename(f"_held/delivery={number}", number)
-        job(read_inbox(spark, inbox.root, history.schema), run).awaitTermination()
-    if then_idle or not held:
-        job(read_inbox(spark, inbox.root, history.schema), run).awaitTermination()
+    inbox = f"{folder}/inbox"
+    for number in numbers:
+        # Rows pass straight through. One write into a folder per delivery would make each task sort all it reads.
+        history.where(delivery == number).write.parquet(f"{inbox}/{number}")
+        job(read_inbox(spark, inbox, history.schema), run).awaitTermination()
+    if not numbers:
+        # The inbox must exist, and a stream does not see names that begin with an underscore.
+        history.write.parquet(f"{inbox}/_empty")
+    if then_idle or not numbers:
+        job(read_inbox(spark, inbox, history.schema), run).awaitTermination()

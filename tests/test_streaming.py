@@ -20,7 +20,7 @@ from queuetally.sources.tables import BatchId, interval_table, kpi_table
 from queuetally.streaming import loads, monitors, queries, windows
 from queuetally.streaming.cycle_load import CycleClock, StreamLoad, cycle_log_table, open_cycle_table
 from queuetally.streaming.runs import StreamRun, read_inbox, replay
-from tests.compare import assert_matches_sql, rows_shuffled, run_sql
+from tests.compare import assert_matches_sql, rows_shuffled, run_sql, stages_of
 from tests.rows import agent_list, arrow_table, at, interval, make, values
 
 
@@ -214,6 +214,24 @@ def test_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     assert [number for batch in batches for (number,) in batch] == [*range(-30, 29), 1000000]
 
 
+def test_replay_holds_no_rows_in_memory_while_it_writes_deliveries(spark, tmp_path):
+    stages = stages_of(spark, partial(replay, spark.range(1000), "id", str(tmp_path), Mock()))
+    writing = [stage for stage in stages if stage.outputRecords()]
+    assert sum(stage.outputRecords() for stage in writing) == 1000
+    assert {stage.peakExecutionMemory() for stage in writing} == {0}
+
+
+@pytest.mark.parametrize(
+    "numbers, expected", [([], []), ([7, 7, 7], [[7, 7, 7]]), ([None], [[None]]), ([2, None, 1], [[None, 1], [2]])]
+)
+def test_replay_keeps_nulls_and_repeats_and_makes_no_empty_delivery(spark, tmp_path, numbers, expected):
+    batches = []
+    job = Mock(wraps=lambda stream, run: run.for_each_batch(stream, lambda rows, batch: batches.append(values(rows))))
+    replay(spark.createDataFrame([(number,) for number in numbers], "id long"), "id", str(tmp_path), job)
+    assert [[number for (number,) in batch] for batch in batches] == expected
+    assert job.call_count == max(len(expected), 1)
+
+
 def test_stream_upsert(spark, data, feed, tmp_path):
     table = loads.RunningKpiTable(spark, str(tmp_path / "kpis"))
     feed(partial(loads.stream_upsert_kpis, table=table, queues=data.queues))
