@@ -4,7 +4,8 @@ An event is a byte in a context, as one number: a 56-bit hash of the context, th
 kept. In ascending order, those of a context lie together, and within them those whose bytes begin with the same bits.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ STEPS_PER_NAT = 16
 _PRIOR_COUNT = 0.4
 # Log odds stop at -127, so no event has these.
 _CONTESTED = np.uint64(0x80)
+# Counts are merged in ranges of about the square of this many events.
+_STRIDE = 256
 
 
 class Counts(NamedTuple):
@@ -36,8 +39,20 @@ class Counts(NamedTuple):
 
     @classmethod
     def sum(cls, parts: Iterable["Counts"]) -> "Counts":
-        """The counts of all ``parts`` together."""
-        events, counts = map(np.concatenate, zip(cls(), *parts))
+        """The counts of all ``parts`` together, merged range by range so that the working arrays stay small."""
+        parts = [part for part in parts if len(part.events)]
+        if len(parts) < 2:
+            return parts[0] if parts else cls()
+        cuts = np.sort(np.concatenate([part.events[_STRIDE::_STRIDE] for part in parts]))[_STRIDE::_STRIDE]
+        merged = map(cls._merge, zip(*(part._split(cuts) for part in parts)))
+        return cls(*map(np.concatenate, zip(*merged)))
+
+    def _split(self, cuts: np.ndarray) -> Iterator["Counts"]:
+        return map(self.select, starmap(slice, pairwise([0, *np.searchsorted(self.events, cuts), None])))
+
+    @classmethod
+    def _merge(cls, parts: Iterable["Counts"]) -> "Counts":
+        events, counts = map(np.concatenate, zip(*parts))
         order = np.argsort(events, kind="stable")
         events = events[order]
         starts = run_offsets(events)[:-1]
@@ -62,11 +77,19 @@ class Predictors:
         self._events, self._before = counts.events, offsets_of(counts.counts)
         self._log_odds = self._work_out(counts.events)
 
-    def has_context(self, events: np.ndarray) -> np.ndarray:
-        """Whether each event's context was counted, with whichever byte."""
-        if not len(self._events):
-            return np.zeros(len(events), bool)
-        return self._events.take(np.searchsorted(self._events, events >> 8 << 8), mode="clip") >> 8 == events >> 8
+    def mark(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A bitmap of the counted events that are among ``events``, and those of ``events`` that were not counted."""
+        marks = np.zeros(len(self._events), bool)
+        if len(marks):
+            places = np.searchsorted(self._events, events)
+            is_counted = self._events.take(places, mode="clip") == events
+            marks[places[is_counted]], events = True, events[~is_counted]
+        return np.packbits(marks), events
+
+    def marked(self, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The events in a bitmap made by ``mark``, and their log odds."""
+        places = np.flatnonzero(np.unpackbits(bitmap).view(bool))
+        return self._events[places], self._log_odds[places]
 
     def log_odds(self, events: np.ndarray) -> np.ndarray:
         """For each event, the log odds in favour of its eight bits, as signed bytes in one integer."""

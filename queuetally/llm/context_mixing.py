@@ -8,8 +8,9 @@ its score does not depend on which texts share its task.
 """
 
 import operator
+from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,10 +40,11 @@ _BYTES_PER_UPDATE = 256
 # The first updates come sooner, after this many bytes, so that a short text is learned from too.
 _EARLY_UPDATES = (1, 2, 4, 8, 16, 32, 64, 128)
 _TEXTS_IN_STEP = 64
-_BYTES_PER_COUNTING_STEP = 1 << 21
+# Small steps reuse each other's memory, and fresh memory can cost more than the sort.
+_BYTES_PER_COUNTING_STEP = 1 << 19
 # Hashing makes several passes, which are fastest over as much as the processor's cache holds.
 _BYTES_PER_HASHING_STEP = 1 << 15
-_STEPS_PER_SUM = 16
+_STEPS_PER_SUM = 32
 
 
 class _Stream(NamedTuple):
@@ -97,10 +99,21 @@ def count_events(texts: Texts) -> Counts:
     A byte's longest fixed context holds its shorter ones. So only those n-grams are counted place by place, and
     each distinct one is then hashed once for every order.
     """
-    stream, words, grams = _Stream.of(texts), [], []
+    words, grams = [], []
+    for own_words, own_grams in chain.from_iterable(map(_count_in_steps, texts.chunks(_BYTES_PER_COUNTING_STEP))):
+        words.append(own_words)
+        grams.append(own_grams)
+        if len(words) > _STEPS_PER_SUM:
+            words, grams = [Counts.sum(words)], [Counts.sum(grams)]
+    words, grams = Counts.sum(words), Counts.sum(grams)
+    return Counts.sum([words, *(_count_order(grams, order) for order in _ORDERS)])
+
+
+def _count_in_steps(texts: Texts) -> Iterator[tuple[Counts, Counts]]:
+    """For each stretch of bytes, the counts of its events in words and of its n-grams."""
+    stream = _Stream.of(texts)
     stop = len(stream.data) - _BYTES_PER_UPDATE
     padding = ((stream.starts + texts.lengths)[:, None] + np.arange(1, _HISTORY)).ravel()
-    # All steps sort in the same array, since fresh memory can cost more than the sort.
     scratch = np.empty(min(stop, _BYTES_PER_COUNTING_STEP), "<u8")
     for first, last in pairwise([*range(_HISTORY, stop, _BYTES_PER_COUNTING_STEP), stop]):
         keys, skipped = scratch[: last - first], padding[(padding >= first) & (padding < last)] - first
@@ -108,12 +121,8 @@ def count_events(texts: Texts) -> Counts:
         columns = keys, stream.data[first:last], history[:-1], stream.word_length[first:last]
         for start in range(0, len(keys), _BYTES_PER_HASHING_STEP):
             _put_events(*(column[start : start + _BYTES_PER_HASHING_STEP] for column in columns))
-        words.append(_count_in_place(keys, skipped))
-        grams.append(_count_in_place(np.bitwise_and(history[1:], _last_bytes(max(_ORDERS) + 1), out=keys), skipped))
-        if len(words) > _STEPS_PER_SUM:
-            words, grams = [Counts.sum(words)], [Counts.sum(grams)]
-    grams = Counts.sum(grams)
-    return Counts.sum([Counts.sum(words), *(_count_order(grams, order) for order in _ORDERS)])
+        words = _count_in_place(keys, skipped)
+        yield words, _count_in_place(np.bitwise_and(history[1:], _last_bytes(max(_ORDERS) + 1), out=keys), skipped)
 
 
 def _last_bytes(n_bytes: int) -> int:
@@ -138,29 +147,29 @@ def _count_order(grams: Counts, order: int) -> Counts:
 
 def code_lengths(texts: Texts, table: Predictors | Lookup) -> np.ndarray:
     """The bits that each text and its end would take, given a ``table`` with the log odds of their events."""
-    stream, lengths = _Stream.of(texts), texts.lengths + 1
+    strings, lengths = texts.to_arrow(), texts.lengths + 1
     longest_first = np.argsort(-lengths)
     nats = np.zeros(len(texts))
     for first in range(0, len(texts), _TEXTS_IN_STEP):
         group = longest_first[first : first + _TEXTS_IN_STEP]
-        nats[group] = _read_in_step(stream, stream.starts[group], lengths[group], table)
+        nats[group] = _read_in_step(_Stream.of(Texts.of(strings.take(group))), lengths[group], table)
     return nats / np.log(2)
 
 
-def _read_in_step(stream: _Stream, starts: np.ndarray, lengths: np.ndarray, table: Predictors | Lookup) -> np.ndarray:
+def _read_in_step(stream: _Stream, lengths: np.ndarray, table: Predictors | Lookup) -> np.ndarray:
     """The loss of texts of descending length. Each block is scored before anything is learned from it."""
     gate_of, n_gates = np.array(_GATE_OF_WORD_LENGTH), max(_GATE_OF_WORD_LENGTH) + 1
     is_gate = np.eye(n_gates, dtype=np.float32)[gate_of]
-    weights = np.tile(np.float32(_INITIAL_WEIGHTS).reshape(-1, 1, 1, 1), (1, len(starts), n_gates, 8))
-    gains = np.ones((len(starts), 1, len(_LEVELS_OF_GAIN)), np.float32)
-    nats = np.zeros(len(starts))
+    weights = np.tile(np.float32(_INITIAL_WEIGHTS).reshape(-1, 1, 1, 1), (1, len(lengths), n_gates, 8))
+    gains = np.ones((len(lengths), 1, len(_LEVELS_OF_GAIN)), np.float32)
+    nats = np.zeros(len(lengths))
     updates = [0, *_EARLY_UPDATES, *range(_BYTES_PER_UPDATE, lengths[0] + _BYTES_PER_UPDATE, _BYTES_PER_UPDATE)]
     for done, stop in pairwise(updates):
         if done >= lengths[0]:
             break
         n_going = np.count_nonzero(lengths > done)
         weights, gains, text = weights[:, :n_going], gains[:n_going], np.arange(n_going, dtype=np.int32)[:, None]
-        byte, history, word_length = stream.blocks(starts[:n_going] + done, stop - done)
+        byte, history, word_length = stream.blocks(stream.starts[:n_going] + done, stop - done)
         # Log odds are in favour of the bit that comes, so its error is always one less its probability.
         log_odds = table.log_odds(_events(byte, history, word_length).ravel())
         inputs = log_odds.view(np.int8).reshape(_N_CONTEXTS, n_going, -1, 8).astype(np.float32)

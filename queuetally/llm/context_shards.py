@@ -1,7 +1,8 @@
 """The context counts of a whole corpus, kept in shards, and the way by which they reach the texts to be scored.
 
 The commonest contexts go to every task. For all others, a block of texts sends its distinct events to the shards that
-hold their contexts and gets their log odds back. Arrays travel compressed, one row for each block and shard.
+hold their contexts and gets them back with their log odds. It also sends itself a bitmap of the common events that it
+has, so it is searched for events only once. Arrays travel compressed, one row for each block and shard.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from queuetally.llm.arrays import offsets_of, run_offsets
+from queuetally.llm.arrays import offsets_of
 from queuetally.llm.context_counts import Counts, Lookup, Predictors
 from queuetally.llm.context_mixing import count_events
 from queuetally.llm.corpus import shuffle_partitions
@@ -25,6 +26,7 @@ from queuetally.llm.texts import Texts, list_array, text_bytes, with_texts
 from queuetally.workspace import materialize
 
 _COUNTS = "shard long, events binary, counts binary"
+_ANSWERS = "shard long, events binary, block long, log_odds binary"
 _TEXT_BYTES_PER_SHARD = 8 << 20
 _BLOCK_BYTES = 8 << 20
 # A task sends its counts on and starts afresh once it holds this many events.
@@ -71,21 +73,15 @@ def map_with_log_odds(
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
-            events = count_events(_unpack_texts(block)).events
-            rare = events[~common.value.has_context(events)]
+            bitmap, rare = common.value.mark(count_events(_unpack_texts(block)).events)
             asked = [{"shard": shard, "events": _pack_events(rare[own])} for shard, own in _by_shard(rare, n_shards)]
-            if asked:
-                yield pa.RecordBatch.from_pylist([row | {"block": block["block"]} for row in asked])
+            # Each bitmap has a negative shard of its own, so that no task gets them all.
+            asked.append({"shard": -1 - block["block"], "events": _compress(bitmap)})
+            yield pa.RecordBatch.from_pylist([row | {"block": block["block"]} for row in asked])
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         texts = _unpack_texts(block.drop_columns("doc_ids").to_pylist()[0])
-        events = count_events(texts).events
-        is_common, log_odds = common.value.has_context(events), np.empty(len(events), np.uint64)
-        log_odds[is_common] = common.value.log_odds(events[is_common])
-        # Shards are ranges of events, so their answers line up with the events without naming them.
-        answered = b"".join(map(zstandard.decompress, answers.sort_by("shard")["log_odds"].to_pylist()))
-        log_odds[~is_common] = np.frombuffer(answered, np.uint64)
-        results = zip(compute(texts, Lookup(events, log_odds)), fields, strict=True)
+        results = zip(compute(texts, Lookup(*_unpack_answers(answers, common.value))), fields, strict=True)
         columns = {field.name: pa.array(values, field.type) for values, field in results}
         return pa.table({"doc_id": block["doc_ids"][0].values} | columns)
 
@@ -95,7 +91,7 @@ def map_with_log_odds(
     questions = blocks.drop("doc_ids").mapInArrow(ask, "shard long, events binary, block long")
     by_shard = model.stored.unionByName(questions, allowMissingColumns=True).repartition("shard")
     by_shard = by_shard.sortWithinPartitions("shard", F.asc_nulls_first("block"))
-    answers = by_shard.mapInArrow(_answer, "block long, shard long, log_odds binary")
+    answers = by_shard.mapInArrow(_answer, _ANSWERS)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, f"doc_id {id_type}, {schema}")
 
 
@@ -133,24 +129,34 @@ def _common_parts(highest_rare: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The log odds for each row of questions. A shard's counts, if it has any, come just before its questions."""
+    """Each row of questions with its log odds. A shard's counts, if it has any, come just before its questions."""
     held, no_counts = {}, Predictors(Counts())
     for batch in batches:
         answers = []
         for row in _rows([batch]):
             if row["block"] is None:
                 held = {row["shard"]: Predictors(_unpack_counts(row))}
-            else:
-                log_odds = held.get(row["shard"], no_counts).log_odds(_unpack_events(row["events"]))
-                answers.append({"block": row["block"], "shard": row["shard"], "log_odds": _compress(log_odds)})
+                continue
+            log_odds = b""
+            if row["shard"] >= 0:
+                log_odds = _compress(held.get(row["shard"], no_counts).log_odds(_unpack_events(row["events"])))
+            answers.append({name: row[name] for name in ("shard", "events", "block")} | {"log_odds": log_odds})
         if answers:
             yield pa.RecordBatch.from_pylist(answers)
 
 
+def _unpack_answers(answers: pa.Table, common: Predictors) -> list[np.ndarray]:
+    """All events of a block, and their log odds."""
+    bitmap, *rows = answers.sort_by("shard").to_pylist()
+    parts = [(_unpack_events(row["events"]), _decompress(row["log_odds"]).view(np.uint64)) for row in rows]
+    return list(map(np.concatenate, zip(common.marked(_decompress(bitmap["events"])), *parts)))
+
+
 def _by_shard(events: np.ndarray, n_shards: int) -> list[tuple[int, slice]]:
     """The shards of ascending events, each with its stretch of them. A context is never split."""
-    shards = (events >> 32) * n_shards >> 32
-    return [(int(shards[first]), slice(first, last)) for first, last in pairwise(run_offsets(shards))]
+    lowest = ((np.arange(n_shards, dtype=np.uint64) << 32) + (n_shards - 1)) // n_shards << 32
+    edges = pairwise([*np.searchsorted(events, lowest), len(events)])
+    return [(shard, slice(first, last)) for shard, (first, last) in enumerate(edges) if first < last]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -165,7 +171,7 @@ def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpack_texts(block: dict) -> Texts:
-    return Texts(np.frombuffer(zstandard.decompress(block["content"]), np.uint8), offsets_of(_unpack(block["lengths"])))
+    return Texts(_decompress(block["content"]), offsets_of(_unpack(block["lengths"])))
 
 
 def _pack_counts(shard: int, counts: Counts) -> dict:
@@ -190,8 +196,12 @@ def _pack(numbers: np.ndarray) -> bytes:
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.ravel().view(np.int64)
+    return _decompress(packed).reshape(8, -1).T.ravel().view(np.int64)
 
 
 def _compress(values: np.ndarray) -> bytes:
     return zstandard.compress(values.tobytes(), 1)
+
+
+def _decompress(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8)

@@ -74,8 +74,7 @@ def score_documents(docs: DataFrame, unigrams: Unigrams, contexts: ContextModel)
     common_words, common_counts = Texts.of(unigrams.common["word"]).to_arrow(), unigrams.common["count"].to_numpy()
 
     def score_locally(texts: Texts, table: Lookup) -> list:
-        words, offsets = texts.words()
-        coded = words.to_arrow().dictionary_encode()
+        coded, offsets = _coded_words(texts)
         counts = np.append(common_counts, 0)[places_in(common_words, coded.dictionary)]
         indices = coded.indices.to_numpy()
         gains = np.bincount(owners(offsets), np.log10(1 + counts / _SMOOTHING)[indices], len(texts))
@@ -102,3 +101,10 @@ def score_documents(docs: DataFrame, unigrams: Unigrams, contexts: ContextModel)
         F.expr("-bits * log10(2) AS log10_probability"),
         F.expr("bits / n_bytes AS bits_per_byte"),
     )
+
+
+def _coded_words(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words as places in one dictionary, and the offsets of each text's words among them."""
+    words, offsets = zip(*(chunk.words() for chunk in texts.chunks(_CHUNK_BYTES)))
+    coded = pa.concat_arrays([own.to_arrow() for own in words]).dictionary_encode()
+    return coded, offsets_of(np.concatenate(list(map(np.diff, offsets))))

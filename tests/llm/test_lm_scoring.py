@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter
 from importlib.resources import files
 from unittest.mock import patch
@@ -100,6 +101,32 @@ def test_the_fixed_orders_share_one_pass_over_the_bytes():
     assert sum(len(call.args[0]) for call in runs.call_args_list) < 2.1 * n_bytes
 
 
+def test_counting_works_in_less_memory_than_twice_the_text():
+    texts = Texts.of([prose(1, 1000)] * 1000)
+    tracemalloc.start()
+    try:
+        count_events(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * len(texts.data)
+
+
+def test_counts_add_up_across_the_ranges_in_which_they_are_merged():
+    draws = [np.random.default_rng(size).integers(0, 400_000, size, np.uint64) for size in (0, 3, 100_000, 300_000)]
+    summed = Counts.sum(map(Counts.of, draws))
+    assert all(map(np.array_equal, summed, np.unique(np.concatenate(draws), return_counts=True)))
+
+
+@pytest.mark.parametrize("training", [[], [prose(1)], [prose(2)]], ids=["nothing", "other", "same"])
+def test_a_bitmap_and_the_uncounted_rest_give_back_all_events_of_a_text(training):
+    table, events = table_of(training), count_events(Texts.of([prose(2)]).lowered()).events
+    bitmap, uncounted = table.mark(events)
+    counted, log_odds = table.marked(bitmap)
+    assert np.array_equal(np.sort(np.append(counted, uncounted)), events)
+    assert np.array_equal(log_odds, table.log_odds(counted))
+
+
 def test_log_odds_follow_the_counts_of_seen_and_unseen_bytes():
     seen, context = b"aaabbz\x00\xff", 7 << 8
     table = Predictors(Counts.of(np.uint64([context - 1, *(context + byte for byte in seen), context + 256])))
