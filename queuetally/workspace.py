@@ -62,10 +62,12 @@ def small_shuffle_partitions(spark: SparkSession) -> Iterator[None]:
         _PARTITION_SIZE: min(int(number) << 10 * " kmgtp".index(unit), _SMALL_PARTITION_BYTES),
         _INITIAL_PARTITIONS: max(usual_count, _INITIAL_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism),
     }
-    before = {name: spark.conf.get(name, None) for name in settings}
+    found = {name: spark.conf.get(name, None) for name in settings}
+    # Blocks of several streams may overlap, so each puts back only what it changed itself.
+    before = {name: value for name, value in found.items() if value != str(settings[name])}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():

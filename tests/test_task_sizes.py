@@ -1,5 +1,7 @@
 """A load's batch is shared among tasks however well it compresses, and the session is left as it was."""
 
+from contextlib import ExitStack
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -31,3 +33,22 @@ def test_a_smaller_size_is_kept_and_settings_return_after_a_failure(spark, own,
         assert int(session.conf.get(SIZE)) == expected
         raise OSError("made-up failure")
     assert session.conf.getAll == before
+
+
+def test_a_staged_day_is_not_sorted_by_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "_SMALL_PARTITION_BYTES", 1 << 10)
+    keys = [stored_row("08-01 10:00", f"agent{number}") for number in range(4000)]
+    rows = workspace.materialize(make(spark, keys, schemas.KPI_TABLE).repartition(8))
+    (day,) = kpi_table(spark, str(tmp_path)).stage(rows)
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / day).rglob("*.parquet")]
+    assert sum(sizes) == 4000 and max(sizes) <= 2000
+
+
+def test_settings_return_when_overlapping_writes_end_in_the_order_they_began(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(workspace.small_shuffle_partitions(session))
+        second.enter_context(workspace.small_shuffle_partitions(session))
+        first.close()
+    assert session.conf.getAll == before
