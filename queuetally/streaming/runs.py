@@ -15,6 +15,8 @@ from queuetally.sources.tables import BatchId, ParquetTable
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Left alone, a stream would ignore files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
+# Adaptive execution cannot split the partitions of a stream's state, so a replay starts with enough of them.
+_ROWS_PER_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,8 @@ def replay(
 
     The rows are cut at quantiles of that column, so deliveries are of like size and rows with an equal value
     travel together. The job is restarted from its checkpoint for each, as under a scheduler, and with
-    ``then_idle`` once more without new input. Its state has ``partitions``, by default one for each core.
+    ``then_idle`` once more without new input. Its state has ``partitions``, by default one for each half
+    million rows of the largest delivery and at least one for each core.
     ``history`` is read anew for each delivery, so it must not change meanwhile.
     """
     spark, kind = history.sparkSession, history.schema[order_column].dataType
@@ -98,8 +101,9 @@ def replay(
     cuts = history.agg(F.percentile_approx(order_column, shares).cast("array<string>")).first()[0] or []
     cuts_passed = (F.when(F.col(order_column) > F.lit(cut).cast(kind), 1).otherwise(0) for cut in cuts[:-1])
     delivery = sum(cuts_passed, F.lit(0))
-    numbers = sorted(number for (number,) in history.select(delivery).distinct().collect())
-    run = StreamRun(f"{folder}/progress", partitions=partitions or spark.sparkContext.defaultParallelism)
+    sizes = dict(history.groupBy(delivery.alias("delivery")).count().collect())
+    numbers, needed = sorted(sizes), -(-max(sizes.values(), default=0) // _ROWS_PER_PARTITION)
+    run = StreamRun(f"{folder}/progress", partitions=partitions or max(needed, spark.sparkContext.defaultParallelism))
     inbox = f"{folder}/inbox"
     for number in numbers:
         # Rows pass straight through. One write into a folder per delivery would make each task sort all it reads.

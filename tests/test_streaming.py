@@ -304,3 +304,11 @@ def test_an_hour_is_emitted_when_it_closes_and_its_state_is_dropped(spark, tmp_p
         assert (state.numShufflePartitions, spark.conf.get("spark.sql.shuffle.partitions")) == (2, "8")
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("chosen", [None, 3])
+def test_the_state_of_a_replay_gets_more_partitions_as_deliveries_grow(spark, tmp_path, monkeypatch, chosen):
+    monkeypatch.setattr("queuetally.streaming.runs._ROWS_PER_PARTITION", 100, raising=False)
+    job, needed = Mock(), spark.sparkContext.defaultParallelism + 2
+    replay(spark.range(100 * needed), "id", str(tmp_path), job, n_deliveries=1, partitions=chosen)
+    assert job.call_args.args[1].partitions == (chosen or needed)
