@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from queuetally.sources.dataset import read_declared
 from queuetally.sources.folder import Folder
 from queuetally.sources.tables import BatchId, ParquetTable
+from queuetally.workspace import small_scan_partitions
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Left alone, a stream would ignore files that are a week older than the newest one it has seen.
@@ -107,8 +108,11 @@ def replay(
     inbox = f"{folder}/inbox"
     for number in numbers:
         # Rows pass straight through. One write into a folder per delivery would make each task sort all it reads.
-        history.where(delivery == number).write.parquet(f"{inbox}/{number}")
-        job(read_inbox(spark, inbox, history.schema), run).awaitTermination()
+        writer = history.where(delivery == number).write.option("maxRecordsPerFile", _ROWS_PER_PARTITION)
+        writer.parquet(f"{inbox}/{number}")
+        # A task that groups rows holds all the groups that it reads, so it gets few files, and small ones.
+        with small_scan_partitions(spark):
+            job(read_inbox(spark, inbox, history.schema), run).awaitTermination()
     if not numbers:
         # The inbox must exist, and a stream does not see names that begin with an underscore.
         history.write.parquet(f"{inbox}/_empty")

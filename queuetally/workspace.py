@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 _PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SMALL_PARTITION_BYTES = 16 << 20
 _INITIAL_PARTITIONS_PER_CORE = 8
@@ -56,12 +57,26 @@ def small_shuffle_partitions(spark: SparkSession) -> Iterator[None]:
 
     Spark sizes tasks by compressed bytes. Rows of small counts and nulls take up to twenty times as much in a sort.
     """
-    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_PARTITION_SIZE).lower()).groups()
     usual_count = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
-    settings = {
-        _PARTITION_SIZE: min(int(number) << 10 * " kmgtp".index(unit), _SMALL_PARTITION_BYTES),
-        _INITIAL_PARTITIONS: max(usual_count, _INITIAL_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism),
-    }
+    count = max(usual_count, _INITIAL_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
+    with _using(spark, {_PARTITION_SIZE: _small_size(spark, _PARTITION_SIZE), _INITIAL_PARTITIONS: count}):
+        yield
+
+
+@contextmanager
+def small_scan_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task reads about 16 MB of files, unless it reads less already."""
+    with _using(spark, {_SCAN_SIZE: _small_size(spark, _SCAN_SIZE)}):
+        yield
+
+
+def _small_size(spark: SparkSession, setting: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(setting).lower()).groups()
+    return min(int(number) << 10 * " kmgtp".index(unit), _SMALL_PARTITION_BYTES)
+
+
+@contextmanager
+def _using(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
     found = {name: spark.conf.get(name, None) for name in settings}
     # Blocks of several streams may overlap, so each puts back only what it changed itself.
     before = {name: value for name, value in found.items() if value != str(settings[name])}

@@ -312,3 +312,16 @@ def test_the_state_of_a_replay_gets_more_partitions_as_deliveries_grow(spark, tm
     job, needed = Mock(), spark.sparkContext.defaultParallelism + 2
     replay(spark.range(100 * needed), "id", str(tmp_path), job, n_deliveries=1, partitions=chosen)
     assert job.call_args.args[1].partitions == (chosen or needed)
+
+
+def test_a_large_delivery_is_read_by_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("queuetally.streaming.runs._ROWS_PER_PARTITION", 10, raising=False)
+    sizes, before = [], spark.conf.getAll
+
+    def note_sizes(rows, batch):
+        sizes.extend(values(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count"))
+
+    history = spark.range(1000, numPartitions=1)
+    replay(history, "id", str(tmp_path), lambda stream, run: run.for_each_batch(stream, note_sizes), n_deliveries=1)
+    assert sum(size for (size,) in sizes) == 1000 and max(sizes) <= (40,)
+    assert spark.conf.getAll == before
