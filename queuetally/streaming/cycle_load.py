@@ -21,7 +21,7 @@ from queuetally.schemas import BY_LOCAL_HOUR, COUNT, KPI_KEY, TEXT, TIME, struct
 from queuetally.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ZONE, utc_now
 from queuetally.sources.tables import BatchId, ParquetTable
 from queuetally.streaming.runs import StreamRun, ticks
-from queuetally.workspace import materialize
+from queuetally.workspace import materialize, small_shuffle_partitions
 
 _HOUR = timedelta(hours=1)
 # Tables record the last closed cycle as a batch of this writer, numbered in hours.
@@ -100,7 +100,7 @@ class StreamLoad:
         cycle = F.greatest(hour_ceiling("arrived_at_utc"), time_literal(first_open or datetime.min))
         arrived = filter_queues(usable_rows(rows), self.queues).withColumn("cycle_utc", cycle)
         unstored = add_to_rollup(self.open_cycle.read(), arrived, self.zone, "cycle_utc")
-        sums = materialize(filter_agent_allowlist(unstored, self.agents))
+        sums = _materialize_keys(filter_agent_allowlist(unstored, self.agents))
         earliest, latest = sums.agg(F.min("cycle_utc"), F.max("cycle_utc")).first()
         passed = latest and min(latest - _HOUR, due or latest)
         self._close(sums, first_open or earliest or due, due if is_idle else passed, batch)
@@ -130,7 +130,7 @@ class StreamLoad:
         if first and last and first <= last:
             closing, closed = F.col("cycle_utc") <= time_literal(last), BatchId(_CLOSED, (last - datetime.min) // _HOUR)
             marks = high_water_marks(self.target, self.queues, first)
-            keys = materialize(self._classify(sums.where(closing), marks))
+            keys = _materialize_keys(self._classify(sums.where(closing), marks))
             if self.log and not is_resumed:
                 self.log.append(self._summarize(keys, marks, first, last), closed)
             if self.quarantine:
@@ -182,6 +182,12 @@ class StreamLoad:
         )
 
 
+def _materialize_keys(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a step that sums or sorts all keys of a batch, in tasks that each get few of them."""
+    with small_shuffle_partitions(rows.sparkSession):
+        return materialize(rows)
+
+
 def _last_closed(table: ParquetTable) -> datetime | None:
     hours = table.last_batch(_CLOSED)
     return None if hours is None else datetime.min + hours * _HOUR

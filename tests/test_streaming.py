@@ -325,3 +325,19 @@ def test_a_large_delivery_is_read_by_small_tasks(spark, tmp_path, monkeypatch):
     replay(history, "id", str(tmp_path), lambda stream, run: run.for_each_batch(stream, note_sizes), n_deliveries=1)
     assert sum(size for (size,) in sizes) == 1000 and max(sizes) <= (40,)
     assert spark.conf.getAll == before
+
+
+def test_the_keys_of_a_cycle_are_not_summed_or_sorted_by_one_task(spark, tmp_path, monkeypatch, conf):
+    # Only the size aimed at decides here, as it does for a large batch.
+    conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    conf("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    monkeypatch.setattr("queuetally.workspace._SMALL_PARTITION_BYTES", 1 << 10)
+    monkeypatch.setattr("queuetally.workspace.shared_folder", lambda session: str(tmp_path / "steps"))
+    agents = [f"agent{number}" for number in range(2000)]
+    target, open_cycle = kpi_table(spark, str(tmp_path / "kpis")), open_cycle_table(spark, str(tmp_path / "open"))
+    queues = make(spark, [{"queue": "sales", "queue_ord": 1}], schemas.QUEUES)
+    load = StreamLoad(target, open_cycle, queues, agent_list(spark, *agents))
+    load.take_batch(make(spark, [interval("08-01 10:00", agent) for agent in agents]), BatchId("stream"))
+    load.finish()
+    assert target.read().count() == 2000
+    assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "steps").rglob("*.parquet")) <= 1000
