@@ -19,6 +19,8 @@ from queuetally.sources.tables import BatchId, ParquetTable
 from queuetally.streaming.runs import StreamRun
 
 _ADDITIVE = ("n_rows", *SUM_NAMES)
+# A task sorts the versions that it compares, and this many take about 130 MB there.
+_VERSIONS_PER_TASK = 250_000
 
 
 class RunningKpiTable(ParquetTable):
@@ -31,8 +33,11 @@ class RunningKpiTable(ParquetTable):
         super().__init__(spark, path, extended(KPI_ROWS, **dict.fromkeys(_ADDITIVE, COUNT)), BY_LOCAL_HOUR)
 
     def read(self, days: list[date | None] | None = None) -> DataFrame:
-        """The current version of each key."""
-        return _current(super().read(days))
+        """The current version of each key. The versions are counted first, to share them among enough tasks."""
+        versions = super().read(days)
+        n_tasks = max(-(-versions.count() // _VERSIONS_PER_TASK), self.spark.sparkContext.defaultParallelism)
+        # A key gains one version per batch at most, so sorting before the shuffle would save little.
+        return _current(versions.repartition(n_tasks, *KPI_KEY))
 
     def add(self, stats: DataFrame, zone: str, batch: BatchId) -> None:
         """Add source rows to the totals of their keys; no other key is shuffled or written."""

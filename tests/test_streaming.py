@@ -341,3 +341,14 @@ def test_the_keys_of_a_cycle_are_not_summed_or_sorted_by_one_task(spark, tmp_pat
     load.finish()
     assert target.read().count() == 2000
     assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "steps").rglob("*.parquet")) <= 1000
+
+
+def test_the_versions_of_running_totals_are_compared_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "_VERSIONS_PER_TASK", 100, raising=False)
+    table = loads.RunningKpiTable(spark, str(tmp_path))
+    rows = make(spark, [interval("08-01 10:00", f"agent{number}") for number in range(1000)])
+    for number in range(2):
+        table.add(rows, "UTC", BatchId("stream", number))
+    current = table.read().selectExpr("n_rows", "spark_partition_id() AS task")
+    totals, sizes = zip(*values(current.groupBy("n_rows", "task").count(), "n_rows", "count"))
+    assert set(totals) == {2} and sum(sizes) == 1000 and max(sizes) <= 100
