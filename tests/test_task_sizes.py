@@ -52,3 +52,20 @@ def test_settings_return_when_overlapping_writes_end_in_the_order_they_began(spa
         second.enter_context(workspace.small_shuffle_partitions(session))
         first.close()
     assert session.conf.getAll == before
+
+
+@pytest.mark.parametrize("as_batch", [True, False])
+def test_the_files_behind_a_write_are_read_by_small_tasks(spark, tmp_path, as_batch):
+    keys = [stored_row("08-01 10:00", f"agent{number}") for number in range(1000)]
+    files, table, before = str(tmp_path / "files"), kpi_table(spark, str(tmp_path / "kpis")), spark.conf.getAll
+    make(spark, keys, schemas.KPI_TABLE).coalesce(1).write.option("maxRecordsPerFile", 10).parquet(files)
+    # Each row notes the task that read it.
+    rows = spark.read.parquet(files).withColumn("received", F.spark_partition_id().cast("long"))
+    if as_batch:
+        with table.appending(rows, F.isnotnull("agent")):
+            pass
+    else:
+        table.append(rows, regroup=False)
+    sizes = [size for (size,) in values(table.read().groupBy("received").count(), "count")]
+    assert sum(sizes) == 1000 and max(sizes) <= 40
+    assert spark.conf.getAll == before
