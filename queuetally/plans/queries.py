@@ -19,7 +19,7 @@ from queuetally.settings import SNAPSHOT, BackfillScope, LoadSettings
 from queuetally.sources.dataset import Dataset
 from queuetally.sources.registry import AgentRegistry
 from queuetally.sources.report_files import read_report, write_report
-from queuetally.workspace import materialize
+from queuetally.workspace import materialize, small_scan_partitions, small_shuffle_partitions
 
 # A typical narrow table: short ids, 32-bit counts, six-digit decimals, and no row without its calls.
 NARROW_COLUMNS = {
@@ -192,11 +192,14 @@ def backfill_new_agents(spark: SparkSession, data_dir: str, settings: LoadSettin
     report = loading.load_discovery(run.stats, target, run.queues, registry, everywhere)
     report.add_to(run.reports, settings)
     probe = loading.read_batch(run.stats, report.plan.probe_ranges, settings.zone)
-    return (
+    explained = (
         agents.with_registered_flag(run.appended_to(target), known_before)
         .join(probe.selectExpr(*KPI_KEY, "true AS in_probe"), KPI_KEY, "left")
         .selectExpr(*KPI_TABLE.names, "NOT registered AS new_agent", "in_probe IS NULL AS from_backfill")
     )
+    # Left to the caller, these joins would sort a backfill of any length in the session's few partitions.
+    with small_scan_partitions(spark), small_shuffle_partitions(spark):
+        return materialize(explained)
 
 
 def discovery_load_audit(spark: SparkSession, data_dir: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuetally import schemas, workspace
+from queuetally.plans.queries import backfill_new_agents
 from queuetally.sources.tables import kpi_table
-from tests.rows import make, stored_row, values
+from tests.rows import interval, make, stored_row, values, write_folder
 
 SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -69,3 +70,24 @@ def test_the_files_behind_a_write_are_read_by_small_tasks(spark, tmp_path, as_ba
     sizes = [size for (size,) in values(table.read().groupBy("received").count(), "count")]
     assert sum(sizes) == 1000 and max(sizes) <= 40
     assert spark.conf.getAll == before
+
+
+def test_a_backfill_is_matched_with_its_probe_in_small_tasks(spark, tmp_path, monkeypatch):
+    # As for a large backfill, no side is broadcast and the session has too few partitions.
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    monkeypatch.setattr(workspace, "_SMALL_PARTITION_BYTES", 16 << 10)
+    folder = write_folder(
+        tmp_path,
+        interval_stats=[interval(start, f"agent{n}") for n in range(2000) for start in ("08-02 15:00", "09-01 15:00")],
+        agent_hourly_kpi=[stored_row("09-01 10:00")],
+        queues=[{"queue": "sales", "queue_ord": 1}],
+        agent_registry=[{"agent": "agent0"}],
+    )
+    appended = backfill_new_agents(session, folder)
+    counts = values(appended.groupBy("new_agent", "from_backfill").count())
+    assert counts == [(False, False, 1), (False, True, 1), (True, False, 1999), (True, True, 1999)]
+    joined = appended.groupBy(F.spark_partition_id(), "from_backfill").count()
+    assert max(values(joined, "count")) <= (1000,)
